@@ -9,7 +9,7 @@ from linkloom.learning.models import agreed_labels
 from linkloom.operators.graph import all_page_ids, both_directions, simple_links
 from linkloom.plans.iteration import blocks
 from linkloom.plans.lineage import materialize
-from linkloom.plans.link_index import LinkIndex
+from linkloom.plans.link_index import index_links
 
 # Every page holds one number per topic, which suits a taxonomy but not free text.
 _MAX_TOPICS = 1000
@@ -51,7 +51,7 @@ def infer_topics(
         "*", *(f"double(known = {number}) AS {name}" for number, name in enumerate(names, start=1))
     )
     votes = {name: f"{name} / sqrt(fan_out)" for name in names}
-    with LinkIndex(both_directions(materialize(simple_links(edges)))) as index:
+    with index_links(both_directions(materialize(simple_links(edges)))) as index:
         for block in blocks(iterations):
             for _ in block:
                 state = mixed(index.with_sums(state, votes))

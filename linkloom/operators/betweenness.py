@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import both_directions, simple_links
 from linkloom.plans.lineage import materialize, row_count
-from linkloom.plans.link_index import LinkIndex
+from linkloom.plans.link_index import LinkIndex, index_links
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import broadcast_if_small
 
@@ -25,7 +25,7 @@ def bridge_pages(edges: DataFrame, top: int = 100, samples: int = 10_000) -> Dat
     path crosses the page. Its standard error is at most 0.5 / sqrt(samples) on any graph.
     """
     links = materialize(simple_links(edges))
-    with LinkIndex(both_directions(links), ["forward"]) as index:
+    with index_links(both_directions(links), ["forward"]) as index:
         degrees = materialize(index.senders())
         ids = materialize(degrees.groupBy("page_id").agg(F.sum("fan_out").alias("links")))
         paths = _sample_paths(index, degrees, _sample_ends(ids, samples))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import at_both_ends, both_directions, neighbor_pairs
 from linkloom.plans.lineage import materialize, materialize_with
-from linkloom.plans.link_index import LinkIndex
+from linkloom.plans.link_index import LinkIndex, index_links
 
 # The largest k such that k neighbours have a level of at least k. A tally is sorted by descending
 # level; within a level, corrections come first, so the running count never overshoots.
@@ -62,7 +62,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     pairs = materialize(neighbor_pairs(edges))
     degrees = materialize(_neighbor_counts(pairs))
     levels = degrees.withColumnRenamed("neighbours", "level")
-    with LinkIndex(both_directions(pairs)) as index:
+    with index_links(both_directions(pairs)) as index:
         for corrections in chain((0, 0, 2, 4), repeat(8)):
             levels, fallen = _lower_levels(index, levels, corrections)
             if not fallen:

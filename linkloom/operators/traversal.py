@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from linkloom.plans.iteration import until_settled
-from linkloom.plans.link_index import LinkIndex
+from linkloom.plans.link_index import LinkIndex, index_links
 
 
 def hops_from(edges: DataFrame, root: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def hops_from(edges: DataFrame, root: DataFrame) -> DataFrame:
     Among equally near roots the smallest id counts.
     """
     start = root.selectExpr("page_id", "0 AS hops", "page_id AS nearest_root", "true AS active")
-    with LinkIndex(edges.where("src <> dst")) as index:
+    with index_links(edges.where("src <> dst")) as index:
 
         def step(state: DataFrame) -> DataFrame:
             return index.combine(

@@ -16,7 +16,7 @@ from linkloom.operators.graph import all_page_ids, links_of
 from linkloom.operators.votes import sum_votes
 from linkloom.plans.iteration import blocks
 from linkloom.plans.lineage import materialize, materialize_with, row_count
-from linkloom.plans.link_index import LinkIndex
+from linkloom.plans.link_index import index_links
 from linkloom.plans.skew import flag_matches
 
 DAMPING = 0.85
@@ -53,7 +53,7 @@ def walk_with_restarts(
     state = starts.select("page_id", F.lit(1 / max(row_count(starts), 1)).alias("after_0"))
     stored = [(range(1), state)]
     surviving: list[float] = []
-    with LinkIndex(links_of(edges)) as index:
+    with index_links(links_of(edges)) as index:
         for block in blocks(iterations):
             for k in block:
                 state = index.with_sums(state, {f"after_{k}": f"after_{k - 1} / fan_out"})
@@ -97,7 +97,7 @@ def propagate_trust(
         "trust": (1 - damping) * F.col("seed") + damping * F.col("trust"),
     }
     shares = {name: f"{name} / fan_out" for name in damped}
-    with LinkIndex(links_of(edges)) as index:
+    with index_links(links_of(edges)) as index:
         for block in blocks(iterations):
             for _ in block:
                 state = index.with_sums(state, shares).withColumns(damped)

@@ -6,15 +6,54 @@ would let plans grow without bound. Steps are therefore chained in short blocks.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import materialize_with
+from linkloom.plans.limits import SHUFFLE_PARTITIONS, group_rows, shuffle_partitions
+from linkloom.plans.lineage import materialize_with, row_count
 
 STEPS_PER_CHECKPOINT = 5
 
+_LOOP_SETTINGS = {
+    # Adaptive execution would replan a whole block after each of its stages, and it hides the
+    # partitioning of a checkpoint from the next block.
+    "spark.sql.adaptive.enabled": "false",
+    # Lets equal steps share one compiled class instead of warming up a new one each.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+_lock = threading.Lock()
+_open_loops: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
+
+@contextmanager
+def fixed_plans(rows: DataFrame) -> Iterator[None]:
+    """Plan statically, with partitions that suit ``rows``, for the length of a ``with`` block.
+
+    A loop handles skew itself and relies on one partitioning throughout. The session gets its own
+    settings back when the last open loop ends.
+    """
+    spark = rows.sparkSession
+    with _lock:
+        if not _open_loops[spark]:
+            settings = {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(_partitions_for(rows))}
+            _own_settings[spark] = _apply(spark, settings)
+        _open_loops[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_loops[spark] -= 1
+            if not _open_loops[spark]:
+                del _open_loops[spark]
+                _apply(spark, _own_settings.pop(spark))
+
 
 def blocks(steps: int, done: int = 0, size: int = STEPS_PER_CHECKPOINT) -> Iterator[range]:
     """Cut the step numbers ``done + 1`` to ``steps`` into runs that share a checkpoint."""
@@ -32,3 +71,18 @@ def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> D
         state, counts = materialize_with(state, active=F.count_if("active"))
         if not counts["active"]:
             return state.drop("active")
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or as few as one per core if the data is small."""
+    spark = rows.sparkSession
+    most, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    return most if most <= cores else min(most, max(cores, row_count(rows) // group_rows(spark)))
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Change settings and return their former values."""
+    former = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return former

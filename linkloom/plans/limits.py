@@ -1,4 +1,4 @@
-"""The two size limits that choose between plans. Neither changes a result."""
+"""The settings that choose between plans. None of them changes a result."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.linkloom.broadcastBytes"
 GROUP_ROWS = "spark.linkloom.groupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -16,3 +17,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is split over several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "1000000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before Spark merges any."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -2,45 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.skew import SLICE, find_hot_keys, lookup
+from linkloom.plans.iteration import fixed_plans
+from linkloom.plans.lineage import materialize
+from linkloom.plans.skew import SLICE, HotKeys, find_hot_keys, lookup
+
+
+@contextmanager
+def index_links(
+    links: DataFrame, scope: Sequence[str] = (), reverse: bool = False
+) -> Iterator[LinkIndex]:
+    """Hold ``links`` as a :class:`LinkIndex` for the length of a ``with`` block.
+
+    Args:
+        links: ``(src, dst)`` rows. A repeated row carries a value once more.
+        scope: Further columns of ``links`` that tell independent graphs apart, such as a search.
+        reverse: Send values against the direction of the links.
+    """
+    sender, receiver = ("dst", "src") if reverse else ("src", "dst")
+    pairs = links.selectExpr(*scope, f"{sender} AS page_id", f"{receiver} AS _receiver")
+    keys = [*scope, "page_id"]
+    with fixed_plans(links):
+        hot = find_hot_keys(pairs, keys)
+        lists = materialize(_receiver_lists(pairs, keys, hot)).persist()
+        try:
+            yield LinkIndex(lists, scope, hot)
+        finally:
+            lists.unpersist()
+
+
+def _receiver_lists(pairs: DataFrame, keys: list[str], hot: HotKeys | None) -> DataFrame:
+    list_keys = keys if hot is None else [*keys, SLICE]
+    # Collecting shrinks nothing, so it is cheaper to shuffle the plain rows first.
+    lists = (
+        (pairs if hot is None else hot.scatter(pairs))
+        .repartition(*list_keys)
+        .groupBy(*list_keys)
+        .agg(F.collect_list("_receiver").alias("_receivers"), F.count("*").alias("fan_out"))
+    )
+    if hot is not None:
+        totals = hot.hot_rows(pairs).groupBy(*keys).agg(F.count("*").alias("_total"))
+        whole = lookup(lists, totals, keys, "left").withColumn(
+            "fan_out", F.coalesce("_total", "fan_out")
+        )
+        lists = whole.drop("_total").repartition(*list_keys)
+    return lists.sortWithinPartitions(*list_keys)
 
 
 class LinkIndex:
-    """Target lists, cached, partitioned and sorted by their source. Use it in a ``with`` block.
+    """Target lists, cached, partitioned and sorted by their source.
 
     Values that were just aggregated by page already lie where their lists are, so a step of an
     iteration costs one shuffle of partly aggregated values and the links never move again. The
     list of a hot page is cut into slices that lie in different partitions.
 
     Steps take SQL expressions as text, because loops build hundreds of them.
-
-    Args:
-        links: ``(src, dst)`` rows, best materialized. A repeated row carries a value once more.
-        scope: Further columns of ``links`` that tell independent graphs apart, such as a search.
-        reverse: Send values against the direction of the links.
     """
 
-    def __init__(self, links: DataFrame, scope: Sequence[str] = (), reverse: bool = False):
+    def __init__(self, lists: DataFrame, scope: Sequence[str], hot: HotKeys | None):
         self.scope = list(scope)
         self.keys = [*scope, "page_id"]
-        sender, receiver = ("dst", "src") if reverse else ("src", "dst")
-        pairs = links.selectExpr(*scope, f"{sender} AS page_id", f"{receiver} AS _receiver")
-        self._hot = find_hot_keys(pairs, self.keys)
-        self._list_keys = self.keys if self._hot is None else [*self.keys, SLICE]
-        self._lists = self._build_lists(pairs).sortWithinPartitions(*self._list_keys).persist()
-        # Spark plans with the partitioning of a cached table only after it is filled.
-        self._lists.write.format("noop").mode("append").save()
-
-    def __enter__(self) -> LinkIndex:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._lists.unpersist()
+        self._lists = lists.hint("merge")
+        self._hot = hot
+        self._list_keys = self.keys if hot is None else [*self.keys, SLICE]
 
     def senders(self) -> DataFrame:
         """One row for each page that has links, with their number as ``fan_out``."""
@@ -97,26 +126,8 @@ class LinkIndex:
             *(f"sum(if(is_own, 0, {value})) AS {name}" for name, value in sent.items()),
         )
 
-    def _build_lists(self, pairs: DataFrame) -> DataFrame:
-        sliced = pairs if self._hot is None else self._hot.scatter(pairs)
-        # Collecting shrinks nothing, so it is cheaper to shuffle the plain rows first.
-        lists = (
-            sliced.repartition(*self._list_keys)
-            .groupBy(*self._list_keys)
-            .agg(F.collect_list("_receiver").alias("_receivers"), F.count("*").alias("fan_out"))
-        )
-        if self._hot is None:
-            return lists
-        totals = self._hot.hot_rows(pairs).groupBy(*self.keys).agg(F.count("*").alias("_total"))
-        return (
-            lookup(lists, totals, self.keys, "left")
-            .withColumn("fan_out", F.coalesce("_total", "fan_out"))
-            .drop("_total")
-            .repartition(*self._list_keys)
-        )
-
     def _per_slice(self, values: DataFrame) -> DataFrame:
-        return (values if self._hot is None else self._hot.replicate(values)).hint("merge")
+        return values if self._hot is None else self._hot.replicate(values)
 
     def _payload(self, values: DataFrame) -> list[str]:
         return [name for name in values.columns if name not in self.keys]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.limits import broadcast_bytes, group_rows
+from linkloom.plans.limits import broadcast_bytes, group_rows, shuffle_partitions
 from linkloom.plans.lineage import materialize, measured_size, row_count
 
 SLICE = "_slice"
@@ -142,8 +142,7 @@ def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         keys += ["_row", "_column"]
         left, right = _tiled(left, grids, "_row", "_column"), _tiled(right, grids, "_column", "_row")
     # Spark would merge partitions by the size of the input, which says little about the output.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = left.repartition(partitions, *keys)
+    spread = left.repartition(shuffle_partitions(left.sparkSession), *keys)
     return spread.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
