@@ -59,45 +59,36 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     After the first passes few levels still fall, though for a long time. A tally of all links is
     therefore followed by ever more steps that only send corrections from the pages that fell.
     """
-    pairs = materialize(neighbor_pairs(edges))
-    degrees = materialize(_neighbor_counts(pairs))
-    levels = degrees.withColumnRenamed("neighbours", "level")
-    with index_links(both_directions(pairs)) as index:
-        for corrections in chain((0, 0, 2, 4), repeat(8)):
-            levels, fallen = _lower_levels(index, levels, corrections)
-            if not fallen:
-                break
-    cores = levels.selectExpr("page_id", "int(level) AS core_number")
-    return degrees.join(cores, "page_id")
-
-
-def _lower_levels(index: LinkIndex, levels: DataFrame, corrections: int) -> tuple[DataFrame, int]:
-    """Tally all neighbours once, then correct the tally. Returns new levels and how many fell."""
-    tallies = (
-        _tally(index.send(levels).selectExpr("page_id", "level", "1L AS pages"), "tally")
-        .join(levels.hint("merge"), "page_id")
-        .selectExpr("*", f"{_H_INDEX.format(tally='tally')} AS lowered")
-        .persist()
-    )
-    try:
-        tallies.count()
-        current = tallies
-        corrected = _H_INDEX.format(tally="concat(tally, moves)")
-        for _ in range(corrections):
-            fallen = current.where("lowered < level").select("page_id", "level", "lowered")
-            moves = index.send(fallen).selectExpr(
-                "page_id", "stack(2, level, -1L, lowered, 1L) AS (level, pages)"
-            )
-            current = tallies.join(_tally(moves, "moves").hint("merge"), "page_id", "left")
-            current = current.selectExpr(
-                "page_id", "level", f"if(moves IS NULL, lowered, {corrected}) AS lowered"
+    with index_links(both_directions(materialize(neighbor_pairs(edges)))) as index:
+        degrees = materialize(index.senders())
+        levels = degrees.withColumnRenamed("fan_out", "level")
+        for corrections in chain((0, 0, 1, 3), repeat(7)):
+            tallies, counts = materialize_with(
+                _tally(index.send(levels).selectExpr("page_id", "level", "1L AS pages"), "tally")
+                .join(levels.hint("merge"), "page_id")
+                .selectExpr("*", f"{_H_INDEX.format(tally='tally')} AS lowered"),
+                fallen=F.expr("count_if(lowered < level)"),
             )
-        stored, counts = materialize_with(
-            current.select("page_id", "level", "lowered"), fallen=F.expr("count_if(lowered < level)")
+            if not counts["fallen"]:
+                break
+            levels = materialize(_follow_falls(index, tallies, corrections))
+    cores = degrees.join(levels, "page_id")
+    return cores.selectExpr("page_id", "fan_out AS neighbours", "int(level) AS core_number")
+
+
+def _follow_falls(index: LinkIndex, tallies: DataFrame, steps: int) -> DataFrame:
+    """The levels after ``steps`` in which only the pages that fell since the tally speak up."""
+    current = tallies = tallies.hint("merge")
+    corrected = f"if(moves IS NULL, lowered, {_H_INDEX.format(tally='concat(tally, moves)')})"
+    for _ in range(steps):
+        moves = index.send(current.where("lowered < level")).selectExpr(
+            "page_id", "stack(2, level, -1L, lowered, 1L) AS (level, pages)"
+        )
+        # As a generator, the new level is not computed a second time for the next step's filter.
+        current = tallies.join(_tally(moves, "moves"), "page_id", "left").selectExpr(
+            "page_id", "level", f"explode(array({corrected})) AS lowered"
         )
-    finally:
-        tallies.unpersist()
-    return stored.selectExpr("page_id", "lowered AS level"), counts["fallen"]
+    return current.selectExpr("page_id", "lowered AS level")
 
 
 def _tally(levels: DataFrame, name: str) -> DataFrame:

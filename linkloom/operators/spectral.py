@@ -13,6 +13,7 @@ from linkloom.operators.hits import reinforcement, with_zeros
 from linkloom.operators.neighborhood import links_within
 from linkloom.plans.lineage import materialize, materialize_with, row_count
 from linkloom.plans.link_index import LinkIndex
+from linkloom.sources.tables import empty_frame
 
 _SCHEMA = "set_no int, page_id long, strength double, authority double, hub double"
 # Spare vectors keep convergence fast when the wanted singular values have close followers.
@@ -40,7 +41,7 @@ def hub_authority_sets(
     base = materialize(base)
     links = materialize(links_within(edges, base))
     if not row_count(links):
-        return edges.sparkSession.createDataFrame([], _SCHEMA)
+        return empty_frame(edges.sparkSession, _SCHEMA)
     start = (f"xxhash64(page_id, {n}) / 9e18 AS v{n}" for n in range(sets + _SPARE_VECTORS))
     authorities = base.selectExpr("page_id", *start)
     with reinforcement(links) as graph:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import links_of
 from linkloom.plans.lineage import materialize, materialize_with
-from linkloom.plans.skew import flag_matches, lookup
+from linkloom.plans.skew import cluster_by, flag_matches, lookup
 
 
 def seed_scores(ids: DataFrame) -> DataFrame:
@@ -81,6 +81,9 @@ def link_shares(edges: DataFrame, base: DataFrame) -> DataFrame:
     Pages outside the base set are scored too, while a base page whose links all lead elsewhere is
     not. If nothing links into the base set, the pages with empty link lists score NaN.
     """
+    if _scope(base):
+        # A link to a portal votes once for nearly every base set.
+        edges = cluster_by(edges, "src")
     return vote_shares(hub_votes(edges, seed_scores(base)))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES = 16
+_MAX_ESTIMATE_DIGITS = 300
 
 
 class Size(NamedTuple):
@@ -67,6 +68,7 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
         F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}) AS _bytes"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     ).checkpoint()
+    stored = _without_runaway_estimate(stored)
     values = dict(observation.get)
     _sizes[stored] = Size(values.pop("_rows"), values.pop("_bytes") or 0)
     return stored, values
@@ -83,6 +85,20 @@ def row_count(frame: DataFrame) -> int:
     return frame.count() if size is None else size.rows
 
 
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Detach a checkpoint from its size estimate once that has become absurd.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. Where
+    a loop joins its state to itself the digits double each time, until the optimizer spends hours
+    on arithmetic. Wrapping the same stored rows in a new frame, inside the JVM, starts afresh.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    exponent = re.search(r"E\+(\d+)", rows.queryExecution().analyzed().stats().toString())
+    if exponent is None or int(exponent[1]) <= _MAX_ESTIMATE_DIGITS:
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def _width_sql(value: str, kind: T.DataType) -> str:
     """SQL for the bytes that one value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.iteration import fixed_plans
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import shared_folder
 from linkloom.plans.skew import SLICE, HotKeys, find_hot_keys, lookup
 
 
@@ -27,9 +27,10 @@ def index_links(
     sender, receiver = ("dst", "src") if reverse else ("src", "dst")
     pairs = links.selectExpr(*scope, f"{sender} AS page_id", f"{receiver} AS _receiver")
     keys = [*scope, "page_id"]
+    shared_folder(links.sparkSession)
     with fixed_plans(links):
         hot = find_hot_keys(pairs, keys)
-        lists = materialize(_receiver_lists(pairs, keys, hot)).persist()
+        lists = _receiver_lists(pairs, keys, hot).checkpoint().persist()
         try:
             yield LinkIndex(lists, scope, hot)
         finally:

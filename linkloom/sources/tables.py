@@ -41,3 +41,8 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows. The limit lets the optimizer see that, and drop it from plans."""
+    return spark.createDataFrame([], schema).limit(0)

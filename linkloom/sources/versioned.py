@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkloom.plans.skew import lookup
 from linkloom.sources import filesystem
+from linkloom.sources.tables import empty_frame
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(changes|snapshot)-[0-9a-f]+")
 
@@ -79,17 +81,16 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood at ``version``."""
         folders = self._live_folders(version)
-        changes = [folder for folder in folders if not folder.is_snapshot]
         if len(folders) <= 1 or not self.key:
             rows = self._scan(folders)
         else:
-            newest = self._tagged(changes).groupBy(*self.key).agg(F.max("_version").alias("_last"))
-            rows = (
-                lookup(self._tagged(folders), newest, self.key, "left")
-                .where("_last IS NULL OR _last = _version")
-                .select(*self._scan([]).columns)
-            )
-        return rows.where("_cleared IS NULL").drop("_cleared")
+            tagged = [self._scan([f]).withColumn("_version", F.lit(f.version)) for f in folders]
+            changes = tagged[:-1] if folders[-1].is_snapshot else tagged
+            changed = reduce(DataFrame.unionByName, changes)
+            newest = changed.groupBy(*self.key).agg(F.max("_version").alias("_last"))
+            rows = lookup(reduce(DataFrame.unionByName, tagged), newest, self.key, "left")
+            rows = rows.where("_last IS NULL OR _last = _version")
+        return rows.where("_cleared IS NULL").select(*StructType.fromDDL(self.schema).names)
 
     def _live_folders(self, version: int | None = None) -> list[_Folder]:
         """The complete folders from ``version`` back to the last snapshot, newest first."""
@@ -108,15 +109,9 @@ class VersionedTable:
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self.schema}, _cleared boolean"
-        empty = self.spark.createDataFrame([], schema).limit(0)
         if not folders:
-            return empty
-        stored = self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-        return stored.select(*empty.columns)
-
-    def _tagged(self, folders: Sequence[_Folder]) -> DataFrame:
-        scans = (self._scan([each]).withColumn("_version", F.lit(each.version)) for each in folders)
-        return reduce(DataFrame.unionByName, scans)
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         folder = f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
