@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.models import apply_model, train_regressor
+from linkloom.learning.models import apply_model, feature_columns, train_regressor
 from linkloom.operators.evaluation import links_with_bases
 from linkloom.operators.saved_searches import search_bases
 from linkloom.plans.lineage import materialize
@@ -68,4 +68,4 @@ def evidence(pages: DataFrame, edges: DataFrame, terms: DataFrame, pairs: DataFr
         )
     )
     counts = lookup(pairs, bases, key, "left").join(links, key, "left").fillna(0).fillna(False)
-    return counts.selectExpr(*key, *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
+    return counts.select(*key, *feature_columns(FEATURES))

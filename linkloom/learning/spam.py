@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.models import agreed_labels, apply_model, train_classifier
+from linkloom.learning.models import agreed_labels, apply_model, feature_columns, train_classifier
 from linkloom.operators.graph import all_page_ids, both_directions
 from linkloom.plans.lineage import materialize
 from linkloom.plans.skew import lookup
@@ -23,7 +23,9 @@ FEATURES = {
 }
 
 
-def spam_scores(pages: DataFrame, edges: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
+def spam_scores(
+    pages: DataFrame, edges: DataFrame, labels: DataFrame, model_path: str
+) -> DataFrame:
     """Train on ``labels``, save the model, and give every page a ``spam_score`` from 0 to 1."""
     known = materialize(agreed_labels(labels, "is_spam"))
     features = materialize(link_features(pages, edges, known))
@@ -58,4 +60,4 @@ def link_features(pages: DataFrame, edges: DataFrame, known: DataFrame) -> DataF
         )
     )
     counts = all_page_ids(pages, edges).join(surroundings, "page_id", "left").fillna(0)
-    return counts.selectExpr("page_id", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
+    return counts.select("page_id", *feature_columns(FEATURES))

@@ -58,4 +58,5 @@ def infer_topics(
             state = materialize(state)
     best = F.array_max(F.array(*names))
     topic = F.get(topics, (F.array_position(F.array(*names), best) - 1).cast("int"))
-    return state.select("page_id", topic.alias("topic"), F.least(best, F.lit(1.0)).alias("confidence"))
+    confidence = F.least(best, F.lit(1.0))
+    return state.select("page_id", topic.alias("topic"), confidence.alias("confidence"))

@@ -41,7 +41,7 @@ def bridge_pages(edges: DataFrame, top: int = 100, samples: int = 10_000) -> Dat
 
 
 def _sample_ends(ids: DataFrame, samples: int) -> DataFrame:
-    """Draw pairs of different pages, as a ``forward`` row for the start and another for the goal."""
+    """Draw pairs of different pages, as a ``forward`` row for the start and one for the goal."""
     pages = max(row_count(ids), 2)
     places = (
         ids.sparkSession.range(samples)
@@ -64,41 +64,52 @@ def _sample_paths(index: LinkIndex, degrees: DataFrame, ends: DataFrame) -> Data
 
     Both ends are searched from, and each step advances the side with fewer links to follow, so a
     portal's in-links are almost never listed. A frontier row holds the number of shortest ``paths``
-    to its page and one of them as its ``route``, which spares a pass back through the search.
+    to its page and one of them as its ``route``, which spares a pass back through the search. Pages
+    behind the frontier stay, without ``route`` and ``fan_out``, until their pair is done.
     """
     degrees = broadcast_if_small(degrees)
     start = ends.selectExpr("*", "1D AS paths", "cast(array() AS array<long>) AS route")
-    frontier = materialize(start.join(degrees, ["forward", "page_id"]))
-    visited = frontier.select("pair", "page_id")
-    found = [frontier.selectExpr("pair", "route AS inner_pages").limit(0)]
-    while row_count(turns := _cheaper_sides(frontier)):
-        sides = frontier.join(broadcast_if_small(turns), "pair")
-        waiting = sides.where("forward <> turn").drop("turn")
+    seen = materialize(start.join(degrees, ["forward", "page_id"]))
+    found = [seen.selectExpr("pair", "route AS inner_pages").limit(0)]
+    while row_count(turns := _cheaper_sides(seen)):
+        sides = seen.join(broadcast_if_small(turns), "pair")
+        frontier = sides.where("fan_out IS NOT NULL")
         arrivals = index.send(
-            sides.where("forward = turn").selectExpr(
+            frontier.where("forward = turn").selectExpr(
                 "pair", "forward", "page_id", "paths", "array_append(route, page_id) AS route"
             )
         )
-        found.append(materialize(_meetings(arrivals, waiting)))
-
-        unmet = broadcast_if_small(materialize(turns.join(found[-1], "pair", "anti")))
-        visited = materialize(visited.join(unmet, "pair", "semi"))
-        advanced = (
-            arrivals.join(unmet, "pair", "semi")
-            .groupBy("pair", "forward", "page_id")
-            .agg(F.sum("paths").alias("paths"), _draw("route", F.col("paths")).alias("route"))
-            .join(broadcast_if_small(visited), ["pair", "page_id"], "anti")
-            .join(degrees, ["forward", "page_id"])
+        found.append(materialize(_meetings(arrivals, frontier.where("forward <> turn"))))
+
+        met = broadcast_if_small(found[-1])
+        advanced = _advance(sides.join(met, "pair", "anti"), arrivals.join(met, "pair", "anti"))
+        with_degrees = advanced.join(degrees, ["forward", "page_id"], "left")
+        seen = materialize(
+            with_degrees.withColumn("fan_out", F.expr("if(route IS NULL, NULL, fan_out)"))
         )
-        frontier = materialize(advanced.unionByName(waiting.join(unmet, "pair", "semi")))
-        visited = visited.unionByName(frontier.select("pair", "page_id"))
     return reduce(DataFrame.unionByName, found)
 
 
-def _cheaper_sides(frontier: DataFrame) -> DataFrame:
+def _cheaper_sides(seen: DataFrame) -> DataFrame:
     """Whose ``turn`` it is in each pair. A pair with an exhausted side has no path and no row."""
     turn = F.expr("sum(if(forward, fan_out, NULL)) <= sum(if(forward, NULL, fan_out)) AS turn")
-    return materialize(frontier.groupBy("pair").agg(turn).where("turn IS NOT NULL"))
+    return materialize(seen.groupBy("pair").agg(turn).where("turn IS NOT NULL"))
+
+
+def _advance(seen: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add the pages that are reached for the first time, and retire the frontier that moved."""
+    reached = arrivals.groupBy("pair", "page_id").agg(
+        F.max("forward").alias("new_side"),
+        F.sum("paths").alias("new_paths"),
+        _draw("route", F.col("paths")).alias("new_route"),
+    )
+    return seen.join(reached, ["pair", "page_id"], "full").selectExpr(
+        "pair",
+        "page_id",
+        "coalesce(forward, new_side) AS forward",
+        "coalesce(paths, new_paths) AS paths",
+        "CASE WHEN forward IS NULL THEN new_route WHEN forward <> turn THEN route END AS route",
+    )
 
 
 def _meetings(arrivals: DataFrame, waiting: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import loose_form
+from linkloom.plans.limits import shuffle_partitions
 from linkloom.plans.lineage import materialize, row_count
 from linkloom.plans.skew import fits_broadcast, lookup
 
 # Up to this many terms, testing each against each title is cheaper than a join.
 _DIRECT_TERMS = 128
 _GRAM_BYTES = 6
+_GRAM_SAMPLE = 0.1
 
 
 def root_set(pages: DataFrame, term: str) -> DataFrame:
@@ -65,21 +67,26 @@ def _match_by_rarest_gram(pages: DataFrame, terms: DataFrame) -> DataFrame:
 
     A title that contains a term contains each short run of the term's bytes (each *gram*). Every
     term joins on the gram that the fewest titles have, and the whole term is then checked against
-    the whole title. A term with a gram that no title has, as most typos do, joins nothing.
+    the whole title.
     """
     width = F.least(F.octet_length("term"), F.lit(_GRAM_BYTES))
     widths = [row[0] for row in terms.select(width).distinct().collect()]
     term_grams = _with_grams(terms, "term", width)
-    title_grams = _with_grams(pages, "title", F.explode(F.lit(widths).cast("array<int>")))
+    each_width = F.explode(F.lit(widths).cast("array<int>"))
 
+    # Any gram gives the same matches, so a sample of the titles is enough to pick a rare one.
+    sampled = _with_grams(pages.select("title").sample(_GRAM_SAMPLE, seed=0), "title", each_width)
     wanted = term_grams.select("_gram").distinct()
-    titles_per_gram = lookup(title_grams.select("_gram"), wanted, "_gram").groupBy("_gram").count()
+    titles_per_gram = lookup(sampled.select("_gram"), wanted, "_gram").groupBy("_gram").count()
     anchors = (
         lookup(term_grams, titles_per_gram, "_gram", "left")
         .fillna({"count": 0})
         .groupBy("term")
         .agg(F.min_by("_gram", "count").alias("_gram"))
     )
+    # A title costs far more to cut up than to move, so all cores get an even share.
+    spread = pages.repartition(shuffle_partitions(pages.sparkSession))
+    title_grams = _with_grams(spread, "title", each_width)
     return lookup(title_grams, anchors, "_gram").where(F.contains("title", "term")).drop("_gram")
 
 

@@ -2,29 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
-from linkloom.plans.iteration import until_settled
+from linkloom.plans.iteration import active_blocks, until_settled
+from linkloom.plans.limits import group_rows
+from linkloom.plans.lineage import materialize, row_count
 from linkloom.plans.link_index import LinkIndex, index_links
+from linkloom.plans.skew import lookup
+
+# A search has entered its tail when it has reached this many pages for each on its frontier.
+_TAIL_RATIO = 20
 
 
-def hops_from(edges: DataFrame, root: DataFrame) -> DataFrame:
+def hops_from(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``(page_id, hops, nearest_root)`` for every page that a root can reach.
 
-    Among equally near roots the smallest id counts.
+    Among equally near roots the smallest id counts. ``scope`` names columns of both inputs that
+    tell independent searches apart.
+
+    Most of a web graph is reached within a few hops, and long chains follow. Once a large search
+    is in that tail, the reached pages and the links to them are set aside, so that further hops
+    cost only what is left.
     """
-    start = root.selectExpr("page_id", "0 AS hops", "page_id AS nearest_root", "true AS active")
-    with index_links(edges.where("src <> dst")) as index:
-
-        def step(state: DataFrame) -> DataFrame:
-            return index.combine(
-                index.send_and_keep(state, "active"),
-                "min(if(is_own, hops, hops + 1)) AS hops",
-                "coalesce(min(if(is_own, nearest_root, NULL)), min(nearest_root)) AS nearest_root",
-                "NOT bool_or(is_own) AS active",
-            )
-
-        return until_settled(start, step)
+    links = edges.where("src <> dst")
+    state = root.selectExpr(
+        *scope, "page_id", "0 AS hops", "page_id AS nearest_root", "true AS active"
+    )
+    worth_shrinking = group_rows(edges.sparkSession)
+    set_aside: list[DataFrame] = []
+    while True:
+        with index_links(links, scope) as index:
+            for reached, frontier in active_blocks(state, partial(_next_hop, index)):
+                if not frontier:
+                    return reduce(DataFrame.unionByName, set_aside, reached).drop("active")
+                if row_count(reached) > max(worth_shrinking, _TAIL_RATIO * frontier):
+                    break
+        target = {**{name: name for name in scope}, "dst": "page_id"}
+        links = materialize(lookup(links, reached, target, "anti"))
+        set_aside.append(reached.where("NOT active"))
+        state = reached.where("active")
+
+
+def _next_hop(index: LinkIndex, state: DataFrame) -> DataFrame:
+    return index.combine(
+        index.send_and_keep(state, "active"),
+        "min(if(is_own, hops, hops + 1)) AS hops",
+        "coalesce(min(if(is_own, nearest_root, NULL)), min(nearest_root)) AS nearest_root",
+        "NOT bool_or(is_own) AS active",
+    )
 
 
 def own_labels(ids: DataFrame) -> DataFrame:

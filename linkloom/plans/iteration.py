@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from linkloom.plans.limits import SHUFFLE_PARTITIONS, group_rows, shuffle_partitions
 from linkloom.plans.lineage import materialize_with, row_count
 
+Step = Callable[[DataFrame], DataFrame]
+
 STEPS_PER_CHECKPOINT = 5
 
 _LOOP_SETTINGS = {
@@ -63,14 +65,18 @@ def blocks(steps: int, done: int = 0, size: int = STEPS_PER_CHECKPOINT) -> Itera
         yield range(first, min(first + size, steps + 1))
 
 
-def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until no row is ``active``. Further steps must then change nothing."""
+def active_blocks(state: DataFrame, step: Step) -> Iterator[tuple[DataFrame, int]]:
+    """Apply ``step`` without end, yielding each block's state and its number of ``active`` rows."""
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
             state = step(state)
         state, counts = materialize_with(state, active=F.count_if("active"))
-        if not counts["active"]:
-            return state.drop("active")
+        yield state, counts["active"]
+
+
+def until_settled(state: DataFrame, step: Step) -> DataFrame:
+    """Apply ``step`` until no row is ``active``. Further steps must then change nothing."""
+    return next(rows for rows, active in active_blocks(state, step) if not active).drop("active")
 
 
 def _partitions_for(rows: DataFrame) -> int:

@@ -60,20 +60,33 @@ def top_overlaps(
         of_subjects(narrow), narrow.withColumnRenamed("page_id", "other_id"), "feature"
     )
     by_wide = _best_by_signature(of_subjects(signatures), signatures, top, min_shared)
-    candidates = (
-        by_narrow.selectExpr("page_id", "other_id", "1 AS shared")
-        .unionByName(by_wide.selectExpr("page_id", "other_id", "0 AS shared"))
+    if subjects is None:
+        # Every pair is wanted from both sides, so it is counted one way and mirrored.
+        ordered = by_wide.selectExpr("least(page_id, other_id)", "greatest(page_id, other_id)")
+        once = _count_shared(by_narrow.where("page_id < other_id"), ordered, signatures, min_shared)
+        mirror = "stack(2, page_id, other_id, other_id, page_id) AS (page_id, other_id)"
+        counted = once.selectExpr(mirror, "shared")
+    else:
+        counted = _count_shared(by_narrow, by_wide, signatures, min_shared)
+    ranked = top_per_group(counted, ["page_id"], [F.desc("shared"), "other_id"], top)
+    return ranked.select("page_id", "rank", "other_id", "shared")
+
+
+def _count_shared(
+    by_narrow: DataFrame, by_wide: DataFrame, signatures: DataFrame, min_shared: int
+) -> DataFrame:
+    """The full counts of candidate pairs. ``by_narrow`` has one row per shared narrow feature."""
+    pairs = (
+        by_narrow.selectExpr("page_id", "other_id", "1 AS narrow")
+        .union(by_wide.selectExpr("*", "0"))
         .where("page_id <> other_id")
         .groupBy("page_id", "other_id")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.sum("narrow").alias("narrow"))
     )
-    candidates = lookup(candidates, signatures, "page_id", "left", own="signature")
-    candidates = lookup(candidates, signatures, {"other_id": "page_id"}, "left", other="signature")
-    counted = candidates.withColumn(
-        "shared", F.expr("shared + coalesce(array_size(array_intersect(own, other)), 0)")
-    ).where(F.col("shared") >= min_shared)
-    ranked = top_per_group(counted, ["page_id"], [F.desc("shared"), "other_id"], top)
-    return ranked.select("page_id", "rank", "other_id", "shared")
+    pairs = lookup(pairs, signatures, "page_id", "left", own="signature")
+    pairs = lookup(pairs, signatures, {"other_id": "page_id"}, "left", other="signature")
+    shared = "narrow + coalesce(array_size(array_intersect(own, other)), 0) AS shared"
+    return pairs.selectExpr("page_id", "other_id", shared).where(F.col("shared") >= min_shared)
 
 
 def _wide_features(features: DataFrame, min_pages: int) -> DataFrame:
@@ -105,7 +118,7 @@ def _best_by_signature(
         join_groups(by_feature(asking, "signature"), by_feature(firsts, "other"), "number")
         .withColumn("common", F.array_intersect("signature", "other"))
         .where((F.size("common") >= min_shared) & (F.array_max("common") == F.col("number")))
-        .select("signature", F.size("common").alias("shared"), F.explode("others").alias("other_id"))
+        .selectExpr("signature", "size(common) AS shared", "explode(others) AS other_id")
     )
     best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_id"], top + 1)
-    return lookup(subjects.where(long_enough), best, "signature", other_id="other_id")
+    return lookup(subjects.where(long_enough), best, "signature").select("page_id", "other_id")

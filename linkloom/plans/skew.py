@@ -50,7 +50,10 @@ class HotKeys:
         random salt, it is the same when a lost task runs again.
         """
         salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self._with_slice(rows, F.pmod(salt, F.coalesce("_slices", F.lit(1))))
+        # A null key matches nothing, so its rows may go anywhere.
+        is_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
+        number = F.when(is_null, salt).otherwise(F.pmod(salt, F.coalesce("_slices", F.lit(1))))
+        return self._with_slice(rows, number)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy every row into all slices of its key."""
@@ -152,7 +155,8 @@ def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     keys = [key]
     if row_count(grids):
         keys += ["_row", "_column"]
-        left, right = _tiled(left, grids, "_row", "_column"), _tiled(right, grids, "_column", "_row")
+        left = _tiled(left, grids, "_row", "_column")
+        right = _tiled(right, grids, "_column", "_row")
     # Spark would merge partitions by the size of the input, which says little about the output.
     spread = left.repartition(shuffle_partitions(left.sparkSession), *keys)
     return spread.join(right.hint("merge"), keys).drop("_row", "_column")

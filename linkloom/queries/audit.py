@@ -83,7 +83,8 @@ def orphan_and_dead_end_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 ORPHAN_AND_DEAD_END_PAGES_SQL = """
 FROM (
-    SELECT page_id, title, page_id NOT IN (SELECT dst FROM page_links WHERE dst <> src) AS is_orphan,
+    SELECT page_id, title,
+        page_id NOT IN (SELECT dst FROM page_links WHERE dst <> src) AS is_orphan,
         CASE WHEN page_id IN (SELECT src FROM page_links WHERE dst <> src) THEN 'links'
             WHEN page_id IN (SELECT src FROM page_links WHERE dst = src) THEN 'self_only'
             WHEN page_id IN (SELECT src FROM page_links) THEN 'empty_list'

@@ -16,7 +16,8 @@ from linkloom.sources.tables import read_graph, read_table, save_table
 
 def load_link_dump(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Load the link lines into adjacency and edge tables, setting malformed ones aside."""
-    return load_links(read_table(spark, folder, "link_lines"), out_path or work_folder(spark, "links"))
+    lines = read_table(spark, folder, "link_lines")
+    return load_links(lines, out_path or work_folder(spark, "links"))
 
 
 LOAD_LINK_DUMP_SQL = sql.statement(sql.PARSED_LINES, "FROM adjacency")
@@ -35,7 +36,8 @@ LOAD_TITLE_DUMP_SQL = sql.statement(sql.DUMP_GRAPH, "FROM pages")
 def read_adjacency(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """The link lists exactly as the ranking job's strict reader sees them in the link files."""
     out_path = out_path or work_folder(spark, "links")
-    dumps.write_line_table(dumps.well_formed_lines(read_table(spark, folder, "link_lines")), out_path)
+    lines = read_table(spark, folder, "link_lines")
+    dumps.write_line_table(dumps.well_formed_lines(lines), out_path)
     return dumps.read_adjacency(spark, [out_path])
 
 
@@ -51,7 +53,9 @@ def to_edges(spark: SparkSession, folder: str) -> DataFrame:
 TO_EDGES_SQL = sql.statement(sql.DUMP_GRAPH, "FROM edges")
 
 
-def malformed_link_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def malformed_link_lines(
+    spark: SparkSession, folder: str, out_path: str | None = None
+) -> DataFrame:
     """Every link line that would fail the ranking job, with its place and first fault."""
     faults = dumps.malformed_lines(read_table(spark, folder, "link_lines"))
     return save_table(faults, out_path or work_folder(spark, "malformed"))

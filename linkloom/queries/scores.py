@@ -99,7 +99,9 @@ HITS_UNTIL_STABLE_SQL = sql.statement(
 )
 
 
-def hits_without_navigation(spark: SparkSession, folder: str, term: str = DEFAULT_TERM) -> DataFrame:
+def hits_without_navigation(
+    spark: SparkSession, folder: str, term: str = DEFAULT_TERM
+) -> DataFrame:
     """A search's hubs and authorities without site-wide links, repeats and self-links."""
     pages, edges = read_graph(spark, folder)
     links = without_navigation(simple_links(edges))

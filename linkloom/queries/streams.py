@@ -103,7 +103,9 @@ QUALIFY row_number() OVER (PARTITION BY term_id, page_id ORDER BY fetched_at, fe
 """
 
 
-def stream_search_answers(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def stream_search_answers(
+    spark: SparkSession, folder: str, out_path: str | None = None
+) -> DataFrame:
     """One answer per search request: how many pages match, and the most linked of them."""
     feed, path = _replay(spark, folder, "search_requests", out_path)
     return searches.answer_requests(feed, *read_graph(spark, folder), path).finish()
@@ -118,7 +120,8 @@ found AS (
     FROM (SELECT DISTINCT term FROM search_requests) JOIN catalogue ON contains(title, term)
     GROUP BY term)
 SELECT DISTINCT request_id,
-    CASE WHEN term IS NULL THEN 'invalid' WHEN n IS NULL THEN 'not_found' ELSE 'found' END AS status,
+    CASE WHEN term IS NULL THEN 'invalid' WHEN n IS NULL THEN 'not_found' ELSE 'found' END
+        AS status,
     coalesce(n, 0) AS matches, best_page_id
 FROM search_requests LEFT JOIN found USING (term)
 """

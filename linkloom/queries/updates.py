@@ -22,7 +22,9 @@ def merge_fetched_links(spark: SparkSession, folder: str, out_path: str | None =
 MERGE_FETCHED_LINKS_SQL = sql.statement(sql.FETCHED_GRAPH, "FROM edges")
 
 
-def merge_fetched_titles(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def merge_fetched_titles(
+    spark: SparkSession, folder: str, out_path: str | None = None
+) -> DataFrame:
     """A copy of the page table with fetched titles applied, and what happened to each page."""
     table = updates.title_table(spark, out_path or work_folder(spark, "titles"))
     table.replace(0, read_table(spark, folder, "page_titles"))

@@ -31,9 +31,10 @@ def track_link_lists(fetches: DataFrame, path: str, interval: str | None = None)
     schema = "page_id long, fetch_id long, fetched_at timestamp, dsts array<long>"
     lists = VersionedTable(fetches.sparkSession, f"{path}/lists", schema, key=["page_id"])
     newest = F.max(F.struct("fetched_at", "fetch_id", "removed", "dsts")).alias("newest")
-    current = feed.link_readings(fetches).groupBy("page_id").agg(newest).select("page_id", "newest.*")
+    current = feed.link_readings(fetches).groupBy("page_id").agg(newest)
 
-    def apply(readings: DataFrame, version: int) -> None:
+    def apply(updated: DataFrame, version: int) -> None:
+        readings = updated.select("page_id", "newest.*")
         present = readings.where("NOT removed").drop("removed")
         lists.merge(version, present, cleared=readings.where("removed"))
 
@@ -91,7 +92,8 @@ def track_link_share(
         _keep_latest(lists, version, feed.link_readings(batch))
         _keep_latest(titles, version, feed.title_readings(batch))
         current_pages = feed.replace_titles(pages, titles.read(version))
-        ranking.replace(version, rank(current_pages, feed.replace_links(edges, lists.read(version))))
+        current_edges = feed.replace_links(edges, lists.read(version))
+        ranking.replace(version, rank(current_pages, current_edges))
 
     def result() -> DataFrame:
         return ranking.read() if ranking.has(1) else rank(pages, edges)
@@ -111,10 +113,12 @@ def track_new_links(
     first_days = VersionedTable(spark, f"{path}/links", "src long, dst long, seen_on date", pair)
     schema = "seen_on date, dst long, new_sources long"
     counts = VersionedTable(spark, f"{path}/counts", schema, ["seen_on", "dst"])
+    first_day = F.min(utc_date("fetched_at")).alias("seen_on")
+    arrival_and_departure = "stack(2, seen_on, 1L, known_on, -1L) AS (seen_on, new_sources)"
 
     def apply(batch: DataFrame, version: int) -> None:
         sightings = feed.sighted_links(batch).where("src <> dst")
-        seen = materialize(sightings.groupBy(*pair).agg(F.min(utc_date("fetched_at")).alias("seen_on")))
+        seen = materialize(sightings.groupBy(*pair).agg(first_day))
         stored = lookup(edges, seen, pair, "semi").distinct()
         known = lookup(first_days.read(version - 1), seen, pair, "semi").toDF(*pair, "known_on")
         moved = materialize(
@@ -123,7 +127,7 @@ def track_new_links(
             .where("known_on IS NULL OR seen_on < known_on")
         )
         first_days.merge(version, moved.drop("known_on"))
-        moves = moved.selectExpr("dst", "stack(2, seen_on, 1L, known_on, -1L) AS (seen_on, new_sources)")
+        moves = moved.selectExpr("dst", arrival_and_departure)
         add_counts(counts, version, moves.where("seen_on IS NOT NULL"))
 
     return RunningJob([for_each_batch(fetches, apply, path, interval)], counts.read)

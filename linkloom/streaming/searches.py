@@ -64,7 +64,8 @@ def track_hourly_searches(
     table ``rejected`` with their reason. Each request is judged by its own two times.
     """
     spark = requests.sparkSession
-    rejected = VersionedTable(spark, f"{path}/rejected", f"{requests.schema.toDDL()}, reason string")
+    schema = f"{requests.schema.toDDL()}, reason string"
+    rejected = VersionedTable(spark, f"{path}/rejected", schema)
     schema = "hour_start timestamp, term string, requests long"
     per_term = VersionedTable(spark, f"{path}/terms", schema, ["hour_start", "term"])
     schema = "hour_start timestamp, requests long, terms long, top_term string, top_requests long"

@@ -33,8 +33,8 @@ def replay_feed(
     files_per_batch = max(1, math.ceil(size / batches / _REPLAY_FILE_BYTES))
     if not filesystem.is_complete(spark, landing_path):
         feed = read_table(spark, folder, name)
-        in_order = feed.repartitionByRange(batches * files_per_batch, "received_at", feed.columns[0])
-        in_order.write.parquet(landing_path)
+        files = batches * files_per_batch
+        feed.repartitionByRange(files, "received_at", feed.columns[0]).write.parquet(landing_path)
     return stream_feed(spark, landing_path, name, files_per_batch)
 
 

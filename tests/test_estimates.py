@@ -53,7 +53,8 @@ def test_base_set_sizes(spark, site):
     for (term,) in table_rows(site, "SELECT DISTINCT term FROM search_requests WHERE term NOTNULL"):
         roots = {page for page, title in pages if term in title}
         exact[term] = len(roots.union(*(neighbors[page] for page in roots)))
-    assert dict(rows_of(estimates.approx_base_set_sizes(spark, site))) == pytest.approx(exact, rel=0.03)
+    estimated = dict(rows_of(estimates.approx_base_set_sizes(spark, site)))
+    assert estimated == pytest.approx(exact, rel=0.03)
 
 
 def test_reach_by_hops(spark, site):

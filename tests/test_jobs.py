@@ -20,15 +20,16 @@ def test_loaded_and_quarantined_lines_add_up(spark, odd_site, tmp_path):
 
 
 def test_cleaning_accounts_for_every_row(spark, odd_site, tmp_path):
-    kept = sum(row.weight for row in dumps.clean_link_graph(spark, odd_site, str(tmp_path)).collect())
-    reasons = dict(spark.read.parquet(str(tmp_path / "quarantine")).groupBy("reason").count().collect())
+    kept = dumps.clean_link_graph(spark, odd_site, str(tmp_path)).collect()
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    reasons = dict(quarantine.groupBy("reason").count().collect())
     assert reasons == {"no_target": 4, "self_link": 2, "untitled_source": 1, "untitled_target": 1}
-    assert kept + sum(reasons.values()) == len(EDGES)
+    assert sum(row.weight for row in kept) + sum(reasons.values()) == len(EDGES)
 
 
 def test_an_export_loads_back_as_the_same_graph(spark, odd_site, tmp_path):
     dumps.export_graph_dump(spark, odd_site, str(tmp_path))
-    old_id = {row.new_id: row.page_id for row in spark.read.parquet(str(tmp_path / "ids")).collect()}
+    old_id = dict(spark.read.parquet(str(tmp_path / "ids")).select("new_id", "page_id").collect())
     pages = rows_of(linkloom.read_titles(spark, str(tmp_path / "titles")))
     assert [(old_id[page], title) for page, title in pages] == sorted(PAGES)
     links = linkloom.to_edges(linkloom.read_adjacency(spark, str(tmp_path / "links")), False)

@@ -35,9 +35,10 @@ def test_learned_ranking_orders_unseen_searches(spark, medium_site, tmp_path):
     rows = learning.learned_result_ranking(spark, medium_site, str(tmp_path / "model")).collect()
     assert sorted(row[:2] for row in rows) == sorted(gains)
     assert (tmp_path / "model" / "metadata").exists()
+    rows.sort(key=lambda row: (-row.score, row.page_id))
     agreements = []
     for term_id in {row.term_id for row in rows}:
-        ranked = sorted((r for r in rows if r.term_id == term_id), key=lambda r: (-r.score, r.page_id))
+        ranked = [row for row in rows if row.term_id == term_id]
         assert [row["rank"] for row in ranked] == list(range(1, len(ranked) + 1))
         gain, score = np.array([(gains[row[:2]], row.score) for row in ranked]).T
         agreements.extend(np.sign(score[:, None] - score)[gain[:, None] > gain] / 2 + 0.5)
@@ -45,7 +46,8 @@ def test_learned_ranking_orders_unseen_searches(spark, medium_site, tmp_path):
 
 
 def test_spam_scores_separate_held_out_pages(spark, medium_site):
-    scores = by_page(learning.link_spam_classifier(spark, medium_site).where("held_out"), "spam_score")
+    held_out = learning.link_spam_classifier(spark, medium_site).where("held_out")
+    scores = by_page(held_out, "spam_score")
     by_label = defaultdict(list)
     for page, is_spam in agreed(medium_site, "is_spam").items():
         if page in scores:
@@ -67,7 +69,7 @@ def test_topics_are_right_for_held_out_pages(spark, medium_site):
 def test_predicted_links_beat_the_most_popular_pages(spark, medium_site):
     allowed = open_targets(brute_force.simple(table_rows(medium_site, "FROM page_links")))
     seen = set(table_rows(medium_site, "SELECT page_id, unnest(dsts) FROM page_fetches"))
-    predicted = {(row.src, row.dst) for row in learning.link_prediction(spark, medium_site).collect()}
+    predicted = set(rows_of(learning.link_prediction(spark, medium_site).select("src", "dst")))
     assert Counter(src for src, _ in predicted) == dict.fromkeys(allowed, 10)
     assert all(dst in allowed[src] for src, dst in predicted)
     popular = {(src, dst) for src, targets in allowed.items() for dst in targets[:10]}

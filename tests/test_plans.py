@@ -60,7 +60,8 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
     with settings(spark, {GROUP_ROWS: "3000"}):
         hot = skew.find_hot_keys(rows, ["key"])
     assert [row.key for row in hot.table.collect()] == [0]
-    assert hot.scatter(rows).groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < 9000
+    slices = hot.scatter(rows).groupBy("key", skew.SLICE).count()
+    assert slices.agg(F.max("count")).first()[0] < 9000
 
 
 def test_tiled_groups_give_every_pair_once(spark, tight_limits):
@@ -89,7 +90,8 @@ def test_hot_groups_are_numbered_and_listed_like_others(spark, tight_limits):
 
 def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
-    assert re.search("WindowGroupLimit .* Partial", plan_of(ordering.top_per_group(rows, ["key"], ["id"], 3)))
+    best = ordering.top_per_group(rows, ["key"], ["id"], 3)
+    assert re.search("WindowGroupLimit .* Partial", plan_of(best))
 
 
 def test_a_search_is_pushed_down_and_its_base_set_takes_one_scan(spark, small_site, plan_of):
@@ -133,14 +135,16 @@ def test_blocks_cover_the_remaining_steps():
         list(blocks(0))
 
 
-@pytest.mark.parametrize("wide, min_shared, subjects", [(0, 2, None), (7, 1, None), (7, 3, range(9))])
+@pytest.mark.parametrize(
+    "wide, min_shared, subjects", [(0, 2, None), (7, 1, None), (7, 3, range(9))]
+)
 def test_overlaps_are_exact_however_many_features_are_wide(spark, wide, min_shared, subjects):
     pairs = brute_force.simple(random_edges(wide, links=260))
     pairs |= {(page, feature) for page in range(30) for feature in (100, 101, 102)}
     features = brute_force.targets_of(pairs)
     expected = []
     for page in sorted(subjects or features):
-        shared = Counter({other: len(features[page] & features[other]) for other in sorted(features)})
+        shared = Counter({p: len(features[page] & features[p]) for p in sorted(features)})
         del shared[page]
         best = enumerate(shared.most_common(3), start=1)
         expected += [(page, rank, other, n) for rank, (other, n) in best if n >= min_shared]

@@ -32,7 +32,8 @@ def assert_ranking(result, expected):
     rows = result.collect()
     assert [row["rank"] for row in rows] == list(range(1, len(expected) + 1))
     assert [row.title for row in rows] == [title for title, _ in expected]
-    assert [row.score for row in rows] == pytest.approx([score for _, score in expected], nan_ok=True)
+    scores = [score for _, score in expected]
+    assert [row.score for row in rows] == pytest.approx(scores, nan_ok=True)
 
 
 @pytest.fixture
@@ -68,7 +69,9 @@ def test_link_share(spark, term, root, base, votes):
     [
         pytest.param([(1, [])], "a", [("a", math.nan)], id="zero total"),
         pytest.param([(2, [3])], "abc", [], id="no votes"),
-        pytest.param([(1, [2, 2]), (1, [2]), (2, [1])], "ab", [("a", 0.75), ("b", 0.25)], id="repeats"),
+        pytest.param(
+            [(1, [2, 2]), (1, [2]), (2, [1])], "ab", [("a", 0.75), ("b", 0.25)], id="repeats"
+        ),
         pytest.param([(0, [1]), (1, [1])], "a", [("a", 0.5)], id="untitled id 0"),
         pytest.param([(1, [2]), (2, [3]), (3, [])], "abc", [("a", 1)], id="links only outward"),
         pytest.param([(1, [2]), (2, [1])], "aa", [("a", 0.5), ("a", 0.5)], id="equal titles"),

@@ -34,8 +34,8 @@ def assert_singular_triples(result, edges):
     np.testing.assert_allclose(strengths, values[values > 1e-9], rtol=0.001)
     for vectors in (authorities, hubs):
         np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(strengths)), atol=1e-6)
-    for residual in (matrix @ authorities / strengths - hubs, matrix.T @ hubs / strengths - authorities):
-        assert np.linalg.norm(residual, axis=0).max() < 0.01
+    assert np.linalg.norm(matrix @ authorities / strengths - hubs, axis=0).max() < 0.01
+    assert np.linalg.norm(matrix.T @ hubs / strengths - authorities, axis=0).max() < 0.01
 
 
 def test_hits_uses_only_links_inside_the_base(spark, tight_limits):

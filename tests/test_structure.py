@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkloom.operators import cohesion, communities, components
+from linkloom.operators import communities, components
 from linkloom.operators.traversal import hops_from
 from linkloom.queries import structure
 from tests import brute_force
@@ -84,6 +84,13 @@ def test_the_smallest_of_the_nearest_roots_counts(spark):
     ]
 
 
+def test_a_search_sets_reached_pages_aside_in_its_tail(spark, tight_limits):
+    crowd = [(0, page) for page in range(100, 140)]
+    chain = [link for n in range(12) for link in ((n, n + 1), (n + 1, n), (n, 100))]
+    hops = by_page(hops_from(edges_of(spark, crowd + chain), ids_of(spark, [0])), "hops")
+    assert hops == {**{n: n for n in range(13)}, **dict.fromkeys(range(100, 140), 1)}
+
+
 def test_communities_see_through_a_portal(spark, tight_limits):
     cliques = [range(start, start + 6) for start in (10, 20, 30, 40)]
     edges = [(a, b) for clique in cliques for a in clique for b in [*clique, 0]] + [(99, None)]
