@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import at_both_ends, both_directions, links_of, weighted_links
 from linkloom.operators.search import root_set
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import materialize, project
 from linkloom.plans.skew import lookup
 
 
@@ -31,7 +31,7 @@ def in_neighbors(edges: DataFrame, ids: DataFrame) -> DataFrame:
 
 def base_set_roles(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The base set, with the reasons for which each page belongs to it."""
-    root = materialize(root.select(*scope, "page_id"))
+    root = materialize(project(root, *scope, "page_id"))
     neighbors = lookup(both_directions(links_of(edges)), root, {"src": "page_id"})
     return (
         neighbors.select(*scope, F.col("dst").alias("page_id"), "forward")

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import links_of
-from linkloom.plans.lineage import materialize, materialize_with
+from linkloom.plans.lineage import materialize, materialize_with, project
 from linkloom.plans.skew import cluster_by, flag_matches, lookup
 
 
 def seed_scores(ids: DataFrame) -> DataFrame:
     """Give every page of a set the score 1."""
-    return ids.withColumn("score", F.lit(1.0))
+    return project(ids, "*", F.lit(1.0).alias("score"))
 
 
 def authority_votes(edges: DataFrame, scores: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def l1_normalize(
 
     if not scope:
         stored, totals = materialize_with(scores, **{name: F.sum(name) for name in columns})
-        return stored.withColumns({name: share(name, F.lit(totals[name])) for name in columns})
+        shares = {name: share(name, F.lit(totals[name])).alias(name) for name in columns}
+        return project(stored, *(shares.get(name, name) for name in scores.columns))
     stored = materialize(scores)
     totals = stored.groupBy(*scope).agg(*(F.sum(name).alias(f"_{name}") for name in columns))
     shares = {name: share(name, F.col(f"_{name}")) for name in columns}
@@ -89,8 +90,8 @@ def link_shares(edges: DataFrame, base: DataFrame) -> DataFrame:
 
 def link_share_scores(edges: DataFrame, base: DataFrame) -> DataFrame:
     """Link share as ``(page_id, authority, hub)``. This method does not tell the two apart."""
-    shares = link_shares(edges, base)
-    return shares.selectExpr(*_scope(base), "page_id", "score AS authority", "score AS hub")
+    both = (F.col("score").alias(name) for name in ("authority", "hub"))
+    return project(link_shares(edges, base), *_scope(base), "page_id", *both)
 
 
 def vote_report(votes: DataFrame, base: DataFrame) -> DataFrame:

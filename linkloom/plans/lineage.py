@@ -74,6 +74,15 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, values
 
 
+def project(frame: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns, or numbers computed from them, so that a materialized frame stays one."""
+    selected = frame.select(*columns)
+    if size := _sizes.get(frame):
+        added = max(len(selected.columns) - len(frame.columns), 0)
+        _sizes[selected] = Size(size.rows, size.bytes + 8 * added * size.rows)
+    return selected
+
+
 def measured_size(frame: DataFrame) -> Size | None:
     """Return the size of a materialized frame, or None for any other."""
     return _sizes.get(frame)

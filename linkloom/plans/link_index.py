@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.iteration import fixed_plans
-from linkloom.plans.lineage import shared_folder
+from linkloom.plans.lineage import project, shared_folder
 from linkloom.plans.skew import SLICE, HotKeys, find_hot_keys, lookup
 
 
@@ -24,8 +24,8 @@ def index_links(
         scope: Further columns of ``links`` that tell independent graphs apart, such as a search.
         reverse: Send values against the direction of the links.
     """
-    sender, receiver = ("dst", "src") if reverse else ("src", "dst")
-    pairs = links.selectExpr(*scope, f"{sender} AS page_id", f"{receiver} AS _receiver")
+    sender, receiver = map(F.col, ("dst", "src") if reverse else ("src", "dst"))
+    pairs = project(links, *scope, sender.alias("page_id"), receiver.alias("_receiver"))
     keys = [*scope, "page_id"]
     shared_folder(links.sparkSession)
     with fixed_plans(links):
