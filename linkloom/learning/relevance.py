@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.models import apply_model, feature_columns, train_regressor
-from linkloom.operators.evaluation import links_with_bases
-from linkloom.operators.saved_searches import search_bases
+from linkloom.operators.evaluation import links_at
+from linkloom.operators.search_sets import search_sets
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import number_within
 from linkloom.plans.skew import lookup
@@ -54,18 +54,17 @@ def evidence(pages: DataFrame, edges: DataFrame, terms: DataFrame, pairs: DataFr
     """The features of distinct ``(term_id, page_id)`` pairs."""
     key = ["term_id", "page_id"]
     in_use = terms.join(pairs.select("term_id").distinct(), "term_id", "semi")
-    bases = materialize(search_bases(pages, edges, in_use))
-    links = (
-        links_with_bases(pairs, edges, bases)
-        .groupBy(*key)
-        .agg(
-            F.expr("count_if(forward) AS out_links"),
-            F.expr("count_if(NOT forward) AS in_links"),
-            F.expr("count_if(forward AND in_base) AS to_base"),
-            F.expr("count_if(NOT forward AND in_base) AS from_base"),
-            F.expr("count_if(forward AND is_root) AS to_roots"),
-            F.expr("count_if(NOT forward AND is_root) AS from_roots"),
-        )
+    sets = search_sets(pages, edges, in_use)
+    links = links_at(edges, pairs)
+    degrees = links.groupBy(F.col("src").alias("page_id")).agg(
+        F.expr("count_if(forward) AS out_links"), F.expr("count_if(NOT forward) AS in_links")
     )
-    counts = lookup(pairs, bases, key, "left").join(links, key, "left").fillna(0).fillna(False)
-    return counts.select(*key, *feature_columns(FEATURES))
+    counts = pairs.join(degrees, "page_id", "left").join(sets.members(), key, "left")
+    for name in ("roots", "base"):
+        votes = lookup(sets.votes(sets.tally(links, name, ["forward"])), pairs, key, "semi")
+        each_way = votes.groupBy(*key).agg(
+            F.expr(f"sum(if(forward, votes, 0)) AS to_{name}"),
+            F.expr(f"sum(if(forward, 0, votes)) AS from_{name}"),
+        )
+        counts = counts.join(each_way, key, "left")
+    return counts.fillna(0).fillna(False).select(*key, *feature_columns(FEATURES))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import both_directions, links_of
 from linkloom.operators.hits import SCORES, hits_scores
 from linkloom.operators.neighborhood import base_set_of_term
-from linkloom.operators.saved_searches import search_bases
+from linkloom.operators.search_sets import search_sets
 from linkloom.operators.votes import link_shares
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import top_per_group
@@ -83,15 +83,10 @@ def mean_gains(grades: DataFrame, terms: DataFrame) -> DataFrame:
     return known.groupBy("term_id", "page_id").agg(F.avg("grade").alias("gain"))
 
 
-def links_with_bases(judged: DataFrame, edges: DataFrame, bases: DataFrame) -> DataFrame:
-    """All links from (``forward``) and to each judged ``(term_id, page_id)``.
-
-    ``in_base`` and ``is_root`` say what the link's other end is to that search.
-    """
-    ends = both_directions(links_of(edges)).withColumnRenamed("src", "page_id")
-    touching = lookup(ends, judged.select("term_id", "page_id"), "page_id")
-    placed = lookup(touching, bases, {"term_id": "term_id", "dst": "page_id"}, "left")
-    return placed.withColumn("in_base", F.col("is_root").isNotNull()).fillna({"is_root": False})
+def links_at(edges: DataFrame, judged: DataFrame) -> DataFrame:
+    """The links from (``forward``) and to the pages in ``judged``, with that page as ``src``."""
+    ids = judged.select("page_id").distinct()
+    return lookup(both_directions(links_of(edges)), ids, {"src": "page_id"}, "semi")
 
 
 def ranking_quality(
@@ -100,13 +95,14 @@ def ranking_quality(
     """NDCG of ranking each search's graded pages by links into, or from, its base set."""
     gains = materialize(mean_gains(grades, terms))
     graded_terms = terms.join(gains.select("term_id").distinct(), "term_id", "semi")
+    sets = search_sets(pages, edges, graded_terms)
+    all_votes = sets.votes(sets.tally(links_at(edges, gains), by=["forward"]))
     votes = (
-        links_with_bases(gains, edges, search_bases(pages, edges, graded_terms))
-        .where("in_base")
+        lookup(all_votes, gains, ["term_id", "page_id"], "semi")
         .groupBy("term_id", "page_id")
         .agg(
-            F.expr("double(count_if(forward)) AS hub_votes"),
-            F.expr("double(count_if(NOT forward)) AS authority_votes"),
+            F.expr("sum(if(forward, votes, 0D)) AS hub_votes"),
+            F.expr("sum(if(forward, 0D, votes)) AS authority_votes"),
         )
     )
     methods = ["hub_votes", "authority_votes"]

@@ -1,8 +1,4 @@
-"""Growing the pages that a search finds (the root set) by one hop into its base set.
-
-``scope`` names further columns of a page set, such as ``term_id``, that tell several sets apart.
-All of them are then grown in the same pass over the links.
-"""
+"""Growing the pages that a search finds (the root set) by one hop into its base set."""
 
 from __future__ import annotations
 
@@ -29,14 +25,14 @@ def in_neighbors(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return arriving.select(F.col("src").alias("page_id")).distinct()
 
 
-def base_set_roles(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def base_set_roles(edges: DataFrame, root: DataFrame) -> DataFrame:
     """The base set, with the reasons for which each page belongs to it."""
-    root = materialize(project(root, *scope, "page_id"))
+    root = materialize(project(root, "page_id"))
     neighbors = lookup(both_directions(links_of(edges)), root, {"src": "page_id"})
     return (
-        neighbors.select(*scope, F.col("dst").alias("page_id"), "forward")
+        neighbors.select(F.col("dst").alias("page_id"), "forward")
         .unionByName(root, allowMissingColumns=True)
-        .groupBy(*scope, "page_id")
+        .groupBy("page_id")
         .agg(
             F.expr("bool_or(forward IS NULL) AS is_root"),
             F.expr("bool_or(forward IS TRUE) AS linked_from_root"),
@@ -45,9 +41,9 @@ def base_set_roles(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ())
     )
 
 
-def base_set(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def base_set(edges: DataFrame, root: DataFrame) -> DataFrame:
     """The roots and every id, titled or not, that links to one or is linked from one."""
-    return base_set_roles(edges, root, scope).select(*scope, "page_id")
+    return base_set_roles(edges, root).select("page_id")
 
 
 def base_set_of_term(pages: DataFrame, edges: DataFrame, term: str) -> DataFrame:
@@ -56,7 +52,10 @@ def base_set_of_term(pages: DataFrame, edges: DataFrame, term: str) -> DataFrame
 
 
 def links_within(edges: DataFrame, ids: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The links with both ends in a page set, repeats and self-links included."""
+    """The links with both ends in a page set, repeats and self-links included.
+
+    ``scope`` names further columns of ``ids``, such as ``term_id``, that tell several sets apart.
+    """
     ids = materialize(ids)
     # Sources first: portals lie in nearly every set, so the target end filters out little.
     leaving = lookup(links_of(edges), ids, {"src": "page_id"}).select(*scope, *edges.columns)

@@ -80,18 +80,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(list(keys), broadcast_if_small(hot)) if row_count(hot) else None
 
 
-def cluster_by(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together before they are multiplied, splitting hot keys.
-
-    An aggregation by that key then finds its groups in place and need not shuffle the multiples.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    hot = find_hot_keys(rows, [key])
-    if hot is None:
-        return rows.repartition(partitions, key)
-    return hot.scatter(rows).repartition(partitions, key, SLICE).drop(SLICE)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

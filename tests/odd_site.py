@@ -71,6 +71,7 @@ FETCHES = [
 
 TERMS = ["Ondrel_Bay", "Ondrel_Bay", "", "Portal", "100%", "_", " Ondrel_Bay ", "Véskor"]
 TERMS += ["Nowhere", "alone", "empty_list", "(", "."]
+TERMS += [f"Page_{page}" for page in _CROWD[:23]]
 
 REQUESTS = [
     (1, None, at(0), at(0)),
