@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,13 @@ def in_link_counts(edges: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("dst", "page_id")
 
 
+def through_routes(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The pages with links both in and out, and the number of ``routes`` straight through them."""
+    routes = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS routes")
+    ends = links.selectExpr(*scope, "stack(2, src, true, dst, false) AS (page_id, leaves)")
+    return ends.groupBy(*scope, "page_id").agg(routes).where("routes > 0")
+
+
 def at_both_ends(links: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Join per-page ``values`` to both ends of each link, as ``src_<name>`` and ``dst_<name>``."""
     values = materialize(values)

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from linkloom.operators.shortcuts import with_shortcuts
 from linkloom.plans.iteration import active_blocks, until_settled
 from linkloom.plans.limits import group_rows
-from linkloom.plans.lineage import materialize, row_count
+from linkloom.plans.lineage import row_count
 from linkloom.plans.link_index import LinkIndex, index_links
 from linkloom.plans.skew import lookup
 
 # A search has entered its tail when it has reached this many pages for each on its frontier.
 _TAIL_RATIO = 20
+# On a small graph, this many blocks of plain steps are cheaper than preparing shortcuts.
+_PLAIN_BLOCKS = 5
 
 
 def hops_from(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -23,27 +28,27 @@ def hops_from(edges: DataFrame, root: DataFrame, scope: Sequence[str] = ()) -> D
     Among equally near roots the smallest id counts. ``scope`` names columns of both inputs that
     tell independent searches apart.
 
-    Most of a web graph is reached within a few hops, and long chains follow. Once a large search
-    is in that tail, the reached pages and the links to them are set aside, so that further hops
-    cost only what is left.
+    Most of a web graph is reached within a few hops, and long chains follow. In that tail the
+    search goes on with only the links to unreached pages, and with shortcuts along their chains.
     """
     links = edges.where("src <> dst")
-    state = root.selectExpr(
+    start = root.selectExpr(
         *scope, "page_id", "0 AS hops", "page_id AS nearest_root", "true AS active"
     )
-    worth_shrinking = group_rows(edges.sparkSession)
-    set_aside: list[DataFrame] = []
-    while True:
-        with index_links(links, scope) as index:
-            for reached, frontier in active_blocks(state, partial(_next_hop, index)):
-                if not frontier:
-                    return reduce(DataFrame.unionByName, set_aside, reached).drop("active")
-                if row_count(reached) > max(worth_shrinking, _TAIL_RATIO * frontier):
-                    break
-        target = {**{name: name for name in scope}, "dst": "page_id"}
-        links = materialize(lookup(links, reached, target, "anti"))
-        set_aside.append(reached.where("NOT active"))
-        state = reached.where("active")
+    many = group_rows(edges.sparkSession)
+    with index_links(links, scope) as index:
+        search = active_blocks(start, partial(_next_hop, index))
+        for block, (reached, frontier) in enumerate(search, start=1):
+            if not frontier:
+                return reached.drop("active")
+            pages = row_count(reached)
+            if pages > _TAIL_RATIO * frontier and (pages > many or block >= _PLAIN_BLOCKS):
+                break
+
+    ahead = lookup(links, reached, {**{name: name for name in scope}, "dst": "page_id"}, "anti")
+    with index_links(with_shortcuts(ahead, scope), scope, attributes=["length"]) as index:
+        tail = until_settled(reached.where("active"), partial(_next_jump, index))
+    return reached.where("NOT active").drop("active").unionByName(tail)
 
 
 def _next_hop(index: LinkIndex, state: DataFrame) -> DataFrame:
@@ -55,6 +60,17 @@ def _next_hop(index: LinkIndex, state: DataFrame) -> DataFrame:
     )
 
 
+def _next_jump(index: LinkIndex, state: DataFrame) -> DataFrame:
+    """Unlike a hop, a jump may overtake a shorter path, so a page can improve more than once."""
+    route = "named_struct('hops', hops + coalesce(length, 0), 'root', nearest_root)"
+    return index.combine(
+        index.send_and_keep(state, "active"),
+        f"min({route}).hops AS hops",
+        f"min({route}).root AS nearest_root",
+        f"NOT (min({route}) <=> min(if(is_own, {route}, NULL))) AS active",
+    )
+
+
 def own_labels(ids: DataFrame) -> DataFrame:
     """Label every page with its own id, ready to be spread."""
     return ids.selectExpr("*", "page_id AS label", "true AS active")
@@ -74,6 +90,15 @@ def spread_once(index: LinkIndex, labels: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def spread_labels(index: LinkIndex, starts: DataFrame, seed: int = 0) -> DataFrame:
+def spread_labels(
+    links: DataFrame, starts: DataFrame, scope: Sequence[str], seed: int
+) -> DataFrame:
     """Label every page that ``starts`` can reach with the first start that reaches it."""
-    return until_settled(own_labels(starts), lambda labels: spread_once(index, labels, seed))
+    with index_links(links, scope) as index:
+        spreading = active_blocks(own_labels(starts), partial(spread_once, index, seed=seed))
+        for labels, changing in islice(spreading, _PLAIN_BLOCKS):
+            if not changing:
+                return labels.drop("active")
+    with index_links(with_shortcuts(links, scope), scope) as index:
+        restarted = labels.withColumn("active", F.lit(True))
+        return until_settled(restarted, partial(spread_once, index, seed=seed))

@@ -15,7 +15,10 @@ from linkloom.plans.skew import SLICE, HotKeys, find_hot_keys, lookup
 
 @contextmanager
 def index_links(
-    links: DataFrame, scope: Sequence[str] = (), reverse: bool = False
+    links: DataFrame,
+    scope: Sequence[str] = (),
+    reverse: bool = False,
+    attributes: Sequence[str] = (),
 ) -> Iterator[LinkIndex]:
     """Hold ``links`` as a :class:`LinkIndex` for the length of a ``with`` block.
 
@@ -23,28 +26,31 @@ def index_links(
         links: ``(src, dst)`` rows. A repeated row carries a value once more.
         scope: Further columns of ``links`` that tell independent graphs apart, such as a search.
         reverse: Send values against the direction of the links.
+        attributes: Columns of ``links``, never null, that :meth:`LinkIndex.send_and_keep` hands on.
     """
     sender, receiver = map(F.col, ("dst", "src") if reverse else ("src", "dst"))
-    pairs = project(links, *scope, sender.alias("page_id"), receiver.alias("_receiver"))
+    ends = sender.alias("page_id"), receiver.alias("_receiver")
+    pairs = project(links, *scope, *ends, *attributes)
     keys = [*scope, "page_id"]
     shared_folder(links.sparkSession)
     with fixed_plans(links):
         hot = find_hot_keys(pairs, keys)
         lists = _receiver_lists(pairs, keys, hot).checkpoint().persist()
         try:
-            yield LinkIndex(lists, scope, hot)
+            yield LinkIndex(lists, scope, attributes, hot)
         finally:
             lists.unpersist()
 
 
 def _receiver_lists(pairs: DataFrame, keys: list[str], hot: HotKeys | None) -> DataFrame:
     list_keys = keys if hot is None else [*keys, SLICE]
+    listed = (F.collect_list(name).alias(f"{name}s") for name in pairs.columns if name not in keys)
     # Collecting shrinks nothing, so it is cheaper to shuffle the plain rows first.
     lists = (
         (pairs if hot is None else hot.scatter(pairs))
         .repartition(*list_keys)
         .groupBy(*list_keys)
-        .agg(F.collect_list("_receiver").alias("_receivers"), F.count("*").alias("fan_out"))
+        .agg(*listed, F.count("*").alias("fan_out"))
     )
     if hot is not None:
         totals = hot.hot_rows(pairs).groupBy(*keys).agg(F.count("*").alias("_total"))
@@ -65,10 +71,13 @@ class LinkIndex:
     Steps take SQL expressions as text, because loops build hundreds of them.
     """
 
-    def __init__(self, lists: DataFrame, scope: Sequence[str], hot: HotKeys | None):
+    def __init__(
+        self, lists: DataFrame, scope: Sequence[str], attributes: Sequence[str], hot: HotKeys | None
+    ):
         self.scope = list(scope)
         self.keys = [*scope, "page_id"]
         self._lists = lists.hint("merge")
+        self._attributes = attributes
         self._hot = hot
         self._list_keys = self.keys if hot is None else [*self.keys, SLICE]
 
@@ -97,7 +106,8 @@ class LinkIndex:
             f"if(({senders}) AND _receivers IS NOT NULL,"
             " concat(array(page_id), _receivers), array(page_id))"
         )
-        payload = self._payload(values)
+        of_link = [f"get({name}s, _place - 1) AS {name}" for name in self._attributes]
+        payload = self._payload(values) + of_link
         delivered = (
             self._per_slice(values)
             .join(self._lists, self._list_keys, "left")

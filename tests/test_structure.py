@@ -76,6 +76,25 @@ def test_a_long_chain_is_one_weak_component(spark):
     assert rows_of(result) == [(n, 0, 3_001) for n in range(3_001)]
 
 
+def test_long_chains_and_rings_are_searched_exactly(spark):
+    links = {(n, n + 1) for n in range(2_000)} | {(n + 1, n) for n in range(500, 1_500)}
+    links |= {(2_000, 1_700), (100, 300), (650, 1_400), (-1, 1_000), (800, 800)}
+    roots = [-1, 0, 1_201]
+    reach = {root: brute_force.distances(brute_force.targets_of(links), root) for root in roots}
+    expected = [
+        (page, *min((hops[page], root) for root, hops in reach.items() if page in hops))
+        for page in range(-1, 2_001)
+    ]
+    assert rows_of(hops_from(edges_of(spark, sorted(links)), ids_of(spark, roots))) == expected
+
+
+def test_a_long_ring_away_from_the_core_is_one_strong_component(spark):
+    ring = [(n, (n + 1) % 1_000) for n in range(1_000)]
+    core = [(a, b) for a in (-1, -2, -3) for b in (-1, -2, -3)]
+    result = components.strong_components(pages_of(spark, []), edges_of(spark, ring + core))
+    assert set(rows_of(result.drop("page_id"))) == {(-3, 3, True), (0, 1_000, True)}
+
+
 def test_the_smallest_of_the_nearest_roots_counts(spark):
     edges = edges_of(spark, [(1, 2), (2, 3), (9, 3), (8, 3), (3, 4), (4, 9), (7, 1)])
     assert rows_of(hops_from(edges, ids_of(spark, [1, 8, 9, 50]))) == [
