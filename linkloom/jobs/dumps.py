@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.link_lines import format_link_line
 from linkloom.operators.graph import at_both_ends, links_of, to_edges
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import materialize, project
 from linkloom.plans.ordering import collect_sorted, number_rows
 from linkloom.plans.skew import flag_matches, lookup
 from linkloom.sources.dumps import malformed_lines, parse_link_lines, read_titles
@@ -38,7 +38,7 @@ def export_graph(pages: DataFrame, edges: DataFrame, out_path: str) -> DataFrame
     untitled end cannot be kept. Returns ``(page_id, new_id, title, link_line)``.
     """
     numbered = number_rows(pages, ["page_id"], "new_id")
-    ids = numbered.select("page_id", "new_id")
+    ids = project(numbered, "page_id", "new_id")
     links = materialize(
         at_both_ends(links_of(edges), ids).selectExpr("src_new_id AS new_id", "dst_new_id AS dst")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import materialize, project
 from linkloom.plans.skew import find_hot_keys, lookup
 
 Order = Sequence[Column | str]
@@ -31,9 +31,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         shifts[part] = start - first_serial
         start += count
     shift_list = ", ".join(f"{shift}L" for shift in shifts)
-    return counted.select(
-        *rows.columns, F.expr(f"_serial + array({shift_list})[_part]").alias(name)
-    )
+    number = F.expr(f"_serial + array({shift_list})[_part]")
+    return project(counted, *rows.columns, number.alias(name))
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Each page's best partners by shared features, without pairing up the pages of a wide feature.
 
 A feature is anything that pages can have in common, such as a source that links to them. One that
-n pages have stands for n squared pairs, so the widest ones are handled without listing pairs:
+n pages have stands for n squared pairs, so wide ones are handled without listing pairs:
 
 * A page's wide features form its *signature*. Pages of one signature are interchangeable as far as
   wide features go, and ties go to smaller ids, so only a signature's first few pages can be the
   best partner of a page with which they share nothing else.
 * Every other partner shares a narrow feature with the page and is found through that.
+* The few pages with too many wide features for a signature, such as a portal, are paired directly.
 
-Both kinds of candidate get their full count, so the result is exact.
+Every candidate gets its full count, so the result is exact.
 """
 
 from __future__ import annotations
@@ -16,13 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import materialize, project
 from linkloom.plans.ordering import number_rows, top_per_group
-from linkloom.plans.skew import join_groups, lookup
-
-WIDE_FEATURE_PAGES = 128
-# Bounds the length of a signature. Features beyond the widest so many count as narrow.
-_MAX_WIDE_FEATURES = 4096
+from linkloom.plans.skew import flag_matches, join_groups, lookup
 
 
 def top_overlaps(
@@ -30,7 +27,8 @@ def top_overlaps(
     top: int,
     min_shared: int,
     subjects: DataFrame | None = None,
-    wide_feature_pages: int = WIDE_FEATURE_PAGES,
+    max_narrow: int = 128,
+    max_signature: int = 64,
 ) -> DataFrame:
     """``(page_id, rank, other_id, shared)`` by descending shared features, then ascending id.
 
@@ -38,7 +36,8 @@ def top_overlaps(
         features: Distinct ``(page_id, feature)`` rows.
         min_shared: The fewest shared features that make a partner.
         subjects: The pages to find partners for; all by default. Partners may be any page.
-        wide_feature_pages: Features of more pages are wide. It affects speed only.
+        max_narrow: The most pages of a narrow feature. It affects speed only.
+        max_signature: The most features in a signature. It affects speed only.
     """
     features = materialize(features)
     if subjects is not None:
@@ -49,52 +48,58 @@ def top_overlaps(
     def of_subjects(rows: DataFrame) -> DataFrame:
         return rows if subjects is None else lookup(rows, subjects, "page_id", "semi")
 
-    wide = _wide_features(features, wide_feature_pages)
+    wide = _wide_features(features, max_narrow)
+    wide_rows = materialize(lookup(features, wide, "feature"))
+    few_enough = wide_rows.groupBy("page_id").count().where(F.col("count") <= max_signature)
+    wide_rows = flag_matches(wide_rows, few_enough, "page_id", "is_signed")
+    signed = wide_rows.where("is_signed")
+    unsigned = wide_rows.where("NOT is_signed").select(*features.columns)
     signatures = materialize(
-        lookup(features, wide, "feature")
-        .groupBy("page_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("signature"))
-    )
-    narrow = materialize(lookup(features, wide, "feature", "anti"))
-    by_narrow = join_groups(
-        of_subjects(narrow), narrow.withColumnRenamed("page_id", "other_id"), "feature"
+        signed.groupBy("page_id").agg(F.sort_array(F.collect_list("number")).alias("signature"))
     )
-    by_wide = _best_by_signature(of_subjects(signatures), signatures, top, min_shared)
+
+    plain = lookup(features, wide, "feature", "anti").unionByName(unsigned)
+    listed = _pairs(of_subjects(plain), features).union(_pairs(of_subjects(signed), unsigned))
+    best = _best_by_signature(of_subjects(signatures), signatures, top, min_shared)
     if subjects is None:
         # Every pair is wanted from both sides, so it is counted one way and mirrored.
-        ordered = by_wide.selectExpr("least(page_id, other_id)", "greatest(page_id, other_id)")
-        once = _count_shared(by_narrow.where("page_id < other_id"), ordered, signatures, min_shared)
+        ordered = best.selectExpr("least(page_id, other_id)", "greatest(page_id, other_id)")
+        once = _count_shared(listed.where("page_id < other_id"), ordered, signatures, min_shared)
         mirror = "stack(2, page_id, other_id, other_id, page_id) AS (page_id, other_id)"
         counted = once.selectExpr(mirror, "shared")
     else:
-        counted = _count_shared(by_narrow, by_wide, signatures, min_shared)
+        counted = _count_shared(listed, best, signatures, min_shared)
     ranked = top_per_group(counted, ["page_id"], [F.desc("shared"), "other_id"], top)
     return ranked.select("page_id", "rank", "other_id", "shared")
 
 
+def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(page_id, other_id)`` once for each feature that a left and a right page share."""
+    others = project(right, F.col("page_id").alias("other_id"), "feature")
+    return join_groups(left, others, "feature").select("page_id", "other_id")
+
+
 def _count_shared(
-    by_narrow: DataFrame, by_wide: DataFrame, signatures: DataFrame, min_shared: int
+    listed: DataFrame, further: DataFrame, signatures: DataFrame, min_shared: int
 ) -> DataFrame:
-    """The full counts of candidate pairs. ``by_narrow`` has one row per shared narrow feature."""
+    """Add the overlap of their signatures to the ``listed`` rows of each candidate pair."""
     pairs = (
-        by_narrow.selectExpr("page_id", "other_id", "1 AS narrow")
-        .union(by_wide.selectExpr("*", "0"))
+        listed.selectExpr("*", "1 AS listed")
+        .union(further.selectExpr("*", "0"))
         .where("page_id <> other_id")
         .groupBy("page_id", "other_id")
-        .agg(F.sum("narrow").alias("narrow"))
+        .agg(F.sum("listed").alias("listed"))
     )
     pairs = lookup(pairs, signatures, "page_id", "left", own="signature")
     pairs = lookup(pairs, signatures, {"other_id": "page_id"}, "left", other="signature")
-    shared = "narrow + coalesce(array_size(array_intersect(own, other)), 0) AS shared"
+    shared = "listed + coalesce(array_size(array_intersect(own, other)), 0) AS shared"
     return pairs.selectExpr("page_id", "other_id", shared).where(F.col("shared") >= min_shared)
 
 
-def _wide_features(features: DataFrame, min_pages: int) -> DataFrame:
+def _wide_features(features: DataFrame, max_narrow: int) -> DataFrame:
     """``(feature, number)``, numbered from the widest down."""
-    order = [F.desc("count"), "feature"]
-    sizes = features.groupBy("feature").count().where(F.col("count") > min_pages)
-    widest = materialize(sizes.orderBy(*order).limit(_MAX_WIDE_FEATURES))
-    return materialize(number_rows(widest, order, "number").selectExpr("feature", "int(number)"))
+    sizes = features.groupBy("feature").count().where(F.col("count") > max_narrow)
+    return project(number_rows(sizes, [F.desc("count"), "feature"], "number"), "feature", "number")
 
 
 def _best_by_signature(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -39,7 +39,8 @@ class VersionedTable:
         schema: The columns, in DDL.
         key: The columns by which changes replace rows. Without a key, changes are appended.
         partition_by: Columns that divide each version into subfolders.
-        compact_after: How many change sets may pile up before they are folded into a snapshot.
+        compact_after: How many change sets may pile up before they are folded into a snapshot;
+            None for a log that is only appended to.
     """
 
     spark: SparkSession
@@ -47,12 +48,11 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    compact_after: int = 16
+    compact_after: int | None = 16
 
     def latest_version(self) -> int | None:
         """The newest complete version, or None for a table that was never written."""
-        folders = self._live_folders()
-        return folders[0].version if folders else None
+        return next((folder.version for folder in self._live_folders()), None)
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
@@ -75,12 +75,12 @@ class VersionedTable:
             marks = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._write(version, "changes", rows)
-        if self.key and len(self._live_folders()) > self.compact_after:
+        if self.compact_after and len(list(self._live_folders())) > self.compact_after:
             self._write(version, "snapshot", self.read())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood at ``version``."""
-        folders = self._live_folders(version)
+        folders = list(self._live_folders(version))
         if len(folders) <= 1 or not self.key:
             rows = self._scan(folders)
         else:
@@ -92,20 +92,18 @@ class VersionedTable:
             rows = rows.where("_last IS NULL OR _last = _version")
         return rows.where("_cleared IS NULL").select(*StructType.fromDDL(self.schema).names)
 
-    def _live_folders(self, version: int | None = None) -> list[_Folder]:
+    def _live_folders(self, version: int | None = None) -> Iterator[_Folder]:
         """The complete folders from ``version`` back to the last snapshot, newest first."""
-        folders: list[_Folder] = []
         for name in reversed(filesystem.child_names(self.spark, self.path)):
             match = _FOLDER_NAME.fullmatch(name)
             if match is None or (version is not None and int(match[1]) > version):
                 continue
             folder = _Folder(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}")
             if filesystem.is_complete(self.spark, folder.path):
-                folders.append(folder)
+                yield folder
                 if folder.is_snapshot:
-                    break
+                    return
                 version = folder.version - 1
-        return folders
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self.schema}, _cleared boolean"

@@ -27,7 +27,8 @@ def answer_requests(
     spark = requests.sparkSession
     finding = "matches long, best_page_id long"
     findings = VersionedTable(spark, f"{path}/terms", f"term string, {finding}")
-    answers = VersionedTable(spark, f"{path}/answers", f"request_id long, status string, {finding}")
+    schema = f"request_id long, status string, {finding}"
+    answers = VersionedTable(spark, f"{path}/answers", schema, compact_after=None)
     catalogue = materialize(pages.join(in_link_counts(edges), "page_id", "left").fillna(0))
     most_linked = F.min_by("page_id", F.struct(-F.col("in_links"), "page_id")).alias("best_page_id")
     status = (
@@ -65,7 +66,7 @@ def track_hourly_searches(
     """
     spark = requests.sparkSession
     schema = f"{requests.schema.toDDL()}, reason string"
-    rejected = VersionedTable(spark, f"{path}/rejected", schema)
+    rejected = VersionedTable(spark, f"{path}/rejected", schema, compact_after=None)
     schema = "hour_start timestamp, term string, requests long"
     per_term = VersionedTable(spark, f"{path}/terms", schema, ["hour_start", "term"])
     schema = "hour_start timestamp, requests long, terms long, top_term string, top_requests long"

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,26 +28,21 @@ def stream_feed(spark: SparkSession, path: str, name: str, files_per_batch: int)
 def replay_feed(
     spark: SparkSession, folder: str, name: str, landing_path: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Cut a stored feed by ``received_at`` into files at ``landing_path`` and stream them.
-
-    Files from an earlier call are kept, so that a stopped job can be resumed on them.
-    """
+    """Cut a stored feed by ``received_at`` into files at ``landing_path`` and stream them."""
     size = filesystem.total_bytes(spark, table_path(folder, name))
     files_per_batch = max(1, math.ceil(size / batches / _REPLAY_FILE_BYTES))
-    if not filesystem.is_complete(spark, landing_path):
-        feed = read_table(spark, folder, name)
-        files = batches * files_per_batch
-        feed.repartitionByRange(files, "received_at", feed.columns[0]).write.parquet(landing_path)
+    feed = read_table(spark, folder, name)
+    in_order = feed.repartitionByRange(batches * files_per_batch, "received_at", feed.columns[0])
+    _land_once(spark, landing_path, in_order.write.parquet)
     return stream_feed(spark, landing_path, name, files_per_batch)
 
 
 def replay_line_table(
     lines: DataFrame, landing_path: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Write a line table out as text at ``landing_path``, unless it is there, and stream it."""
+    """Write a line table out as text at ``landing_path`` and stream it."""
     spark = lines.sparkSession
-    if not filesystem.is_complete(spark, landing_path):
-        write_line_table(lines, landing_path)
+    _land_once(spark, landing_path, partial(write_line_table, lines))
     files = len(read_lines(spark, [landing_path]).inputFiles())
     return stream_text_files(spark, landing_path, max(1, math.ceil(files / batches)))
 
@@ -64,6 +62,14 @@ def stream_text_files(spark: SparkSession, path: str, files_per_batch: int) -> D
     return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
+def _land_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let a folder appear whole. One from an earlier run is kept, so that its job can resume."""
+    if not filesystem.exists(spark, path):
+        draft = f"{path}-{uuid.uuid4().hex}"
+        write(draft)
+        filesystem.move(spark, draft, path)
+
+
 def _unescape(text: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a form, a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.broadcast.blockSize": "256k",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

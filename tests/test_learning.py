@@ -96,6 +96,15 @@ def test_held_out_links_join_close_vectors(spark, medium_site):
     assert brute_force.win_rate(linked, unrelated) > 0.7
 
 
+def test_held_out_links_change_no_vector(spark, odd_site, tmp_path):
+    more_links = [*odd.EDGES, (1, 101), (odd.LOWEST, 2), (-3, odd.HIGHEST)]
+    other_site = odd.write_site(tmp_path, {"page_links": more_links})
+    vectors = by_page(learning.page_embeddings(spark, odd_site), "embedding")
+    others = by_page(learning.page_embeddings(spark, other_site), "embedding")
+    assert others == {page: pytest.approx(vector, abs=1e-6) for page, vector in vectors.items()}
+    np.testing.assert_allclose(np.linalg.norm(list(vectors.values()), axis=1), 1, atol=1e-5)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -136,10 +136,11 @@ def test_blocks_cover_the_remaining_steps():
 
 
 @pytest.mark.parametrize(
-    "wide, min_shared, subjects", [(0, 2, None), (7, 1, None), (7, 3, range(9))]
+    "narrow, signature, min_shared, subjects",
+    [(0, 99, 2, None), (7, 5, 1, None), (5, 7, 3, range(9))],
 )
-def test_overlaps_are_exact_however_many_features_are_wide(spark, wide, min_shared, subjects):
-    pairs = brute_force.simple(random_edges(wide, links=260))
+def test_overlaps_are_exact_at_any_limits(spark, narrow, signature, min_shared, subjects):
+    pairs = brute_force.simple(random_edges(narrow, links=260))
     pairs |= {(page, feature) for page in range(30) for feature in (100, 101, 102)}
     features = brute_force.targets_of(pairs)
     expected = []
@@ -149,5 +150,5 @@ def test_overlaps_are_exact_however_many_features_are_wide(spark, wide, min_shar
         best = enumerate(shared.most_common(3), start=1)
         expected += [(page, rank, other, n) for rank, (other, n) in best if n >= min_shared]
     rows = frame(spark, sorted(pairs), "page_id long, feature long")
-    result = top_overlaps(rows, 3, min_shared, subjects and ids_of(spark, subjects), wide)
-    assert rows_of(result) == expected
+    ids = subjects and ids_of(spark, subjects)
+    assert rows_of(top_overlaps(rows, 3, min_shared, ids, narrow, signature)) == expected
