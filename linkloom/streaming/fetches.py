@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,12 @@ _READING = "page_id long, fetched_at timestamp, fetch_id long, removed boolean"
 
 
 def track_link_lists(fetches: DataFrame, path: str, interval: str | None = None) -> RunningJob:
-    """Keep every fetched page's current link list.
-
-    Spark's state store remembers each page's newest fetch, removals included, so a late fetch can
-    neither overwrite a newer one nor bring a removed page back.
-    """
+    """Keep every fetched page's current link list."""
     schema = "page_id long, fetch_id long, fetched_at timestamp, dsts array<long>"
     lists = VersionedTable(fetches.sparkSession, f"{path}/lists", schema, key=["page_id"])
-    newest = F.max(F.struct("fetched_at", "fetch_id", "removed", "dsts")).alias("newest")
-    current = feed.link_readings(fetches).groupBy("page_id").agg(newest)
+    current = _newest(feed.link_readings(fetches), lists.key)
 
-    def apply(updated: DataFrame, version: int) -> None:
-        readings = updated.select("page_id", "newest.*")
+    def apply(readings: DataFrame, version: int) -> None:
         present = readings.where("NOT removed").drop("removed")
         lists.merge(version, present, cleared=readings.where("removed"))
 
@@ -49,13 +45,17 @@ def track_backlink_counts(
     A batch withdraws the former links of the pages that it changes and adds their new ones.
     """
     spark = fetches.sparkSession
-    lists = _reading_table(fetches, f"{path}/lists", "dsts array<long>")
+    lists = VersionedTable(spark, f"{path}/lists", f"{_READING}, dsts array<long>", ["page_id"])
     counts = VersionedTable(spark, f"{path}/counts", "dst long, links long, sources long", ["dst"])
     sizes = (F.sum("links").alias("links"), F.count("*").alias("sources"))
     counts.replace(0, weighted_links(edges).groupBy("dst").agg(*sizes))
 
     def apply(batch: DataFrame, version: int) -> None:
-        known, current = _keep_latest(lists, version, feed.link_readings(batch))
+        arrived = materialize(feed.latest(feed.link_readings(batch)))
+        known = lookup(lists.read(version - 1), arrived, "page_id", "semi")
+        current = materialize(feed.latest(known.unionByName(arrived)))
+        lists.merge(version, current)
+
         first_seen = current.join(known, "page_id", "anti").select("page_id")
         stored = lookup(edges, first_seen, {"src": "page_id"}, "semi")
         former = weighted_links(stored.unionByName(feed.edges_of(known)))
@@ -78,8 +78,8 @@ def track_link_share(
     One changed title can pull a portal into the base set, and any changed vote moves every score,
     so the ranking is derived anew each time. The stored tables are only scanned, never rewritten.
     """
-    lists = _reading_table(fetches, f"{path}/lists", "dsts array<long>")
-    titles = _reading_table(fetches, f"{path}/titles", "title string")
+    schema = f"{_READING}, dsts array<long>, title string, is_title boolean"
+    known = VersionedTable(fetches.sparkSession, f"{path}/known", schema, ["page_id", "is_title"])
     schema = "page_id long, title string, votes long, score double"
     ranking = VersionedTable(fetches.sparkSession, f"{path}/ranking", schema)
 
@@ -89,16 +89,19 @@ def track_link_share(
         return titled.selectExpr("page_id", "title", "bigint(votes) AS votes", "score")
 
     def apply(batch: DataFrame, version: int) -> None:
-        _keep_latest(lists, version, feed.link_readings(batch))
-        _keep_latest(titles, version, feed.title_readings(batch))
-        current_pages = feed.replace_titles(pages, titles.read(version))
-        current_edges = feed.replace_links(edges, lists.read(version))
+        known.merge(version, batch)
+        readings = known.read(version)
+        current_pages = feed.replace_titles(pages, readings.where("is_title"))
+        current_edges = feed.replace_links(edges, readings.where("NOT is_title"))
         ranking.replace(version, rank(current_pages, current_edges))
 
     def result() -> DataFrame:
         return ranking.read() if ranking.has(1) else rank(pages, edges)
 
-    return RunningJob([for_each_batch(fetches, apply, path, interval)], result)
+    lists = feed.link_readings(fetches).withColumn("is_title", F.lit(False))
+    titles = feed.title_readings(fetches).withColumn("is_title", F.lit(True))
+    current = _newest(lists.unionByName(titles, allowMissingColumns=True), known.key)
+    return RunningJob([for_each_batch(current, apply, path, interval)], result)
 
 
 def track_new_links(
@@ -158,17 +161,13 @@ def track_search_alerts(
     return RunningJob([for_each_batch(titled, apply, path, interval)], alerts.read)
 
 
-def _reading_table(fetches: DataFrame, path: str, content: str) -> VersionedTable:
-    """A table of each page's newest reading, removals included."""
-    return VersionedTable(fetches.sparkSession, path, f"{_READING}, {content}", ["page_id"])
-
+def _newest(readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stream of each key's newest reading so far.
 
-def _keep_latest(
-    table: VersionedTable, version: int, readings: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Store the newest reading of each page in a batch. Returns theirs before and after."""
-    arrived = materialize(feed.latest(readings))
-    before = lookup(table.read(version - 1), arrived, "page_id", "semi")
-    after = materialize(feed.latest(before.unionByName(arrived)))
-    table.merge(version, after)
-    return before, after
+    Spark's state store remembers removals too, so a late fetch can neither overwrite a newer one
+    nor bring a removed page back.
+    """
+    order = ["fetched_at", "fetch_id"]
+    content = [name for name in readings.columns if name not in [*key, *order]]
+    newest = F.max(F.struct(*order, *content)).alias("newest")
+    return readings.groupBy(*key).agg(newest).select(*key, "newest.*")

@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from linkloom.plans.limits import BROADCAST_BYTES, GROUP_ROWS
 from linkloom.session import start_session
 from tests import odd_site as odd
-from tests.support import settings
+from tests.support import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +54,5 @@ def odd_site(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make tiny inputs take the plans for large ones: no broadcasts, and hot keys are salted."""
-    with settings(spark, {BROADCAST_BYTES: "0", GROUP_ROWS: "8"}):
+    with settings(spark, TIGHT_LIMITS):
         yield

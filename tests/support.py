@@ -12,8 +12,12 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.plans.limits import BROADCAST_BYTES, GROUP_ROWS
 from linkloom.sources.tables import SCHEMAS, table_path
 
+# These make tiny inputs take the plans for large ones: no broadcasts, and hot keys are salted.
+TIGHT_LIMITS = {BROADCAST_BYTES: "0", GROUP_ROWS: "8"}
+
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples, built through Arrow so that no Python worker has to start."""

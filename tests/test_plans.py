@@ -118,6 +118,14 @@ def test_a_sliced_list_knows_its_whole_length(spark, tight_limits):
     assert result == [(0, 80.0, 0.0)] + [(n, 0.0, 2.0) for n in range(1, 41)]
 
 
+def test_an_index_outlives_its_cache(spark):
+    with index_links(edges_of(spark, [(1, 2), (2, 3)])) as index:
+        start = frame(spark, [(1, 5)], "page_id long, value long")
+        moved = lineage.materialize(index.sums(start, {"value": "value"}))
+        spark.catalog.clearCache()
+        assert rows_of(index.sums(moved, {"value": "value"})) == [(3, 5)]
+
+
 def test_loops_give_the_session_its_settings_back(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         with pytest.raises(ZeroDivisionError), fixed_plans(spark.range(3)):

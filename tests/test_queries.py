@@ -1,28 +1,60 @@
 """Every query that has SQL returns what its SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linkloom.queries.__main__ import main
 from linkloom.queries.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, rows_of
+from tests.support import TIGHT_LIMITS, assert_matches_sql, rows_of, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 # Their many iterations meet odd rows and salted plans, more briefly, in test_scores.py.
-LONG_RUNNING = {name for name in QUERIES if "hits" in name or "pagerank" in name}
-LONG_RUNNING |= {"salsa_scores", "trust_propagation"}
+ITERATED = [name for name in QUERIES if "hits" in name or "pagerank" in name]
+ITERATED += ["salsa_scores", "trust_propagation"]
+DIRECT = [name for name in QUERIES if name not in ITERATED]
+
+
+def compare_side_by_side(request, spark, site):
+    """Run the selected cases of a test class together, as one tiny query leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, site), sql_of(query), site)
+
+    cases = (item for item in request.session.items if item.cls is request.cls)
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="class")
+def on_small_site(request, spark, small_site):
+    return compare_side_by_side(request, spark, small_site)
+
+
+@pytest.fixture(scope="class")
+def on_odd_site(request, spark, odd_site):
+    with settings(spark, TIGHT_LIMITS):
+        return compare_side_by_side(request, spark, odd_site)
+
+
+class TestDirectQueries:
+    @pytest.mark.parametrize("name", DIRECT)
+    def test_matches_its_sql(self, on_small_site, name):
+        on_small_site[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_small_site(spark, small_site, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, small_site), sql_of(query), small_site)
+class TestIteratedQueries:
+    @pytest.mark.parametrize("name", ITERATED)
+    def test_matches_its_sql(self, on_small_site, name):
+        on_small_site[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in LONG_RUNNING])
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_site, tight_limits, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, odd_site), sql_of(query), odd_site)
+class TestOddRowsWithThePlansForLargeData:
+    @pytest.mark.parametrize("name", DIRECT)
+    def test_matches_its_sql(self, on_odd_site, name):
+        on_odd_site[name].result()
 
 
 def test_command_line_stores_rows_and_files(spark, odd_site, tmp_path):

@@ -1,8 +1,12 @@
 """The ranking job on graphs small enough to work out by hand."""
 
 import math
+from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 import linkloom
@@ -11,9 +15,11 @@ from linkloom.jobs.saved_searches import run_saved_searches
 from linkloom.queries import ranking, steps
 from tests.support import (
     assert_matches_sql,
+    by_page,
     edges_of,
     file_states,
     frame,
+    ids_of,
     lines_in,
     pages_of,
     rows_of,
@@ -81,6 +87,24 @@ def test_link_share_at_its_limits(spark, links, titles, expected):
     assert_ranking(rank(spark, links, titles, "a").hubs, expected)
 
 
+@hypothesis_settings(max_examples=6, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-2, 9), st.none() | st.integers(-2, 9)), min_size=8))
+def test_steps_agree_with_their_definitions_on_any_graph(spark, rows):
+    edges, root = edges_of(spark, rows), ids_of(spark, [0, 1])
+    links = sorted(row for row in rows if row[1] is not None)
+    expected = {0, 1}.union(*(link for link in links if {0, 1} & set(link)))
+    base = linkloom.base_set(edges, root)
+    assert rows_of(base) == [(page,) for page in sorted(expected)]
+
+    votes = Counter(src for src, dst in links if dst in expected)
+    shares = by_page(linkloom.link_share_scores(edges, base), "hub")
+    assert {page: share for page, share in shares.items() if share > 0} == {
+        page: count / votes.total() for page, count in votes.items()
+    }
+    backlinks = rows_of(linkloom.reverse_adjacency(edges))
+    assert sorted((src, dst) for dst, srcs in backlinks for src in srcs) == links
+
+
 def test_hits_from_the_command_line(spark, dump, tmp_path):
     main([*dump, "a", str(tmp_path / "out"), "hits"])
     lines = linkloom.read_results(spark, str(tmp_path / "out")).collect()
