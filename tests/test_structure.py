@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkloom.operators import communities, components
+from linkloom.operators import bicliques, communities, components
 from linkloom.operators.traversal import hops_from
 from linkloom.queries import structure
 from tests import brute_force
@@ -128,7 +128,7 @@ def test_communities_of_the_site_are_modular(spark, small_site):
 def test_a_planted_core_is_found_whole(spark, tight_limits):
     planted = [(hub, authority) for hub in range(4) for authority in range(10, 15)]
     noise = [(0, 20), (1, 20), (5, 10), (5, 11), (6, 6), (7, None), (0, 10)]
-    result = communities.hub_authority_cores(edges_of(spark, planted + noise))
+    result = bicliques.hub_authority_cores(edges_of(spark, planted + noise))
     assert rows_of(result.drop("core_id")) == [
         *(("authority", page, 4, 5) for page in range(10, 15)),
         *(("hub", page, 4, 5) for page in range(4)),
