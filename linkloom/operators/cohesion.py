@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import chain, repeat
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import at_both_ends, both_directions, neighbor_pairs
+from linkloom.operators.traversal import hops_from
 from linkloom.plans.lineage import materialize, materialize_with
 from linkloom.plans.link_index import LinkIndex, index_links
 
+_MAX_CORRECTIONS = 7
+_TALLIES_BEFORE_CHAINS = 10
+
 # The largest k such that k neighbours have a level of at least k. A tally is sorted by descending
 # level; within a level, corrections come first, so the running count never overshoots.
 _H_INDEX = """aggregate(
@@ -57,12 +61,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     tallied per level, so even a portal's state is small.
 
     After the first passes few levels still fall, though for a long time. A tally of all links is
-    therefore followed by ever more steps that only send corrections from the pages that fell.
+    therefore followed by ever more steps that only send corrections from the pages that fell. What
+    outlasts those is usually a long chain crumbling from its ends, and is brought down at once.
     """
-    with index_links(both_directions(materialize(neighbor_pairs(edges)))) as index:
+    neighbors = both_directions(materialize(neighbor_pairs(edges)))
+    with index_links(neighbors) as index:
         degrees = materialize(index.senders())
         levels = degrees.withColumnRenamed("fan_out", "level")
-        for corrections in chain((0, 0, 1, 3), repeat(7)):
+        for tally_number in count():
             tallies, counts = materialize_with(
                 _tally(index.send(levels).selectExpr("page_id", "level", "1L AS pages"), "tally")
                 .join(levels.hint("merge"), "page_id")
@@ -71,7 +77,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             )
             if not counts["fallen"]:
                 break
-            levels = materialize(_follow_falls(index, tallies, corrections))
+            if tally_number >= _TALLIES_BEFORE_CHAINS and tally_number % 2 == 0:
+                levels = materialize(_topple_chains(neighbors, tallies))
+            else:
+                steps = min(2 * max(tally_number - 1, 0), _MAX_CORRECTIONS)
+                levels = materialize(_follow_falls(index, tallies, steps))
     cores = degrees.join(levels, "page_id")
     return cores.selectExpr("page_id", "fan_out AS neighbours", "int(level) AS core_number")
 
@@ -91,6 +101,20 @@ def _follow_falls(index: LinkIndex, tallies: DataFrame, steps: int) -> DataFrame
     return current.selectExpr("page_id", "lowered AS level")
 
 
+def _topple_chains(neighbors: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The levels after every fall has spread through the pages without a neighbour to spare.
+
+    Such a page falls as soon as any neighbour of its own level does, which is plain reachability.
+    """
+    support = "aggregate(tally, 0L, (n, at) -> n + if(-at.minus_level < level, 0, at.pages))"
+    fragile = tallies.where(f"{support} <= level")
+    leaning = at_both_ends(neighbors, fragile.select("page_id", "level"))
+    toppled = hops_from(leaning.where("src_level = dst_level"), tallies.where("lowered < level"))
+    return tallies.join(toppled, "page_id", "left").selectExpr(
+        "page_id", "if(hops IS NULL, level, least(lowered, level - 1)) AS level"
+    )
+
+
 def _tally(levels: DataFrame, name: str) -> DataFrame:
     """Per page, the list of its neighbours' levels with the number of ``pages`` at each."""
     counts = levels.groupBy("page_id", "level").agg(F.sum("pages").alias("pages"))

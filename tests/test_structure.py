@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkloom.operators import bicliques, communities, components
+from linkloom.operators import bicliques, cohesion, communities, components
 from linkloom.operators.traversal import hops_from
 from linkloom.queries import structure
 from tests import brute_force
@@ -95,6 +95,12 @@ def test_a_long_ring_away_from_the_core_is_one_strong_component(spark):
     assert set(rows_of(result.drop("page_id"))) == {(-3, 3, True), (0, 1_000, True)}
 
 
+def test_a_long_tail_is_no_part_of_the_core_that_it_hangs_from(spark):
+    lasso = edges_of(spark, [(n, n + 1) for n in range(2_000)] + [(49, 0)])
+    cores = by_page(cohesion.core_numbers(lasso), "core_number")
+    assert cores == {n: 2 if n < 50 else 1 for n in range(2_001)}
+
+
 def test_the_smallest_of_the_nearest_roots_counts(spark):
     edges = edges_of(spark, [(1, 2), (2, 3), (9, 3), (8, 3), (3, 4), (4, 9), (7, 1)])
     assert rows_of(hops_from(edges, ids_of(spark, [1, 8, 9, 50]))) == [
