@@ -1,6 +1,6 @@
 """One step of voting along links, and the link-share score that is built from it.
 
-Scores and votes are ``(page_id, score)`` rows. Any further column, such as ``term_id``, tells
+Scores and votes are ``(page_id, score)`` rows. Any further column, such as a week, tells
 independent vectors apart and is carried along.
 """
 

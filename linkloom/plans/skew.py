@@ -127,21 +127,9 @@ def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     tiles, each pairing one part of its left rows with one part of its right rows.
     """
     left, right = materialize(left), materialize(right)
-    limit = group_rows(left.sparkSession)
-    grids = materialize(
-        left.selectExpr(key, "true AS is_left")
-        .unionByName(right.selectExpr(key, "false AS is_left"))
-        .groupBy(key)
-        .agg(F.expr("double(count_if(is_left)) AS l"), F.expr("double(count_if(NOT is_left)) AS r"))
-        .where(f"l * r > {limit}")
-        .selectExpr(
-            key,
-            f"ceil(l / greatest(sqrt({limit}), {limit} / r)) AS _rows",
-            f"ceil(r / greatest(sqrt({limit}), {limit} / l)) AS _columns",
-        )
-    )
+    grids = _tile_grids(left, right, key)
     keys = [key]
-    if row_count(grids):
+    if grids is not None:
         keys += ["_row", "_column"]
         left = _tiled(left, grids, "_row", "_column")
         right = _tiled(right, grids, "_column", "_row")
@@ -150,6 +138,26 @@ def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return spread.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
+def _tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """The grid size for each key with too many pairs for one task, or None if none has."""
+    limit = group_rows(left.sparkSession)
+    if row_count(left) * row_count(right) <= limit:
+        return None
+    grids = materialize(
+        left.selectExpr(key, "1D AS lefts", "0D AS rights")
+        .union(right.selectExpr(key, "0D", "1D"))
+        .groupBy(key)
+        .agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"))
+        .where(f"lefts * rights > {limit}")
+        .selectExpr(
+            key,
+            f"ceil(lefts / greatest(sqrt({limit}), {limit} / rights)) AS _rows",
+            f"ceil(rights / greatest(sqrt({limit}), {limit} / lefts)) AS _columns",
+        )
+    )
+    return grids if row_count(grids) else None
+
+
 def _tiled(rows: DataFrame, grids: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
     """Put each row at one place along its own axis of the grid, and at all along the other."""
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)

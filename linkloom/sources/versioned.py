@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,15 +82,22 @@ class VersionedTable:
         """The table as it stands, or as it stood at ``version``."""
         folders = list(self._live_folders(version))
         if len(folders) <= 1 or not self.key:
-            rows = self._scan(folders)
-        else:
-            tagged = [self._scan([f]).withColumn("_version", F.lit(f.version)) for f in folders]
-            changes = tagged[:-1] if folders[-1].is_snapshot else tagged
-            changed = reduce(DataFrame.unionByName, changes)
-            newest = changed.groupBy(*self.key).agg(F.max("_version").alias("_last"))
-            rows = lookup(reduce(DataFrame.unionByName, tagged), newest, self.key, "left")
-            rows = rows.where("_last IS NULL OR _last = _version")
-        return rows.where("_cleared IS NULL").select(*StructType.fromDDL(self.schema).names)
+            return self._present(self._scan(folders))
+        changes = self._scan_by_version([folder for folder in folders if not folder.is_snapshot])
+        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_last"))
+        rows = lookup(self._scan_by_version(folders), newest, self.key, "left")
+        return self._present(rows.where("_last IS NULL OR _last = _version"))
+
+    def read_matching(self, version: int, wanted: DataFrame) -> DataFrame:
+        """The rows at ``version`` that agree with a row of ``wanted`` in the key columns it has.
+
+        Versions are reconciled after filtering, so a small batch never shuffles a large table.
+        This is meant for tables with few rows per key.
+        """
+        stored = self._scan_by_version(list(self._live_folders(version)))
+        rows = lookup(stored, wanted, [name for name in self.key if name in wanted.columns], "semi")
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        return self._present(rows.withColumn("_last", newest).where("_last = _version"))
 
     def _live_folders(self, version: int | None = None) -> Iterator[_Folder]:
         """The complete folders from ``version`` back to the last snapshot, newest first."""
@@ -111,6 +118,16 @@ class VersionedTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
+    def _scan_by_version(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders:
+            return self._scan([]).withColumn("_version", F.lit(0))
+        scans = [self._scan([each]).withColumn("_version", F.lit(each.version)) for each in folders]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        """Drop the marks of cleared keys, and the columns that are not the table's own."""
+        return rows.where("_cleared IS NULL").select(*StructType.fromDDL(self.schema).names)
+
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         folder = f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

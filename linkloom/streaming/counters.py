@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import materialize
-from linkloom.plans.skew import lookup
 from linkloom.sources.versioned import VersionedTable
 
 
@@ -19,6 +18,6 @@ def add_counts(table: VersionedTable, version: int, differences: DataFrame) -> N
 
     is_zero = F.expr(" AND ".join(f"{name} = 0" for name in counts))
     changes = materialize(totals(differences).where(~is_zero))
-    before = lookup(table.read(version - 1), changes, table.key, "semi")
+    before = table.read_matching(version - 1, changes)
     after = materialize(totals(before.unionByName(changes)))
     table.merge(version, after.where(~is_zero), cleared=after.where(is_zero))

@@ -52,7 +52,7 @@ def track_backlink_counts(
 
     def apply(batch: DataFrame, version: int) -> None:
         arrived = materialize(feed.latest(feed.link_readings(batch)))
-        known = lookup(lists.read(version - 1), arrived, "page_id", "semi")
+        known = lists.read_matching(version - 1, arrived)
         current = materialize(feed.latest(known.unionByName(arrived)))
         lists.merge(version, current)
 
@@ -123,7 +123,7 @@ def track_new_links(
         sightings = feed.sighted_links(batch).where("src <> dst")
         seen = materialize(sightings.groupBy(*pair).agg(first_day))
         stored = lookup(edges, seen, pair, "semi").distinct()
-        known = lookup(first_days.read(version - 1), seen, pair, "semi").toDF(*pair, "known_on")
+        known = first_days.read_matching(version - 1, seen).toDF(*pair, "known_on")
         moved = materialize(
             seen.join(stored, pair, "anti")
             .join(known, pair, "left")
@@ -154,7 +154,7 @@ def track_search_alerts(
             F.contains("title", "term")
         )
         news = matches.join(old_roots, key, "anti").drop("term")
-        raised = lookup(alerts.read(version - 1), matches, key, "semi")
+        raised = alerts.read_matching(version - 1, matches)
         alerts.merge(version, first_per_group(news.unionByName(raised), key, earliest))
 
     titled = fetches.select("page_id", "fetch_id", "fetched_at", "title")

@@ -81,8 +81,8 @@ def track_hourly_searches(
             utc_hour("requested_at").alias("hour_start"), "term", F.lit(1).alias("requests")
         )
         add_counts(per_term, version, counted)
-        hours = counted.select("hour_start").distinct()
-        summary = lookup(per_term.read(version), hours, "hour_start").groupBy("hour_start").agg(
+        touched = per_term.read_matching(version, counted.select("hour_start").distinct())
+        summary = touched.groupBy("hour_start").agg(
             F.sum("requests").alias("requests"),
             F.count("*").alias("terms"),
             F.min_by("term", F.struct(-F.col("requests"), "term")).alias("top_term"),
