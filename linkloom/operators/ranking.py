@@ -22,7 +22,7 @@ METHODS = {LINK_SHARE: link_share_scores, HITS: hits_scores}
 
 
 class Ranking(NamedTuple):
-    """The four results of a search. Rankings are ``(page_id, title, score, rank)``, in order."""
+    """The four results of a search. Rankings are ``(page_id, title, score, rank)``."""
 
     root: DataFrame
     base: DataFrame
@@ -55,16 +55,19 @@ def sort_scores(titled: DataFrame) -> DataFrame:
     return number_rows(titled, [F.desc("score"), "page_id"], "rank")
 
 
-def rank_pages(pages: DataFrame, edges: DataFrame, term: str, method: str = LINK_SHARE) -> Ranking:
-    """Search, expand, score, label and sort. A term that matches nothing gives no rows."""
+def score_pages(pages: DataFrame, edges: DataFrame, term: str, method: str = LINK_SHARE) -> Ranking:
+    """Search, expand, score and label. The two rankings are not sorted and have no ``rank`` yet."""
     score = scoring_method(method)
     root = materialize(root_set(pages, term))
     base = materialize(base_set(edges, root))
     titled = materialize(attach_titles(score(edges, base), pages))
+    authorities = titled.selectExpr("page_id", "title", "authority AS score")
+    return Ranking(root, base, authorities, titled.selectExpr("page_id", "title", "hub AS score"))
 
-    def ranked_by(column: str) -> DataFrame:
-        return sort_scores(titled.select("page_id", "title", F.col(column).alias("score")))
 
-    authorities = ranked_by("authority")
-    hubs = authorities if method == LINK_SHARE else ranked_by("hub")
-    return Ranking(root, base, authorities, hubs)
+def rank_pages(pages: DataFrame, edges: DataFrame, term: str, method: str = LINK_SHARE) -> Ranking:
+    """Search, expand, score, label and sort. A term that matches nothing gives no rows."""
+    scored = score_pages(pages, edges, term, method)
+    authorities = sort_scores(scored.authorities)
+    hubs = authorities if method == LINK_SHARE else sort_scores(scored.hubs)
+    return Ranking(scored.root, scored.base, authorities, hubs)

@@ -27,7 +27,8 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # Lets equal steps share one compiled class instead of warming up a new one each.
     "spark.sql.codegen.useIdInClassName": "false",
-    # With a group per page, hashing lists and sketches falls back to a slower sort anyway.
+    # These two shortcuts suit few groups. With a group per page they only add a detour.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.execution.useObjectHashAggregateExec": "false",
 }
 

@@ -73,6 +73,12 @@ def test_link_share(spark, term, root, base, votes):
 @pytest.mark.parametrize(
     "links, titles, expected",
     [
+        pytest.param(
+            [(1, [2, 3, 4]), (2, [1, 3, 4]), (3, [4]), (4, [])],
+            "abcd",
+            [("a", 3 / 7), ("b", 3 / 7), ("c", 1 / 7), ("d", 0)],
+            id="dead end",
+        ),
         pytest.param([(1, [])], "a", [("a", math.nan)], id="zero total"),
         pytest.param([(2, [3])], "abc", [], id="no votes"),
         pytest.param(
@@ -105,6 +111,12 @@ def test_steps_agree_with_their_definitions_on_any_graph(spark, rows):
     assert sorted((src, dst) for dst, srcs in backlinks for src in srcs) == links
 
 
+def test_hits_unlike_link_share_scores_only_the_base_set(spark):
+    result = rank(spark, LINKS.items(), TITLES, "d", "hits")
+    assert_ranking(result.authorities, [("d", 0.5), ("a", 0.25), ("b", 0.25)])
+    assert_ranking(result.hubs, [("a", 0.5), ("b", 0.5), ("d", 0)])
+
+
 def test_hits_from_the_command_line(spark, dump, tmp_path):
     main([*dump, "a", str(tmp_path / "out"), "hits"])
     lines = linkloom.read_results(spark, str(tmp_path / "out")).collect()

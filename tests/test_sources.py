@@ -148,6 +148,8 @@ class TestVersionedTable:
         table.merge(1, changes, cleared=frame(spark, [(1,), (2,), (9,)], "key long"))
         assert rows_of(table.read()) == [(1, "x"), (3, "d"), (4, "y"), (4, "y")]
         assert len(rows_of(table.read(0))) == 4
+        wanted = frame(spark, [(1,), (2,), (3,)], "key long")
+        assert rows_of(table.read_matching(1, wanted)) == [(1, "x"), (3, "d")]
 
     def test_a_version_is_written_once(self, spark, table, tmp_path):
         before = file_states(tmp_path)
