@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.limits import broadcast_bytes, group_rows, shuffle_partitions
-from linkloom.plans.lineage import materialize, measured_size, row_count
+from linkloom.plans.lineage import materialize, materialize_with, measured_size, row_count
 
 SLICE = "_slice"
 
 # A key at the size limit shows up this often in the sample, which sizes it to about 6%.
 _SAMPLED_ROWS_PER_SLICE = 256
+# More tasks than this many per shuffle partition would cut the next shuffle into tiny blocks.
+_MAX_PARTITION_GROWTH = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -127,35 +129,42 @@ def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     tiles, each pairing one part of its left rows with one part of its right rows.
     """
     left, right = materialize(left), materialize(right)
-    grids = _tile_grids(left, right, key)
+    limit, partitions = group_rows(left.sparkSession), shuffle_partitions(left.sparkSession)
     keys = [key]
-    if grids is not None:
-        keys += ["_row", "_column"]
-        left = _tiled(left, grids, "_row", "_column")
-        right = _tiled(right, grids, "_column", "_row")
-    # Spark would merge partitions by the size of the input, which says little about the output.
-    spread = left.repartition(shuffle_partitions(left.sparkSession), *keys)
+    if row_count(left) * row_count(right) > limit:
+        sizes, pairs = materialize_with(
+            _pairs_per_key(left, right, key), total=F.sum("pairs"), most=F.max("pairs")
+        )
+        wanted = int(pairs["total"] or 0) // limit
+        partitions = min(max(partitions, wanted), _MAX_PARTITION_GROWTH * partitions)
+        if (pairs["most"] or 0) > limit:
+            grids = materialize(_tile_grids(sizes, key, limit))
+            left = _tiled(left, grids, "_row", "_column")
+            right = _tiled(right, grids, "_column", "_row")
+            keys += ["_row", "_column"]
+    # Spark would size partitions by the input, which here says little about the output.
+    spread = left.repartition(partitions, *keys)
     return spread.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
-    """The grid size for each key with too many pairs for one task, or None if none has."""
-    limit = group_rows(left.sparkSession)
-    if row_count(left) * row_count(right) <= limit:
-        return None
-    grids = materialize(
+def _pairs_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return (
         left.selectExpr(key, "1D AS lefts", "0D AS rights")
         .union(right.selectExpr(key, "0D", "1D"))
         .groupBy(key)
         .agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"))
-        .where(f"lefts * rights > {limit}")
-        .selectExpr(
-            key,
-            f"ceil(lefts / greatest(sqrt({limit}), {limit} / rights)) AS _rows",
-            f"ceil(rights / greatest(sqrt({limit}), {limit} / lefts)) AS _columns",
-        )
+        .withColumn("pairs", F.col("lefts") * F.col("rights"))
+        .where("pairs > 0")
+    )
+
+
+def _tile_grids(sizes: DataFrame, key: str, limit: int) -> DataFrame:
+    """For each key with more than ``limit`` pairs, a grid of tiles with about that many each."""
+    return sizes.where(F.col("pairs") > limit).selectExpr(
+        key,
+        f"ceil(lefts / greatest(sqrt({limit}), {limit} / rights)) AS _rows",
+        f"ceil(rights / greatest(sqrt({limit}), {limit} / lefts)) AS _columns",
     )
-    return grids if row_count(grids) else None
 
 
 def _tiled(rows: DataFrame, grids: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
