@@ -38,6 +38,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, destination = _resolve(spark, target)
