@@ -54,9 +54,9 @@ class Band:
 
 
 BANDS = {
-    "chars_per_token": Band(lowest=0.3, highest=7.0, slack=0.35),
+    "chars_per_token": Band(lowest=0.3, highest=7.0, slack=0.25),
     "byte_fallback_share": Band(lowest=0.0, highest=1.0, slack=0.1),
-    "token_entropy": Band(lowest=3.0, highest=6.0, slack=0.3),
+    "token_entropy": Band(lowest=3.0, highest=6.0, slack=0.2),
 }
 
 
