@@ -21,6 +21,7 @@ from linkloom.llm.runtime import Columns, join_back, map_texts, texts_of
 from linkloom.operators.components import component_labels
 from linkloom.plans.lineage import materialize, row_count
 from linkloom.plans.ordering import first_per_group
+from linkloom.plans.skew import join_groups
 
 BITS = 64
 HASH_SEED = 42
@@ -94,7 +95,8 @@ def close_fingerprints(
 
     Two members of a crowded bucket agree on at least one of ``max_distance + 1`` sets of bit
     positions, so the bucket is replaced by one smaller bucket per set and value, and no link is
-    lost. The sets of each round are given by one digit of the position.
+    lost. The sets of each round are given by one digit of the position. A bucket that is still
+    crowded after the last digit has few free bits left, and is joined in tiles.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must lie between 0 and {BITS - 1}, not {max_distance}.")
@@ -104,8 +106,9 @@ def close_fingerprints(
         members = materialize(members)
         sizes = members.groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_limit))
-        if not row_count(crowded) or digit >= BITS:
-            return reduce(DataFrame.union, pairs, _verified(members, max_distance)).distinct()
+        if not row_count(crowded) or digit * (parts - 1) >= BITS:
+            pairs.append(_verified(members, max_distance, tiled=row_count(crowded) > 0))
+            return reduce(DataFrame.union, pairs).distinct()
         pairs.append(_verified(members.join(crowded, "bucket", "anti"), max_distance))
         masks = _masks(np.arange(BITS) // digit % parts)
         finer = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -146,10 +149,11 @@ def _bucket_members(prints: DataFrame, max_distance: int) -> DataFrame:
     return equal.union(cut.join(sides, ["mask", "value"]).select("bucket", "side", "fingerprint"))
 
 
-def _verified(members: DataFrame, max_distance: int) -> DataFrame:
+def _verified(members: DataFrame, max_distance: int, tiled: bool = False) -> DataFrame:
     left = members.where("side <= 0").selectExpr("bucket", "fingerprint AS a")
     right = members.where("side >= 0").selectExpr("bucket", "fingerprint AS b")
-    close = left.join(right, "bucket").where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}")
+    candidates = join_groups(left, right, "bucket") if tiled else left.join(right, "bucket")
+    close = candidates.where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}")
     return close.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
 
 
