@@ -41,6 +41,9 @@ _FEATURE_STARTS = np.cumsum(
 )
 # Every state gives this share of its probability to whatever it was never seen to do.
 _UNSEEN_SHARE = 1e-3
+_NEW_SPEAKER_SHARE = 0.1
+# Lengths and endings vary between sources, so they are trusted far less than markers.
+_LINE_FEATURE_NOISE = 0.3
 
 
 @dataclass(frozen=True)
@@ -145,10 +148,14 @@ def train_role_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> RoleM
     # A line can go on only with the turn of the line before it.
     possible = (after % 2 == 0) | (before // 2 == after // 2)
     transitions = np.where(possible, _log_shares(moves.T).T, -np.inf)
-    emissions = [_log_shares(feature) for feature in np.split(emitted, _FEATURE_STARTS[1:-1])]
+    styles, names, *others = np.split(emitted, _FEATURE_STARTS[1:-1])
+    # Most markers open a turn, so one with an unknown name is taken to do so as well.
+    new_names = np.tile([_NEW_SPEAKER_SHARE, _UNSEEN_SHARE], len(roles))
+    emissions = [_log_shares(styles), _log_shares(names, new_names)]
+    emissions += [_log_shares(feature, _LINE_FEATURE_NOISE) for feature in others]
     return RoleModel(tuple(roles), transitions, np.concatenate(emissions))
 
 
-def _log_shares(counts: np.ndarray) -> np.ndarray:
+def _log_shares(counts: np.ndarray, unseen: np.ndarray | float = _UNSEEN_SHARE) -> np.ndarray:
     shares = counts / np.maximum(counts.sum(axis=0), 1)
-    return np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / len(counts))
+    return np.log((1 - unseen) * shares + unseen / len(counts))
