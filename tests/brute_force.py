@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 
@@ -55,6 +56,25 @@ def core_numbers(links):
     return cores
 
 
+def cores(links, size=3):
+    """``(hubs, authorities)`` for every ``size`` pages that share as many sources."""
+    targets, sources, found = targets_of(links), sources_of(links), set()
+    shared = {frozenset(a & b) for a, b in combinations(targets.values(), 2) if len(a & b) >= size}
+    for pages in {pages for both in shared for pages in combinations(sorted(both), size)}:
+        if len(hubs := set.intersection(*(sources[page] for page in pages))) >= size:
+            found.add((frozenset(hubs), frozenset(set.intersection(*map(targets.get, hubs)))))
+    return found
+
+
+def levenshtein(first, second):
+    row = list(range(len(second) + 1))
+    for i, a in enumerate(first, start=1):
+        above, row = row, [i]
+        for j, b in enumerate(second):
+            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
 def betweenness(links):
     targets, ids, totals = targets_of(links), ids_in(links), Counter()
     for start in ids:
@@ -80,8 +100,8 @@ def link_matrix(edges, ids):
     return matrix
 
 
-def hits(matrix, iterations):
-    hubs = np.ones(len(matrix))
+def hits(matrix, iterations, hubs=None):
+    hubs = np.ones(len(matrix)) if hubs is None else hubs
     for _ in range(iterations):
         authorities = matrix.T @ hubs
         authorities /= authorities.sum() or 1
