@@ -9,7 +9,7 @@ from linkloom.functions.link_lines import format_link_line
 from linkloom.operators.graph import at_both_ends, links_of, to_edges
 from linkloom.plans.lineage import materialize, project
 from linkloom.plans.ordering import collect_sorted, number_rows
-from linkloom.plans.skew import flag_matches, lookup
+from linkloom.plans.skew import lookup
 from linkloom.sources.dumps import malformed_lines, parse_link_lines, read_titles
 from linkloom.sources.tables import save_table
 from linkloom.sources.text import Paths, write_lines
@@ -58,14 +58,15 @@ def clean_links(pages: DataFrame, edges: DataFrame, out_path: str) -> DataFrame:
 
     Returns the former: ``(src, dst, weight, out_share)``, where a source's shares total 1.
     """
-    known = materialize(pages.select("page_id"))
-    checked = flag_matches(edges, known, {"src": "page_id"}, "known_src")
-    checked = flag_matches(checked, known, {"dst": "page_id"}, "known_dst")
+    checked = edges
+    for end in ("src", "dst"):
+        known = pages.selectExpr(f"page_id AS {end}", f"true AS known_{end}")
+        checked = checked.join(known, end, "left")
     reason = (
         F.when(F.col("dst").isNull(), "no_target")
         .when(F.col("src") == F.col("dst"), "self_link")
-        .when(~F.col("known_src"), "untitled_source")
-        .when(~F.col("known_dst"), "untitled_target")
+        .when(F.isnull("known_src"), "untitled_source")
+        .when(F.isnull("known_dst"), "untitled_target")
     )
     judged = materialize(checked.select("src", "dst", reason.alias("reason")))
     judged.where("reason IS NOT NULL").write.parquet(f"{out_path}/quarantine")

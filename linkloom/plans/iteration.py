@@ -6,16 +6,15 @@ would let plans grow without bound. Steps are therefore chained in short blocks.
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.plans.limits import SHUFFLE_PARTITIONS, group_rows, shuffle_partitions
 from linkloom.plans.lineage import materialize_with, row_count
+from linkloom.plans.settings import local_settings
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,32 +31,15 @@ _LOOP_SETTINGS = {
     "spark.sql.execution.useObjectHashAggregateExec": "false",
 }
 
-_lock = threading.Lock()
-_open_loops: Counter[SparkSession] = Counter()
-_own_settings: dict[SparkSession, dict[str, str]] = {}
 
+def fixed_plans(rows: DataFrame) -> AbstractContextManager[None]:
+    """Plan statically, with partitions that suit ``rows``, whatever a ``with`` block materializes.
 
-@contextmanager
-def fixed_plans(rows: DataFrame) -> Iterator[None]:
-    """Plan statically, with partitions that suit ``rows``, for the length of a ``with`` block.
-
-    A loop handles skew itself and relies on one partitioning throughout. The session gets its own
-    settings back when the last open loop ends.
+    A loop handles skew itself and relies on one partitioning throughout. Other queries, streams
+    and loops of the session keep their own settings.
     """
-    spark = rows.sparkSession
-    with _lock:
-        if not _open_loops[spark]:
-            settings = {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(_partitions_for(rows))}
-            _own_settings[spark] = _apply(spark, settings)
-        _open_loops[spark] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _open_loops[spark] -= 1
-            if not _open_loops[spark]:
-                del _open_loops[spark]
-                _apply(spark, _own_settings.pop(spark))
+    partitions = {SHUFFLE_PARTITIONS: str(_partitions_for(rows))}
+    return local_settings(rows.sparkSession, {**_LOOP_SETTINGS, **partitions})
 
 
 def blocks(steps: int, done: int = 0, size: int = STEPS_PER_CHECKPOINT) -> Iterator[range]:
@@ -87,11 +69,3 @@ def _partitions_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
     most, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
     return most if most <= cores else min(most, max(cores, row_count(rows) // group_rows(spark)))
-
-
-def _apply(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
-    """Change settings and return their former values."""
-    former = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    return former

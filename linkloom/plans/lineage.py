@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.plans.settings import in_session, planned_here
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_SETTING = "spark.linkloom.workDir"
 _ROW_OVERHEAD_BYTES = 16
 _MAX_ESTIMATE_DIGITS = 300
 
@@ -47,8 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Return a path in the shared folder that no other run uses."""
-    parent = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
+    """Return a path that no other run uses, below ``WORK_SETTING`` or else the shared folder."""
+    configured = spark.conf.get(WORK_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None)
+    parent = configured or shared_folder(spark)
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -62,13 +66,13 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     shared_folder(frame.sparkSession)
     widths = [_width_sql(f"`{field.name}`", field.dataType) for field in frame.schema]
     observation = Observation()
-    stored = frame.observe(
+    stored = planned_here(frame).observe(
         observation,
         F.expr("count(1) AS _rows"),
         F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}) AS _bytes"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     ).checkpoint()
-    stored = _without_runaway_estimate(stored)
+    stored = _without_runaway_estimate(in_session(stored, frame.sparkSession))
     values = dict(observation.get)
     _sizes[stored] = Size(values.pop("_rows"), values.pop("_bytes") or 0)
     return stored, values

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.iteration import fixed_plans
 from linkloom.plans.lineage import project, shared_folder
+from linkloom.plans.settings import in_session, planned_here
 from linkloom.plans.skew import SLICE, HotKeys, find_hot_keys, lookup
 
 
@@ -19,6 +20,7 @@ def index_links(
     scope: Sequence[str] = (),
     reverse: bool = False,
     attributes: Sequence[str] = (),
+    slice_rows: int | None = None,
 ) -> Iterator[LinkIndex]:
     """Hold ``links`` as a :class:`LinkIndex` for the length of a ``with`` block.
 
@@ -26,7 +28,8 @@ def index_links(
         links: ``(src, dst)`` rows. A repeated row carries a value once more.
         scope: Further columns of ``links`` that tell independent graphs apart, such as a search.
         reverse: Send values against the direction of the links.
-        attributes: Columns of ``links``, never null, that :meth:`LinkIndex.send_and_keep` hands on.
+        attributes: Columns of ``links``, never null, that are delivered along with the values.
+        slice_rows: The length above which a list is sliced, if that is below the session's limit.
     """
     sender, receiver = map(F.col, ("dst", "src") if reverse else ("src", "dst"))
     ends = sender.alias("page_id"), receiver.alias("_receiver")
@@ -34,10 +37,10 @@ def index_links(
     keys = [*scope, "page_id"]
     shared_folder(links.sparkSession)
     with fixed_plans(links):
-        hot = find_hot_keys(pairs, keys)
-        lists = _receiver_lists(pairs, keys, hot).checkpoint().persist()
+        hot = find_hot_keys(pairs, keys, slice_rows)
+        lists = planned_here(_receiver_lists(pairs, keys, hot)).checkpoint().persist()
         try:
-            yield LinkIndex(lists, scope, attributes, hot)
+            yield LinkIndex(in_session(lists, links.sparkSession), scope, attributes, hot)
         finally:
             lists.unpersist()
 
@@ -92,8 +95,9 @@ class LinkIndex:
         In the result ``page_id`` is the receiver and ``fan_out`` the sender's number of links.
         """
         joined = self._lists.join(self._per_slice(values), self._list_keys)
-        return joined.selectExpr(
-            *self.scope, "explode(_receivers) AS page_id", "fan_out", *self._payload(values)
+        of_link = (f"{name}s[_place] AS {name}" for name in self._attributes)
+        return joined.selectExpr("*", "posexplode(_receivers) AS (_place, _receiver)").selectExpr(
+            *self.scope, "_receiver AS page_id", "fan_out", *self._payload(values), *of_link
         )
 
     def send_and_keep(self, values: DataFrame, senders: str = "true") -> DataFrame:

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.limits import broadcast_bytes, group_rows, shuffle_partitions
 from linkloom.plans.lineage import materialize, materialize_with, measured_size, row_count
+from linkloom.plans.settings import planning_session
 
 SLICE = "_slice"
+# With all of these on, Spark splits the skewed partitions of any join, whatever follows it.
+ADAPTIVE_SPLITTING = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 # A key at the size limit shows up this often in the sample, which sizes it to about 6%.
 _SAMPLED_ROWS_PER_SLICE = 256
@@ -65,9 +72,12 @@ class HotKeys:
         return rows.join(self.table, self.keys, "left").select(*rows.columns, number.alias(SLICE))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Size the keys of ``rows`` from a sample. Returns None if every key fits one task."""
-    limit = group_rows(rows.sparkSession)
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys | None:
+    """Size the keys of ``rows`` from a sample. Returns None if every key fits one task.
+
+    This reads ``rows``, so anything costlier than a scan should be materialized first.
+    """
+    limit = min(filter(None, [limit, group_rows(rows.sparkSession)]))
     size = measured_size(rows)
     if size is not None and size.rows <= limit:
         return None
@@ -92,7 +102,9 @@ def lookup(
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
     The table is materialized to learn its size. A small one is broadcast, so ``rows`` is not
-    shuffled at all; a large one is joined by shuffle, with the hot keys of ``rows`` salted.
+    shuffled at all; a large one is joined by shuffle, with the hot keys of ``rows`` split. Either
+    way ``rows`` is computed once: if it is not stored yet, the splitting is left to adaptive
+    execution or, where that is off, ``rows`` is stored before it is sampled and salted.
 
     Args:
         on: The key columns, or a mapping from those of ``rows`` to those of ``table``.
@@ -107,7 +119,10 @@ def lookup(
     other = stored.select(*(_named(value, name) for name, value in {**on, **taken}.items()))
     if fits_broadcast(stored):
         return rows.join(F.broadcast(other), keys, how)
-    hot = find_hot_keys(rows, keys)
+    hot, settings = None, planning_session(rows.sparkSession).conf
+    if measured_size(rows) or any(settings.get(name) != "true" for name in ADAPTIVE_SPLITTING):
+        rows = materialize(rows)
+        hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(other.hint("merge"), keys, how)
     copies = hot.replicate(other).hint("merge")

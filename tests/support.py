@@ -13,10 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.plans.limits import BROADCAST_BYTES, GROUP_ROWS
+from linkloom.plans.skew import ADAPTIVE_SPLITTING
 from linkloom.sources.tables import SCHEMAS, table_path
 
 # These make tiny inputs take the plans for large ones: no broadcasts, and hot keys are salted.
-TIGHT_LIMITS = {BROADCAST_BYTES: "0", GROUP_ROWS: "8"}
+TIGHT_LIMITS = {BROADCAST_BYTES: "0", GROUP_ROWS: "8", ADAPTIVE_SPLITTING[-1]: "false"}
 
 
 def frame(spark, rows, schema):
@@ -40,7 +41,11 @@ def ids_of(spark, ids):
 
 def rows_of(result):
     """All rows as sorted tuples, nulls first."""
-    return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
+    return in_order(result.collect())
+
+
+def in_order(rows):
+    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
 def by_page(result, column):
@@ -99,7 +104,8 @@ def table_rows(site, statement):
 def assert_matches_sql(result, statement, site):
     """Compare column names, types and rows in any order; doubles to nine digits."""
     connection = database(site)
-    actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = connection.sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from linkloom.plans.iteration import blocks, fixed_plans
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.link_index import index_links
 from linkloom.plans.overlap import top_overlaps
+from linkloom.plans.settings import planned_here
 from linkloom.sources.tables import read_graph
 from tests import brute_force
 from tests.support import edges_of, frame, ids_of, random_edges, rows_of, settings
@@ -55,6 +57,33 @@ def test_a_salted_lookup_equals_a_plain_join(spark, tight_limits, plan_of, how):
     assert rows_of(salted) == rows_of(plain)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_chained_lookups_compute_their_rows_once_and_split_the_portal(
+    spark, tight_limits, plan_of, adaptive
+):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 9000, 1, 6).selectExpr("if(id % 3 > 0, 0, id) AS dst", "id AS src")
+    rows = rows.mapInArrow(counted, rows.schema)
+    small_partitions = {
+        skew.ADAPTIVE_SPLITTING[-1]: adaptive,
+        GROUP_ROWS: "1000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_partitions):
+        for end in ("src", "dst"):
+            rows = skew.lookup(rows, spark.range(9000), {end: "id"}, "semi")
+        assert len(rows.collect()) == computed.value == 9000
+    assert ("skew=true" if adaptive == "true" else skew.SLICE) in plan_of(rows)
+
+
 def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
     rows = spark.range(0, 90_000, 1, 30).selectExpr("if(id % 3 = 0, 0, id) AS key")
     with settings(spark, {GROUP_ROWS: "3000"}):
@@ -108,7 +137,8 @@ def test_an_iteration_step_takes_one_shuffle(spark, plan_of):
         values = lineage.materialize(index.senders().selectExpr("page_id", "1 AS value"))
         for _ in range(3):
             values = index.with_sums(values, {"value": "value"})
-        assert plan_of(values).count("Exchange") == 3
+        plan = plan_of(planned_here(values))
+        assert plan.count("Exchange") == plan.count("InMemoryTableScan") == 3
 
 
 def test_a_sliced_list_knows_its_whole_length(spark, tight_limits):
@@ -126,15 +156,33 @@ def test_an_index_outlives_its_cache(spark):
         assert rows_of(index.sums(moved, {"value": "value"})) == [(3, 5)]
 
 
-def test_loops_give_the_session_its_settings_back(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+def test_loops_keep_their_settings_to_themselves(spark):
+    def partitions():
+        return lineage.materialize(spark.range(99).distinct().repartition("id")).rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(cores + 5), GROUP_ROWS: "10"}):
         with pytest.raises(ZeroDivisionError), fixed_plans(spark.range(3)):
-            with fixed_plans(spark.range(3)):
-                assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 5000
-            assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+            assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+            with ThreadPoolExecutor(1) as other_thread:
+                assert other_thread.submit(partitions).result() == 1
+            with fixed_plans(spark.range(10_000)):
+                assert partitions() == cores + 5
+            assert partitions() == cores
             raise ZeroDivisionError
-        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        assert partitions() == 1 and planned_here(spark.range(1)).sparkSession is spark
+
+
+def test_size_estimates_do_not_run_away_in_a_loop(spark):
+    state = lineage.materialize(spark.range(3))
+    for _ in range(10):
+        state = lineage.materialize(state.join(state, "id"))
+        assert state._jdf.queryExecution().analyzed().stats().sizeInBytes() < 10**302
+
+
+def test_results_can_be_kept_apart_from_checkpoints(spark):
+    with settings(spark, {lineage.WORK_SETTING: "/results"}):
+        assert lineage.work_folder(spark, "x").startswith("/results/x-")
 
 
 def test_blocks_cover_the_remaining_steps():
