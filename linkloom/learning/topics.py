@@ -1,62 +1,73 @@
-"""Topics for all pages from a few labelled ones (X. Zhu and Z. Ghahramani, 2002)."""
+"""Topics for all pages from a few labelled ones, by label propagation with fading confidence.
+
+I. Leung et al., "Towards Real-Time Community Detection in Large Networks", 2009.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.models import agreed_labels
 from linkloom.operators.graph import all_page_ids, both_directions, simple_links
-from linkloom.plans.iteration import blocks
+from linkloom.plans.iteration import until_settled
 from linkloom.plans.lineage import materialize
-from linkloom.plans.link_index import index_links
+from linkloom.plans.link_index import LinkIndex, index_links
 
-# Every page holds one number per topic, which suits a taxonomy but not free text.
-_MAX_TOPICS = 1000
-# The overall shares of the topics count this little, so they only decide where links are silent.
-_PRIOR_WEIGHT = 1e-3
+# A page takes up a topic only for this much more support than it had, so nothing swings for ever.
+_LEAST_GAIN = 1.05
 
 
-def infer_topics(
-    pages: DataFrame, edges: DataFrame, labels: DataFrame, iterations: int = 5
-) -> DataFrame:
+def infer_topics(pages: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(page_id, topic, confidence)`` for every page; both are null only without any label.
 
-    Labelled pages keep their topic. The others repeatedly take the mix of their neighbours', in
-    which pages with many links count less.
+    Labelled pages keep their topic. Each other page takes the one with most support among its
+    neighbours, of which those with many links count less, until no topic changes any more. A page
+    holds one row, however many topics there are. Pages that no label reaches at any distance get
+    the most frequent topic, with confidence 0.
     """
     ids = all_page_ids(pages, edges)
     labelled = materialize(ids.join(agreed_labels(labels, "topic"), "page_id", "left"))
     sizes = labelled.where("topic IS NOT NULL").groupBy("topic").count()
-    counts = dict(sorted(sizes.limit(_MAX_TOPICS + 1).collect()))
-    if not counts:
+    most_frequent = sizes.orderBy(F.desc("count"), "topic").first()
+    if most_frequent is None:
         return labelled.withColumn("confidence", F.lit(None).cast("double"))
-    if len(counts) > _MAX_TOPICS:
-        raise ValueError(f"The labels name more than {_MAX_TOPICS} topics.")
-
-    topics = F.lit(list(counts))
-    names = [f"topic_{number}" for number in range(1, len(counts) + 1)]
-    priors = [_PRIOR_WEIGHT * count / sum(counts.values()) for count in counts.values()]
-    mixes = [
-        f"if(known > 0, double(known = {number}), ({name} + {prior:e}) / total) AS {name}"
-        for number, (name, prior) in enumerate(zip(names, priors), start=1)
-    ]
-
-    def mixed(votes: DataFrame) -> DataFrame:
-        total = F.expr(f"{' + '.join(names)} + {_PRIOR_WEIGHT:e}")
-        return votes.withColumn("total", total).selectExpr("page_id", "known", *mixes)
-
-    known = F.coalesce(F.array_position(topics, F.col("topic")), F.lit(0)).alias("known")
-    state = labelled.select("page_id", known).selectExpr(
-        "*", *(f"double(known = {number}) AS {name}" for number, name in enumerate(names, start=1))
-    )
-    votes = {name: f"{name} / sqrt(fan_out)" for name in names}
+
     with index_links(both_directions(materialize(simple_links(edges)))) as index:
-        for block in blocks(iterations):
-            for _ in block:
-                state = mixed(index.with_sums(state, votes))
-            state = materialize(state)
-    best = F.array_max(F.array(*names))
-    topic = F.get(topics, (F.array_position(F.array(*names), best) - 1).cast("int"))
-    confidence = F.least(best, F.lit(1.0))
-    return state.select("page_id", topic.alias("topic"), confidence.alias("confidence"))
+        voices = index.sums(labelled.select("page_id"), {"voices": "1 / sqrt(fan_out)"})
+        start = labelled.join(voices, "page_id", "left").selectExpr(
+            "*", "double(topic IS NOT NULL) AS confidence"
+        )
+        settled = until_settled(start, partial(_vote, index))
+    topic = F.coalesce("topic", F.lit(most_frequent.topic)).alias("topic")
+    return settled.select("page_id", topic, "confidence")
+
+
+def _vote(index: LinkIndex, state: DataFrame) -> DataFrame:
+    """One round. Support is rounded so that the order of a sum cannot decide a tie."""
+    per_topic = (
+        index.send_and_keep(state, "topic IS NOT NULL")
+        .groupBy("page_id", "topic")
+        .agg(
+            F.expr("float(sum(if(is_own, 0, confidence / sqrt(fan_out)))) AS support"),
+            F.expr("max(if(is_own, confidence, NULL)) AS confidence"),
+            F.expr("max(if(is_own, voices, NULL)) AS voices"),
+        )
+    )
+    offered = index.combine(
+        per_topic,
+        "max(if(topic IS NULL, NULL, struct(support, topic))) AS best",
+        "max(if(confidence IS NULL, NULL, topic)) AS topic",
+        "max(confidence) AS confidence",
+        "max(voices) AS voices",
+    )
+    adopts = f"(best IS NOT NULL AND topic IS NULL OR best.support / voices > {_LEAST_GAIN}D * confidence)"
+    return offered.selectExpr(
+        "page_id",
+        f"if({adopts}, best.topic, topic) AS topic",
+        "voices",
+        f"if({adopts}, least(best.support / voices, 1), confidence) AS confidence",
+        f"{adopts} AND NOT best.topic <=> topic AS active",
+    )

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from linkloom.learning.link_prediction import candidate_links
+from linkloom.learning.topics import infer_topics
 from linkloom.queries import learning
 from tests import brute_force
 from tests import odd_site as odd
-from tests.support import by_page, rows_of, table_rows
+from tests.support import by_page, edges_of, frame, ids_of, pages_of, rows_of, table_rows
 
 
 def agreed(site, column):
@@ -66,6 +68,26 @@ def test_topics_are_right_for_held_out_pages(spark, medium_site):
     assert all(0 <= value <= 1 for value in by_page(result, "confidence").values())
 
 
+def test_any_number_of_topics_spreads_over_any_distance(spark):
+    labels = frame(spark, [(-n, f"topic {n}") for n in range(1, 1002)], "page_labels")
+    links = [(-n, 100 + n) for n in range(1, 1002)] + [(-7, 0), *((n, n + 1) for n in range(11))]
+    topics = by_page(infer_topics(pages_of(spark, []), edges_of(spark, links), labels), "topic")
+    assert all(topics[100 + n] == f"topic {n}" for n in range(1, 1002))
+    assert topics[11] == "topic 7"
+
+
+def test_a_list_of_any_length_offers_its_most_popular_open_members(spark):
+    lengths = {1: 50, 2: 51, 3: 900}
+    links = [(src, -src) for src in lengths] + [(3, 3000 + n) for n in range(40)]
+    links += [(-src, 1000 * src + n) for src, length in lengths.items() for n in range(length)]
+    links += [(9, 1000 * src + length - 1) for src, length in lengths.items()]
+    found = candidate_links(edges_of(spark, links), ids_of(spark, lengths), 3).where("onward > 0")
+    odds = {(row.src, row.dst): np.expm1(row.onward) / 1000 for row in found.collect()}
+    for src, first, targets in ((1, 0, 1), (2, 0, 1), (3, 40, 41)):
+        for member in (lengths[src] - 1, first, first + 1):
+            assert odds[src, 1000 * src + member] == pytest.approx(1 / targets / lengths[src])
+
+
 def test_predicted_links_beat_the_most_popular_pages(spark, medium_site):
     allowed = open_targets(brute_force.simple(table_rows(medium_site, "FROM page_links")))
     seen = set(table_rows(medium_site, "SELECT page_id, unnest(dsts) FROM page_fetches"))
