@@ -82,16 +82,19 @@ def at_both_ends(links: DataFrame, values: DataFrame, how: str = "inner") -> Dat
     return links
 
 
-def without_navigation(links: DataFrame, share: float = 0.05, min_sources: int = 0) -> DataFrame:
-    """Drop the links to targets that more than ``share`` of all sources link to.
+def navigation_targets(links: DataFrame, share: float = 0.05) -> DataFrame:
+    """The menus and portals: pages that more than ``share`` of all sources link to.
 
-    Such targets are menus and portals, and say nothing about a topic. ``links`` must be distinct,
-    and a target with fewer than ``min_sources`` is always kept.
+    ``links`` must be distinct.
     """
-    links = materialize(links)
     sources = links.select("src").distinct().count()
-    votes = F.col("in_links")
-    navigation = in_link_counts(links).where((votes / sources > share) & (votes >= min_sources))
+    return in_link_counts(links).where(F.col("in_links") / sources > share).select("page_id")
+
+
+def without_navigation(links: DataFrame, share: float = 0.05) -> DataFrame:
+    """Drop the links to :func:`navigation_targets`, which say nothing about a topic."""
+    links = materialize(links)
+    navigation = navigation_targets(links, share)
     return lookup(links, navigation, {"dst": "page_id"}, "anti").select("src", "dst")
 
 

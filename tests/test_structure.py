@@ -8,7 +8,7 @@ from linkloom.operators import bicliques, cohesion, communities, components
 from linkloom.operators.traversal import hops_from
 from linkloom.queries import structure
 from tests import brute_force
-from tests.support import by_page, edges_of, ids_of, pages_of, rows_of, table_rows
+from tests.support import by_page, edges_of, ids_of, pages_of, random_edges, rows_of, table_rows
 
 
 @pytest.fixture(params=["small_site", "odd_site"])
@@ -135,18 +135,39 @@ def test_a_planted_core_is_found_whole(spark, tight_limits):
     planted = [(hub, authority) for hub in range(4) for authority in range(10, 15)]
     noise = [(0, 20), (1, 20), (5, 10), (5, 11), (6, 6), (7, None), (0, 10)]
     result = bicliques.hub_authority_cores(edges_of(spark, planted + noise))
-    assert rows_of(result.drop("core_id")) == [
+    assert rows_of(result.drop("core_id", "is_navigation")) == [
         *(("authority", page, 4, 5) for page in range(10, 15)),
         *(("hub", page, 4, 5) for page in range(4)),
     ]
 
 
-def test_cores_of_the_site_are_complete_maximal_and_distinct(spark, small_site):
-    sources = brute_force.sources_of(graph_of(small_site)[1])
+def cores_in(result):
     cores = defaultdict(lambda: defaultdict(set))
-    for row in structure.hub_authority_cores(spark, small_site).collect():
+    for row in result.collect():
         cores[row.core_id][row.role].add(row.page_id)
-    assert len({frozenset(core["hub"]) for core in cores.values()}) == len(cores) > 0
-    for core in cores.values():
-        assert min(len(core["hub"]), len(core["authority"])) >= 3
-        assert core["hub"] == set.intersection(*(sources[page] for page in core["authority"]))
+    found = {(frozenset(core["hub"]), frozenset(core["authority"])) for core in cores.values()}
+    assert len(found) == len(cores)
+    return found
+
+
+def test_neither_many_hubs_nor_better_partners_hide_a_core(spark):
+    planted = [(range(100, 149), range(10, 14)), (range(200, 250), range(20, 24))]
+    planted += [(range(300, 305), range(30, 34))]
+    links = [(hub, page) for hubs, pages in planted for hub in hubs for page in pages]
+    for page in range(30, 34):
+        links += [(100 * page + hub, target) for hub in range(6) for target in (page, -page)]
+    links += [(src + 9000, dst + 9000) for src, dst in brute_force.simple(random_edges(1, 14, 120))]
+    links += [(5, page) for page in range(9000, 12_000)]
+    result = bicliques.hub_authority_cores(edges_of(spark, links))
+    found = cores_in(result)
+    assert found == brute_force.cores(links) and len(found) > 20
+    assert found > {(frozenset(hubs), frozenset(pages)) for hubs, pages in planted}
+    assert rows_of(result.where("page_id IN (20, -5, 300)").select("page_id", "is_navigation")) == [
+        (20, True),
+        (300, False),
+    ]
+
+
+def test_cores_of_the_site_are_complete_maximal_and_distinct(spark, small_site):
+    found = cores_in(structure.hub_authority_cores(spark, small_site))
+    assert found and found == brute_force.cores(graph_of(small_site)[1])
