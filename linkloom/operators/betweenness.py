@@ -7,121 +7,188 @@ M. Riondato and E. Kornaropoulos, "Fast Approximation of Betweenness Centrality
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import both_directions, simple_links
-from linkloom.plans.lineage import materialize, row_count
+from linkloom.operators.components import component_labels
+from linkloom.operators.graph import both_directions, simple_links, through_routes
+from linkloom.plans.limits import broadcast_bytes, shuffle_partitions
+from linkloom.plans.lineage import materialize, materialize_with, row_count
 from linkloom.plans.link_index import LinkIndex, index_links
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.skew import broadcast_if_small
+from linkloom.plans.skew import lookup
 
+# This many paths through the best pages give their total a standard error of 5%.
+_ENOUGH_CROSSINGS = 400
+# The pages that one half of the sample prefers must do this well by the other half.
+_ENOUGH_AGREEMENT = 0.9
+# Drawing each possible pair this often leaves nothing to be learned from more.
+_DRAWS_PER_PAIR = 64
+# Many searches may stand on one page, so its list is sliced long before it alone fills a task.
+_SLICE_ROWS = 1000
+_FRONTIERS_PER_RUN = 8
+_TURN_BYTES = 32
 
-def bridge_pages(edges: DataFrame, top: int = 100, samples: int = 10_000) -> DataFrame:
+
+class _Ends(NamedTuple):
+    """The pages at which a path with an inner page can begin and end.
+
+    A start's goals, those of its weak component, are ``goals`` places from ``first_goal`` on.
+    """
+
+    starts: DataFrame
+    goals: DataFrame
+    pairs: float
+
+
+def bridge_pages(edges: DataFrame, top: int = 100, first_sample: int = 10_000) -> DataFrame:
     """``(page_id, rank, betweenness)`` for the ``top`` pages by estimated betweenness.
 
-    The estimate is the share of ``samples`` random pairs of pages whose randomly chosen shortest
-    path crosses the page. Its standard error is at most 0.5 / sqrt(samples) on any graph.
+    One shortest path is drawn for each of a sample of pairs. Only pairs that can have a page
+    between them are drawn, and weighted accordingly. The sample grows until the choice of pages
+    holds up on a half that had no say in it. Ties go to the pages with more routes through them.
     """
     links = materialize(simple_links(edges))
-    with index_links(both_directions(links), ["forward"]) as index:
+    inner, labels = materialize(through_routes(links)), materialize(component_labels(links))
+    ends = _possible_ends(links, inner, labels)
+    pages = labels.join(inner, "page_id", "left").select("page_id", "routes")
+    crossings = pages.selectExpr("0L AS pair", "0L AS weight", "page_id").limit(0)
+    drawn = 0
+    with index_links(both_directions(links), ["forward"], slice_rows=_SLICE_ROWS) as index:
         degrees = materialize(index.senders())
-        ids = materialize(degrees.groupBy("page_id").agg(F.sum("fan_out").alias("links")))
-        paths = _sample_paths(index, degrees, _sample_ends(ids, samples))
-    crossings = paths.select(F.explode("inner_pages").alias("page_id")).groupBy("page_id").count()
+        while drawn < _DRAWS_PER_PAIR * ends.pairs:
+            numbers = range(drawn, max(first_sample, 4 * drawn))
+            paths = _sample_paths(index, degrees, _draw_pairs(ends, numbers))
+            crossings, drawn = materialize(crossings.unionByName(paths)), numbers.stop
+            if row_count(inner) <= top or _is_conclusive(crossings, top):
+                break
+
+    all_pairs = row_count(labels) * (row_count(labels) - 1)
+    share = F.sum("weight") * (row_count(ends.starts) / max(drawn * all_pairs, 1))
+    estimates = crossings.groupBy("page_id").agg(share.alias("betweenness"))
     best = (
-        ids.join(crossings, "page_id", "left")
-        .withColumn("betweenness", F.coalesce("count", F.lit(0)) / samples)
-        .orderBy(F.desc("betweenness"), F.desc("links"), "page_id")
+        pages.join(estimates, "page_id", "left")
+        .fillna(0.0)
+        .orderBy(F.desc("betweenness"), F.desc("routes"), "page_id")
         .limit(top)
     )
     ranked = number_rows(materialize(best), [F.desc("betweenness"), "page_id"], "rank")
     return ranked.select("page_id", F.col("rank").cast("int"), "betweenness")
 
 
-def _sample_ends(ids: DataFrame, samples: int) -> DataFrame:
-    """Draw pairs of different pages, as a ``forward`` row for the start and one for the goal."""
-    pages = max(row_count(ids), 2)
-    places = (
-        ids.sparkSession.range(samples)
-        .selectExpr(
-            "id AS pair",
-            f"pmod(xxhash64(id, 0), {pages}) AS start",
-            f"pmod(xxhash64(id, 1), {pages - 1}) + 1 AS gap",
-        )
-        .selectExpr(
-            "pair",
-            f"stack(2, true, start + 1, false, (start + gap) % {pages} + 1) AS (forward, place)",
-        )
+def _possible_ends(links: DataFrame, inner: DataFrame, labels: DataFrame) -> _Ends:
+    beside = lookup(both_directions(links), inner, {"dst": "page_id"}, "semi")
+    ends = beside.selectExpr("src AS page_id", "forward").distinct()
+    ends = materialize(lookup(ends, labels, "page_id"))
+    goals = number_rows(ends.where("NOT forward"), ["label", "page_id"], "place")
+    ranges = goals.groupBy("label").agg(F.min("place").alias("first_goal"), F.count("*").alias("goals"))
+    starts, totals = materialize_with(
+        lookup(ends.where("forward"), ranges, "label"), pairs=F.expr("sum(double(goals))")
     )
-    numbered = number_rows(ids, ["page_id"], "place")
-    return numbered.join(places, "place").select("pair", "forward", "page_id")
+    return _Ends(number_rows(starts, ["page_id"], "place"), goals, totals["pairs"] or 0)
 
 
-def _sample_paths(index: LinkIndex, degrees: DataFrame, ends: DataFrame) -> DataFrame:
-    """For each connected pair, the ``inner_pages`` of one of its shortest paths, drawn uniformly.
+def _draw_pairs(ends: _Ends, numbers: range) -> DataFrame:
+    """``(pair, weight, forward, page_id)``: a row for the start of each pair and one for its goal."""
+    pairs = ends.starts.sparkSession.range(numbers.start, numbers.stop).selectExpr(
+        "id AS pair", f"pmod(xxhash64(id, 0), {row_count(ends.starts)}) + 1 AS place"
+    )
+    started = lookup(pairs, ends.starts, "place").selectExpr(
+        "pair", "goals", "page_id AS start", "first_goal + pmod(xxhash64(pair, 1), goals) AS place"
+    )
+    different = lookup(started, ends.goals, "place", goal="page_id").where("start <> goal")
+    return different.selectExpr(
+        "pair", "goals AS weight", "stack(2, true, start, false, goal) AS (forward, page_id)"
+    )
 
-    Both ends are searched from, and each step advances the side with fewer links to follow, so a
-    portal's in-links are almost never listed. A frontier row holds the number of shortest ``paths``
-    to its page and one of them as its ``route``, which spares a pass back through the search. Pages
-    behind the frontier stay, without ``route`` and ``fan_out``, until their pair is done.
-    """
-    degrees = broadcast_if_small(degrees)
-    start = ends.selectExpr("*", "1D AS paths", "cast(array() AS array<long>) AS route")
-    seen = materialize(start.join(degrees, ["forward", "page_id"]))
-    found = [seen.selectExpr("pair", "route AS inner_pages").limit(0)]
-    while row_count(turns := _cheaper_sides(seen)):
-        sides = seen.join(broadcast_if_small(turns), "pair")
-        frontier = sides.where("fan_out IS NOT NULL")
-        arrivals = index.send(
-            frontier.where("forward = turn").selectExpr(
-                "pair", "forward", "page_id", "paths", "array_append(route, page_id) AS route"
-            )
-        )
-        found.append(materialize(_meetings(arrivals, frontier.where("forward <> turn"))))
 
-        met = broadcast_if_small(found[-1])
-        advanced = _advance(sides.join(met, "pair", "anti"), arrivals.join(met, "pair", "anti"))
-        with_degrees = advanced.join(degrees, ["forward", "page_id"], "left")
-        seen = materialize(
-            with_degrees.withColumn("fan_out", F.expr("if(route IS NULL, NULL, fan_out)"))
-        )
-    return reduce(DataFrame.unionByName, found)
+def _is_conclusive(crossings: DataFrame, top: int) -> bool:
+    """Whether the best pages by the even pairs come near the best by the odd ones, on the odd."""
+    halves = crossings.groupBy("page_id").agg(
+        F.expr("sum(weight * (1 - pair % 2)) AS even"), F.expr("sum(weight * (pair % 2)) AS odd")
+    )
+    chosen, reached = materialize_with(
+        halves.orderBy(F.desc("even"), "page_id").limit(top), total=F.sum("odd")
+    )
+    (best,) = halves.orderBy(F.desc("odd")).limit(top).agg(F.sum("odd")).first()
+    witnesses = lookup(crossings, chosen, "page_id", "semi").select("pair").distinct().count()
+    return witnesses >= _ENOUGH_CROSSINGS and reached["total"] >= _ENOUGH_AGREEMENT * best
+
 
+def _sample_paths(index: LinkIndex, degrees: DataFrame, ends: DataFrame) -> DataFrame:
+    """``(pair, weight, page_id)`` for the inner pages of one shortest path of each connected pair.
 
-def _cheaper_sides(seen: DataFrame) -> DataFrame:
-    """Whose ``turn`` it is in each pair. A pair with an exhausted side has no path and no row."""
+    Both ends are searched from, and each hop advances the side with fewer links to follow, so a
+    portal's in-links are almost never listed. A frontier row holds the number of shortest ``paths``
+    to its page and one of them as its ``route``, which spares a pass back through the search. A
+    hop stores only the frontier; the earlier frontiers are the set of visited pages.
+    """
+    start = ends.selectExpr(
+        "*", "1D AS paths", "cast(array() AS array<long>) AS route", "false AS met"
+    )
+    frontiers = [materialize(lookup(start, degrees, ["forward", "page_id"], "left"))]
+    visited = frontiers.copy()
+    while row_count(frontier := frontiers[-1]):
+        turns = _cheaper_sides(frontier)
+        if len(frontiers) % _FRONTIERS_PER_RUN == 0:
+            # Packed once, without the finished pairs, so that later hops read far less.
+            run = _visits(visited[-_FRONTIERS_PER_RUN:]).join(turns, "pair", "semi").distinct()
+            visited[-_FRONTIERS_PER_RUN:] = [materialize(run)]
+        behind = _visits(visited).join(turns, "pair").where("forward = turn")
+        advanced = _advance(index, frontier.join(turns, "pair"), behind)
+        frontiers.append(materialize(lookup(advanced, degrees, ["forward", "page_id"], "left")))
+        visited.append(frontiers[-1])
+
+    meetings = reduce(DataFrame.unionByName, frontiers).where("met")
+    drawn = meetings.groupBy("pair", "weight").agg(_draw("route", F.col("paths")).alias("route"))
+    return drawn.selectExpr("pair", "weight", "explode(slice(route, 2, size(route) - 2)) AS page_id")
+
+
+def _visits(frontiers: list[DataFrame]) -> DataFrame:
+    visits = reduce(DataFrame.union, (rows.select("pair", "forward", "page_id") for rows in frontiers))
+    return visits.coalesce(shuffle_partitions(visits.sparkSession))
+
+
+def _cheaper_sides(frontier: DataFrame) -> DataFrame:
+    """Whose ``turn`` it is in each pair, unless its sides have met or one of them is exhausted."""
     turn = F.expr("sum(if(forward, fan_out, NULL)) <= sum(if(forward, NULL, fan_out)) AS turn")
-    return materialize(seen.groupBy("pair").agg(turn).where("turn IS NOT NULL"))
+    sides = frontier.groupBy("pair").agg(turn, F.bool_or("met").alias("met"))
+    turns = sides.where("turn IS NOT NULL AND NOT met").drop("met")
+    is_small = _TURN_BYTES * row_count(frontier) <= broadcast_bytes(frontier.sparkSession)
+    return F.broadcast(turns) if is_small else turns
 
 
-def _advance(seen: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add the pages that are reached for the first time, and retire the frontier that moved."""
-    reached = arrivals.groupBy("pair", "page_id").agg(
-        F.max("forward").alias("new_side"),
-        F.sum("paths").alias("new_paths"),
-        _draw("route", F.col("paths")).alias("new_route"),
+def _advance(index: LinkIndex, frontier: DataFrame, behind: DataFrame) -> DataFrame:
+    """Move one side of each pair. Where it arrives at the other, they have ``met`` in whole routes."""
+    moving = frontier.where("forward = turn").selectExpr(
+        "pair", "weight", "turn", "forward", "page_id", "paths", "array_append(route, page_id) AS route"
     )
-    return seen.join(reached, ["pair", "page_id"], "full").selectExpr(
-        "pair",
-        "page_id",
-        "coalesce(forward, new_side) AS forward",
-        "coalesce(paths, new_paths) AS paths",
-        "CASE WHEN forward IS NULL THEN new_route WHEN forward <> turn THEN route END AS route",
+    waiting = frontier.where("forward <> turn AND fan_out IS NOT NULL").selectExpr(
+        "pair", "weight", "turn", "page_id", "paths AS other_paths", "route AS other_route"
     )
-
-
-def _meetings(arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
-    """Draw one whole path for each pair whose two sides have met. Routes begin with their end."""
-    other = waiting.selectExpr("pair", "page_id", "paths AS other_paths", "route AS other_route")
-    joined = arrivals.join(other, ["pair", "page_id"]).selectExpr(
+    visits = behind.selectExpr("pair", "turn", "page_id", "true AS is_behind")
+    gathered = (
+        index.send(moving)
+        .unionByName(waiting, allowMissingColumns=True)
+        .unionByName(visits, allowMissingColumns=True)
+        .groupBy("pair", "turn", "page_id")
+        .agg(
+            F.sum("paths").alias("paths"),
+            _draw("route", F.col("paths")).alias("route"),
+            *(F.max(name).alias(name) for name in ("weight", "other_paths", "other_route", "is_behind")),
+        )
+    )
+    return gathered.where("is_behind IS NULL").selectExpr(
         "pair",
-        "paths * other_paths AS paths",
-        "concat(route, array(page_id), reverse(other_route)) AS route",
+        "weight",
+        "turn = (paths IS NOT NULL) AS forward",
+        "page_id",
+        "coalesce(paths * other_paths, paths, other_paths) AS paths",
+        "coalesce(concat(route, array(page_id), reverse(other_route)), route, other_route) AS route",
+        "paths * other_paths IS NOT NULL AS met",
     )
-    drawn = joined.groupBy("pair").agg(_draw("route", F.col("paths")).alias("route"))
-    return drawn.selectExpr("pair", "slice(route, 2, size(route) - 2) AS inner_pages")
 
 
 def _draw(route: str, weight: Column) -> Column:

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from linkloom.operators import sketches
 from linkloom.operators.betweenness import bridge_pages
 from linkloom.operators.sketches import estimate_sources
 from linkloom.queries import estimates
@@ -85,3 +86,38 @@ def test_paths_are_drawn_evenly_when_routes_branch_unevenly(spark):
     links |= {(start, 0) for start in range(10, 20)} | {(7, goal) for goal in range(20, 30)}
     estimated = by_page(bridge_pages(edges_of(spark, sorted(links))), "betweenness")
     assert estimated == pytest.approx(brute_force.betweenness(links), abs=0.012)
+
+
+def test_bridges_are_found_where_few_pairs_are_connected(spark):
+    links = {(100 * star + leaf, 100 * star) for star in range(1, 201) for leaf in range(1, 26)}
+    links |= {(page, page + 1) for page in range(9)}
+    exact = brute_force.betweenness(links)
+    estimated = by_page(bridge_pages(edges_of(spark, sorted(links))), "betweenness")
+    assert len(estimated) == 100 and estimated.keys() >= set(range(1, 9))
+    assert estimated == pytest.approx({page: exact[page] for page in estimated}, rel=0.15)
+
+
+def test_the_sample_grows_until_the_best_pages_stand_out(spark):
+    links = {(10 * chain + step, 10 * chain + step + 1) for chain in range(300) for step in (0, 1)}
+    links |= {(-10 * chain - 1, 10 * chain + 1) for chain in range(280, 300)}
+    best = bridge_pages(edges_of(spark, sorted(links)), top=20, first_sample=400)
+    exact = brute_force.betweenness(links)
+    reached = sum(exact[page] for page in by_page(best, "rank"))
+    assert reached >= 0.9 * sum(sorted(exact.values())[-20:])
+
+
+def test_a_chain_is_followed_without_moving_the_settled_sketches(spark, monkeypatch):
+    links = [(page, page + 1) for page in range(17)] + [(page, -page) for page in range(99, 600)]
+    sizes, blocks = [], sketches.active_blocks
+
+    def measured(state, step):
+        for rows, active in blocks(state, step):
+            sizes.append(rows.count())
+            yield rows, active
+
+    monkeypatch.setattr(sketches, "active_blocks", measured)
+    estimated = by_page(sketches.estimate_harmonic_centrality(edges_of(spark, links)), "centrality")
+    exact = {page: sum(1 / hops for hops in range(1, page + 1)) for page in range(18)}
+    exact |= {sign * page: float(sign < 0) for page in range(99, 600) for sign in (1, -1)}
+    assert estimated == pytest.approx(exact)
+    assert len(sizes) > 2 and max(sizes[1:]) < 18
