@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +49,12 @@ def base_set_of_term(pages: DataFrame, edges: DataFrame, term: str) -> DataFrame
     return materialize(base_set(edges, root_set(pages, term)))
 
 
-def links_within(edges: DataFrame, ids: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The links with both ends in a page set, repeats and self-links included.
-
-    ``scope`` names further columns of ``ids``, such as ``term_id``, that tell several sets apart.
-    """
+def links_within(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The links with both ends in a page set, repeats and self-links included."""
     ids = materialize(ids)
     # Sources first: portals lie in nearly every set, so the target end filters out little.
-    leaving = lookup(links_of(edges), ids, {"src": "page_id"}).select(*scope, *edges.columns)
-    same_set = {name: name for name in scope}
-    inside = lookup(leaving, ids, {**same_set, "dst": "page_id"}, "semi")
-    return inside.select(*scope, *edges.columns)
+    leaving = lookup(links_of(edges), ids, {"src": "page_id"}, "semi")
+    return lookup(leaving, ids, {"dst": "page_id"}, "semi").select(*edges.columns)
 
 
 def titled_subgraph(pages: DataFrame, edges: DataFrame, ids: DataFrame) -> DataFrame:
