@@ -7,6 +7,8 @@ n pages have stands for n squared pairs, so wide ones are handled without listin
   wide features go, and ties go to smaller ids, so only a signature's first few pages can be the
   best partner of a page with which they share nothing else.
 * Every other partner shares a narrow feature with the page and is found through that.
+* The partners found so far set a bar. A signature is probed from its rarest feature on, and only
+  as long as the features that remain could still reach that bar.
 * The few pages with too many wide features for a signature, such as a portal, are paired directly.
 
 Every candidate gets its full count, so the result is exact.
@@ -21,6 +23,10 @@ from linkloom.plans.lineage import materialize, project
 from linkloom.plans.ordering import number_rows, top_per_group
 from linkloom.plans.skew import flag_matches, join_groups, lookup
 
+# Signatures that share m features share one that is not among the m - 1 widest of either.
+_RAREST_FEATURE = "slice(signature, -1, 1)"
+_FURTHER_FEATURES = "slice(signature, bar, size(signature) - bar)"
+
 
 def top_overlaps(
     features: DataFrame,
@@ -60,16 +66,24 @@ def top_overlaps(
 
     plain = lookup(features, wide, "feature", "anti").unionByName(unsigned)
     listed = _pairs(of_subjects(plain), features).union(_pairs(of_subjects(signed), unsigned))
-    best = _best_by_signature(of_subjects(signatures), signatures, top, min_shared)
     if subjects is None:
         # Every pair is wanted from both sides, so it is counted one way and mirrored.
-        ordered = best.selectExpr("least(page_id, other_id)", "greatest(page_id, other_id)")
-        once = _count_shared(listed.where("page_id < other_id"), ordered, signatures, min_shared)
+        once = _count_shared(listed.where("page_id < other_id"), signatures, min_shared)
         mirror = "stack(2, page_id, other_id, other_id, page_id) AS (page_id, other_id)"
         counted = once.selectExpr(mirror, "shared")
     else:
-        counted = _count_shared(listed, best, signatures, min_shared)
-    ranked = top_per_group(counted, ["page_id"], [F.desc("shared"), "other_id"], top)
+        counted = _count_shared(listed.where("page_id <> other_id"), signatures, min_shared)
+
+    order = [F.desc("shared"), "other_id"]
+    ranked = top_per_group(counted, ["page_id"], order, top)
+    offers = materialize(_signature_index(signatures, top, min_shared))
+    for probed in (_RAREST_FEATURE, _FURTHER_FEATURES):
+        ranked = materialize(ranked)
+        bars = ranked.where(F.col("rank") == top).selectExpr("page_id", "int(shared) AS bar")
+        asking = of_subjects(signatures).join(bars, "page_id", "left").fillna({"bar": min_shared})
+        further = _best_by_signature(asking.where("size(signature) >= bar"), offers, probed, top)
+        merged = ranked.drop("rank").unionByName(further).groupBy("page_id", "other_id")
+        ranked = top_per_group(merged.agg(F.max("shared").alias("shared")), ["page_id"], order, top)
     return ranked.select("page_id", "rank", "other_id", "shared")
 
 
@@ -79,17 +93,9 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return join_groups(left, others, "feature").select("page_id", "other_id")
 
 
-def _count_shared(
-    listed: DataFrame, further: DataFrame, signatures: DataFrame, min_shared: int
-) -> DataFrame:
-    """Add the overlap of their signatures to the ``listed`` rows of each candidate pair."""
-    pairs = (
-        listed.selectExpr("*", "1 AS listed")
-        .union(further.selectExpr("*", "0"))
-        .where("page_id <> other_id")
-        .groupBy("page_id", "other_id")
-        .agg(F.sum("listed").alias("listed"))
-    )
+def _count_shared(listed: DataFrame, signatures: DataFrame, min_shared: int) -> DataFrame:
+    """Add the overlap of their signatures to the number of ``listed`` rows of each pair."""
+    pairs = listed.groupBy("page_id", "other_id").agg(F.count("*").alias("listed"))
     pairs = lookup(pairs, signatures, "page_id", "left", own="signature")
     pairs = lookup(pairs, signatures, {"other_id": "page_id"}, "left", other="signature")
     shared = "listed + coalesce(array_size(array_intersect(own, other)), 0) AS shared"
@@ -102,28 +108,39 @@ def _wide_features(features: DataFrame, max_narrow: int) -> DataFrame:
     return project(number_rows(sizes, [F.desc("count"), "feature"], "number"), "feature", "number")
 
 
-def _best_by_signature(
-    subjects: DataFrame, signatures: DataFrame, top: int, min_shared: int
-) -> DataFrame:
-    """Each subject's best partners if only wide features counted; one spare for the page itself."""
-    long_enough = F.size("signature") >= min_shared
-    firsts = (
-        top_per_group(signatures.where(long_enough), ["signature"], ["page_id"], top + 1)
+def _signature_index(signatures: DataFrame, top: int, min_shared: int) -> DataFrame:
+    """Each signature with its first pages, under every feature and bar that it could answer."""
+    long_enough = signatures.where(F.size("signature") >= min_shared)
+    return (
+        top_per_group(long_enough, ["signature"], ["page_id"], top + 1)
         .groupBy(F.col("signature").alias("other"))
         .agg(F.collect_list("page_id").alias("others"))
+        .selectExpr("*", "posexplode(other) AS (wider, number)")
+        .where(F.col("wider") + 1 >= min_shared)
+        .selectExpr("other", "others", f"explode(sequence({min_shared}, wider + 1)) AS bar", "number")
+        .selectExpr("other", "others", "struct(number, bar) AS probe")
     )
-    asking = subjects.where(long_enough).select("signature").distinct()
 
-    def by_feature(rows: DataFrame, signature: str) -> DataFrame:
-        # Signatures that share m features share one that is not among the m - 1 widest of either.
-        narrower = F.slice(signature, min_shared, F.size(signature))
-        return rows.withColumn("number", F.explode(narrower))
 
+def _best_by_signature(subjects: DataFrame, offers: DataFrame, probed: str, top: int) -> DataFrame:
+    """Each subject's best partners whose rarest shared feature is ``probed``, by wide ones alone.
+
+    That is their full count unless they were listed too. One spare is for the page itself.
+    """
+    subjects = materialize(subjects)
+    question = ["signature", "bar"]
+    asking = (
+        subjects.select(question)
+        .distinct()
+        .withColumn("number", F.explode(F.expr(probed)))
+        .withColumn("probe", F.struct("number", "bar"))
+    )
     partners = (
-        join_groups(by_feature(asking, "signature"), by_feature(firsts, "other"), "number")
+        join_groups(asking, offers, "probe")
         .withColumn("common", F.array_intersect("signature", "other"))
-        .where((F.size("common") >= min_shared) & (F.array_max("common") == F.col("number")))
-        .selectExpr("signature", "size(common) AS shared", "explode(others) AS other_id")
+        .where("size(common) >= bar AND array_max(common) = number")
+        .selectExpr(*question, "size(common) AS shared", "explode(others) AS other_id")
     )
-    best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_id"], top + 1)
-    return lookup(subjects.where(long_enough), best, "signature").select("page_id", "other_id")
+    best = top_per_group(partners, question, [F.desc("shared"), "other_id"], top + 1)
+    found = lookup(subjects, best, question).where("page_id <> other_id")
+    return found.select("page_id", "other_id", "shared")
