@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -78,6 +80,24 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, values
 
 
+@contextmanager
+def held_in_memory(frame: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint ``frame`` and keep its rows on the executors for the length of a ``with`` block.
+
+    ``DataFrame.persist`` would serve only the first mention of a partitioned checkpoint in a plan,
+    so the stored rows themselves are cached. A lost block is read from the checkpoint again.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = in_session(planned_here(frame).checkpoint(), spark)
+    rows = stored._jdf.logicalPlan().rdd()
+    rows.persist(spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
+    try:
+        yield stored
+    finally:
+        rows.unpersist(False)
+
+
 def project(frame: DataFrame, *columns: Column | str) -> DataFrame:
     """Select columns, or numbers computed from them, so that a materialized frame stays one."""
     selected = frame.select(*columns)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.iteration import fixed_plans
-from linkloom.plans.lineage import project, shared_folder
-from linkloom.plans.settings import in_session, planned_here
+from linkloom.plans.lineage import held_in_memory, project
 from linkloom.plans.skew import SLICE, HotKeys, find_hot_keys, lookup
 
 
@@ -35,14 +34,10 @@ def index_links(
     ends = sender.alias("page_id"), receiver.alias("_receiver")
     pairs = project(links, *scope, *ends, *attributes)
     keys = [*scope, "page_id"]
-    shared_folder(links.sparkSession)
     with fixed_plans(links):
         hot = find_hot_keys(pairs, keys, slice_rows)
-        lists = planned_here(_receiver_lists(pairs, keys, hot)).checkpoint().persist()
-        try:
-            yield LinkIndex(in_session(lists, links.sparkSession), scope, attributes, hot)
-        finally:
-            lists.unpersist()
+        with held_in_memory(_receiver_lists(pairs, keys, hot)) as lists:
+            yield LinkIndex(lists, scope, attributes, hot)
 
 
 def _receiver_lists(pairs: DataFrame, keys: list[str], hot: HotKeys | None) -> DataFrame:

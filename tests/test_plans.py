@@ -137,8 +137,7 @@ def test_an_iteration_step_takes_one_shuffle(spark, plan_of):
         values = lineage.materialize(index.senders().selectExpr("page_id", "1 AS value"))
         for _ in range(3):
             values = index.with_sums(values, {"value": "value"})
-        plan = plan_of(planned_here(values))
-        assert plan.count("Exchange") == plan.count("InMemoryTableScan") == 3
+        assert plan_of(planned_here(values)).count("Exchange") == 3
 
 
 def test_a_sliced_list_knows_its_whole_length(spark, tight_limits):
@@ -152,7 +151,9 @@ def test_an_index_outlives_its_cache(spark):
     with index_links(edges_of(spark, [(1, 2), (2, 3)])) as index:
         start = frame(spark, [(1, 5)], "page_id long, value long")
         moved = lineage.materialize(index.sums(start, {"value": "value"}))
-        spark.catalog.clearCache()
+        cached = spark.sparkContext._jsc.getPersistentRDDs()
+        assert cached[max(cached)].isCheckpointed()
+        cached[max(cached)].unpersist(True)
         assert rows_of(index.sums(moved, {"value": "value"})) == [(3, 5)]
 
 
