@@ -48,15 +48,15 @@ def merge_titles(table: VersionedTable, fetches: DataFrame, version: int) -> Non
     table.merge(version, present, cleared=readings.where("removed"))
 
 
-def title_outcomes(table: VersionedTable, version: int) -> DataFrame:
-    """The pages at ``version``, each ``added``, ``renamed`` or ``kept`` since the one before."""
-    before = table.read(version - 1).withColumnRenamed("title", "old_title")
+def title_outcomes(table: VersionedTable, since: int) -> DataFrame:
+    """The current pages, each ``added``, ``renamed`` or ``kept`` since an earlier version."""
+    before = table.read(since).withColumnRenamed("title", "old_title")
     outcome = (
         F.when(F.col("old_title").isNull(), "added")
         .when(F.col("old_title") != F.col("title"), "renamed")
         .otherwise("kept")
     )
-    compared = table.read(version).join(before, "page_id", "left")
+    compared = table.read().join(before, "page_id", "left")
     return compared.select("page_id", "title", outcome.alias("outcome"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.linkloom.broadcastBytes"
 GROUP_ROWS = "spark.linkloom.groupRows"
+TABLE_BUCKETS = "spark.linkloom.tableBuckets"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -19,6 +20,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "1000000"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many folders a table is divided that streams look keys up in."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or shuffle_partitions(spark))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions of a shuffle before Spark merges any."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

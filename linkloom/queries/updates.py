@@ -15,7 +15,8 @@ def merge_fetched_links(spark: SparkSession, folder: str, out_path: str | None =
     """A copy of the link table in which every fetched page has its latest links."""
     table = updates.link_table(spark, out_path or work_folder(spark, "links"))
     table.replace(0, read_table(spark, folder, "page_links"))
-    updates.merge_links(table, read_table(spark, folder, "page_fetches"), version=1)
+    feed = read_table(spark, folder, "page_fetches")
+    updates.merge_links(table, feed, fetches.feed_version(feed))
     return table.read()
 
 
@@ -28,8 +29,9 @@ def merge_fetched_titles(
     """A copy of the page table with fetched titles applied, and what happened to each page."""
     table = updates.title_table(spark, out_path or work_folder(spark, "titles"))
     table.replace(0, read_table(spark, folder, "page_titles"))
-    updates.merge_titles(table, read_table(spark, folder, "page_fetches"), version=1)
-    return updates.title_outcomes(table, version=1)
+    feed = read_table(spark, folder, "page_fetches")
+    updates.merge_titles(table, feed, fetches.feed_version(feed))
+    return updates.title_outcomes(table, since=0)
 
 
 MERGE_FETCHED_TITLES_SQL = sql.statement(

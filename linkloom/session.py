@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down loops that build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams never forget a page or a request, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

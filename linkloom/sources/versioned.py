@@ -9,20 +9,23 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkloom.plans.limits import table_buckets
+from linkloom.plans.lineage import materialize
 from linkloom.plans.skew import lookup
 from linkloom.sources import filesystem
 from linkloom.sources.tables import empty_frame
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(changes|snapshot)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(\d+)-(changes|snapshot)-[0-9a-f]+(?:-(\d+)buckets)?")
 
 
 class _Folder(NamedTuple):
     version: int
     is_snapshot: bool
+    buckets: int
     path: str
 
 
@@ -39,6 +42,8 @@ class VersionedTable:
         schema: The columns, in DDL.
         key: The columns by which changes replace rows. Without a key, changes are appended.
         partition_by: Columns that divide each version into subfolders.
+        bucket_by: A column by whose hash snapshots are divided, so that :meth:`read_matching`
+            reads only the folders that can hold what it looks for.
         compact_after: How many change sets may pile up before they are folded into a snapshot;
             None for a log that is only appended to.
     """
@@ -48,6 +53,7 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
     compact_after: int | None = 16
 
     def latest_version(self) -> int | None:
@@ -91,32 +97,49 @@ class VersionedTable:
     def read_matching(self, version: int, wanted: DataFrame) -> DataFrame:
         """The rows at ``version`` that agree with a row of ``wanted`` in the key columns it has.
 
-        Versions are reconciled after filtering, so a small batch never shuffles a large table.
-        This is meant for tables with few rows per key.
+        A table without a key is matched by ``bucket_by``. Versions are reconciled after filtering,
+        so a small batch never shuffles a large table.
         """
-        stored = self._scan_by_version(list(self._live_folders(version)))
-        rows = lookup(stored, wanted, [name for name in self.key if name in wanted.columns], "semi")
-        newest = F.max("_version").over(Window.partitionBy(*self.key))
-        return self._present(rows.withColumn("_last", newest).where("_last = _version"))
+        wanted, folders = materialize(wanted), list(self._live_folders(version))
+        stored = self._scan_by_version([folder for folder in folders if not folder.buckets])
+        for folder in (folder for folder in folders if folder.buckets):
+            (touched,) = wanted.agg(F.collect_set(self._bucket(folder.buckets))).first()
+            present = set(filesystem.child_names(self.spark, folder.path))
+            names = sorted(present.intersection(f"_bucket={number}" for number in touched))
+            parts = self._scan([folder._replace(path=f"{folder.path}/{name}") for name in names])
+            stored = stored.unionByName(parts.withColumn("_version", F.lit(folder.version)))
+        on = [name for name in self.key or [self.bucket_by] if name in wanted.columns]
+        rows = lookup(stored, wanted, on, "semi")
+        if self.key and len(folders) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self.key))
+            rows = rows.withColumn("_last", newest).where("_last = _version")
+        return self._present(rows)
 
     def _live_folders(self, version: int | None = None) -> Iterator[_Folder]:
         """The complete folders from ``version`` back to the last snapshot, newest first."""
-        for name in reversed(filesystem.child_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match is None or (version is not None and int(match[1]) > version):
+        folders = [
+            _Folder(int(name[1]), name[2] == "snapshot", int(name[3] or 0), f"{self.path}/{name[0]}")
+            for name in map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
+            if name
+        ]
+        for folder in sorted(folders, reverse=True):
+            if version is not None and folder.version > version:
                 continue
-            folder = _Folder(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}")
             if filesystem.is_complete(self.spark, folder.path):
                 yield folder
                 if folder.is_snapshot:
                     return
                 version = folder.version - 1
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
+
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self.schema}, _cleared boolean"
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", bool(self.bucket_by))
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _scan_by_version(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
@@ -130,5 +153,11 @@ class VersionedTable:
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         folder = f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
+        subfolders = list(self.partition_by)
+        if self.bucket_by and kind == "snapshot":
+            buckets, subfolders = table_buckets(self.spark), ["_bucket"]
+            folder += f"-{buckets}buckets"
+            # Rebalancing splits a hot bucket over several tasks.
+            rows = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        writer.partitionBy(*subfolders).parquet(folder)

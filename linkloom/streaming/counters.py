@@ -9,8 +9,11 @@ from linkloom.plans.lineage import materialize
 from linkloom.sources.versioned import VersionedTable
 
 
-def add_counts(table: VersionedTable, version: int, differences: DataFrame) -> None:
-    """Add signed ``differences`` to the table's counts. A key whose counts reach 0 is deleted."""
+def add_counts(table: VersionedTable, version: int, differences: DataFrame) -> DataFrame:
+    """Add signed ``differences`` to the table's counts. A key whose counts reach 0 is deleted.
+
+    Returns the keys that came (``sign`` 1) or went (-1).
+    """
     counts = [name for name in differences.columns if name not in table.key]
 
     def totals(rows: DataFrame) -> DataFrame:
@@ -21,3 +24,5 @@ def add_counts(table: VersionedTable, version: int, differences: DataFrame) -> N
     before = table.read_matching(version - 1, changes)
     after = materialize(totals(before.unionByName(changes)))
     table.merge(version, after.where(~is_zero), cleared=after.where(is_zero))
+    came = after.join(before, list(table.key), "anti").selectExpr(*table.key, "1L AS sign")
+    return came.union(after.where(is_zero).selectExpr(*table.key, "-1L"))

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.calendar import utc_date
 from linkloom.operators import fetches as feed
-from linkloom.operators.graph import links_of, weighted_links
-from linkloom.operators.neighborhood import base_set_of_term
-from linkloom.operators.ranking import attach_titles
 from linkloom.operators.search import match_terms
-from linkloom.operators.votes import link_shares
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import first_per_group
 from linkloom.plans.skew import lookup
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.counters import add_counts
+from linkloom.streaming.graph import link_log, replace_link_lists, title_copy
+from linkloom.streaming.link_share import LinkShareTables
 from linkloom.streaming.runner import RunningJob, for_each_batch
 
-_READING = "page_id long, fetched_at timestamp, fetch_id long, removed boolean"
-
 
 def track_link_lists(fetches: DataFrame, path: str, interval: str | None = None) -> RunningJob:
     """Keep every fetched page's current link list."""
@@ -44,25 +40,17 @@ def track_backlink_counts(
 
     A batch withdraws the former links of the pages that it changes and adds their new ones.
     """
-    spark = fetches.sparkSession
-    lists = VersionedTable(spark, f"{path}/lists", f"{_READING}, dsts array<long>", ["page_id"])
-    counts = VersionedTable(spark, f"{path}/counts", "dst long, links long, sources long", ["dst"])
+    links = link_log(edges, f"{path}/links", "src")
+    schema = "dst long, links long, sources long"
+    counts = VersionedTable(edges.sparkSession, f"{path}/counts", schema, ["dst"], bucket_by="dst")
     sizes = (F.sum("links").alias("links"), F.count("*").alias("sources"))
-    counts.replace(0, weighted_links(edges).groupBy("dst").agg(*sizes))
-
-    def apply(batch: DataFrame, version: int) -> None:
-        arrived = materialize(feed.latest(feed.link_readings(batch)))
-        known = lists.read_matching(version - 1, arrived)
-        current = materialize(feed.latest(known.unionByName(arrived)))
-        lists.merge(version, current)
+    counts.replace(0, links.read(0).groupBy("dst").agg(*sizes))
 
-        first_seen = current.join(known, "page_id", "anti").select("page_id")
-        stored = lookup(edges, first_seen, {"src": "page_id"}, "semi")
-        former = weighted_links(stored.unionByName(feed.edges_of(known)))
-        added = weighted_links(feed.edges_of(current)).selectExpr("dst", "links", "1L AS sources")
-        add_counts(counts, version, added.union(former.selectExpr("dst", "-links", "-1L")))
+    def apply(readings: DataFrame, version: int) -> None:
+        add_counts(counts, version, replace_link_lists(links, readings, version).drop("src"))
 
-    return RunningJob([for_each_batch(fetches, apply, path, interval)], counts.read)
+    current = _newest(feed.link_readings(fetches), ["page_id"])
+    return RunningJob([for_each_batch(current, apply, path, interval)], counts.read)
 
 
 def track_link_share(
@@ -75,32 +63,22 @@ def track_link_share(
 ) -> RunningJob:
     """Publish a term's link-share ranking after every batch, as fetches change the stored graph.
 
-    One changed title can pull a portal into the base set, and any changed vote moves every score,
-    so the ranking is derived anew each time. The stored tables are only scanned, never rewritten.
+    A batch reads only the links of the pages that it changes, or moves into or out of the base set.
     """
-    schema = f"{_READING}, dsts array<long>, title string, is_title boolean"
-    known = VersionedTable(fetches.sparkSession, f"{path}/known", schema, ["page_id", "is_title"])
+    tables = LinkShareTables(pages, edges, term, path)
     schema = "page_id long, title string, votes long, score double"
     ranking = VersionedTable(fetches.sparkSession, f"{path}/ranking", schema)
 
-    def rank(current_pages: DataFrame, current_edges: DataFrame) -> DataFrame:
-        base = base_set_of_term(current_pages, current_edges, term)
-        titled = attach_titles(link_shares(links_of(current_edges), base), current_pages)
-        return titled.selectExpr("page_id", "title", "bigint(votes) AS votes", "score")
-
     def apply(batch: DataFrame, version: int) -> None:
-        known.merge(version, batch)
-        readings = known.read(version)
-        current_pages = feed.replace_titles(pages, readings.where("is_title"))
-        current_edges = feed.replace_links(edges, readings.where("NOT is_title"))
-        ranking.replace(version, rank(current_pages, current_edges))
+        tables.apply(batch.where("NOT is_title"), batch.where("is_title"), version)
+        ranking.replace(version, tables.ranking(version))
 
     def result() -> DataFrame:
-        return ranking.read() if ranking.has(1) else rank(pages, edges)
+        return ranking.read() if ranking.has(1) else tables.ranking(0)
 
     lists = feed.link_readings(fetches).withColumn("is_title", F.lit(False))
     titles = feed.title_readings(fetches).withColumn("is_title", F.lit(True))
-    current = _newest(lists.unionByName(titles, allowMissingColumns=True), known.key)
+    current = _newest(lists.unionByName(titles, allowMissingColumns=True), ["page_id", "is_title"])
     return RunningJob([for_each_batch(current, apply, path, interval)], result)
 
 
@@ -113,16 +91,18 @@ def track_new_links(
     """
     spark = fetches.sparkSession
     pair = ["src", "dst"]
-    first_days = VersionedTable(spark, f"{path}/links", "src long, dst long, seen_on date", pair)
+    stored_links = link_log(edges, f"{path}/stored", "src")
+    schema = "src long, dst long, seen_on date"
+    first_days = VersionedTable(spark, f"{path}/links", schema, pair, bucket_by="src")
     schema = "seen_on date, dst long, new_sources long"
-    counts = VersionedTable(spark, f"{path}/counts", schema, ["seen_on", "dst"])
+    counts = VersionedTable(spark, f"{path}/counts", schema, ["seen_on", "dst"], bucket_by="dst")
     first_day = F.min(utc_date("fetched_at")).alias("seen_on")
     arrival_and_departure = "stack(2, seen_on, 1L, known_on, -1L) AS (seen_on, new_sources)"
 
     def apply(batch: DataFrame, version: int) -> None:
         sightings = feed.sighted_links(batch).where("src <> dst")
         seen = materialize(sightings.groupBy(*pair).agg(first_day))
-        stored = lookup(edges, seen, pair, "semi").distinct()
+        stored = stored_links.read_matching(0, seen)
         known = first_days.read_matching(version - 1, seen).toDF(*pair, "known_on")
         moved = materialize(
             seen.join(stored, pair, "anti")
@@ -145,12 +125,14 @@ def track_search_alerts(
     """
     key = ["term_id", "page_id"]
     schema = "term_id long, page_id long, fetch_id long, fetched_at timestamp, title string"
-    alerts = VersionedTable(fetches.sparkSession, f"{path}/alerts", schema, key)
+    alerts = VersionedTable(pages.sparkSession, f"{path}/alerts", schema, key, bucket_by="page_id")
+    titles = title_copy(pages, f"{path}/titles")
     earliest = ["fetched_at", "fetch_id"]
 
     def apply(batch: DataFrame, version: int) -> None:
         matches = materialize(first_per_group(match_terms(batch, terms), key, earliest))
-        old_roots = lookup(pages, matches, "page_id", term_id="term_id", term="term").where(
+        stored = titles.read_matching(0, matches)
+        old_roots = lookup(stored, matches, "page_id", term_id="term_id", term="term").where(
             F.contains("title", "term")
         )
         news = matches.join(old_roots, key, "anti").drop("term")

@@ -68,7 +68,8 @@ def track_hourly_searches(
     schema = f"{requests.schema.toDDL()}, reason string"
     rejected = VersionedTable(spark, f"{path}/rejected", schema, compact_after=None)
     schema = "hour_start timestamp, term string, requests long"
-    per_term = VersionedTable(spark, f"{path}/terms", schema, ["hour_start", "term"])
+    key = ["hour_start", "term"]
+    per_term = VersionedTable(spark, f"{path}/terms", schema, key, bucket_by="hour_start")
     schema = "hour_start timestamp, requests long, terms long, top_term string, top_requests long"
     hourly = VersionedTable(spark, f"{path}/hours", schema, ["hour_start"])
     delay = F.unix_micros("received_at") - F.unix_micros("requested_at")

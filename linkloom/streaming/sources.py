@@ -6,10 +6,12 @@ import math
 import uuid
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.fetches import feed_version
 from linkloom.sources import filesystem
 from linkloom.sources.dumps import write_line_table
 from linkloom.sources.tables import SCHEMAS, read_table, table_path
@@ -22,27 +24,43 @@ _REPLAY_FILE_BYTES = 128 * 1024 * 1024
 def stream_feed(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a folder into which Parquet files of the table ``name`` land."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def replay_feed(
     spark: SparkSession, folder: str, name: str, landing_path: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Cut a stored feed by ``received_at`` into files at ``landing_path`` and stream them."""
+    """Cut a stored feed by ``received_at`` into files at ``landing_path`` and stream them.
+
+    Files from an earlier run are kept, so that its job can resume. What the feed has received
+    since then lands beside them.
+    """
     size = filesystem.total_bytes(spark, table_path(folder, name))
     files_per_batch = max(1, math.ceil(size / batches / _REPLAY_FILE_BYTES))
     feed = read_table(spark, folder, name)
-    in_order = feed.repartitionByRange(batches * files_per_batch, "received_at", feed.columns[0])
-    _land_once(spark, landing_path, in_order.write.parquet)
+    landed = max(map(int, filesystem.child_names(spark, landing_path)), default=None)
+    if (version := feed_version(feed)) > (landed or 0):
+        news = feed if landed is None else feed.where(F.unix_micros("received_at") > landed)
+        files = news.repartitionByRange(batches * files_per_batch, "received_at", feed.columns[0])
+        _land(spark, landing_path, version, files.write.parquet)
     return stream_feed(spark, landing_path, name, files_per_batch)
 
 
 def replay_line_table(
     lines: DataFrame, landing_path: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Write a line table out as text at ``landing_path`` and stream it."""
+    """Write the files of a line table that are not yet at ``landing_path``, and stream them."""
     spark = lines.sparkSession
-    _land_once(spark, landing_path, partial(write_line_table, lines))
+    deliveries = filesystem.child_names(spark, landing_path)
+    landed = [
+        unquote(folder.removeprefix("file_name="))
+        for delivery in deliveries
+        for folder in filesystem.child_names(spark, f"{landing_path}/{delivery}")
+        if folder.startswith("file_name=")
+    ]
+    news = lines.where(~F.col("file_name").isin(landed))
+    if not deliveries or not news.isEmpty():
+        _land(spark, landing_path, len(deliveries), partial(write_line_table, news))
     files = len(read_lines(spark, [landing_path]).inputFiles())
     return stream_text_files(spark, landing_path, max(1, math.ceil(files / batches)))
 
@@ -62,12 +80,12 @@ def stream_text_files(spark: SparkSession, path: str, files_per_batch: int) -> D
     return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
-def _land_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let a folder appear whole. One from an earlier run is kept, so that its job can resume."""
-    if not filesystem.exists(spark, path):
-        draft = f"{path}-{uuid.uuid4().hex}"
-        write(draft)
-        filesystem.move(spark, draft, path)
+def _land(spark: SparkSession, path: str, number: int, write: Callable[[str], None]) -> None:
+    """Let a numbered subfolder of ``path`` appear only once it is written."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    write(draft)
+    filesystem.make_folder(spark, path)
+    filesystem.move(spark, draft, f"{path}/{number}")
 
 
 def _unescape(text: Column) -> Column:

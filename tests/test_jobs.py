@@ -4,11 +4,12 @@ from datetime import date
 
 import linkloom
 from linkloom.jobs import updates
+from linkloom.operators.backlinks import backlink_sheets
 from linkloom.queries import dumps
 from linkloom.queries.updates import merge_fetched_links, merge_fetched_titles
 from linkloom.sources.tables import read_graph, read_table
-from tests.odd_site import EDGES, LINK_LINES, PAGES
-from tests.support import assert_matches_sql, file_states, rows_of
+from tests.odd_site import EDGES, FETCHES, LINK_LINES, PAGES, TABLES, at, write_site
+from tests.support import assert_matches_sql, edges_of, file_states, rows_of
 
 
 def test_loaded_and_quarantined_lines_add_up(spark, odd_site, tmp_path):
@@ -45,6 +46,27 @@ def test_a_repeated_merge_changes_nothing(spark, odd_site, tmp_path):
         assert file_states(path) == files
 
 
+def test_a_newer_feed_is_merged_into_the_same_table(spark, odd_site, tmp_path):
+    fetch = (999, 3, at(400), at(400), False, "Newer", [8])
+    newer_site = write_site(tmp_path, {**TABLES, "page_fetches": [*FETCHES, fetch]})
+    for merge, row in ((merge_fetched_links, (3, 8)), (merge_fetched_titles, (3, "Newer", "renamed"))):
+        path = str(tmp_path / merge.__name__)
+        assert row not in rows_of(merge(spark, odd_site, path))
+        assert row in rows_of(merge(spark, newer_site, path))
+
+
+def test_backlinks_are_cut_into_sheets_of_500(spark):
+    edges = edges_of(spark, [(src, -size) for size in (500, 501, 1001) for src in range(size)] * 2)
+    assert rows_of(backlink_sheets(edges)) == [
+        (-1001, 1, list(range(500)), 1001),
+        (-1001, 2, list(range(500, 1000)), 1001),
+        (-1001, 3, [1000], 1001),
+        (-501, 1, list(range(500)), 501),
+        (-501, 2, [500], 501),
+        (-500, 1, list(range(500)), 500),
+    ]
+
+
 def test_running_a_week_again_replaces_only_that_week(spark, odd_site, tmp_path):
     table = updates.weekly_share_table(spark, str(tmp_path))
     inputs = (*read_graph(spark, odd_site), read_table(spark, odd_site, "page_fetches"))

@@ -78,3 +78,30 @@ def test_left_out_requests_are_kept_with_their_reason(spark, odd_site, tmp_path)
         streams.stream_hourly_searches(spark, odd_site, str(tmp_path))
     rejected = VersionedTable(spark, str(tmp_path / "rejected"), "request_id long, reason string")
     assert rows_of(rejected.read()) == [(1, "no_term"), (3, "too_late")]
+
+
+def test_a_replay_takes_up_what_the_feed_received_since(spark, odd_site, tmp_path):
+    early = [fetch for fetch in odd.FETCHES if fetch[3] < odd.at(25)]
+    earlier_site, path = odd.write_site(tmp_path, {FETCHES: early}), str(tmp_path / "job")
+    streams.stream_adjacency_upsert(spark, earlier_site, path)
+    result = streams.stream_adjacency_upsert(spark, odd_site, path)
+    assert_matches_sql(result, streams.STREAM_ADJACENCY_UPSERT_SQL, odd_site)
+    assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_a_batch_of_one_page_reads_only_its_buckets(spark, odd_site, tmp_path, monkeypatch):
+    (tmp_path / "landing").mkdir()
+    fetch = (1, 8, odd.at(0), odd.at(0), False, None, [9, 9])
+    odd.write_table(tmp_path / "landing" / "1.parquet", FETCHES, [fetch])
+    read, folders = VersionedTable.read_matching, []
+
+    def watched(table, *arguments):
+        rows = read(table, *arguments)
+        folders.append({file.rpartition("/")[0] for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read_matching", watched)
+    stream = stream_feed(spark, str(tmp_path / "landing"), FETCHES, files_per_batch=1)
+    edges, path = read_table(spark, odd_site, EDGES), tmp_path / "job"
+    assert (9, 2, 1) in rows_of(fetches.track_backlink_counts(stream, edges, str(path)).finish())
+    assert list(map(len, folders)) == [1, 1] and len(list(path.glob("links/*/_bucket=*"))) > 4
