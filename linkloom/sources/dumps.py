@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import link_lines
 from linkloom.plans.ordering import number_rows
-from linkloom.sources.text import Paths, read_lines, read_numbered_lines, write_lines
+from linkloom.plans.skew import lookup
+from linkloom.sources.text import (
+    BYTE_ORDER_MARK,
+    Paths,
+    read_lines,
+    read_numbered_lines,
+    write_lines,
+)
 
 
 def read_adjacency(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -59,7 +66,11 @@ def write_line_table(lines: DataFrame, path: str) -> None:
     Each file becomes a folder ``file_name=...`` of ordered parts, so that a very long file is
     written by many tasks. The readers above take such a folder like the file itself.
     """
-    write_lines(lines, F.col("line"), path, order=["line_no"], folders=["file_name"])
+    line, opens_file = F.col("line"), False
+    if not lines.where(line.startswith(BYTE_ORDER_MARK)).isEmpty():
+        firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line_no"))
+        lines, opens_file = lookup(lines, firsts, "file_name"), F.expr("line_no = first_line_no")
+    write_lines(lines, line, path, ["line_no"], ["file_name"], opens_file)
 
 
 def _with_ids(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the same mark as Spark's writers."""
+    write_bytes(spark, f"{folder}/_SUCCESS", b"")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)

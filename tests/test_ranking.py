@@ -111,6 +111,15 @@ def test_steps_agree_with_their_definitions_on_any_graph(spark, rows):
     assert sorted((src, dst) for dst, srcs in backlinks for src in srcs) == links
 
 
+def test_single_steps_worked_by_hand(spark):
+    edges = edges_of(spark, [(src, dst) for src, dsts in LINKS.items() for dst in dsts or [None]])
+    ids = ids_of(spark, [1, 3, 4, 5])
+    assert rows_of(linkloom.out_neighbors(edges, ids)) == [(2,), (3,), (4,), (5,)]
+    assert rows_of(linkloom.in_neighbors(edges, ids)) == [(1,), (2,), (5,)]
+    votes = linkloom.sum_votes(linkloom.authority_votes(edges, linkloom.seed_scores(ids)))
+    assert rows_of(votes) == [(2, 2.0), (3, 1.0), (4, 1.0), (5, 1.0)]
+
+
 def test_hits_unlike_link_share_scores_only_the_base_set(spark):
     result = rank(spark, LINKS.items(), TITLES, "d", "hits")
     assert_ranking(result.authorities, [("d", 0.5), ("a", 0.25), ("b", 0.25)])
@@ -183,6 +192,9 @@ def test_saved_searches_resume_without_touching_finished_ones(spark, tmp_path, c
     terms = frame(spark, [(1, "d"), (2, "a"), (3, "Nowhere"), (4, "lonely")], "search_terms")
     run_saved_searches(pages, edges, terms.where("term_id = 1"), str(tmp_path))
     finished = file_states(tmp_path / "term_id=1")
+    # What a move that was cut short would leave behind; made up for the test.
+    (tmp_path / "term_id=2" / "RootSet").mkdir(parents=True)
+    (tmp_path / "term_id=2" / "RootSet" / "part-0").write_text("(1,a)\n")
 
     assert rows_of(run_saved_searches(pages, edges, terms, str(tmp_path))) == [
         (1, "written", 1, 3, 4, 1.0),

@@ -109,6 +109,13 @@ def test_a_line_table_survives_being_written_in_parts(spark, tmp_path):
     assert rows_of(titles) == [(n, str(n)) for n in range(1, 5_001)]
 
 
+def test_titles_that_begin_like_a_byte_order_mark_survive(spark, tmp_path):
+    lines = [(f"file {n // 3}", n, f"\ufeff{n}") for n in range(1, 25)]
+    with settings(spark, MANY_PARTS):
+        dumps.write_line_table(frame(spark, lines, "title_lines"), str(tmp_path / "text"))
+    assert rows_of(read_titles(spark, str(tmp_path / "text"))) == [line[1:] for line in lines]
+
+
 def test_scores_are_ordered_across_part_files_and_not_escaped(spark, tmp_path):
     ranking = spark.range(1, 1_001).select(
         F.col("id").alias("page_id"),
