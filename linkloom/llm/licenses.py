@@ -93,7 +93,8 @@ def scan_licenses(
     vocabulary = sorted({word for text in templates for word in _words_of(text)})
     scanned = staged(_scan(documents, phrases, vocabulary, stride), "license-words")
     matches = _matching_blocks(scanned, templates, _rarest_first(scanned, vocabulary), threshold)
-    match = F.struct((F.col("block") * stride).alias("first_word"), "template", "label", "containment")
+    first_word = (F.col("block") * stride).alias("first_word")
+    match = F.struct(first_word, "template", "label", "containment")
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     found = scanned.join(per_row, "row", "left")
     return found.withColumn("matches", F.coalesce("matches", F.array())).selectExpr(
@@ -166,16 +167,18 @@ def _matching_blocks(
     """``(row, block, template, label, containment)`` for every block that meets the threshold.
 
     A token is a word's place in ``order``. If two sorted sets share ``needed`` tokens, the first of
-    those leaves room for ``needed - 1`` more in both: it lies in the prefix of the template, and the
+    those leaves room for ``needed - 1`` more in both: it lies in the template's prefix, and the
     block is neither too short nor too far along. Each pair is verified once, at that token.
     """
     entries = _prefix_index(templates, order, threshold)
     indexed = sorted({order[entry["token"]] for entry in entries})
     least_needed = min(entry["needed"] for entry in entries)
     # Spark searches a map from its start, so the most frequent words go first.
-    ranks = _constant({word: rank for rank, word in reversed(list(enumerate(order)))}, "map<string, int>")
+    frequent_first = {word: rank for rank, word in reversed(list(enumerate(order)))}
+    ranks = _constant(frequent_first, "map<string, int>")
 
-    pairs = "transform(sequence(0, greatest(size(strides) - 2, 0)), i -> flatten(slice(strides, i + 1, 2)))"
+    firsts = "sequence(1, greatest(size(strides) - 1, 1))"
+    pairs = f"transform({firsts}, n -> flatten(slice(strides, n, 2)))"
     tokens = F.sort_array(F.array_distinct(F.transform("words", lambda word: ranks[word])))
     probe = f"slice(tokens, 1, greatest(size(tokens) - {least_needed - 1}, 0))"
     probes = (

@@ -91,7 +91,8 @@ def cut_candidates(
     step = min(costs.truncation_step, window)
     counts = (np.diff(natural) - 1) // step
     firsts = offsets_of(counts)
-    inner = np.repeat(natural[:-1] - step * firsts[:-1], counts) + step * np.arange(1, firsts[-1] + 1)
+    origins = np.repeat(natural[:-1] - step * firsts[:-1], counts)
+    inner = origins + step * np.arange(1, len(origins) + 1)
     places = _merged(natural, inner)
     penalties = np.full(len(places), costs.sentence)
     penalties[np.searchsorted(places, inner)] = costs.truncation

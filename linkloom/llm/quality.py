@@ -143,7 +143,9 @@ def _digest(documents: DataFrame) -> Column:
 def _quartiles(peers: DataFrame, group: str, measures: list[str], min_peers: int) -> DataFrame:
     """Exact quartiles on a fine grid, so that a task sends a small histogram for each group."""
     quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in measures]
-    groups = peers.groupBy(group).agg(F.count("*").alias("n"), F.struct(*quartiles).alias("quartiles"))
+    groups = peers.groupBy(group).agg(
+        F.count("*").alias("n"), F.struct(*quartiles).alias("quartiles")
+    )
     return groups.where(F.col("n") >= min_peers)
 
 
@@ -224,7 +226,7 @@ def _entropies(windows: np.ndarray) -> np.ndarray:
 
 @cache
 def _scripts() -> tuple[np.ndarray, np.ndarray]:
-    """The names of scripts, the first one empty, and which each code point below 65536 belongs to."""
+    """The names of scripts, the first one empty, and that of each code point below 65536."""
     letters = (chr(point) if chr(point).isalpha() else "\0" for point in range(1 << 16))
     names = [unicodedata.name(letter, "").split(" ")[0].lower() for letter in letters]
     return np.unique(names, return_inverse=True)

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -123,7 +124,7 @@ def train_role_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> RoleM
     starts its conversation. Only the model's own counts reach the caller's process. Without any
     labels, all roles are equally likely.
     """
-    states = {f"{tag}-{role}": 2 * n + step for n, role in enumerate(roles) for step, tag in enumerate("BI")}
+    states = {f"{tag}-{role}": state for state, (role, tag) in enumerate(product(roles, "BI"))}
     size = len(states)
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -131,14 +132,18 @@ def train_role_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> RoleM
         for batch in batches:
             for text, labels, is_first in zip(*(column.to_pylist() for column in batch.columns)):
                 before = size if is_first else None
-                for values, label in zip((Lines.of(text).features + size + 1).tolist(), labels or ()):
+                # Rows up to ``size`` count transitions, and the later ones emissions.
+                rows = Lines.of(text).features + size + 1
+                for values, label in zip(rows.tolist(), labels or ()):
                     if (state := states.get(label)) is not None:
                         seen.update((row, state) for row in (before, *values) if row is not None)
                     before = state
         if seen:
             yield dict(zip(("row", "state"), zip(*seen)), n=list(seen.values()))
 
-    cells = map_batches(labelled.select("text", "labels", "is_first"), count, "row int, state int, n long")
+    cells = map_batches(
+        labelled.select("text", "labels", "is_first"), count, "row int, state int, n long"
+    )
     counts = np.zeros((size + 1 + _FEATURE_STARTS[-1], size))
     for row, state, total in cells.groupBy("row", "state").agg(F.sum("n")).collect():
         counts[row, state] = total

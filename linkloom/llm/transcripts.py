@@ -17,8 +17,8 @@ from linkloom.plans.lineage import materialize
 from linkloom.plans.skew import broadcast_if_small
 
 CHAT_SCHEMA = (
-    "conv_id long, part long, turns array<struct<role: string, content: string, continued: boolean>>,"
-    " rendered string"
+    "conv_id long, part long,"
+    " turns array<struct<role: string, content: string, continued: boolean>>, rendered string"
 )
 _KEY = ["conv_id", "part", "digest"]
 _KEY_SCHEMA = "conv_id long, part long, digest long"
@@ -85,7 +85,9 @@ def _border_states(parts: DataFrame, model: RoleModel) -> DataFrame:
             scores = moves.max(axis=0)
         lasts = trace_back(pointers, scores.argmax())
         borders = [[model.start, *lasts[:-1]], lasts, np.arange(len(rows)) < len(rows) - 1]
-        return pa.table([*rows.select(_KEY).columns, *borders], [*_KEY, "before", "last", "goes_on"])
+        return pa.table(
+            [*rows.select(_KEY).columns, *borders], [*_KEY, "before", "last", "goes_on"]
+        )
 
     transfers = map_rows(
         chained.where("part IS NOT NULL AND text <> ''"),
@@ -104,7 +106,8 @@ def _format(
         return
     lines, before = Lines.of(text), model.start if before is None else before
     spoken = []
-    for state, whole, unmarked in zip(model.viterbi(lines, before, last), lines.whole, lines.unmarked):
+    states = model.viterbi(lines, before, last)
+    for state, whole, unmarked in zip(states, lines.whole, lines.unmarked):
         role, continued = divmod(state, 2)
         if not continued or not spoken:
             spoken.append((model.roles[role], [], bool(continued)))

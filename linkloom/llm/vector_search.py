@@ -85,6 +85,7 @@ def top_inner_products(
 def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The ``k`` best of one block of candidates for each of one block of queries."""
     width = max(_width(queries), _width(candidates), 1)
+    candidates = candidates.sort_by("vec_id")
     chunks = [
         _Vertical.of(candidates.slice(first, _CANDIDATES_AT_ONCE), width)
         for first in range(0, len(candidates), _CANDIDATES_AT_ONCE)
@@ -95,11 +96,14 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         bars = np.full(len(asked.ids), -np.inf)
         for chunk in chunks:
             best, ranks = _Hits.concat([best, _branch_and_bound(asked, chunk, bars, k)]).top(k)
-            bars[best.query[ranks == k - 1]] = best.score[ranks == k - 1]
+            # Later chunks have larger ids, so a tie is no longer enough.
+            bars[best.query[ranks == k - 1]] = best.score[ranks == k - 1] + 1
         found.append(best._replace(query=best.query + first))
     hits = _Hits.concat(found)
     owners = queries.select(["row", "vec_id"]).take(hits.query)
-    return pa.table([*owners.columns, hits.vec_id, hits.score], ["row", "query_id", "vec_id", "score"])
+    return pa.table(
+        [*owners.columns, hits.vec_id, hits.score], ["row", "query_id", "vec_id", "score"]
+    )
 
 
 class _Hits(NamedTuple):

@@ -54,7 +54,7 @@ ODD_ROWS = [
 
 
 def documents_of(spark, rows):
-    """A table with ``SCHEMA`` from ``(doc_id, text)`` or ``(doc_id, text, lang)``; the rest is null."""
+    """A table from ``(doc_id, text)`` or ``(doc_id, text, lang)``; the other columns are null."""
     return frame(spark, rows, SCHEMA).repartition(3)
 
 

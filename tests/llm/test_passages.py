@@ -11,7 +11,15 @@ from linkloom.llm import queries
 from linkloom.llm.alignment import collinear_chains, edit_distance
 from linkloom.llm.passages import cut_repeated_passages, drop_repeated_passages
 from tests.brute_force import levenshtein
-from tests.llm.corpus import ODD_ROWS, ascii_lower, bag_of, documents_of, prose, sample_rows, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ascii_lower,
+    bag_of,
+    documents_of,
+    prose,
+    sample_rows,
+    words_of,
+)
 
 
 def numbered(prefix, count):

@@ -15,7 +15,15 @@ from linkloom.llm.simhash import (
     near_duplicate_groups,
 )
 from tests import brute_force
-from tests.llm.corpus import ODD_ROWS, ascii_lower, bag_of, documents_of, prose, sample_rows, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ascii_lower,
+    bag_of,
+    documents_of,
+    prose,
+    sample_rows,
+    words_of,
+)
 from tests.support import frame, rows_of
 
 
@@ -49,7 +57,8 @@ def test_every_close_pair_is_found_even_in_crowded_buckets(spark, distance, buck
             flipped = rng.sample([*range(0, 64, 3), 31, 32], rng.randint(0, 4))
             prints.add(signed(centre ^ sum(1 << bit for bit in flipped)))
     rows = frame(spark, [(value,) for value in prints], "fingerprint long")
-    assert rows_of(close_fingerprints(rows, distance, bucket_limit)) == close_pairs(prints, distance)
+    found = close_fingerprints(rows, distance, bucket_limit)
+    assert rows_of(found) == close_pairs(prints, distance)
 
 
 def test_one_row_of_each_group_stays(spark, no_documents):

@@ -15,13 +15,17 @@ from tests.support import frame, rows_of
 def best_of(asked, offered, k):
     rows = []
     for query_id, query in asked:
-        scored = [(-sum(map(math.prod, zip(query, v))), key) for key, v in offered if key != query_id]
+        scored = [
+            (-sum(map(math.prod, zip(query, v))), key) for key, v in offered if key != query_id
+        ]
         best = enumerate(sorted(scored)[:k], start=1)
         rows += [(query_id, rank, key, -loss) for rank, (loss, key) in best]
     return sorted(rows)
 
 
-@pytest.mark.parametrize("largest, width, decay", [(1, 20, 1), (99, 64, 1), (999, 50, 0.9), (2**28, 40, 1)])
+@pytest.mark.parametrize(
+    "largest, width, decay", [(1, 20, 1), (99, 64, 1), (999, 50, 0.9), (2**28, 40, 1)]
+)
 def test_a_tile_is_exact_with_ties_and_with_scores_beyond_doubles(largest, width, decay):
     rng = np.random.default_rng(width)
     vectors = rng.integers(-largest, largest + 1, (5000, width)) * decay ** np.arange(width)
@@ -43,7 +47,9 @@ def test_a_score_that_could_overflow_is_refused():
 
 
 def test_odd_rows_over_many_tiles(spark):
-    whole = [(1, [1.0, -0.001]), (2, [1.0]), (2, [1.0]), (3, []), (-4, [0.0, 2.5, 1.0]), (5, [-1.0])]
+    whole = [
+        (1, [1.0, -0.001]), (2, [1.0]), (2, [1.0]), (3, []), (-4, [0.0, 2.5, 1.0]), (5, [-1.0])
+    ]
     broken = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0])]
     rows = frame(spark, whole + broken, "vec_id long, embedding array<float>, row int, tile int")
     vectors = rows.withColumn("vector", quantize("embedding"))
