@@ -63,7 +63,8 @@ def _vote(index: LinkIndex, state: DataFrame) -> DataFrame:
         "max(confidence) AS confidence",
         "max(voices) AS voices",
     )
-    adopts = f"(best IS NOT NULL AND topic IS NULL OR best.support / voices > {_LEAST_GAIN}D * confidence)"
+    is_stronger = f"best.support / voices > {_LEAST_GAIN}D * confidence"
+    adopts = f"(best IS NOT NULL AND (topic IS NULL OR {is_stronger}))"
     return offered.selectExpr(
         "page_id",
         f"if({adopts}, best.topic, topic) AS topic",

@@ -83,7 +83,9 @@ def _possible_ends(links: DataFrame, inner: DataFrame, labels: DataFrame) -> _En
     ends = beside.selectExpr("src AS page_id", "forward").distinct()
     ends = materialize(lookup(ends, labels, "page_id"))
     goals = number_rows(ends.where("NOT forward"), ["label", "page_id"], "place")
-    ranges = goals.groupBy("label").agg(F.min("place").alias("first_goal"), F.count("*").alias("goals"))
+    ranges = goals.groupBy("label").agg(
+        F.min("place").alias("first_goal"), F.count("*").alias("goals")
+    )
     starts, totals = materialize_with(
         lookup(ends.where("forward"), ranges, "label"), pairs=F.expr("sum(double(goals))")
     )
@@ -91,7 +93,7 @@ def _possible_ends(links: DataFrame, inner: DataFrame, labels: DataFrame) -> _En
 
 
 def _draw_pairs(ends: _Ends, numbers: range) -> DataFrame:
-    """``(pair, weight, forward, page_id)``: a row for the start of each pair and one for its goal."""
+    """``(pair, weight, forward, page_id)``: a row for each pair's start and one for its goal."""
     pairs = ends.starts.sparkSession.range(numbers.start, numbers.stop).selectExpr(
         "id AS pair", f"pmod(xxhash64(id, 0), {row_count(ends.starts)}) + 1 AS place"
     )
@@ -143,11 +145,15 @@ def _sample_paths(index: LinkIndex, degrees: DataFrame, ends: DataFrame) -> Data
 
     meetings = reduce(DataFrame.unionByName, frontiers).where("met")
     drawn = meetings.groupBy("pair", "weight").agg(_draw("route", F.col("paths")).alias("route"))
-    return drawn.selectExpr("pair", "weight", "explode(slice(route, 2, size(route) - 2)) AS page_id")
+    return drawn.selectExpr(
+        "pair", "weight", "explode(slice(route, 2, size(route) - 2)) AS page_id"
+    )
 
 
 def _visits(frontiers: list[DataFrame]) -> DataFrame:
-    visits = reduce(DataFrame.union, (rows.select("pair", "forward", "page_id") for rows in frontiers))
+    visits = reduce(
+        DataFrame.union, (rows.select("pair", "forward", "page_id") for rows in frontiers)
+    )
     return visits.coalesce(shuffle_partitions(visits.sparkSession))
 
 
@@ -161,14 +167,15 @@ def _cheaper_sides(frontier: DataFrame) -> DataFrame:
 
 
 def _advance(index: LinkIndex, frontier: DataFrame, behind: DataFrame) -> DataFrame:
-    """Move one side of each pair. Where it arrives at the other, they have ``met`` in whole routes."""
-    moving = frontier.where("forward = turn").selectExpr(
-        "pair", "weight", "turn", "forward", "page_id", "paths", "array_append(route, page_id) AS route"
-    )
+    """Move one side of each pair. Where it reaches the other, they have ``met`` in a route."""
+    moving = frontier.where("forward = turn").drop("fan_out", "met")
+    moving = moving.withColumn("route", F.expr("array_append(route, page_id)"))
     waiting = frontier.where("forward <> turn AND fan_out IS NOT NULL").selectExpr(
         "pair", "weight", "turn", "page_id", "paths AS other_paths", "route AS other_route"
     )
     visits = behind.selectExpr("pair", "turn", "page_id", "true AS is_behind")
+    carried = ("weight", "other_paths", "other_route", "is_behind")
+    whole_route = "concat(route, array(page_id), reverse(other_route))"
     gathered = (
         index.send(moving)
         .unionByName(waiting, allowMissingColumns=True)
@@ -177,7 +184,7 @@ def _advance(index: LinkIndex, frontier: DataFrame, behind: DataFrame) -> DataFr
         .agg(
             F.sum("paths").alias("paths"),
             _draw("route", F.col("paths")).alias("route"),
-            *(F.max(name).alias(name) for name in ("weight", "other_paths", "other_route", "is_behind")),
+            *(F.max(name).alias(name) for name in carried),
         )
     )
     return gathered.where("is_behind IS NULL").selectExpr(
@@ -186,7 +193,7 @@ def _advance(index: LinkIndex, frontier: DataFrame, behind: DataFrame) -> DataFr
         "turn = (paths IS NOT NULL) AS forward",
         "page_id",
         "coalesce(paths * other_paths, paths, other_paths) AS paths",
-        "coalesce(concat(route, array(page_id), reverse(other_route)), route, other_route) AS route",
+        f"coalesce({whole_route}, route, other_route) AS route",
         "paths * other_paths IS NOT NULL AS met",
     )
 

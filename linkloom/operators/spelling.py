@@ -27,19 +27,22 @@ def term_corrections(requests: DataFrame, pages: DataFrame, max_edits: int = 2)
     )
     close = close_terms(failed.select("term"), working, max_edits)
     best = first_per_group(close, ["term"], ["edits", F.desc("support"), "suggestion"])
-    return failed.join(best, "term", "left").select(*failed.columns, "suggestion", "edits", "matches")
+    return failed.join(best, "term", "left").select(
+        *failed.columns, "suggestion", "edits", "matches"
+    )
 
 
 def close_terms(typed: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """Pair each ``term`` with every ``suggestion`` within ``max_edits``, perhaps more than once.
 
     Short terms that are close become equal by deleting at most that many characters from each. A
-    long suggestion is cut into one segment more than there are edits, of which one must stand in the
-    term unchanged and nearly in its place (G. Li et al., "Pass-Join", 2011). Both are equi-joins.
+    long suggestion is cut into one segment more than there are edits, of which one must stand in
+    the term unchanged and nearly in its place (G. Li et al., "Pass-Join", 2011).
     """
     shifts = f"sequence(-{max_edits}, {max_edits})"
     probes = _segments("term", "(length(term) + growth)", "shift", max_edits)
-    probes = f"flatten(transform({shifts}, growth -> flatten(transform({shifts}, shift -> {probes}))))"
+    for name in ("shift", "growth"):
+        probes = f"flatten(transform({shifts}, {name} -> {probes}))"
     typed_keys = (
         f"concat(if(length(term) - {max_edits} <= {_SHORT_TERM}, {_deletions('term', max_edits)},"
         f" array()), if(length(term) + {max_edits} > {_SHORT_TERM}, {probes}, array()))"

@@ -117,7 +117,7 @@ def _signature_index(signatures: DataFrame, top: int, min_shared: int) -> DataFr
         .agg(F.collect_list("page_id").alias("others"))
         .selectExpr("*", "posexplode(other) AS (wider, number)")
         .where(F.col("wider") + 1 >= min_shared)
-        .selectExpr("other", "others", f"explode(sequence({min_shared}, wider + 1)) AS bar", "number")
+        .selectExpr("*", f"explode(sequence({min_shared}, wider + 1)) AS bar")
         .selectExpr("other", "others", "struct(number, bar) AS probe")
     )
 

@@ -117,11 +117,12 @@ class VersionedTable:
 
     def _live_folders(self, version: int | None = None) -> Iterator[_Folder]:
         """The complete folders from ``version`` back to the last snapshot, newest first."""
-        folders = [
-            _Folder(int(name[1]), name[2] == "snapshot", int(name[3] or 0), f"{self.path}/{name[0]}")
-            for name in map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-            if name
-        ]
+        folders = []
+        for name in filesystem.child_names(self.spark, self.path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                number, kind, buckets = match.groups("0")
+                path = f"{self.path}/{name}"
+                folders.append(_Folder(int(number), kind == "snapshot", int(buckets), path))
         for folder in sorted(folders, reverse=True):
             if version is not None and folder.version > version:
                 continue

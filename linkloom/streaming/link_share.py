@@ -25,12 +25,14 @@ class LinkShareTables:
 
     def __init__(self, pages: DataFrame, edges: DataFrame, term: str, path: str) -> None:
         def counter(name: str) -> VersionedTable:
-            place, schema = f"{path}/{name}", "page_id long, links long"
-            return VersionedTable(pages.sparkSession, place, schema, ["page_id"], bucket_by="page_id")
+            spark, schema = pages.sparkSession, "page_id long, links long"
+            return VersionedTable(spark, f"{path}/{name}", schema, ["page_id"], bucket_by="page_id")
 
         self._term = term
         self._titles = title_copy(pages, f"{path}/titles")
-        self._links = {end: link_log(edges, f"{path}/links-by-{end}", end) for end in ("src", "dst")}
+        self._links = {
+            end: link_log(edges, f"{path}/links-by-{end}", end) for end in ("src", "dst")
+        }
         self._reasons, self._votes = counter("reasons"), counter("votes")
         if not self._votes.has(0):
             links, roots = self._links["src"].read(0), self._roots(pages, 1)

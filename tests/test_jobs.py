@@ -49,7 +49,8 @@ def test_a_repeated_merge_changes_nothing(spark, odd_site, tmp_path):
 def test_a_newer_feed_is_merged_into_the_same_table(spark, odd_site, tmp_path):
     fetch = (999, 3, at(400), at(400), False, "Newer", [8])
     newer_site = write_site(tmp_path, {**TABLES, "page_fetches": [*FETCHES, fetch]})
-    for merge, row in ((merge_fetched_links, (3, 8)), (merge_fetched_titles, (3, "Newer", "renamed"))):
+    news = {merge_fetched_links: (3, 8), merge_fetched_titles: (3, "Newer", "renamed")}
+    for merge, row in news.items():
         path = str(tmp_path / merge.__name__)
         assert row not in rows_of(merge(spark, odd_site, path))
         assert row in rows_of(merge(spark, newer_site, path))

@@ -159,7 +159,8 @@ def test_an_index_outlives_its_cache(spark):
 
 def test_loops_keep_their_settings_to_themselves(spark):
     def partitions():
-        return lineage.materialize(spark.range(99).distinct().repartition("id")).rdd.getNumPartitions()
+        stored = lineage.materialize(spark.range(99).repartition("id"))
+        return stored.rdd.getNumPartitions()
 
     cores = spark.sparkContext.defaultParallelism
     with settings(spark, {"spark.sql.shuffle.partitions": str(cores + 5), GROUP_ROWS: "10"}):
