@@ -139,11 +139,23 @@ def _extension(first: Words, second: Words) -> tuple[int, int, int]:
         score = reached - (1 + _EDIT_PENALTY) * edits
         if score > best_score:
             best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
-        elif score < best_score - _MAX_SCORE_DROP:
+        attainable = min(len(first), len(second)) - (1 + _EDIT_PENALTY) * (edits + 1)
+        if score < best_score - _MAX_SCORE_DROP or attainable <= best_score:
+            break
+        if not edits and not _share_a_paying_run(first[reached:], second[reached:]):
             break
     return best
 
 
+def _share_a_paying_run(first: Words, second: Words) -> bool:
+    """Whether any run of equal words is long enough to make up for an edit."""
+
+    def runs(words: Words) -> Iterator[tuple]:
+        return zip(*[words[skip:] for skip in range(_EDIT_PENALTY + 1)])
+
+    return not set(runs(list(first))).isdisjoint(runs(list(second)))
+
+
 def _fronts(first: Words, second: Words) -> Iterator[dict[int, int]]:
     """For 0, 1, ... edits, how far into ``first`` each diagonal gets.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,12 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 def as_list(column: pa.Array) -> list:
-    """The values of a text or binary column; several times faster than ``to_pylist``."""
+    """A column of numbers, texts or lists of them; several times faster than ``to_pylist``."""
+    if column.null_count:
+        return column.to_pylist()
+    if pa.types.is_list(column.type):
+        values, offsets = as_list(column.flatten()), column.offsets.to_numpy()
+        return [values[first:end] for first, end in pairwise((offsets - offsets[0]).tolist())]
     return column.to_numpy(zero_copy_only=False).tolist()
 
 

@@ -19,7 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,26 @@ from xxhash import xxh64_intdigest
 
 from linkloom.llm.alignment import Alignment, align_chain, collinear_chains
 from linkloom.llm.arrays import Ragged, as_list, scramble, split_words
-from linkloom.llm.runtime import Columns, join_back, map_rows, map_texts, staged, texts_of
+from linkloom.llm.runtime import (
+    Batches,
+    Columns,
+    balanced_by_bytes,
+    join_back,
+    map_batches,
+    map_rows,
+    map_texts,
+    staged,
+    texts_of,
+)
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import first_per_group
 
 _CODE_BYTES = 2
+# Seeding works on arrays many times the size of the codes, which should fit the processor's cache.
+_SEEDING_BYTES = 128 << 10
+_PLACE_BITS = np.uint64((1 << 32) - 1)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_REMEMBERED_ALIGNMENTS = 4096
 _WORD = re.compile(r"[^ \t-\r]+")
 _DOCUMENT = ["doc_id", "digest"]
 _PAIR = [*_DOCUMENT, "source_id", "source_digest"]
@@ -73,6 +88,8 @@ class PassageRules:
     def __post_init__(self) -> None:
         if not (self.seed_words >= 1 <= self.seed_window <= self.min_words - self.seed_words + 1):
             raise ValueError("The shortest passage must hold a whole window of seeds.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The least similarity must lie above 0 and at most at 1.")
 
     @property
     def flank(self) -> int:
@@ -91,8 +108,8 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
     Null texts and rows with a null id are returned unchanged. Rows with the same id and text are
     one document and get the same result; different texts under one id are different documents.
     """
-    digest, texts = _distinct_texts(documents)
-    found = _find_passages(texts, rules).select(*_DOCUMENT, F.explode("passages").alias("passage"))
+    digest, codes = _stored_codes(documents)
+    found = _find_passages(codes, rules).select(*_DOCUMENT, F.explode("passages").alias("passage"))
     lists = found.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set("passage")).alias("passages"))
     joined = join_back(documents, digest, materialize(lists), "left")
     # Only the texts with passages travel to Python.
@@ -112,27 +129,34 @@ def drop_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
     return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _distinct_texts(documents: DataFrame) -> tuple[Column, DataFrame]:
-    """A ``digest`` that tells apart texts with the same id, and one row per id and digest.
+def _stored_codes(documents: DataFrame) -> tuple[Column, DataFrame]:
+    """A ``digest`` that tells apart texts with the same id, and each document's word ``codes``.
 
     Where ids are unique the digest is 0, which takes next to no room in a shuffle.
     """
-    given = texts_of(documents).where("doc_id IS NOT NULL")
-    if given.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return F.lit(0).cast("long"), given.withColumn("digest", F.lit(0).cast("long"))
-    digest = F.xxhash64("text")
-    return digest, staged(first_per_group(given.withColumn("digest", digest), _DOCUMENT, ["text"]), "texts")
+    named = documents.where("doc_id IS NOT NULL")
+    is_unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    digest = F.lit(0).cast("long") if is_unique else F.xxhash64("text")
+    texts = texts_of(named.select("doc_id", "text", digest.alias("digest")), "digest")
+    codes = map_texts(texts, _word_codes, "doc_id long, digest long, codes binary")
+    distinct = codes if is_unique else first_per_group(codes, _DOCUMENT, ["codes"])
+    return digest, staged(distinct, "word-codes")
+
 
+def _find_passages(codes: DataFrame, rules: PassageRules) -> DataFrame:
+    def seed(batches: Batches) -> Iterator[Columns]:
+        for batch in balanced_by_bytes(batches, _SEEDING_BYTES, "codes"):
+            yield _minimizers(rules, batch)
 
-def _find_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    seeds = map_texts(texts, partial(_minimizers, rules), _SEED_SCHEMA)
+    seeds = map_batches(codes, seed, _SEED_SCHEMA)
     chains = map_rows(_by_pair(_anchors(seeds), _ANCHOR), partial(_chains, rules), _CHAIN_SCHEMA)
 
-    codes = map_texts(texts, _packed_codes, "doc_id long, digest long, codes binary")
+    # Both joins take the very same table, so Spark shuffles it once.
+    codes = codes.toDF("owner_id", "owner_digest", "codes")
     fetched = (
-        chains.join(codes.toDF("source_id", "source_digest", "codes"), ["source_id", "source_digest"])
+        chains.join(codes, F.expr("owner_id = source_id AND owner_digest = source_digest"))
         .select(*chains.columns, _around("source_place", rules.flank).alias("source"))
-        .join(codes, _DOCUMENT)
+        .join(codes, F.expr("owner_id = doc_id AND owner_digest = digest"))
         .select(*chains.columns, _around("place", rules.flank).alias("words"), "source")
     )
     aligned = staged(map_rows(fetched, partial(_align, rules), _ALIGNED_SCHEMA), "alignments")
@@ -178,38 +202,37 @@ def _around(places: str, flank: int) -> Column:
     return F.col("codes").substr(1 + _CODE_BYTES * first, _CODE_BYTES * count)
 
 
-def _word_codes(texts: pa.Array) -> Ragged:
-    spellings, words = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxh64_intdigest, as_list(spellings.cast(pa.large_binary()))), np.uint64)
-    return Ragged(hashes.astype(np.uint16)[words.values], words.offsets)
-
-
-def _packed_codes(batch: pa.RecordBatch) -> Columns:
-    codes = _word_codes(batch["text"]).to_binary()
-    return {"doc_id": batch["doc_id"], "digest": batch["digest"], "codes": codes}
+def _word_codes(batch: pa.RecordBatch) -> Columns:
+    spellings, words = split_words(pc.ascii_lower(batch["text"]))
+    hashes = map(xxh64_intdigest, as_list(spellings.cast(pa.large_binary())))
+    codes = Ragged(np.fromiter(hashes, np.uint64).astype(np.uint16)[words.values], words.offsets)
+    return {"doc_id": batch["doc_id"], "digest": batch["digest"], "codes": codes.to_binary()}
 
 
 def _minimizers(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
-    """The seeds of a batch of texts.
+    """The seeds of a batch of documents.
 
     Every full-length window is in the charge of its smallest k-mer, which is always a seed. A seed
     has ``windows`` of them, the first of which starts ``lead`` words before it.
     """
-    codes = _word_codes(batch["text"])
+    codes = Ragged.of_bytes(batch["codes"], np.uint16)
     owners = codes.owners()
     kmers = np.zeros(len(owners), np.uint64)
     for skip in range(min(rules.seed_words, len(kmers))):
         kmers[: len(kmers) - skip] += codes.values[skip:]
-        scramble(kmers)
+        kmers *= _GOLDEN_RATIO
+    scramble(kmers)
     room = codes.offsets[owners + 1] - np.arange(len(owners)) - rules.seed_words + 1
 
-    def smallest(width: int) -> np.ndarray:
-        return _sliding_argmin(kmers, width)[room >= width]
-
-    places = smallest(rules.seed_window)
+    # A key is a hash followed by its place, so that of equal hashes the first is the smallest.
+    keys = kmers & ~_PLACE_BITS | np.arange(len(kmers), dtype=np.uint64)
+    _slide_minimum(keys, 1, rules.seed_window)
+    places = (keys[room >= rules.seed_window] & _PLACE_BITS).view(np.int64)
     places = places[np.diff(places, prepend=-1) > 0]
     full_width = rules.min_words - rules.seed_words + 1
-    in_charge, starts = smallest(full_width), np.append(np.flatnonzero(room >= full_width), 0)
+    _slide_minimum(keys, rules.seed_window, full_width)
+    starts = np.flatnonzero(room >= full_width)
+    in_charge, starts = (keys[starts] & _PLACE_BITS).view(np.int64), np.append(starts, 0)
     first = np.searchsorted(in_charge, places)
     windows = np.searchsorted(in_charge, places, "right") - first
     return {
@@ -221,15 +244,12 @@ def _minimizers(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each place, where the smallest of the next ``width`` hashes is; the first one on a tie."""
-    low_bits = np.uint64((1 << 32) - 1)
-    keys, covered = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64), 1
+def _slide_minimum(keys: np.ndarray, covered: int, width: int) -> None:
+    """Turn the minima of the next ``covered`` keys into those of the next ``width``, in place."""
     while covered < width:
         step = min(covered, width - covered)
         keys[:-step] = np.minimum(keys[:-step], keys[step:])
         covered += step
-    return (keys & low_bits).view(np.int64)
 
 
 def _chains(rules: PassageRules, *row) -> Iterator[tuple]:
@@ -239,21 +259,38 @@ def _chains(rules: PassageRules, *row) -> Iterator[tuple]:
         yield *pair, *zip(*(anchors[places] for places in chain))
 
 
-def _align(rules: PassageRules, doc_id, digest, source_id, source_digest, *fields) -> Iterator[tuple]:
+def _align(rules: PassageRules, doc_id, digest, source_id, source_digest, *fields) -> Iterator:
     """The passages along one chain, and the windows for which its source does not account."""
-    *anchors, own_codes, source_codes = fields
-    words, source = array("H", own_codes), array("H", source_codes)
-    shift, source_shift = (max(places[0] - rules.flank, 0) for places in anchors[:2])
-    chain = [(place - shift, other - source_shift) for place, other in zip(*anchors[:2])]
-    is_other, size = (doc_id, digest) != (source_id, source_digest), rules.min_words
+    places, source_places, *charges, own_codes, source_codes = fields
+    shift, source_shift = max(places[0] - rules.flank, 0), max(source_places[0] - rules.flank, 0)
+    chain = [place - shift for place in places], [place - source_shift for place in source_places]
+    # A text that repeats a line gives a lone anchor, with the same words around it, every time.
+    align = _align_remembered if len(places) == 1 else _align_slices
+    is_other = doc_id != source_id or digest != source_digest
+    passages, hashes, starts, is_open = align(
+        rules, own_codes, source_codes, tuple(zip(*chain, *charges)), is_other
+    )
+    if passages or starts:
+        placed = [
+            (start + shift, end + shift, source_id, first + source_shift, last + source_shift, n)
+            for start, end, first, last, n in passages
+        ]
+        yield doc_id, digest, placed, hashes, [start + shift for start in starts], is_open
+
+
+def _align_slices(
+    rules: PassageRules, own_codes: bytes, source_codes: bytes, anchors: tuple, is_other: bool
+) -> tuple[list[Alignment], list[int], list[int], list[bool]]:
+    """The passages, and for each unexplained window its hash, its start and whether it is uncut."""
+    words, source, size = array("H", own_codes), array("H", source_codes), rules.min_words
+    chain = [anchor[:2] for anchor in anchors]
     passages = [
         found
         for found in (align_chain(words, source, chain) if is_other else ())
         if found.end - found.start >= size and found.similarity >= rules.min_similarity
     ]
-
     unexplained = []
-    for (place, source_place), lead, windows, crowded in zip(chain, *anchors[2:]):
+    for place, source_place, lead, windows, crowded in anchors:
         starts, diagonal = range(place - lead, place - lead + windows), source_place - place
         exact = _equal_windows(words, source, starts, diagonal, size)
         if is_other and exact and not _covers(passages, exact[0], exact[-1] + size):
@@ -262,21 +299,12 @@ def _align(rules: PassageRules, doc_id, digest, source_id, source_digest, *field
         if crowded and len(exact) < windows:
             unexplained += [start for start in starts if start not in exact]
 
-    if passages or unexplained:
-        covered = np.zeros(len(words), bool)
-        for found in passages:
-            covered[found.start : found.end - size + 1] = True
-        yield (
-            doc_id,
-            digest,
-            [
-                (start + shift, end + shift, source_id, first + source_shift, last + source_shift, edits)
-                for start, end, first, last, edits in passages
-            ],
-            [xxh64_intdigest(words[start : start + size]) - (1 << 63) for start in unexplained],
-            [start + shift for start in unexplained],
-            (~covered[unexplained]).tolist(),
-        )
+    hashes = [xxh64_intdigest(words[start : start + size]) - (1 << 63) for start in unexplained]
+    is_open = [not _covers(passages, start, start + size) for start in unexplained]
+    return passages, hashes, unexplained, is_open
+
+
+_align_remembered = lru_cache(_REMEMBERED_ALIGNMENTS)(_align_slices)
 
 
 def _equal_windows(words: array, source: array, starts: range, diagonal: int, size: int) -> range:
@@ -287,12 +315,17 @@ def _equal_windows(words: array, source: array, starts: range, diagonal: int, si
 
     if not starts or equal(starts[0], starts[-1] + size):
         return starts
+    if not equal(starts[-1], starts[0] + size):
+        return range(0)
     found = [start for start in starts if equal(start, start + size)]
     return range(found[0], found[-1] + 1) if found else range(0)
 
 
 def _covers(passages: list[Alignment], start: int, end: int) -> bool:
-    return any(found.start <= start and end <= found.end for found in passages)
+    for found in passages:
+        if found.start <= start and end <= found.end:
+            return True
+    return False
 
 
 def _exact_runs(rules: PassageRules, doc_id, digest, source_id, _, places, source_places) -> Iterator:

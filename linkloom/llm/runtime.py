@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.llm.arrays import as_list
 from linkloom.plans.lineage import work_folder
 from linkloom.sources.filesystem import write_bytes
 
@@ -74,17 +75,17 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
         for batch in batches:
             step = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
             for first in range(0, batch.num_rows, step):
-                values = (column.to_pylist() for column in batch.slice(first, step).columns)
+                values = map(as_list, batch.slice(first, step).columns)
                 if results := [result for row in zip(*values) for result in function(*row)]:
                     yield dict(zip(names, zip(*results)))
 
     return map_batches(rows, run, schema)
 
 
-def balanced_by_bytes(batches: Batches, limit: int = BATCH_BYTES) -> Batches:
-    """Slice batches so that each holds at most ``limit`` bytes of ``text`` besides its last row."""
+def balanced_by_bytes(batches: Batches, limit: int = BATCH_BYTES, column: str = "text") -> Batches:
+    """Slice batches so that each has at most ``limit`` bytes in ``column`` before its last row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, end in runs_of((np.cumsum(sizes, dtype=np.int64) - sizes) // limit):
             yield batch.slice(first, end - first)
 
