@@ -63,11 +63,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in that order."""
-        lengths = self.lengths.take(rows)
-        offsets = offsets_of(lengths)
-        places = np.repeat(self.offsets.take(rows) - offsets[:-1], lengths)
-        places += np.arange(len(places))
-        return Ragged(self.values.take(places), offsets)
+        return Ragged.of_bytes(self.to_binary().take(rows), self.values.dtype)
 
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Total ``amounts``, of which there is one per value, within each row."""

@@ -6,7 +6,7 @@ of its pieces' probabilities, each raised to the power ``alpha``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -14,12 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from linkloom.llm.arrays import Ragged, offsets_of, scramble, with_prefix
+from linkloom.llm.arrays import ID_TYPE, Ragged, offsets_of, scramble, with_prefix
 from linkloom.llm.runtime import runs_of
 
 _SPACE_SYMBOL = "▁"
 # Where there is a choice, no piece is certain, however the arithmetic rounds.
 _ALMOST_CERTAIN = -1e-12
+# The arrays for this many segments or ids fit the processor's cache.
+_AT_ONCE = 32_768
 
 
 @lru_cache(maxsize=2)
@@ -77,8 +79,12 @@ class PieceModel:
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The UTF-8 of each row of ids, without the space that encoding puts before a text."""
-        spelled = self.spellings.take(ids.values)
-        texts = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary()
+        parts = [pa.array([], pa.large_binary())]
+        for first, end in runs_of(ids.offsets[:-1] // (4 * _AT_ONCE)):
+            rows = ids.rows(first, end)
+            spelled = self.spellings.take(rows.values)
+            parts.append(Ragged(spelled.values, spelled.offsets[rows.offsets]).to_binary())
+        texts = pa.concat_arrays(parts)
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
@@ -109,7 +115,7 @@ class Lattice:
         node_at = np.empty(self._end + 1, np.int32)
         node_at[places] = np.arange(self._end)
         self._segment_starts = segments.offsets[:-1]
-        self._segment_texts = np.searchsorted(self._texts.offsets, self._segment_starts, "right") - 1
+        self._segment_texts = Ragged(which, segments.offsets.searchsorted(self._texts.offsets)).owners()
         self._segment_roots = node_at[different.offsets[:-1]][which]
         node_at[different.offsets] = self._end
 
@@ -118,40 +124,45 @@ class Lattice:
         self._target = node_at.take(places.take(self.source) + self._length)
         self._weigh((alpha * model.log_probs).take(self.piece), remaining)
 
-    def complete(self, prefixes: Mapping[int, np.ndarray], keys: np.ndarray) -> Ragged:
+    def complete(self, prefixes: Mapping[int, Sequence[int]], keys: np.ndarray) -> dict:
         """Continue paths at random to the ends of their texts, all segments at once.
 
-        ``prefixes`` gives the first edges for some of the texts; the others get empty rows. A choice
-        depends only on the text's key and the place in the text, never on the batch.
+        ``prefixes`` gives the first edges for some of the texts, and the result all their edges. A
+        choice depends only on the text's key and the place in the text, never on the batch.
         """
         offsets = self._texts.offsets
         taken = np.full(offsets[-1], -1, np.int32)
         resume, inner = offsets[1:].copy(), np.full(len(self._texts), self._end, np.int32)
         for text, prefix in prefixes.items():
             taken[offsets[text] : offsets[text] + len(prefix)] = prefix
-            resume[text] = offsets[text] + self._length[prefix].sum()
+            resume[text] = offsets[text] + sum(map(self._length.item, prefix))
             inner[text] = self._target[prefix[-1]] if len(prefix) else self._end
 
-        untouched = self._segment_starts >= resume[self._segment_texts]
-        place = np.concatenate([resume, self._segment_starts[untouched]])
-        node = np.concatenate([inner, self._segment_roots[untouched]])
         keys = keys - offsets[:-1].view(np.uint64)
-        key = np.concatenate([keys, keys[self._segment_texts[untouched]]])
+        self._walk(resume, inner, keys, taken)
+        for first in range(0, len(self._segment_starts), _AT_ONCE):
+            some = slice(first, first + _AT_ONCE)
+            starts, texts = self._segment_starts[some], self._segment_texts[some]
+            roots = np.where(starts >= resume.take(texts), self._segment_roots[some], self._end)
+            self._walk(starts, roots, keys.take(texts), taken)
+        spans = {text: taken[offsets[text] : offsets[text + 1]] for text in prefixes}
+        return {text: span.compress(span >= 0) for text, span in spans.items()}
+
+    def _walk(self, place: np.ndarray, node: np.ndarray, key: np.ndarray, taken: np.ndarray) -> None:
+        """Walk from nodes to the ends of their segments, noting each edge at its place."""
         while len(going := np.flatnonzero(node != self._end)):
             place, key = place.take(going), key.take(going)
             chance = (scramble(key + place.view(np.uint64)) >> 11).view(np.int64) * 2.0**-53
             taken[place] = edge = self._choose(node.take(going), chance)
             place += self._length.take(edge)
             node = self._target.take(edge)
-        used = np.flatnonzero(taken >= 0)
-        return Ragged(taken.take(used), np.searchsorted(used, offsets))
 
     def _lay_out(self, matches: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Store ``(nodes, pieces)``, which come shortest first, grouped by node."""
         degrees = np.bincount(np.concatenate([nodes for nodes, _ in matches]), minlength=self._end)
         self.first_edge = offsets_of(degrees)
         self.source = np.repeat(np.arange(self._end, dtype=np.int32), degrees)
-        self.piece = np.empty(len(self.source), np.int32)
+        self.piece = np.empty(len(self.source), ID_TYPE)
         free = self.first_edge[1:].copy()
         for nodes, pieces in matches:
             free[nodes] = slots = free.take(nodes) - 1
@@ -162,11 +173,11 @@ class Lattice:
         totals = np.zeros(self._end + 1)
         for first, end in runs_of(remaining):
             edges = slice(self.first_edge[first], self.first_edge[end])
-            weights[edges] += totals.take(self._target[edges])
+            level = weights[edges] + totals.take(self._target[edges])
             starts = self.first_edge[first:end] - edges.start
-            totals[first:end] = np.logaddexp.reduceat(weights[edges], starts)
-        weights -= totals.take(self.source)
-        self.log_prob = np.minimum(weights, _ALMOST_CERTAIN, out=weights)
+            totals[first:end] = np.logaddexp.reduceat(level, starts)
+            weights[edges] = np.minimum(level - totals.take(self.source[edges]), _ALMOST_CERTAIN)
+        self.log_prob = weights
         self.log_prob[self.first_edge[:-1][np.diff(self.first_edge) == 1]] = 0
         self._share = np.exp(self.log_prob)
         self._share[self.first_edge[1:] - 1] = np.inf

@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import math
 import random
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -103,84 +102,81 @@ def draw(lattice: Lattice, keys: list[int], samples: int) -> list[list[Sample]]:
     return [search.samples() for search in searches]
 
 
-@dataclass
-class _Branch:
-    """The paths that start with ``prefix``, except that which goes on as ``excluded``, if given.
+class _Branch(NamedTuple):
+    """The paths that start with the edges ``prefix``, except that of the dive ``excluded``, if any."""
 
-    ``score`` is the best perturbed log probability among them, an exact heuristic.
-    """
-
-    prefix: np.ndarray
+    prefix: tuple[int, ...]
     log_prefix: float
     log_mass: float
-    excluded: np.ndarray | None = None
-    score: float = math.inf
-
-    def __lt__(self, other: _Branch) -> bool:
-        return self.score > other.score
+    excluded: int | None = None
 
 
 class _Search:
     """The agenda of one text.
 
+    A branch's score, an exact heuristic, is the best perturbed log probability among its paths.
     The best path of a branch inherits the branch's score, so A* runs straight down to it. That dive
     is a random walk, which the lattice makes. All the paths that leave it stay on the agenda as a
     single branch, which is split one node at a time, and only when it is the best.
     """
 
     def __init__(self, lattice: Lattice, key: int) -> None:
-        self._lattice, self._found = lattice, []
+        self._lattice, self._dives, self._found = lattice, [], []
         self.random = random.Random(key % (1 << 64))
-        self.agenda = [_Branch(np.zeros(0, np.int32), 0.0, 0.0, score=self._gumbel(0.0))]
+        self._score = self._gumbel(0.0)
+        self.agenda = [(-self._score, _Branch((), 0.0, 0.0))]
 
     def best(self) -> _Branch:
         """Split branches until the best one excludes nothing, and take it off the agenda."""
-        while (branch := heapq.heappop(self.agenda)).excluded is not None:
+        loss, branch = heapq.heappop(self.agenda)
+        self._score = -loss
+        while branch.excluded is not None:
             parts = self._split(branch)
-            heir = max(parts, key=lambda part: self._gumbel(part.log_mass))
-            for part in parts:
-                self._push(part, branch.score, inherits=part is heir)
+            bids = [self._gumbel(part.log_mass) for part in parts]
+            branch = parts.pop(bids.index(max(bids)))
+            self._put_back(parts)
         return branch
 
     def accept(self, branch: _Branch, path: np.ndarray) -> None:
         """Record the best path of a branch, and put the rest of the branch back."""
-        tail = path[len(branch.prefix) :]
-        log_prob = branch.log_prefix + float(self._lattice.log_prob.take(tail).sum())
-        self._found.append((self._lattice.piece.take(path).astype(ID_TYPE), log_prob, branch.score))
-        for rest in self._all_but(branch.prefix, branch.log_prefix, tail):
-            self._push(rest, branch.score, inherits=False)
+        log_tails = self._lattice.log_prob.take(path[::-1]).cumsum()[::-1]
+        log_prob = log_tails.item(0) if len(path) else 0.0
+        self._dives.append((path, log_tails))
+        self._found.append((self._lattice.piece.take(path), log_prob, self._score))
+        self._put_back(self._all_but(branch.prefix, branch.log_prefix, len(self._dives) - 1))
 
     def samples(self) -> list[Sample]:
         """The paths found, with their chances of beating the best score that was left out."""
-        bar = self.agenda[0].score if self.agenda else -math.inf
+        bar = -self.agenda[0][0] if self.agenda else -math.inf
         return [Sample(*found, _log_survival(found[1] - bar)) for found in self._found]
 
     def _split(self, branch: _Branch) -> list[_Branch]:
-        lattice, taken, parts = self._lattice, branch.excluded[0], []
-        node = lattice.source[taken]
-        for edge in range(lattice.first_edge[node], lattice.first_edge[node + 1]):
-            prefix = np.concatenate([branch.prefix, [edge]])
-            log_prefix = branch.log_prefix + float(lattice.log_prob[edge])
+        lattice, parts = self._lattice, []
+        taken = self._dives[branch.excluded][0].item(len(branch.prefix))
+        node = lattice.source.item(taken)
+        for edge in range(lattice.first_edge.item(node), lattice.first_edge.item(node + 1)):
+            log_prefix = branch.log_prefix + lattice.log_prob.item(edge)
             if edge == taken:
-                parts += self._all_but(prefix, log_prefix, branch.excluded[1:])
+                parts += self._all_but((*branch.prefix, edge), log_prefix, branch.excluded)
             else:
-                parts.append(_Branch(prefix, log_prefix, log_prefix))
+                parts.append(_Branch((*branch.prefix, edge), log_prefix, log_prefix))
         return parts
 
-    def _all_but(self, prefix: np.ndarray, log_prefix: float, tail: np.ndarray) -> list[_Branch]:
-        """The branch of the other ways to go on than ``tail``, if there are any."""
-        others = -math.expm1(self._lattice.log_prob.take(tail).sum())
-        return [_Branch(prefix, log_prefix, log_prefix + math.log(others), tail)] if others else []
+    def _all_but(self, prefix: tuple[int, ...], log_prefix: float, dive: int) -> list[_Branch]:
+        """The branch of the other ways to go on than that of a dive, if there are any."""
+        path, log_tails = self._dives[dive]
+        others = -math.expm1(log_tails.item(len(prefix))) if len(prefix) < len(path) else 0
+        return [_Branch(prefix, log_prefix, log_prefix + math.log(others), dive)] if others else []
 
-    def _push(self, branch: _Branch, ceiling: float, inherits: bool) -> None:
-        branch.score = ceiling
-        if not inherits:
+    def _put_back(self, branches: list[_Branch]) -> None:
+        """Score branches by Gumbel noise that is truncated at the current best score."""
+        for branch in branches:
             free = self._gumbel(branch.log_mass)
-            branch.score = min(free, ceiling) - math.log1p(math.exp(-abs(free - ceiling)))
-        heapq.heappush(self.agenda, branch)
+            loss = math.log1p(math.exp(-abs(free - self._score))) - min(free, self._score)
+            heapq.heappush(self.agenda, (loss, branch))
 
     def _gumbel(self, location: float) -> float:
-        return location - math.log(self.random.expovariate(1) or math.ulp(0))
+        return location - math.log(-math.log(self.random.random() or 0.5))
 
 
 def _log_survival(lead: float) -> float:
