@@ -65,7 +65,8 @@ class PieceModel:
             for end in range(1, len(spelling) + 1):
                 prefixes.setdefault(spelling[:end], len(prefixes))
         self.dead_end = prefixes.pop(None)
-        self.trie = np.full((len(prefixes) + 1, 256), self.dead_end, np.min_scalar_type(len(prefixes)))
+        states = len(prefixes) + 1
+        self.trie = np.full((states, 256), self.dead_end, np.min_scalar_type(states))
         self.piece_at = np.full(len(self.trie), -1, np.int32)
         self.piece_at[[prefixes[spelling] for spelling in pieces.values()]] = list(pieces)
         # Whether two bytes follow each other within any piece or character.
@@ -85,7 +86,8 @@ class PieceModel:
             spelled = self.spellings.take(rows.values)
             parts.append(Ragged(spelled.values, spelled.offsets[rows.offsets]).to_binary())
         texts = pa.concat_arrays(parts)
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, b"")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
 
 class Lattice:
@@ -115,7 +117,8 @@ class Lattice:
         node_at = np.empty(self._end + 1, np.int32)
         node_at[places] = np.arange(self._end)
         self._segment_starts = segments.offsets[:-1]
-        self._segment_texts = Ragged(which, segments.offsets.searchsorted(self._texts.offsets)).owners()
+        first_segments = segments.offsets.searchsorted(self._texts.offsets)
+        self._segment_texts = Ragged(which, first_segments).owners()
         self._segment_roots = node_at[different.offsets[:-1]][which]
         node_at[different.offsets] = self._end
 
