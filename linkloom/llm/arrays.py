@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 # Token ids in binary columns are unsigned 32-bit integers, least significant byte first.
 ID_TYPE = np.dtype("<u4")
+# The usual multiplier for hashing: 2**64 divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,9 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """Each row's memory as one binary value."""
-        buffers = [self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)]
+        width = self.values.itemsize
+        offsets = self.offsets * width if width > 1 else self.offsets
+        buffers = [offsets, np.ascontiguousarray(self.values)]
         return pa.Array.from_buffers(
             pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)]
         )

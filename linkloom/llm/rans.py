@@ -22,6 +22,7 @@ WORD_TYPE = np.dtype("<u4")
 
 _MAX_LANES = 1024
 _STEPS_PER_CHECKPOINT = 512
+_IDS_PER_COUNT = 1 << 18
 _WORD_BITS = 32
 _LOWEST_STATE = 1 << 31
 
@@ -33,16 +34,26 @@ class CorruptBlockError(ValueError):
 class FrequencyTable:
     """Each token's share of ``2**PRECISION_BITS`` slots."""
 
-    def __init__(self, tokens: np.ndarray, frequencies: np.ndarray) -> None:
-        self.frequency = np.zeros(int(tokens.max(initial=0)) + 1, np.uint64)
-        self.frequency[tokens] = frequencies
+    def __init__(self, frequencies: np.ndarray) -> None:
+        self.frequency = frequencies.astype(np.uint64)
         self.first_slot = np.cumsum(self.frequency) - self.frequency
 
     @classmethod
-    def of_counts(cls, tokens: np.ndarray, counts: np.ndarray) -> FrequencyTable:
-        """Give every token one slot, and share out the rest by ``counts``."""
-        reached = np.cumsum(counts) / max(counts.sum(), 1) * ((1 << PRECISION_BITS) - len(tokens))
-        return cls(tokens, 1 + np.diff(np.rint(reached), prepend=0))
+    def of_ids(cls, ids: np.ndarray) -> FrequencyTable:
+        """Give every token among ``ids`` one slot, and share out the rest by their counts."""
+        size, pieces = int(ids.max()) + 1, np.array_split(ids, 1 + len(ids) // _IDS_PER_COUNT)
+        counts = sum(np.bincount(piece, minlength=size) for piece in pieces)
+        reached = np.cumsum(counts) / len(ids) * ((1 << PRECISION_BITS) - np.count_nonzero(counts))
+        return cls((counts > 0) + np.diff(np.rint(reached), prepend=0))
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> FrequencyTable:
+        """Undo :meth:`to_bytes`."""
+        return cls(np.frombuffer(zlib.decompress(packed), WORD_TYPE))
+
+    def to_bytes(self) -> bytes:
+        """One 32-bit frequency per token, in a zlib stream, which has a checksum of its own."""
+        return zlib.compress(self.frequency.astype(WORD_TYPE))
 
     @cached_property
     def token_of_slot(self) -> np.ndarray:
@@ -62,24 +73,22 @@ class Checkpoint(NamedTuple):
 
 
 def encode(ids: np.ndarray, table: FrequencyTable) -> tuple[bytes, list[Checkpoint]]:
-    """The words of one block and its checkpoints. Ids are encoded last to first."""
+    """The words and checkpoints of one block, whose tokens ``table`` must all have."""
     lanes = min(_MAX_LANES, -(-len(ids) // _STEPS_PER_CHECKPOINT))
     states = np.full(lanes, _LOWEST_STATE, STATE_TYPE)
     words, checkpoints, written = [], [], 0
     for first in reversed(range(0, len(ids), lanes * _STEPS_PER_CHECKPOINT)):
         span = ids[first : first + lanes * _STEPS_PER_CHECKPOINT]
-        frequencies, first_slots = table.frequency.take(span), table.first_slot.take(span)
-        if not frequencies.all():
-            raise ValueError("The frequency table lacks a token of the block.")
         for step in reversed(range(0, len(span), lanes)):
-            frequency = frequencies[step : step + lanes]
+            tokens = span[step : step + lanes].astype(np.intp)
+            frequency = table.frequency.take(tokens)
             state = states[: len(frequency)]
             full = np.flatnonzero(state >> (63 - PRECISION_BITS) >= frequency)
             words.append(state[full].astype(WORD_TYPE))
             written += len(full)
             state[full] >>= _WORD_BITS
             quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << PRECISION_BITS) + remainder + first_slots[step : step + lanes]
+            state[:] = (quotient << PRECISION_BITS) + remainder + table.first_slot.take(tokens)
         checksum = zlib.crc32(span.astype(ID_TYPE))
         checkpoints.append(Checkpoint(first, len(span), -written, states.tobytes(), checksum))
     in_order = [mark._replace(first_word=written + mark.first_word) for mark in checkpoints[::-1]]

@@ -2,43 +2,46 @@
 
 A store is a folder of two Parquet tables, so Spark's commit protocol covers lost executors:
 
-``frequencies``
-    ``(token, frequency)``: one static table, counted over the whole corpus.
 ``blocks``
-    One row per block of whole documents, in ``doc_id`` order over the folders ``shard=0``,
-    ``shard=1`` and so on. ``words`` is the rANS stream and ``checkpoints`` are its entry points
-    (see :mod:`linkloom.llm.rans`). ``start`` counts the ids of all earlier blocks. A block needs
-    only the table to be decoded.
+    One row per block of whole documents, in ``doc_id`` order within and across files. ``words`` is
+    the rANS stream and ``checkpoints`` are its entry points (see :mod:`linkloom.llm.rans`). A run
+    of blocks shares one static ``table``, counted from all their ids. Parquet stores it once and
+    yet hands it out with each row, so every block can be decoded alone. ``start`` counts the ids of
+    the earlier blocks of the same ``shard``.
+``shards``
+    ``(shard, start)``: the ids of all earlier shards. It is written last.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import rans
 from linkloom.llm.arrays import Ragged
-from linkloom.llm.runtime import Batches, Columns, map_batches, map_rows, staged
+from linkloom.llm.runtime import Batches, Columns, map_batches, runs_of
 from linkloom.llm.shards import SHARD_BYTES, long_array, ordered_shards, sizes_before, token_runs
 from linkloom.llm.vocabulary import load_vocabulary
 
-FREQUENCY_SCHEMA = "token long, frequency long"
+SHARD_SCHEMA = "shard int, start long"
 BLOCK_SCHEMA = (
-    "start long, n_tokens long, doc_ids array<long>, lengths array<long>, words binary,"
-    " words_crc32 long, checkpoints array<struct<first_token: long, n_tokens: long,"
-    " first_word: long, states: binary, ids_crc32: long>>, shard int"
-)
-_PLAIN_BLOCK_SCHEMA = (
-    "start long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary, shard int,"
-    " token array<long>, count array<long>"
+    "shard int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, table binary,"
+    " words binary, words_crc32 long, checkpoints array<struct<first_token: long, n_tokens: long,"
+    " first_word: long, states: binary, ids_crc32: long>>"
 )
+
+# A task holds this many ids at a time, and their blocks share a table.
+_TABLE_TOKENS = 8_000_000
 # Rows take megabytes, so the writer has to check its buffers after each one, not each hundred.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+_WRITER_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary#words": "false",
+}
 
 
 def write_token_store(
@@ -51,28 +54,37 @@ def write_token_store(
 ) -> None:
     """Encode ``(doc_id, text)`` rows, each followed by ``end_id``, into a new store at ``path``.
 
-    Texts are shuffled once and tokenized once. A null or empty text is stored as the end id alone.
-    Every row is stored: null ids first, and rows with the same id ordered by text. A block ends
-    with the document that brings it to ``block_tokens``. No rows give a store without blocks.
+    Texts are shuffled once, and coded in one pass. A null or empty text is the end id alone.
+    Every row is stored: null ids first, and rows with the same id ordered by text. A block holds
+    whole documents with about ``block_tokens`` ids. No rows give a store without blocks.
     """
-    plain = _plain_blocks(ordered_shards(documents, shard_bytes), tokenizer, end_id, block_tokens)
-    plain = staged(plain, "plain-blocks", **_LARGE_ROWS)
-    counts = plain.select(F.inline(F.arrays_zip("token", "count"))).groupBy("token").sum("count")
-    table = rans.FrequencyTable.of_counts(*_by_token(counts))
-    tokens = np.flatnonzero(table.frequency)
-    rows = pa.table({"token": tokens, "frequency": table.frequency[tokens].astype(np.int64)})
-    frequencies = documents.sparkSession.createDataFrame(rows, FREQUENCY_SCHEMA)
-    frequencies.coalesce(1).write.parquet(f"{path}/frequencies")
-
-    def compress(start, size, doc_ids, lengths, ids, shard) -> Iterator[tuple]:
-        words, checkpoints = rans.encode(np.frombuffer(ids, f"<u{len(ids) // size}"), table)
-        yield start, size, doc_ids, lengths, words, zlib.crc32(words), checkpoints, shard
-
-    shard_start = long_array(sizes_before(plain, "shard", "n_tokens"))[F.col("shard")]
-    placed = plain.withColumn("start", shard_start + F.col("start")).drop("token", "count")
-    blocks = map_rows(placed, compress, BLOCK_SCHEMA).sortWithinPartitions("shard", "start")
-    writer = blocks.write.options(**_LARGE_ROWS).partitionBy("shard")
-    writer.parquet(f"{path}/blocks", compression="none")
+
+    def compress(shard: Batches) -> Iterator[Columns]:
+        start = 0
+        for run in token_runs(shard, load_vocabulary(tokenizer), end_id, _TABLE_TOKENS):
+            table = rans.FrequencyTable.of_ids(run.ids.values)
+            shared = {"shard": [run.shard], "table": [table.to_bytes()]}
+            for first, end in runs_of(run.ids.offsets[:-1] // block_tokens):
+                ids = run.ids.rows(first, end)
+                words, checkpoints = rans.encode(ids.values, table)
+                yield {
+                    **shared,
+                    "start": [start],
+                    "n_tokens": [len(ids.values)],
+                    "doc_ids": [run.doc_ids[first:end].to_pylist()],
+                    "lengths": [ids.lengths],
+                    "words": [words],
+                    "words_crc32": [zlib.crc32(words)],
+                    "checkpoints": [checkpoints],
+                }
+                start += len(ids.values)
+
+    spark = documents.sparkSession
+    blocks = map_batches(ordered_shards(documents, shard_bytes), compress, BLOCK_SCHEMA)
+    blocks.write.options(**_WRITER_OPTIONS).parquet(f"{path}/blocks", compression="none")
+    starts = long_array(sizes_before(_read_blocks(spark, path), "shard", "n_tokens")[:-1])
+    index = spark.range(1, numPartitions=1).select(F.posexplode(starts).alias("shard", "start"))
+    index.write.parquet(f"{path}/shards")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -81,14 +93,14 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents, and ``ids`` holds little-endian unsigned
     32-bit integers. A block that fails a checksum fails the job.
     """
-    frequencies = spark.read.schema(FREQUENCY_SCHEMA).parquet(f"{path}/frequencies")
-    table = rans.FrequencyTable(*_by_token(frequencies))
+    index = spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards")
+    shard_start = long_array([start for _, start in sorted(index.collect())])[F.col("shard")]
 
     def expand(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for row in range(batch.num_rows):
                 (block,) = batch.slice(row, 1).to_pylist()
-                ids = Ragged.of_lengths(_decode_block(block, table), block["lengths"])
+                ids = Ragged.of_lengths(_decode_block(block), block["lengths"])
                 yield {
                     "doc_id": block["doc_ids"],
                     "start": block["start"] + ids.offsets[:-1],
@@ -96,40 +108,22 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     "ids": ids.to_binary(),
                 }
 
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    blocks = _read_blocks(spark, path).withColumn("start", shard_start + F.col("start"))
     return map_batches(blocks, expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _plain_blocks(shards: DataFrame, tokenizer: str, end_id: int, block_tokens: int) -> DataFrame:
-    """Blocks of uncoded ids with their token counts. ``start`` counts within the shard."""
+def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
 
-    def tokenize(shard: Batches) -> Iterator[Columns]:
-        start = 0
-        for run in token_runs(shard, load_vocabulary(tokenizer), end_id, block_tokens):
-            ids = run.ids.values
-            counts = np.bincount(ids)
-            yield {
-                "start": [start],
-                "n_tokens": [len(ids)],
-                "doc_ids": [run.doc_ids.to_pylist()],
-                "lengths": [run.ids.lengths],
-                "ids": [ids.astype(ids.dtype.newbyteorder("<"), copy=False).tobytes()],
-                "shard": [run.shard],
-                "token": [np.flatnonzero(counts)],
-                "count": [counts[counts > 0]],
-            }
-            start += len(ids)
-
-    return map_batches(shards, tokenize, _PLAIN_BLOCK_SCHEMA)
-
-
-def _decode_block(block: dict, table: rans.FrequencyTable) -> np.ndarray:
+
+def _decode_block(block: dict) -> np.ndarray:
     if zlib.crc32(block["words"]) != block["words_crc32"]:
         raise rans.CorruptBlockError(f"The block at token {block['start']} fails its checksum.")
+    table = _unpacked(block["table"])
     checkpoints = [rans.Checkpoint(**fields) for fields in block["checkpoints"]]
     return np.concatenate([rans.decode(block["words"], mark, table) for mark in checkpoints])
 
 
-def _by_token(numbers: DataFrame) -> tuple[np.ndarray, ...]:
-    """The columns of a table with one row per token, which the vocabulary's size bounds."""
-    return tuple(column.to_numpy() for column in numbers.toArrow().sort_by("token").columns)
+@lru_cache(maxsize=1)
+def _unpacked(table: bytes) -> rans.FrequencyTable:
+    return rans.FrequencyTable.from_bytes(table)

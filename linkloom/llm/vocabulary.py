@@ -7,11 +7,11 @@ lately go to the tokenizer's library, in one batch. The ids are exactly those of
 from __future__ import annotations
 
 import os
+import re
 import string
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from linkloom.llm.arrays import Ragged, as_list, byte_set, offsets_of, with_prefix
+from linkloom.llm.memo import SegmentMemo
 from linkloom.llm.runtime import BATCH_BYTES, runs_of
 
-# A worker remembers this many short segments over all vocabularies, in about 140 MB.
-_REMEMBERED_SEGMENTS = 1_000_000
-_REMEMBERED_BYTES = 40
-_SEGMENTS_PER_CALL = 2048
+_SEGMENTS_PER_CALL = 512
+# Latin, Greek and Cyrillic letters lie below this, and none of them combines with another.
+_ALPHABETS_END = 0x530
 
-_BREAKS = byte_set(b" \n")
-_PUNCTUATION = byte_set(b".,")
+_BREAKS = b" \n"
+_STOPS = b".,"
 _LETTERS = byte_set(string.ascii_letters.encode())
 # The last byte but one of every non-ASCII space, and of SentencePiece's space symbol.
 _SPACE_STEMS = byte_set(b"\x80\x81\x96\x9a\xa0\xc2")
@@ -35,15 +35,13 @@ _SPACE_STEMS = byte_set(b"\x80\x81\x96\x9a\xa0\xc2")
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 _PROBE = "It's one of the ways, e.g. in the U.S.A.\nNew  line,\n\n 1,234.50 café über я и 梦 end. "
 
-_memos: dict[str, dict[bytes, bytes]] = defaultdict(dict)
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
     """Load a ``tokenizers`` ``.json`` file or a SentencePiece ``.model``, once per process."""
     return Vocabulary(path)
@@ -57,9 +55,9 @@ class Vocabulary:
 
     def __init__(self, path: str) -> None:
         self._library = _SentencePiece(path) if path.endswith(".model") else _Tokenizers(path)
-        self._memo = _memos[path]
         self.size = self._library.size
         self.dtype = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)
+        self._memo = SegmentMemo(self.dtype)
         probe = self._library.prefix + _PROBE
         segments = as_list(_split_safely(Ragged.of_bytes(pa.array([probe]))).to_binary())
         whole, *parts = self._library.encode([probe, *map(bytes.decode, segments)])
@@ -92,38 +90,27 @@ class Vocabulary:
         """For batches of equal bytes: the ids of the different segments, and their order."""
         for first, end in runs_of(segments.offsets[:-1] // (2 * BATCH_BYTES)):
             different, which = segments.rows(first, end).distinct()
-            yield self._recall(as_list(different)), which
-
-    def _recall(self, segments: list[bytes]) -> Ragged:
-        known = list(map(self._memo.get, segments))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), _SEGMENTS_PER_CALL):
-            places = missing[first : first + _SEGMENTS_PER_CALL]
-            encoded = self._library.encode([segments[place].decode() for place in places])
-            for place, ids in zip(places, encoded):
-                known[place] = array(self.dtype.char, ids).tobytes()
-                if len(segments[place]) <= _REMEMBERED_BYTES:
-                    self._memo[segments[place]] = known[place]
-        _forget_rare_segments()
-        return Ragged.of_bytes(pa.array(known, pa.large_binary()), self.dtype)
-
-
-def _forget_rare_segments() -> None:
-    """Drop the newest quarter of full memos: frequent words are among the first to be seen."""
-    while sum(map(len, _memos.values())) > _REMEMBERED_SEGMENTS:
-        for memo in _memos.values():
-            for _ in range(-(-len(memo) // 4)):
-                memo.popitem()
+            ids, rows = self._memo.recall(Ragged.of_bytes(different), self._encode_anew)
+            yield ids, rows.take(which)
+
+    def _encode_anew(self, segments: Ragged) -> Ragged:
+        texts = segments.to_binary().cast(pa.large_string())
+        parts = [Ragged.of_lengths(np.zeros(0, self.dtype), [])]
+        for first in range(0, len(texts), _SEGMENTS_PER_CALL):
+            encoded = self._library.encode(as_list(texts.slice(first, _SEGMENTS_PER_CALL)))
+            ids = np.fromiter(chain.from_iterable(encoded), self.dtype)
+            parts.append(Ragged.of_lengths(ids, list(map(len, encoded))))
+        return Ragged.concat(parts)
 
 
 def _split_safely(texts: Ragged) -> Ragged:
     """Split UTF-8 before a break after a visible character, and before a stop after a letter."""
     data = texts.values
-    places = np.flatnonzero((_BREAKS | _PUNCTUATION)[data])
+    places = np.flatnonzero(reduce(np.logical_or, (data == byte for byte in _BREAKS + _STOPS)))
     last, stem = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
-    visible = (last > 0x20) & ((last < 0x80) | ~_SPACE_STEMS[stem])
+    visible = (last > 0x20) & ((last < 0x80) | ~_SPACE_STEMS.take(stem))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[places] = np.where(_BREAKS[data[places]], visible, _LETTERS[last])
+    cuts[places] = _LETTERS.take(last) | (visible & (data.take(places) <= 0x20))
     cuts[texts.offsets] = True
     return Ragged(data, np.flatnonzero(cuts))
 
@@ -139,9 +126,36 @@ class _Tokenizers:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+        # Most of a call goes into normalising and splitting. A plain word is not split, and its
+        # letters are rewritten one by one, so the library is asked about each letter only once.
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        lead = self._prepared(" a").removesuffix("a")
+        letters = [chr(point) for point in range(_ALPHABETS_END) if chr(point).isalpha()]
+        if not self._prepared(" a") or any(content.strip().isalpha() for content in added):
+            letters = []
+        forms = {letter: self._prepared(f" a{letter}a")[len(lead) + 1 : -1] for letter in letters}
+        self._rewriting = str.maketrans({" ": lead, **forms})
+        plain = "".join(letter for letter in letters if forms[letter])
+        self._is_plain = re.compile(f" [{plain}]+" if plain else "(?!)").fullmatch
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        plain = list(map(self._is_plain, texts))
+        others = [text for text, is_plain in zip(texts, plain) if not is_plain]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        merge, rewriting = self._tokenizer.model.tokenize, self._rewriting
+        return [
+            [token.id for token in merge(text.translate(rewriting))]
+            if is_plain
+            else next(encodings).ids
+            for text, is_plain in zip(texts, plain)
+        ]
+
+    def _prepared(self, word: str) -> str:
+        """What the library hands to its model for ``word``, or nothing if that is not one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = word if normalizer is None else normalizer.normalize_str(word)
+        pieces = [(word,)] if splitter is None else splitter.pre_tokenize_str(word)
+        return pieces[0][0] if len(pieces) == 1 else ""
 
     def spellings(self) -> list[str]:
         return self._tokenizer.decode_batch([[token] for token in range(self.size)])

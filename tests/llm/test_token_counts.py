@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from linkloom.llm import queries, vocabulary
+from linkloom.llm.memo import SegmentMemo
 from linkloom.llm.runtime import balanced_by_bytes
 from linkloom.llm.token_counts import count_tokens
 from linkloom.llm.vocabulary import load_vocabulary, tokenizer_file
@@ -40,12 +41,13 @@ def test_words_of_any_letters_are_encoded_like_whole_texts(name):
 
 
 def test_a_text_may_span_batches_and_overflow_the_memo(monkeypatch):
-    monkeypatch.setattr(vocabulary, "BATCH_BYTES", 500)
-    monkeypatch.setattr(vocabulary, "_REMEMBERED_SEGMENTS", 100)
-    text = prose(1, 3000)
-    ids = load_vocabulary(tokenizer_file(queries.BYTE_TOKENIZER)).encode(pa.array([text]))
+    loaded = load_vocabulary(tokenizer_file(queries.BYTE_TOKENIZER))
+    monkeypatch.setattr(vocabulary, "BATCH_BYTES", 100)
+    monkeypatch.setattr(loaded, "_memo", SegmentMemo(loaded.dtype, slot_bits=7))
+    alike = " ".join("x" * size + end for size in range(20, 27) for end in ("", "a", "b", "\0"))
+    text = f"{prose(1, 3000)} {alike} {alike}"
+    ids = loaded.encode(pa.array([text]))
     assert ids[0].tolist() == library_encoder(queries.BYTE_TOKENIZER)(text)
-    assert sum(map(len, vocabulary._memos.values())) <= 100
 
 
 def test_a_tokenizer_that_cannot_be_split_gets_whole_texts(tmp_path):

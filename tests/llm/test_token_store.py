@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 
 
 def coded(ids):
-    table = rans.FrequencyTable.of_counts(*np.unique(ids, return_counts=True))
+    table = rans.FrequencyTable.of_ids(ids)
     return table, *rans.encode(ids, table)
 
 
@@ -68,12 +68,12 @@ def test_odd_rows_are_stored_in_order_over_many_blocks(spark, odd_documents, tmp
     rows = sorted(read_token_store(spark, path).collect(), key=lambda row: row.start)
     assert [(*row[:3], ids_in(row.ids)) for row in rows] == list(stream_of(ODD_ROWS, 70_000))
 
-    blocks = ds.dataset(f"{path}/blocks", partitioning="hive").to_table().sort_by("shard")
-    starts = blocks["start"].to_pylist()
-    assert starts == sorted(starts) and len(starts) > len(blocks["shard"].unique()) > 1
+    blocks = ds.dataset(f"{path}/blocks").to_table()
+    assert sum(blocks["doc_ids"].to_pylist(), []) == [row.doc_id for row in rows]
+    assert len(blocks) > len(blocks["table"].unique()) == len(blocks["shard"].unique()) > 1
 
     # A copy that is deliberately corrupted for the test.
-    spark.read.parquet(f"{path}/frequencies").write.parquet(f"{path}-damaged/frequencies")
+    spark.read.parquet(f"{path}/shards").write.parquet(f"{path}-damaged/shards")
     damaged = spark.read.parquet(f"{path}/blocks").withColumn("words", F.lit(bytes(64)))
     damaged.write.parquet(f"{path}-damaged/blocks")
     with pytest.raises(PythonException, match="checksum"):
