@@ -151,7 +151,9 @@ class Lattice:
         spans = {text: taken[offsets[text] : offsets[text + 1]] for text in prefixes}
         return {text: span.compress(span >= 0) for text, span in spans.items()}
 
-    def _walk(self, place: np.ndarray, node: np.ndarray, key: np.ndarray, taken: np.ndarray) -> None:
+    def _walk(
+        self, place: np.ndarray, node: np.ndarray, key: np.ndarray, taken: np.ndarray
+    ) -> None:
         """Walk from nodes to the ends of their segments, noting each edge at its place."""
         while len(going := np.flatnonzero(node != self._end)):
             place, key = place.take(going), key.take(going)
