@@ -1,4 +1,4 @@
-"""Every query that has SQL returns what its SQL says."""
+"""Every query that has SQL returns what its SQL says, and many are held against plain Python."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +6,8 @@ import pytest
 
 from linkloom.queries.__main__ import main
 from linkloom.queries.catalog import all_queries, sql_of
-from tests.support import TIGHT_LIMITS, assert_matches_sql, rows_of, settings
+from tests import plain_queries
+from tests.support import TIGHT_LIMITS, assert_matches_sql, in_order, rows_of, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -14,13 +15,16 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)
 ITERATED = [name for name in QUERIES if "hits" in name or "pagerank" in name]
 ITERATED += ["salsa_scores", "trust_propagation"]
 DIRECT = [name for name in QUERIES if name not in ITERATED]
+ON_ODD_ROWS = [name for name in QUERIES if name in DIRECT or hasattr(plain_queries, name)]
 
 
 def compare_side_by_side(request, spark, site):
     """Run the selected cases of a test class together, as one tiny query leaves most cores idle."""
 
     def compare(query):
-        assert_matches_sql(query(spark, site), sql_of(query), site)
+        result = query(spark, site).toArrow()
+        assert_matches_sql(result, sql_of(query), site)
+        return in_order(row.values() for row in result.to_pylist())
 
     cases = (item for item in request.session.items if item.cls is request.cls)
     names = [case.callspec.params["name"] for case in cases]
@@ -52,9 +56,14 @@ class TestIteratedQueries:
 
 
 class TestOddRowsWithThePlansForLargeData:
-    @pytest.mark.parametrize("name", DIRECT)
-    def test_matches_its_sql(self, on_odd_site, name):
-        on_odd_site[name].result()
+    @pytest.mark.parametrize("name", ON_ODD_ROWS)
+    def test_matches_its_sql_and_plain_python(self, on_odd_site, name):
+        rows = on_odd_site[name].result()
+        if plain := getattr(plain_queries, name, None):
+            assert rows == [
+                tuple(pytest.approx(v) if isinstance(v, float) else v for v in row)
+                for row in in_order(plain())
+            ]
 
 
 def test_command_line_stores_rows_and_files(spark, odd_site, tmp_path):
