@@ -49,7 +49,7 @@ def answer_requests(
         columns = ("request_id", status.alias("status"), "matches", "best_page_id")
         answers.merge(version, answered.select(*columns))
 
-    once = requests.select("request_id", "term").dropDuplicates(["request_id"])
+    once = _first_deliveries(requests.select("request_id", "term"))
     return RunningJob([for_each_batch(once, apply, path, interval)], answers.read)
 
 
@@ -91,5 +91,18 @@ def track_hourly_searches(
         )
         hourly.merge(version, summary)
 
-    judged = requests.dropDuplicates(["request_id"]).withColumn("reason", reason)
+    judged = _first_deliveries(requests).withColumn("reason", reason)
     return RunningJob([for_each_batch(judged, apply, path, interval)], hourly.read)
+
+
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation merges the copies of a row before the shuffle. A batch
+    is known by its time, which Spark logs and reuses when it runs the batch again.
+    """
+    timed = requests.withColumn("_batch", F.current_timestamp())
+    seen = timed.groupBy(requests.columns).agg(
+        (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    )
+    return seen.where("_is_new").drop("_is_new")
