@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 # A chain is broken where the words between two anchors need more edits than this.
 MAX_GAP_EDITS = 12
-# Beyond the outermost anchors, an edit must be paid for by more than this many matching words.
-_EDIT_PENALTY = 3
+# Beyond the outermost anchors, an edit must be paid for by this many matching words.
+PAYING_RUN = 4
 _MAX_SCORE_DROP = 12
 # A match that goes on for longer than this holds further anchors, which are extended in turn.
 _EXTENSION_WORDS = 256
@@ -135,11 +135,11 @@ def _extension(first: Words, second: Words) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and their edits."""
     best_score, best = 0, (0, 0, 0)
     for edits, front in enumerate(_fronts(first, second)):
-        reached, diagonal = max((min(place, place + shift), shift) for shift, place in front.items())
-        score = reached - (1 + _EDIT_PENALTY) * edits
+        reached, diagonal = max((min(at, at + shift), shift) for shift, at in front.items())
+        score = reached - PAYING_RUN * edits
         if score > best_score:
             best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
-        attainable = min(len(first), len(second)) - (1 + _EDIT_PENALTY) * (edits + 1)
+        attainable = min(len(first), len(second)) - PAYING_RUN * (edits + 1)
         if score < best_score - _MAX_SCORE_DROP or attainable <= best_score:
             break
         if not edits and not _share_a_paying_run(first[reached:], second[reached:]):
@@ -151,9 +151,9 @@ def _share_a_paying_run(first: Words, second: Words) -> bool:
     """Whether any run of equal words is long enough to make up for an edit."""
 
     def runs(words: Words) -> Iterator[tuple]:
-        return zip(*[words[skip:] for skip in range(_EDIT_PENALTY + 1)])
+        return zip(*[words[skip:] for skip in range(PAYING_RUN)])
 
-    return not set(runs(list(first))).isdisjoint(runs(list(second)))
+    return not set(runs(first)).isdisjoint(runs(second))
 
 
 def _fronts(first: Words, second: Words) -> Iterator[dict[int, int]]:

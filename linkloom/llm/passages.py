@@ -8,28 +8,20 @@
 5. **Check.** A seed's first document may hold the seed but not the passage. Where that could hide
    a repeat, the full-length windows around the seed are joined as seeds of their own. Hence every
    exact repeat of ``min_words`` words is found.
-
-Words lie between ASCII white space, have A to Z in lower case, and are compared by 16-bit codes.
-Two different words pass for equal once in 65,536 times, which a fuzzy passage allows anyway.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from linkloom.llm.alignment import Alignment, align_chain, collinear_chains
-from linkloom.llm.arrays import Ragged, as_list, scramble, split_words
+from linkloom.llm.alignment import collinear_chains
+from linkloom.llm.arrays import as_list, byte_set
 from linkloom.llm.runtime import (
     Batches,
     Columns,
@@ -41,16 +33,14 @@ from linkloom.llm.runtime import (
     staged,
     texts_of,
 )
+from linkloom.llm.seeding import CODE_TYPE, PassageRules, minimizers, word_codes
+from linkloom.llm.verification import verify_chains
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import first_per_group
 
-_CODE_BYTES = 2
-# Seeding works on arrays many times the size of the codes, which should fit the processor's cache.
-_SEEDING_BYTES = 128 << 10
-_PLACE_BITS = np.uint64((1 << 32) - 1)
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_REMEMBERED_ALIGNMENTS = 4096
-_WORD = re.compile(r"[^ \t-\r]+")
+# Work on codes takes arrays many times their size, which should fit the processor's cache.
+_CODE_BYTES_AT_ONCE = 128 << 10
+_SPACES = byte_set(b" \t\n\v\f\r")
 _DOCUMENT = ["doc_id", "digest"]
 _PAIR = [*_DOCUMENT, "source_id", "source_digest"]
 _ANCHOR = ["place", "source_place", "lead", "windows", "crowded"]
@@ -67,36 +57,6 @@ _FOUND_SCHEMA = (
 _ALIGNED_SCHEMA = f"{_FOUND_SCHEMA}, seed array<long>, place array<int>, is_open array<boolean>"
 
 
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage, and how densely texts are seeded.
-
-    Attributes:
-        min_words: The length of the shortest passage.
-        min_similarity: The least share of its words that align without an edit.
-        seed_words: The length of a k-mer.
-        seed_window: One k-mer of every so many in a row is a seed.
-        gap_cost: What a chain pays per word between two anchors, each of which earns 1.
-    """
-
-    min_words: int = 50
-    min_similarity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 20
-    gap_cost: float = 0.005
-
-    def __post_init__(self) -> None:
-        if not (self.seed_words >= 1 <= self.seed_window <= self.min_words - self.seed_words + 1):
-            raise ValueError("The shortest passage must hold a whole window of seeds.")
-        if not 0 < self.min_similarity <= 1:
-            raise ValueError("The least similarity must lie above 0 and at most at 1.")
-
-    @property
-    def flank(self) -> int:
-        """The number of words fetched on either side of a chain."""
-        return self.min_words + self.seed_window
-
-
 def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """``(row, text, n_removed_words, passages)`` for every row with a ``doc_id`` and a ``text``.
 
@@ -114,8 +74,9 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
     joined = join_back(documents, digest, materialize(lists), "left")
     # Only the texts with passages travel to Python.
     marked = F.when(F.col("passages").isNotNull(), F.col("row.text"))
-    cut = F.arrow_udf(_cut_texts, "text string, words long")(marked, "passages.start", "passages.end")
-    return joined.withColumn("cut", cut).select(
+    # Spark would otherwise repeat the call inside any filter on its result.
+    cut = F.arrow_udf(_cut_texts, "text string, words long").asNondeterministic()
+    return joined.withColumn("cut", cut(marked, "passages.start", "passages.end")).select(
         "row",
         F.coalesce("cut.text", "row.text").alias("text"),
         F.col("cut.words").alias("n_removed_words"),
@@ -138,17 +99,17 @@ def _stored_codes(documents: DataFrame) -> tuple[Column, DataFrame]:
     is_unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
     digest = F.lit(0).cast("long") if is_unique else F.xxhash64("text")
     texts = texts_of(named.select("doc_id", "text", digest.alias("digest")), "digest")
-    codes = map_texts(texts, _word_codes, "doc_id long, digest long, codes binary")
+    codes = map_texts(texts, word_codes, "doc_id long, digest long, codes binary")
     distinct = codes if is_unique else first_per_group(codes, _DOCUMENT, ["codes"])
     return digest, staged(distinct, "word-codes")
 
 
 def _find_passages(codes: DataFrame, rules: PassageRules) -> DataFrame:
-    def seed(batches: Batches) -> Iterator[Columns]:
-        for batch in balanced_by_bytes(batches, _SEEDING_BYTES, "codes"):
-            yield _minimizers(rules, batch)
+    def in_slices(function, column: str, batches: Batches) -> Iterator[Columns]:
+        for batch in balanced_by_bytes(batches, _CODE_BYTES_AT_ONCE, column):
+            yield function(rules, batch)
 
-    seeds = map_batches(codes, seed, _SEED_SCHEMA)
+    seeds = map_batches(codes, partial(in_slices, minimizers, "codes"), _SEED_SCHEMA)
     chains = map_rows(_by_pair(_anchors(seeds), _ANCHOR), partial(_chains, rules), _CHAIN_SCHEMA)
 
     # Both joins take the very same table, so Spark shuffles it once.
@@ -158,8 +119,10 @@ def _find_passages(codes: DataFrame, rules: PassageRules) -> DataFrame:
         .select(*chains.columns, _around("source_place", rules.flank).alias("source"))
         .join(codes, F.expr("owner_id = doc_id AND owner_digest = digest"))
         .select(*chains.columns, _around("place", rules.flank).alias("words"), "source")
+        .withColumn("is_other", F.expr("doc_id <> source_id OR digest <> source_digest"))
     )
-    aligned = staged(map_rows(fetched, partial(_align, rules), _ALIGNED_SCHEMA), "alignments")
+    verified = map_batches(fetched, partial(in_slices, verify_chains, "words"), _ALIGNED_SCHEMA)
+    aligned = staged(verified.where("size(passages) + size(seed) > 0"), "alignments")
 
     windows = aligned.select(*_DOCUMENT, F.inline(F.arrays_zip("seed", "place", "is_open")))
     hidden = _by_pair(_anchors(windows).where("is_open"), ["place", "source_place"])
@@ -199,57 +162,7 @@ def _by_pair(anchors: DataFrame, fields: list[str]) -> DataFrame:
 def _around(places: str, flank: int) -> Column:
     first = F.greatest(F.array_min(places) - flank, F.lit(0))
     count = F.array_max(places) + flank - first
-    return F.col("codes").substr(1 + _CODE_BYTES * first, _CODE_BYTES * count)
-
-
-def _word_codes(batch: pa.RecordBatch) -> Columns:
-    spellings, words = split_words(pc.ascii_lower(batch["text"]))
-    hashes = map(xxh64_intdigest, as_list(spellings.cast(pa.large_binary())))
-    codes = Ragged(np.fromiter(hashes, np.uint64).astype(np.uint16)[words.values], words.offsets)
-    return {"doc_id": batch["doc_id"], "digest": batch["digest"], "codes": codes.to_binary()}
-
-
-def _minimizers(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
-    """The seeds of a batch of documents.
-
-    Every full-length window is in the charge of its smallest k-mer, which is always a seed. A seed
-    has ``windows`` of them, the first of which starts ``lead`` words before it.
-    """
-    codes = Ragged.of_bytes(batch["codes"], np.uint16)
-    owners = codes.owners()
-    kmers = np.zeros(len(owners), np.uint64)
-    for skip in range(min(rules.seed_words, len(kmers))):
-        kmers[: len(kmers) - skip] += codes.values[skip:]
-        kmers *= _GOLDEN_RATIO
-    scramble(kmers)
-    room = codes.offsets[owners + 1] - np.arange(len(owners)) - rules.seed_words + 1
-
-    # A key is a hash followed by its place, so that of equal hashes the first is the smallest.
-    keys = kmers & ~_PLACE_BITS | np.arange(len(kmers), dtype=np.uint64)
-    _slide_minimum(keys, 1, rules.seed_window)
-    places = (keys[room >= rules.seed_window] & _PLACE_BITS).view(np.int64)
-    places = places[np.diff(places, prepend=-1) > 0]
-    full_width = rules.min_words - rules.seed_words + 1
-    _slide_minimum(keys, rules.seed_window, full_width)
-    starts = np.flatnonzero(room >= full_width)
-    in_charge, starts = (keys[starts] & _PLACE_BITS).view(np.int64), np.append(starts, 0)
-    first = np.searchsorted(in_charge, places)
-    windows = np.searchsorted(in_charge, places, "right") - first
-    return {
-        "seed": kmers[places].view(np.int64),
-        **{name: batch[name].take(owners[places]) for name in _DOCUMENT},
-        "place": places - codes.offsets[owners[places]],
-        "lead": np.where(windows > 0, places - starts[first], 0),
-        "windows": windows,
-    }
-
-
-def _slide_minimum(keys: np.ndarray, covered: int, width: int) -> None:
-    """Turn the minima of the next ``covered`` keys into those of the next ``width``, in place."""
-    while covered < width:
-        step = min(covered, width - covered)
-        keys[:-step] = np.minimum(keys[:-step], keys[step:])
-        covered += step
+    return F.col("codes").substr(1 + CODE_TYPE.itemsize * first, CODE_TYPE.itemsize * count)
 
 
 def _chains(rules: PassageRules, *row) -> Iterator[tuple]:
@@ -259,76 +172,9 @@ def _chains(rules: PassageRules, *row) -> Iterator[tuple]:
         yield *pair, *zip(*(anchors[places] for places in chain))
 
 
-def _align(rules: PassageRules, doc_id, digest, source_id, source_digest, *fields) -> Iterator:
-    """The passages along one chain, and the windows for which its source does not account."""
-    places, source_places, *charges, own_codes, source_codes = fields
-    shift, source_shift = max(places[0] - rules.flank, 0), max(source_places[0] - rules.flank, 0)
-    chain = [place - shift for place in places], [place - source_shift for place in source_places]
-    # A text that repeats a line gives a lone anchor, with the same words around it, every time.
-    align = _align_remembered if len(places) == 1 else _align_slices
-    is_other = doc_id != source_id or digest != source_digest
-    passages, hashes, starts, is_open = align(
-        rules, own_codes, source_codes, tuple(zip(*chain, *charges)), is_other
-    )
-    if passages or starts:
-        placed = [
-            (start + shift, end + shift, source_id, first + source_shift, last + source_shift, n)
-            for start, end, first, last, n in passages
-        ]
-        yield doc_id, digest, placed, hashes, [start + shift for start in starts], is_open
-
-
-def _align_slices(
-    rules: PassageRules, own_codes: bytes, source_codes: bytes, anchors: tuple, is_other: bool
-) -> tuple[list[Alignment], list[int], list[int], list[bool]]:
-    """The passages, and for each unexplained window its hash, its start and whether it is uncut."""
-    words, source, size = array("H", own_codes), array("H", source_codes), rules.min_words
-    chain = [anchor[:2] for anchor in anchors]
-    passages = [
-        found
-        for found in (align_chain(words, source, chain) if is_other else ())
-        if found.end - found.start >= size and found.similarity >= rules.min_similarity
-    ]
-    unexplained = []
-    for place, source_place, lead, windows, crowded in anchors:
-        starts, diagonal = range(place - lead, place - lead + windows), source_place - place
-        exact = _equal_windows(words, source, starts, diagonal, size)
-        if is_other and exact and not _covers(passages, exact[0], exact[-1] + size):
-            ends = exact[0], exact[-1] + size
-            passages.append(Alignment(*ends, *(end + diagonal for end in ends), edits=0))
-        if crowded and len(exact) < windows:
-            unexplained += [start for start in starts if start not in exact]
-
-    hashes = [xxh64_intdigest(words[start : start + size]) - (1 << 63) for start in unexplained]
-    is_open = [not _covers(passages, start, start + size) for start in unexplained]
-    return passages, hashes, unexplained, is_open
-
-
-_align_remembered = lru_cache(_REMEMBERED_ALIGNMENTS)(_align_slices)
-
-
-def _equal_windows(words: array, source: array, starts: range, diagonal: int, size: int) -> range:
-    """The ``starts`` of windows that equal the source's. They overlap, so they are consecutive."""
-
-    def equal(start: int, end: int) -> bool:
-        return start + diagonal >= 0 and words[start:end] == source[start + diagonal : end + diagonal]
-
-    if not starts or equal(starts[0], starts[-1] + size):
-        return starts
-    if not equal(starts[-1], starts[0] + size):
-        return range(0)
-    found = [start for start in starts if equal(start, start + size)]
-    return range(found[0], found[-1] + 1) if found else range(0)
-
-
-def _covers(passages: list[Alignment], start: int, end: int) -> bool:
-    for found in passages:
-        if found.start <= start and end <= found.end:
-            return True
-    return False
-
-
-def _exact_runs(rules: PassageRules, doc_id, digest, source_id, _, places, source_places) -> Iterator:
+def _exact_runs(
+    rules: PassageRules, doc_id, digest, source_id, _, places, source_places
+) -> Iterator:
     """Merge the equal windows of two documents that continue each other into passages."""
     passages = []
     for place, source_place in zip(places, source_places):
@@ -343,15 +189,16 @@ def _exact_runs(rules: PassageRules, doc_id, digest, source_id, _, places, sourc
 
 
 def _cut_texts(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    results = list(map(_cut_text, as_list(texts), starts.to_pylist(), ends.to_pylist()))
+    results = list(map(_cut_text, as_list(texts.cast(pa.binary())), as_list(starts), as_list(ends)))
     return pa.array(results, pa.struct({"text": pa.string(), "words": pa.int64()}))
 
 
-def _cut_text(text: str | None, starts: list[int], ends: list[int]) -> tuple[str | None, int]:
+def _cut_text(text: bytes | None, starts: list[int], ends: list[int]) -> tuple[bytes | None, int]:
     """Remove sorted spans of words with the white space after them, and count the words."""
     if text is None:
         return None, 0
-    places = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    is_space = _SPACES.take(np.frombuffer(b" " + text, np.uint8))
+    places = np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(text))
     kept, resume, done, removed = [], 0, 0, 0
     for start, end in zip(starts, ends):
         if end > done:
@@ -359,4 +206,4 @@ def _cut_text(text: str | None, starts: list[int], ends: list[int]) -> tuple[str
             removed += end - max(start, done)
             resume, done = places[end], end
     rest = text[resume:]
-    return "".join(kept) + rest if rest else "".join(kept).rstrip(" \t\n\v\f\r"), removed
+    return b"".join(kept) + rest if rest else b"".join(kept).rstrip(), removed

@@ -54,6 +54,7 @@ def map_batches(
     arrow = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
+        _reuse_freed_memory()
         for columns in function(batches):
             yield pa.record_batch([columns[name] for name in arrow.names], schema=arrow)
 
@@ -61,10 +62,13 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply ``function`` to batches that hold about the same number of bytes of ``text``."""
-    return map_batches(rows, lambda batches: map(function, balanced_by_bytes(batches)), schema)
+    """Apply ``function`` to batches that hold about ``limit`` bytes of ``text`` each."""
+    return map_batches(rows, lambda given: map(function, balanced_by_bytes(given, limit)), schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -121,3 +125,11 @@ def staged(rows: DataFrame, label: str, **options: str) -> DataFrame:
     path = work_folder(rows.sparkSession, label)
     rows.write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _reuse_freed_memory() -> None:
+    """Let one batch take over the memory of the one before, instead of faulting in new pages.
+
+    glibc hands freed arrays back to the system unless it has seen a larger one, of up to 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
