@@ -27,6 +27,8 @@ SAMPLE_SCHEMA = (
     "doc_id long, rank int, n_tokens long, ids binary, log_prob double, perturbed_score double,"
     " log_inclusion double, round_trip boolean"
 )
+# A lattice takes about 60 times the memory of its texts.
+_LATTICE_TEXT_BYTES = 768 << 10
 
 
 def sample_segmentations(
@@ -63,7 +65,7 @@ def sample_segmentations(
         }
 
     keyed = texts_of(documents).withColumn("key", F.xxhash64(F.lit(seed).cast("long"), "doc_id"))
-    return map_texts(keyed, sample, SAMPLE_SCHEMA)
+    return map_texts(keyed, sample, SAMPLE_SCHEMA, _LATTICE_TEXT_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", name: str = "text") -> DataFrame:
@@ -103,7 +105,7 @@ def draw(lattice: Lattice, keys: list[int], samples: int) -> list[list[Sample]]:
 
 
 class _Branch(NamedTuple):
-    """The paths that start with the edges ``prefix``, except that of the dive ``excluded``, if any."""
+    """The paths that start with the edges ``prefix``, except that of the dive ``excluded``."""
 
     prefix: tuple[int, ...]
     log_prefix: float
