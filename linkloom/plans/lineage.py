@@ -7,6 +7,7 @@ later decide whether a table may be broadcast.
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.plans.limits import group_rows
 from linkloom.plans.settings import in_session, planned_here
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -107,6 +109,19 @@ def project(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return selected
 
 
+def compacted(frame: DataFrame, least_tasks: int | None = None) -> DataFrame:
+    """Materialize ``frame``, and read it back in no more tasks than its rows are worth.
+
+    A checkpoint keeps the partitions of the stage that wrote it, however few rows were left by
+    then, and each would cost a task in every later scan. ``least_tasks`` defaults to one per core.
+    """
+    stored, spark = materialize(frame), frame.sparkSession
+    needed = math.ceil(row_count(stored) / group_rows(spark))
+    merged = stored.coalesce(max(needed, least_tasks or spark.sparkContext.defaultParallelism))
+    _sizes[merged] = _sizes[stored]
+    return merged
+
+
 def measured_size(frame: DataFrame) -> Size | None:
     """Return the size of a materialized frame, or None for any other."""
     return _sizes.get(frame)

@@ -210,3 +210,12 @@ def test_overlaps_are_exact_at_any_limits(spark, narrow, signature, min_shared,
     rows = frame(spark, sorted(pairs), "page_id long, feature long")
     ids = subjects and ids_of(spark, subjects)
     assert rows_of(top_overlaps(rows, 3, min_shared, ids, narrow, signature)) == expected
+
+
+@pytest.mark.parametrize("limit, tasks", [("1000", 2), ("20", 5)])
+def test_a_compacted_checkpoint_has_as_many_tasks_as_its_rows_need(spark, limit, tasks):
+    with settings(spark, {GROUP_ROWS: limit}):
+        stored = lineage.compacted(spark.range(100, numPartitions=20), least_tasks=2)
+    assert stored.select(F.spark_partition_id()).distinct().count() == tasks
+    assert rows_of(stored) == [(number,) for number in range(100)]
+    assert lineage.materialize(stored) is stored
