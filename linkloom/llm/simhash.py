@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from linkloom.llm.arrays import as_list
+from linkloom.llm.clusters import cluster_labels
 from linkloom.llm.runtime import Columns, join_back, map_texts, texts_of
-from linkloom.operators.components import component_labels
-from linkloom.plans.lineage import materialize, row_count
+from linkloom.plans.lineage import compacted, materialize, row_count
 from linkloom.plans.ordering import first_per_group
-from linkloom.plans.skew import join_groups
+from linkloom.plans.skew import join_groups, lookup
 
 BITS = 64
 HASH_SEED = 42
@@ -41,19 +41,11 @@ def near_duplicate_groups(
     the group's fingerprints. Equal fingerprints are merged before any join, so a group of copies
     costs one row however large it is.
     """
-    prints = materialize(fingerprint_documents(documents, shingle_words))
-    firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = materialize(close_fingerprints(firsts.select("fingerprint"), max_distance))
-    labels = component_labels(links).withColumnRenamed("page_id", "fingerprint")
-    labelled = materialize(
-        firsts.join(labels, "fingerprint", "left").withColumn(
-            "label", F.coalesce("label", "fingerprint")
-        )
+    labelled = _labelled(documents, shingle_words, max_distance)
+    names = _shared_groups(labelled, F.min("doc_id").alias("first_id"))
+    return lookup(labelled, names, "label", "left").selectExpr(
+        "doc_id", "digest", "fingerprint", "coalesce(first_id, doc_id) AS component_id", "label"
     )
-    # Stored first, as Spark splits a skewed join only if neither side is an aggregate.
-    names = materialize(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")))
-    named = labelled.join(names, "label").select("fingerprint", "component_id", "label")
-    return prints.join(named, "fingerprint").select(*prints.columns, "component_id", "label")
 
 
 def drop_near_duplicates(
@@ -63,9 +55,12 @@ def drop_near_duplicates(
 
     Of repeated rows exactly one stays, too.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = first_per_group(groups, ["label"], [F.asc_nulls_last("doc_id"), "digest"])
-    kept = join_back(documents, F.xxhash64("text"), firsts.select("doc_id", "digest"), "semi")
+    labelled = _labelled(documents, shingle_words, max_distance)
+    place = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "digest")
+    firsts = _shared_groups(labelled, F.min(place).alias("first"))
+    placed = lookup(labelled, firsts, "label", "left")
+    keys = placed.where(F.isnull("first") | (F.col("first") == place)).select("doc_id", "digest")
+    kept = join_back(documents, F.xxhash64("text"), keys, "semi")
     return first_per_group(kept, ["key"], [F.hash(F.col("row").cast("string"))]).select("row.*")
 
 
@@ -100,26 +95,40 @@ def close_fingerprints(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must lie between 0 and {BITS - 1}, not {max_distance}.")
-    members, pairs = _bucket_members(prints, max_distance), []
+    members, settled = _bucket_members(prints, max_distance), []
     parts, digit = max(max_distance + 1, 2), 1
     while True:
-        members = materialize(members)
-        sizes = members.groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > bucket_limit))
+        members = compacted(members)
+        crowded = compacted(members.groupBy("bucket").count().where(F.col("count") > bucket_limit))
         if not row_count(crowded) or digit * (parts - 1) >= BITS:
-            pairs.append(_verified(members, max_distance, tiled=row_count(crowded) > 0))
-            return reduce(DataFrame.union, pairs).distinct()
-        pairs.append(_verified(members.join(crowded, "bucket", "anti"), max_distance))
+            buckets = reduce(DataFrame.unionByName, settled, members)
+            return _verified(buckets, max_distance, tiled=row_count(crowded) > 0).distinct()
+        settled.append(lookup(members, crowded, "bucket", "anti"))
         masks = _masks(np.arange(BITS) // digit % parts)
         finer = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
         members = (
-            members.join(crowded, "bucket", "semi")
+            lookup(members, crowded, "bucket", "semi")
             .withColumn("mask", F.explode(masks))
             .select(finer.alias("bucket"), "side", "fingerprint")
         )
         digit *= parts
 
 
+def _labelled(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The fingerprinted rows, with one fingerprint of their group as its ``label``."""
+    prints = compacted(fingerprint_documents(documents, shingle_words))
+    different = compacted(prints.select("fingerprint").distinct())
+    labels = cluster_labels(close_fingerprints(different, max_distance))
+    linked = lookup(prints, labels, {"fingerprint": "node"}, "left")
+    return materialize(linked.withColumn("label", F.coalesce("label", "fingerprint")))
+
+
+def _shared_groups(labelled: DataFrame, first: Column) -> DataFrame:
+    """The aggregate ``first`` for every label of several rows. Most rows stand alone."""
+    groups = labelled.groupBy("label").agg(first, F.count("*").alias("rows"))
+    return compacted(groups.where("rows > 1").drop("rows"))
+
+
 def _bucket_members(prints: DataFrame, max_distance: int) -> DataFrame:
     """``(bucket, side, fingerprint)``: one bucket per segment value and per pair of neighbours.
 
