@@ -32,6 +32,8 @@ _MEASURE_SCHEMA = (
     " n_dup_lines long, n_repeat_words long, chars_per_token double, byte_fallback_share double,"
     " token_entropy double, digest long"
 )
+# Measuring takes arrays many times the size of the texts. Small ones reuse the same memory.
+_BYTES_AT_ONCE = 512 << 10
 # Measures of shorter texts scatter more, and their bands are widened accordingly.
 _STEADY_WORDS = 200
 _DEVIATIONS_PER_QUARTILE_RANGE = 1.349
@@ -128,7 +130,7 @@ def measure_quality(documents: DataFrame, tokenizers: Sequence[str]) -> DataFram
         }
 
     keyed = documents.select("doc_id", "text", _lang(documents), _digest(documents).alias("digest"))
-    return map_texts(texts_of(keyed, "lang", "digest"), measure, _MEASURE_SCHEMA)
+    return map_texts(texts_of(keyed, "lang", "digest"), measure, _MEASURE_SCHEMA, _BYTES_AT_ONCE)
 
 
 def _lang(documents: DataFrame) -> Column:
