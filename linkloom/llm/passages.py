@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat, exactly or nearly, an earlier document.
 
-1. **Seed.** Each text is reduced to its minimizers: the smallest k-mer of every window of words.
+1. **Seed.** Every k-mer of a text's words is a seed.
 2. **Join.** Every occurrence of a shared seed is anchored to the seed's first occurrence, so a
    passage in a million documents costs a million anchors, not their square.
 3. **Chain.** The anchors between two documents are chained in order, with a cost for gaps.
@@ -33,7 +33,7 @@ from linkloom.llm.runtime import (
     staged,
     texts_of,
 )
-from linkloom.llm.seeding import CODE_TYPE, PassageRules, minimizers, word_codes
+from linkloom.llm.seeding import CODE_TYPE, PassageRules, all_seeds, word_codes
 from linkloom.llm.verification import verify_chains
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import first_per_group
@@ -109,7 +109,7 @@ def _find_passages(codes: DataFrame, rules: PassageRules) -> DataFrame:
         for batch in balanced_by_bytes(batches, _CODE_BYTES_AT_ONCE, column):
             yield function(rules, batch)
 
-    seeds = map_batches(codes, partial(in_slices, minimizers, "codes"), _SEED_SCHEMA)
+    seeds = map_batches(codes, partial(in_slices, all_seeds, "codes"), _SEED_SCHEMA)
     chains = map_rows(_by_pair(_anchors(seeds), _ANCHOR), partial(_chains, rules), _CHAIN_SCHEMA)
 
     # Both joins take the very same table, so Spark shuffles it once.

@@ -21,36 +21,35 @@ from linkloom.llm.runtime import Columns
 CODE_TYPE = np.dtype("<u2")
 
 _PLACE_BITS = np.uint64((1 << 32) - 1)
+_SPARE_WORDS = 20
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a repeated passage, and how densely texts are seeded.
+    """What counts as a repeated passage, and how texts are seeded.
 
     Attributes:
         min_words: The length of the shortest passage.
         min_similarity: The least share of its words that align without an edit.
-        seed_words: The length of a k-mer.
-        seed_window: One k-mer of every so many in a row is a seed.
+        seed_words: The length of a k-mer. Every k-mer is a seed.
         gap_cost: What a chain pays per word between two anchors, each of which earns 1.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
     seed_words: int = 5
-    seed_window: int = 20
     gap_cost: float = 0.005
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1 or not 0 <= self.seed_window - 1 <= self.min_words - self.seed_words:
-            raise ValueError("The shortest passage must hold a whole window of seeds.")
+        if not 1 <= self.seed_words <= self.min_words:
+            raise ValueError("The shortest passage must hold a whole seed.")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("The least similarity must lie above 0 and at most at 1.")
 
     @property
     def flank(self) -> int:
         """The number of words fetched on either side of a chain."""
-        return self.min_words + self.seed_window
+        return self.min_words + _SPARE_WORDS
 
 
 def word_codes(batch: pa.RecordBatch) -> Columns:
@@ -61,11 +60,11 @@ def word_codes(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "digest": batch["digest"], "codes": codes.to_binary()}
 
 
-def minimizers(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
-    """The seeds of a batch of documents.
+def all_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
+    """Every k-mer of a batch of documents, since a fuzzy copy may keep only one of them.
 
-    Every full-length window is in the charge of its smallest k-mer, which is always a seed. A seed
-    has ``windows`` of them, the first of which starts ``lead`` words before it.
+    Every full-length window is in the charge of its smallest k-mer. A seed has ``windows`` of them,
+    the first of which starts ``lead`` words before it.
     """
     codes = Ragged.of_bytes(batch["codes"], CODE_TYPE)
     owners = codes.owners()
@@ -78,11 +77,9 @@ def minimizers(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
 
     # A key is a hash followed by its place, so that of equal hashes the first is the smallest.
     keys = kmers & ~_PLACE_BITS | np.arange(len(kmers), dtype=np.uint64)
-    _slide_minimum(keys, 1, rules.seed_window)
-    places = (keys[room >= rules.seed_window] & _PLACE_BITS).view(np.int64)
-    places = places[np.diff(places, prepend=-1) > 0]
+    places = np.flatnonzero(room > 0)
     full_width = rules.min_words - rules.seed_words + 1
-    _slide_minimum(keys, rules.seed_window, full_width)
+    _slide_minimum(keys, 1, full_width)
     starts = np.flatnonzero(room >= full_width)
     in_charge, starts = (keys[starts] & _PLACE_BITS).view(np.int64), np.append(starts, 0)
     first = np.searchsorted(in_charge, places)

@@ -1,6 +1,6 @@
 """Comparing the words around a batch of chains with those of their sources.
 
-Most chains are a lone anchor in a common line. All anchors are therefore first extended exactly, as
+Most chains are one short run in a common line. All anchors are therefore first extended exactly, as
 arrays, and only the chains that could still hold a passage are aligned one by one.
 """
 
@@ -76,7 +76,7 @@ def verify_chains(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     at, chains = own.anchors.values, own.chains
     behind, ahead = (_equal_words(own, source, size, forward) for forward in (False, True))
 
-    promising = is_other & _could_hold_a_passage(own, source, behind + ahead, size)
+    promising = is_other & _could_hold_a_passage(own, source, behind, ahead, size)
     aligned = list(_aligned(rules, own, source, np.flatnonzero(promising)))
     is_open = np.ones(len(own.words.values), bool)
     for _, start, end, *_ in aligned:
@@ -115,10 +115,15 @@ def _equal_words(own: _Side, source: _Side, limit: int, forward: bool) -> np.nda
     return np.minimum(equal, np.minimum(room, other_room))
 
 
-def _could_hold_a_passage(own: _Side, source: _Side, runs: np.ndarray, size: int) -> np.ndarray:
-    """False for a lone anchor in a short exact run, if no other run could pay for going on."""
-    runs = runs[own.anchors.offsets[:-1]]
-    could = (own.anchors.lengths > 1) | (runs >= size)
+def _could_hold_a_passage(
+    own: _Side, source: _Side, behind: np.ndarray, ahead: np.ndarray, size: int
+) -> np.ndarray:
+    """False for a chain within one short exact run, if no other run could pay for going on."""
+    sides = own, source
+    first, last = own.anchors.offsets[:-1], own.anchors.offsets[1:] - 1
+    span, source_span = (side.anchors.values[last] - side.anchors.values[first] for side in sides)
+    runs = (behind + ahead)[first]
+    could = (span != source_span) | (span >= ahead[first]) | (runs >= size)
     doubtful = np.flatnonzero(~could)
     offered, sought = own.paying_runs(doubtful).values, source.paying_runs(doubtful)
     candidates = np.flatnonzero(_sieve(sought.values, offered))

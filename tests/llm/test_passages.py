@@ -26,6 +26,18 @@ def numbered(prefix, count):
     return [f"{prefix}{number}" for number in range(count)]
 
 
+def edited(words, places, mark="x"):
+    return [word + mark if place in places else word for place, word in enumerate(words)]
+
+
+def passages_in(spark, texts):
+    rows = [(key, " ".join(words)) for key, words in enumerate(texts)]
+    cut = cut_repeated_passages(documents_of(spark, rows))
+    passages = dict(cut.select("row.doc_id", "passages").collect())
+    assert_whole_and_sound(rows, passages)
+    return [passages[key] for key, _ in rows]
+
+
 def assert_whole_and_sound(rows, passages):
     """Every exact repeat of 50 words is covered, and every passage is like its source."""
     words, seen = {key: words_of(ascii_lower(text)) for key, text in sorted(rows)}, set()
@@ -99,6 +111,18 @@ def test_earlier_fragments_hide_no_repeat(spark):
     assert_whole_and_sound(rows, passages)
 
 
+def test_every_planted_fuzzy_copy_is_found(spark):
+    rng, texts = random.Random(0), []
+    for number in range(200):
+        size, step = rng.randint(50, 100), rng.choice([0, 6, 7, 10])
+        inner = range(5, size - 5)
+        places = inner[::step] if step else rng.sample(inner, size // 5)
+        original = numbered(f"p{number}w", size)
+        texts += [original, edited(original, places)]
+    spans = [[found[:2] for found in own] for own in passages_in(spark, texts)]
+    assert sum(spans[key] == [(0, len(texts[key]))] for key in range(1, 400, 2)) == 200
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark, no_documents):
     copy = (20, f"Own words.\n{prose(3, 90)}\n")
     unnamed = (None, prose(3, 90))
