@@ -7,16 +7,16 @@ greedy alignment of Z. Zhang et al., "A Greedy Algorithm for Aligning DNA Sequen
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from functools import cache
+from itertools import count, pairwise, product
 from typing import NamedTuple
 
-# A chain is broken where the words between two anchors need more edits than this.
-MAX_GAP_EDITS = 12
 # Beyond the outermost anchors, an edit must be paid for by this many matching words.
 PAYING_RUN = 4
 _MAX_SCORE_DROP = 12
 # A match that goes on for longer than this holds further anchors, which are extended in turn.
 _EXTENSION_WORDS = 256
+_NO_EXTENSION = (0, 0, 0)
 
 Anchor = tuple[int, int]
 Words = Sequence[int]
@@ -90,37 +90,83 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[An
     return chains
 
 
-def align_chain(words: Words, source: Words, chain: list[Anchor]) -> Iterator[Alignment]:
-    """Align the gaps between anchors, and extend each unbroken stretch at both ends."""
-    (start, source_start), edits = chain[0], 0
-    for (end, source_end), following in zip(chain, [*chain[1:], None]):
-        if following:
-            gap = words[end : following[0]], source[source_end : following[1]]
-            if (needed := edit_distance(*gap, MAX_GAP_EDITS)) is not None:
-                edits += needed
-                continue
-        left = _extension(_before(words, start), _before(source, source_start))
-        right = _extension(_after(words, end), _after(source, source_end))
-        yield Alignment(
-            start - left[0],
-            end + right[0],
-            source_start - left[1],
-            source_end + right[1],
-            edits + left[2] + right[2],
-        )
-        if following:
-            (start, source_start), edits = following, 0
+def align_chain(
+    words: Words, source: Words, chain: list[Anchor], min_words: int, min_similarity: float
+) -> Iterator[Alignment]:
+    """The longest stretches of a chain that are similar enough as a whole, whatever their gaps."""
+    runs = _exact_runs(words, source, chain)
+    # No passage within these words can afford this many edits.
+    too_many, edits = int((1 - min_similarity) * max(len(words), len(source))) + 2, [0]
+    for run, later in pairwise(runs):
+        gap = words[run.end : later.start], source[run.source_end : later.source_start]
+        needed = edit_distance(*gap, too_many)
+        edits.append(edits[-1] + (too_many if needed is None else needed))
+
+    @cache
+    def ahead(run: Alignment) -> tuple[int, int, int]:
+        return _extension(_after(words, run.end), _after(source, run.source_end))
+
+    def stretches(first: int, done: int) -> Iterator[Alignment]:
+        head, behind = runs[first], _NO_EXTENSION
+        if head.end > done:
+            behind = _extension(_before(words, head.start), _before(source, head.source_start))
+        for last in reversed(range(first, len(runs))):
+            if (tail := runs[last]).end <= done:
+                return
+            for left, right in product((behind, _NO_EXTENSION), (ahead(tail), _NO_EXTENSION)):
+                yield Alignment(
+                    head.start - left[0],
+                    tail.end + right[0],
+                    head.source_start - left[1],
+                    tail.source_end + right[1],
+                    edits[last] - edits[first] + left[2] + right[2],
+                )
+
+    done = 0
+    for first in range(len(runs)):
+        for found in stretches(first, done):
+            if found.end - found.start >= min_words and found.similarity >= min_similarity:
+                yield found
+                done = found.end
+                break
 
 
 def edit_distance(first: Words, second: Words, limit: int) -> int | None:
-    """The fewest insertions, deletions and substitutions, or None if that is over ``limit``."""
-    if first == second:
-        return 0
-    if abs(len(first) - len(second)) <= limit:
-        for edits, front in enumerate(islice(_fronts(first, second), limit + 1)):
-            if front.get(len(second) - len(first)) == len(first):
-                return edits
-    return None
+    """The fewest insertions, deletions and substitutions, or None if that is over ``limit``.
+
+    A column of the table is held as the bits of its steps up and down (G. Myers, 1999).
+    """
+    if abs(len(first) - len(second)) > limit:
+        return None
+    places = {}
+    for place, word in enumerate(first):
+        places[word] = places.get(word, 0) | 1 << place
+    full = (1 << len(first)) - 1
+    up, down = full, 0
+    for word in second:
+        equal = places.get(word, 0) | down
+        level = ((equal & up) + up ^ up) | equal
+        grown, shrunk = (down | ~(level | up)) << 1 | 1, (up & level) << 1
+        up, down = (shrunk | ~(level | grown)) & full, grown & level & full
+    edits = len(second) + up.bit_count() - down.bit_count()
+    return edits if edits <= limit else None
+
+
+def _exact_runs(words: Words, source: Words, chain: list[Anchor]) -> list[Alignment]:
+    """The equal words around the anchors, as runs that overlap in neither text."""
+    runs, done, source_done = [], 0, 0
+    for place, source_place in chain:
+        shift = source_place - place
+        least, most = max(done, source_done - shift), min(len(words), len(source) - shift)
+        start = end = max(place, least)
+        while end < most and words[end] == source[end + shift]:
+            end += 1
+        if end > start:
+            while start > least and words[start - 1] == source[start - 1 + shift]:
+                start -= 1
+            runs.append(Alignment(start, end, start + shift, end + shift, 0))
+            done, source_done = end, end + shift
+    return runs
 
 
 def _before(words: Words, place: int) -> Words:

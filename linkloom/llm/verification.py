@@ -155,11 +155,8 @@ def _passages(
     rules: PassageRules, codes: bytes, others: bytes, places: tuple, other_places: tuple
 ) -> list[Alignment]:
     words, source = (np.frombuffer(side, CODE_TYPE).tolist() for side in (codes, others))
-    return [
-        found
-        for found in align_chain(words, source, list(zip(places, other_places)))
-        if found.end - found.start >= rules.min_words and found.similarity >= rules.min_similarity
-    ]
+    chain = list(zip(places, other_places))
+    return list(align_chain(words, source, chain, rules.min_words, rules.min_similarity))
 
 
 _remembered_passages = lru_cache(maxsize=4096)(_passages)

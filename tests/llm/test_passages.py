@@ -123,6 +123,20 @@ def test_every_planted_fuzzy_copy_is_found(spark):
     assert sum(spans[key] == [(0, len(texts[key]))] for key in range(1, 400, 2)) == 200
 
 
+def test_a_gap_may_be_as_long_as_the_similarity_allows(spark):
+    texts = []
+    for number, gaps in enumerate([(0, 13), (13, 0), (13, 13), (0, 22), (0, 23)]):
+        head, tail = numbered(f"h{number}w", 45), numbered(f"t{number}w", 45)
+        texts += [[*head, *numbered(f"g{number}{n}w", gap), *tail] for n, gap in enumerate(gaps)]
+    assert passages_in(spark, texts)[1::2] == [
+        [(0, 103, 0, 0, 90, 13)],
+        [(0, 90, 2, 0, 103, 13)],
+        [(0, 103, 4, 0, 103, 13)],
+        [(0, 112, 6, 0, 90, 22)],
+        [],
+    ]
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark, no_documents):
     copy = (20, f"Own words.\n{prose(3, 90)}\n")
     unnamed = (None, prose(3, 90))
