@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import count, pairwise, product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 # Beyond the outermost anchors, an edit must be paid for by this many matching words.
 PAYING_RUN = 4
 _MAX_SCORE_DROP = 12
-# A match that goes on for longer than this holds further anchors, which are extended in turn.
-_EXTENSION_WORDS = 256
 _NO_EXTENSION = (0, 0, 0)
 
 Anchor = tuple[int, int]
 Words = Sequence[int]
+# Whether the text and its source have further words beyond those given.
+More = tuple[bool, bool]
+
+
+class OutOfWords(Exception):
+    """An alignment has reached the edge of an excerpt whose text goes on."""
 
 
 class Alignment(NamedTuple):
@@ -91,9 +95,18 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[An
 
 
 def align_chain(
-    words: Words, source: Words, chain: list[Anchor], min_words: int, min_similarity: float
+    words: Words,
+    source: Words,
+    chain: list[Anchor],
+    min_words: int,
+    min_similarity: float,
+    more_before: More = (False, False),
+    more_after: More = (False, False),
 ) -> Iterator[Alignment]:
-    """The longest stretches of a chain that are similar enough as a whole, whatever their gaps."""
+    """The longest stretches of a chain that are similar enough as a whole, whatever their gaps.
+
+    Raises :class:`OutOfWords` if they cannot be told without the words before or after.
+    """
     runs = _exact_runs(words, source, chain)
     # No passage within these words can afford this many edits.
     too_many, edits = int((1 - min_similarity) * max(len(words), len(source))) + 2, [0]
@@ -104,12 +117,13 @@ def align_chain(
 
     @cache
     def ahead(run: Alignment) -> tuple[int, int, int]:
-        return _extension(_after(words, run.end), _after(source, run.source_end))
+        return _extension(words[run.end :], source[run.source_end :], more_after)
 
     def stretches(first: int, done: int) -> Iterator[Alignment]:
         head, behind = runs[first], _NO_EXTENSION
         if head.end > done:
-            behind = _extension(_before(words, head.start), _before(source, head.source_start))
+            backwards = words[: head.start][::-1], source[: head.source_start][::-1]
+            behind = _extension(*backwards, more_before)
         for last in reversed(range(first, len(runs))):
             if (tail := runs[last]).end <= done:
                 return
@@ -169,51 +183,29 @@ def _exact_runs(words: Words, source: Words, chain: list[Anchor]) -> list[Alignm
     return runs
 
 
-def _before(words: Words, place: int) -> Words:
-    return words[max(place - _EXTENSION_WORDS, 0) : place][::-1]
-
-
-def _after(words: Words, place: int) -> Words:
-    return words[place : place + _EXTENSION_WORDS]
-
-
-def _extension(first: Words, second: Words) -> tuple[int, int, int]:
-    """The lengths of the two prefixes that align best, and their edits."""
-    best_score, best = 0, (0, 0, 0)
-    for edits, front in enumerate(_fronts(first, second)):
-        reached, diagonal = max((min(at, at + shift), shift) for shift, at in front.items())
-        score = reached - PAYING_RUN * edits
-        if score > best_score:
-            best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
-        attainable = min(len(first), len(second)) - PAYING_RUN * (edits + 1)
-        if score < best_score - _MAX_SCORE_DROP or attainable <= best_score:
-            break
-        if not edits and not _share_a_paying_run(first[reached:], second[reached:]):
-            break
-    return best
-
-
-def _share_a_paying_run(first: Words, second: Words) -> bool:
-    """Whether any run of equal words is long enough to make up for an edit."""
-
-    def runs(words: Words) -> Iterator[tuple]:
-        return zip(*[words[skip:] for skip in range(PAYING_RUN)])
+def _extension(first: Words, second: Words, more: More) -> tuple[int, int, int]:
+    """The lengths of the two prefixes that align best, and their edits.
 
-    return not set(runs(first)).isdisjoint(runs(second))
-
-
-def _fronts(first: Words, second: Words) -> Iterator[dict[int, int]]:
-    """For 0, 1, ... edits, how far into ``first`` each diagonal gets.
-
-    On diagonal ``d``, place ``p`` of ``first`` faces place ``p + d`` of ``second``.
+    ``front`` says how far into ``first`` each diagonal gets, until its score has dropped. On
+    diagonal ``d``, place ``p`` of ``first`` faces place ``p + d`` of ``second``.
     """
-    front = {0: -1}
-    for edits in count():
-        former, front = front.get, {}
-        for shift in range(-min(edits, len(first)), min(edits, len(second)) + 1):
+    best_score, best, edits, front = 0, _NO_EXTENSION, 0, {0: 0}
+    while front:
+        following = {}
+        for shift, place in sorted(front.items(), reverse=True):
             last = min(len(first), len(second) - shift)
-            place = max(former(shift, -2) + 1, former(shift + 1, -2) + 1, former(shift - 1, -1))
+            if place > last:
+                continue
             while place < last and first[place] == second[place + shift]:
                 place += 1
-            front[shift] = min(place, last)
-        yield front
+            if (more[0] and place == len(first)) or (more[1] and place + shift == len(second)):
+                raise OutOfWords
+            score = min(place, place + shift) - PAYING_RUN * edits
+            if score > best_score:
+                best_score, best = score, (place, place + shift, edits)
+            if score >= best_score - _MAX_SCORE_DROP:
+                for diagonal, at in (shift - 1, place + 1), (shift, place + 1), (shift + 1, place):
+                    if at > following.get(diagonal, -1):
+                        following[diagonal] = at
+        front, edits = following, edits + 1
+    return best

@@ -4,7 +4,8 @@
 2. **Join.** Every occurrence of a shared seed is anchored to the seed's first occurrence, so a
    passage in a million documents costs a million anchors, not their square.
 3. **Chain.** The anchors between two documents are chained in order, with a cost for gaps.
-4. **Align.** Only the words around each chain are fetched and aligned.
+4. **Align.** The words around each chain are fetched and aligned. An alignment that reaches their
+   edge is made anew on the whole documents.
 5. **Check.** A seed's first document may hold the seed but not the passage. Where that could hide
    a repeat, the full-length windows around the seed are joined as seeds of their own. Hence every
    exact repeat of ``min_words`` words is found.
@@ -12,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -40,6 +41,8 @@ from linkloom.plans.ordering import first_per_group
 
 # Work on codes takes arrays many times their size, which should fit the processor's cache.
 _CODE_BYTES_AT_ONCE = 128 << 10
+# More words than a text of 2 GB, Spark's largest value, can hold.
+_ALL_WORDS = 1 << 30
 _SPACES = byte_set(b" \t\n\v\f\r")
 _DOCUMENT = ["doc_id", "digest"]
 _PAIR = [*_DOCUMENT, "source_id", "source_digest"]
@@ -54,7 +57,10 @@ _FOUND_SCHEMA = (
     "doc_id long, digest long, passages array<struct<start: int, end: int, source_id: long,"
     " source_start: int, source_end: int, edits: int>>"
 )
-_ALIGNED_SCHEMA = f"{_FOUND_SCHEMA}, seed array<long>, place array<int>, is_open array<boolean>"
+_ALIGNED_SCHEMA = (
+    f"{_FOUND_SCHEMA}, seed array<long>, place array<int>, is_open array<boolean>,"
+    f" unfinished array<struct<{_CHAIN_SCHEMA}>>"
+)
 
 
 def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -105,29 +111,44 @@ def _stored_codes(documents: DataFrame) -> tuple[Column, DataFrame]:
 
 
 def _find_passages(codes: DataFrame, rules: PassageRules) -> DataFrame:
-    def in_slices(function, column: str, batches: Batches) -> Iterator[Columns]:
-        for batch in balanced_by_bytes(batches, _CODE_BYTES_AT_ONCE, column):
-            yield function(rules, batch)
+    seeds = _map_codes(codes, partial(all_seeds, rules), "codes", _SEED_SCHEMA)
+    aligned = _align(_anchors(seeds), codes, rules)
+
+    windows = aligned.select(*_DOCUMENT, F.inline(F.arrays_zip("seed", "place", "is_open")))
+    hidden = _by_pair(_anchors(windows).where("is_open"), ["place", "source_place"])
+    exact = map_rows(hidden, partial(_exact_runs, rules), _FOUND_SCHEMA)
+    return aligned.select(exact.columns).union(exact)
+
+
+def _map_codes(rows: DataFrame, function: Callable, column: str, schema: str) -> DataFrame:
+    def in_slices(batches: Batches) -> Iterator[Columns]:
+        return map(function, balanced_by_bytes(batches, _CODE_BYTES_AT_ONCE, column))
 
-    seeds = map_batches(codes, partial(in_slices, all_seeds, "codes"), _SEED_SCHEMA)
-    chains = map_rows(_by_pair(_anchors(seeds), _ANCHOR), partial(_chains, rules), _CHAIN_SCHEMA)
+    return map_batches(rows, in_slices, schema)
 
+
+def _align(anchors: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFrame:
+    chains = map_rows(_by_pair(anchors, _ANCHOR), partial(_chains, rules), _CHAIN_SCHEMA)
+    near = _verify(chains, codes, rules, rules.flank)
+    unfinished = near.select(F.inline("unfinished"))
+    if unfinished.isEmpty():
+        return near
+    return near.union(_verify(unfinished, codes, rules, _ALL_WORDS))
+
+
+def _verify(chains: DataFrame, codes: DataFrame, rules: PassageRules, flank: int) -> DataFrame:
     # Both joins take the very same table, so Spark shuffles it once.
     codes = codes.toDF("owner_id", "owner_digest", "codes")
     fetched = (
         chains.join(codes, F.expr("owner_id = source_id AND owner_digest = source_digest"))
-        .select(*chains.columns, _around("source_place", rules.flank).alias("source"))
+        .select(*chains.columns, _around("source_place", flank).alias("source"))
         .join(codes, F.expr("owner_id = doc_id AND owner_digest = digest"))
-        .select(*chains.columns, _around("place", rules.flank).alias("words"), "source")
+        .select(*chains.columns, _around("place", flank).alias("words"), "source")
         .withColumn("is_other", F.expr("doc_id <> source_id OR digest <> source_digest"))
     )
-    verified = map_batches(fetched, partial(in_slices, verify_chains, "words"), _ALIGNED_SCHEMA)
-    aligned = staged(verified.where("size(passages) + size(seed) > 0"), "alignments")
-
-    windows = aligned.select(*_DOCUMENT, F.inline(F.arrays_zip("seed", "place", "is_open")))
-    hidden = _by_pair(_anchors(windows).where("is_open"), ["place", "source_place"])
-    exact = map_rows(hidden, partial(_exact_runs, rules), _FOUND_SCHEMA)
-    return aligned.select(exact.columns).union(exact)
+    verified = _map_codes(fetched, partial(verify_chains, rules, flank), "words", _ALIGNED_SCHEMA)
+    telling = verified.where("size(passages) + size(seed) + size(unfinished) > 0")
+    return staged(telling, "alignments")
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
@@ -161,7 +182,8 @@ def _by_pair(anchors: DataFrame, fields: list[str]) -> DataFrame:
 
 def _around(places: str, flank: int) -> Column:
     first = F.greatest(F.array_min(places) - flank, F.lit(0))
-    count = F.array_max(places) + flank - first
+    length = (F.octet_length("codes") / CODE_TYPE.itemsize).cast("int")
+    count = F.least(F.array_max(places) + flank, length) - first
     return F.col("codes").substr(1 + CODE_TYPE.itemsize * first, CODE_TYPE.itemsize * count)
 
 

@@ -48,7 +48,7 @@ class PassageRules:
 
     @property
     def flank(self) -> int:
-        """The number of words fetched on either side of a chain."""
+        """The number of words fetched at first on either side of a chain."""
         return self.min_words + _SPARE_WORDS
 
 

@@ -6,14 +6,13 @@ arrays, and only the chains that could still hold a passage are aligned one by o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from linkloom.llm.alignment import PAYING_RUN, Alignment, align_chain
+from linkloom.llm.alignment import PAYING_RUN, Alignment, OutOfWords, align_chain
 from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, offsets_of, scramble
 from linkloom.llm.runtime import Columns
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
@@ -27,6 +26,7 @@ class _Side:
     Attributes:
         origins: Where in ``words`` each chain's document would begin.
         anchors: Where in ``words`` each chain's anchors are.
+        more: Whether each chain's document may go on before, and after, its fetched words.
     """
 
     def __init__(self, codes: pa.Array, places: pa.Array, flank: int) -> None:
@@ -36,6 +36,8 @@ class _Side:
         skipped = np.maximum(given.values[given.offsets[:-1]] - flank, 0)
         self.origins = self.words.offsets[:-1] - skipped
         self.anchors = Ragged(self.origins[self.chains] + given.values, given.offsets)
+        after = self.words.offsets[1:] - self.anchors.values[given.offsets[1:] - 1]
+        self.more = np.column_stack([skipped > 0, after >= flank])
 
     def beside(self, width: int, forward: bool) -> tuple[np.ndarray, np.ndarray]:
         """``width`` words from each anchor on or back, and how many belong to its chain."""
@@ -60,15 +62,16 @@ class _Side:
         return self.words[chain].tobytes(), tuple(places.tolist())
 
 
-def verify_chains(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
+def verify_chains(rules: PassageRules, flank: int, batch: pa.RecordBatch) -> Columns:
     """Each chain's ``passages``, and the full-length windows that its source does not account for.
 
     Those are given by their hash as ``seed``, their ``place``, and ``is_open`` unless a passage
-    covers them. A chain within one document yields no passages, only windows.
+    covers them. A chain within one document yields no passages, only windows. One whose alignment
+    runs past the ``flank`` yields neither, and is handed back as ``unfinished``.
     """
     size = rules.min_words
-    own = _Side(batch["words"], batch["place"], rules.flank)
-    source = _Side(batch["source"], batch["source_place"], rules.flank)
+    own = _Side(batch["words"], batch["place"], flank)
+    source = _Side(batch["source"], batch["source_place"], flank)
     lead, windows, crowded = (
         np.asarray(batch[n].flatten()) for n in ("lead", "windows", "crowded")
     )
@@ -77,7 +80,7 @@ def verify_chains(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     behind, ahead = (_equal_words(own, source, size, forward) for forward in (False, True))
 
     promising = is_other & _could_hold_a_passage(own, source, behind, ahead, size)
-    aligned = list(_aligned(rules, own, source, np.flatnonzero(promising)))
+    aligned, finished = _aligned(rules, own, source, np.flatnonzero(promising))
     is_open = np.ones(len(own.words.values), bool)
     for _, start, end, *_ in aligned:
         is_open[start : end - size + 1] = False
@@ -85,18 +88,19 @@ def verify_chains(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     # An alignment may fail as a whole although a window in it is exact.
     first = at - np.minimum(lead, behind)
     last = at + np.minimum(windows - 1 - lead, ahead - size)
-    exact = np.flatnonzero((first <= last) & is_other[chains])
+    exact = np.flatnonzero((first <= last) & (is_other & finished)[chains])
     exact = exact[is_open[first[exact]] | is_open[last[exact]]]
     spans = np.stack([first[exact], last[exact] + size], axis=1)
     shifts = (source.anchors.values - at)[exact, None]
     rest = np.column_stack([chains[exact], spans, spans + shifts, np.zeros_like(exact)])
     found = np.concatenate([np.array(aligned, np.int64).reshape(-1, rest.shape[1]), rest])
 
-    counts = np.where(crowded & (last - first + 1 < windows), windows, 0)
+    counts = np.where(crowded & finished[chains] & (last - first + 1 < windows), windows, 0)
     anchor = np.repeat(np.arange(len(at)), counts)
     starts = (at - lead - offsets_of(counts)[:-1])[anchor] + np.arange(len(anchor))
     differs = (starts < first[anchor]) | (starts > last[anchor])
     starts, owners = starts[differs], chains[anchor[differs]]
+    given = batch.drop_columns(["words", "source", "is_other"]).to_struct_array()
     return {
         "doc_id": batch["doc_id"],
         "digest": batch["digest"],
@@ -104,6 +108,7 @@ def verify_chains(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
         "seed": _lists(_window_hashes(own.words.values, starts, size), owners, len(batch)),
         "place": _lists(starts - own.origins[owners], owners, len(batch)),
         "is_open": _lists(is_open[starts], owners, len(batch)),
+        "unfinished": _lists(given.filter(~finished), np.flatnonzero(~finished), len(batch)),
     }
 
 
@@ -140,23 +145,33 @@ def _sieve(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
     return marked.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64))
 
 
-def _aligned(rules: PassageRules, own: _Side, source: _Side, chains: np.ndarray) -> Iterator[tuple]:
-    """The chain of each passage, and its alignment in terms of all fetched words."""
+def _aligned(
+    rules: PassageRules, own: _Side, source: _Side, chains: np.ndarray
+) -> tuple[list[tuple], np.ndarray]:
+    """Each passage's chain and alignment among all fetched words, and which chains had enough."""
+    found, finished = [], np.ones(len(own.words), bool)
     shifts = own.words.offsets[chains].tolist(), source.words.offsets[chains].tolist()
     for chain, shift, offset in zip(chains.tolist(), *shifts):
         (codes, places), (others, other_places) = own.of_chain(chain), source.of_chain(chain)
+        more = zip(own.more[chain].tolist(), source.more[chain].tolist())
         # A text that repeats itself gives a lone anchor, with the same words around it, every time.
         align = _remembered_passages if len(places) == 1 else _passages
-        for start, end, first, last, edits in align(rules, codes, others, places, other_places):
-            yield chain, start + shift, end + shift, first + offset, last + offset, edits
+        try:
+            passages = align(rules, codes, others, places, other_places, *more)
+        except OutOfWords:
+            finished[chain] = False
+            continue
+        for start, end, first, last, edits in passages:
+            found.append((chain, start + shift, end + shift, first + offset, last + offset, edits))
+    return found, finished
 
 
 def _passages(
-    rules: PassageRules, codes: bytes, others: bytes, places: tuple, other_places: tuple
+    rules: PassageRules, codes: bytes, others: bytes, places: tuple, other_places: tuple, *more
 ) -> list[Alignment]:
     words, source = (np.frombuffer(side, CODE_TYPE).tolist() for side in (codes, others))
     chain = list(zip(places, other_places))
-    return list(align_chain(words, source, chain, rules.min_words, rules.min_similarity))
+    return list(align_chain(words, source, chain, rules.min_words, rules.min_similarity, *more))
 
 
 _remembered_passages = lru_cache(maxsize=4096)(_passages)

@@ -137,6 +137,14 @@ def test_a_gap_may_be_as_long_as_the_similarity_allows(spark):
     ]
 
 
+def test_a_passage_is_followed_far_beyond_its_seeds(spark):
+    original = numbered("p", 829)
+    # Only the middle keeps five words in a row.
+    copy = edited(original, {*range(4, 400, 5), *range(429, 829, 5)})
+    texts = [[*numbered("a", 30), *original], [*copy, *numbered("b", 90)]]
+    assert passages_in(spark, texts) == [[], [(0, 829, 0, 30, 859, 160)]]
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark, no_documents):
     copy = (20, f"Own words.\n{prose(3, 90)}\n")
     unnamed = (None, prose(3, 90))
