@@ -9,6 +9,8 @@
 5. **Check.** A seed's first document may hold the seed but not the passage. Where that could hide
    a repeat, the full-length windows around the seed are joined as seeds of their own. Hence every
    exact repeat of ``min_words`` words is found.
+6. **Search on.** An occurrence that no passage covers by then is held against all earlier ones of
+   its seed, and aligned with those whose surroundings are alike.
 """
 
 from __future__ import annotations
@@ -23,6 +25,13 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.alignment import collinear_chains
 from linkloom.llm.arrays import as_list, byte_set
+from linkloom.llm.partners import (
+    CONTEXT_SCHEMA,
+    PARTNER_SCHEMA,
+    align_partners,
+    contexts,
+    find_partners,
+)
 from linkloom.llm.runtime import (
     Batches,
     Columns,
@@ -112,12 +121,45 @@ def _stored_codes(documents: DataFrame) -> tuple[Column, DataFrame]:
 
 def _find_passages(codes: DataFrame, rules: PassageRules) -> DataFrame:
     seeds = _map_codes(codes, partial(all_seeds, rules), "codes", _SEED_SCHEMA)
-    aligned = _align(_anchors(seeds), codes, rules)
+    anchors = staged(_anchors(seeds), "anchors")
+    aligned = _align(anchors, codes, rules)
 
     windows = aligned.select(*_DOCUMENT, F.inline(F.arrays_zip("seed", "place", "is_open")))
     hidden = _by_pair(_anchors(windows).where("is_open"), ["place", "source_place"])
     exact = map_rows(hidden, partial(_exact_runs, rules), _FOUND_SCHEMA)
-    return aligned.select(exact.columns).union(exact)
+    found = aligned.select(exact.columns).union(staged(exact, "exact-passages"))
+    return found.union(_further_passages(_open_seeds(anchors, found, rules), codes, rules))
+
+
+def _open_seeds(anchors: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """All occurrences of the seeds that have one, in a later document, that no passage covers."""
+    passages = found.select(*_DOCUMENT, F.inline("passages"))
+    spans = passages.groupBy(_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    covered = f"exists(spans, span -> place BETWEEN span.start AND span.end - {rules.seed_words})"
+    is_open = f"(doc_id <> source_id OR digest <> source_digest) AND {covered} IS NOT TRUE"
+    marked = anchors.join(spans, _DOCUMENT, "left").withColumn("is_open", F.expr(is_open))
+    marked = staged(marked.select("seed", *_PAIR, "place", "source_place", "is_open"), "open-seeds")
+    firsts = marked.where("is_open").select("seed", "source_id", "source_digest", "source_place")
+    firsts = materialize(firsts.distinct())
+    later = marked.join(firsts, "seed", "semi").select("seed", *_DOCUMENT, "place", "is_open")
+    return later.union(firsts.withColumn("is_open", F.lit(False)))
+
+
+def _further_passages(occurrences: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that open occurrences share with any earlier occurrence of their seed."""
+    fields = ["seed", "place", "is_open"]
+    listed = occurrences.groupBy(_DOCUMENT).agg(F.collect_list(F.struct(fields)).alias("all"))
+    texts = listed.join(codes, _DOCUMENT).select(*_DOCUMENT, *(f"all.{n}" for n in fields), "codes")
+    around = map_rows(texts, partial(contexts, rules), CONTEXT_SCHEMA)
+    by_seed = around.repartition("seed").sortWithinPartitions("seed", *_DOCUMENT, "place")
+    anchors = map_batches(by_seed, partial(find_partners, rules), PARTNER_SCHEMA)
+    fetched = (
+        _by_pair(anchors, ["place", "source_place"])
+        .join(codes.toDF("source_id", "source_digest", "source"), ["source_id", "source_digest"])
+        .join(codes, _DOCUMENT)
+        .select(*_DOCUMENT, "source_id", "place", "source_place", "codes", "source")
+    )
+    return map_rows(fetched, partial(align_partners, rules), _FOUND_SCHEMA)
 
 
 def _map_codes(rows: DataFrame, function: Callable, column: str, schema: str) -> DataFrame:

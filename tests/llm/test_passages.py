@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from linkloom.llm import queries
 from linkloom.llm.alignment import collinear_chains, edit_distance
+from linkloom.llm.partners import contexts, find_partners
 from linkloom.llm.passages import cut_repeated_passages, drop_repeated_passages
+from linkloom.llm.seeding import PassageRules, word_codes
 from tests.brute_force import levenshtein
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -145,6 +148,38 @@ def test_a_passage_is_followed_far_beyond_its_seeds(spark):
     assert passages_in(spark, texts) == [[], [(0, 829, 0, 30, 859, 160)]]
 
 
+def test_earlier_fragments_and_variants_hide_no_fuzzy_copy(spark):
+    first, second, typos = numbered("p", 69), numbered("q", 69), range(6, 69, 7)
+    head, tail = numbered("h", 45), numbered("t", 45)
+    earlier = [first[start : start + 6] for start in range(0, 69, 7)] * 3
+    for number in range(20):
+        variant = edited(second, typos, f"v{number} y{number} z{number}")
+        earlier += [" ".join(variant).split(), head, tail]
+    originals = [first, second, [*head, *tail]]
+    copies = [edited(first, typos), edited(second, typos), [*head, *numbered("g", 13), *tail]]
+    key = len(earlier)
+    assert passages_in(spark, [*earlier, *originals, *copies])[-3:] == [
+        [(0, 69, key, 0, 69, 9)],
+        [(0, 69, key + 1, 0, 69, 9)],
+        [(0, 103, key + 2, 0, 90, 13)],
+    ]
+
+
+def test_stuttering_texts_meet_only_those_they_resemble():
+    rules, texts = PassageRules(), [[*["la"] * 35, *numbered(f"s{n}w", 30)] for n in range(40)]
+    texts.append(edited(texts[20], range(35, 60, 5)))
+    keys = range(len(texts))
+    batch = pa.record_batch({"doc_id": keys, "digest": keys, "text": list(map(" ".join, texts))})
+    rows = [
+        row
+        for key, codes in enumerate(word_codes(batch)["codes"].to_pylist())
+        for row in contexts(rules, key, 0, [7] * 31, range(31), [True] * 31, codes)
+    ]
+    names = ["seed", "doc_id", "digest", "place", "is_open", "words"]
+    (found,) = find_partners(rules, [pa.record_batch(list(zip(*sorted(rows))), names=names)])
+    assert set(zip(found["doc_id"].to_pylist(), found["source_id"].to_pylist())) == {(40, 20)}
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark, no_documents):
     copy = (20, f"Own words.\n{prose(3, 90)}\n")
     unnamed = (None, prose(3, 90))
