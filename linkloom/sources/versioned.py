@@ -104,10 +104,8 @@ class VersionedTable:
         stored = self._scan_by_version([folder for folder in folders if not folder.buckets])
         for folder in (folder for folder in folders if folder.buckets):
             (touched,) = wanted.agg(F.collect_set(self._bucket(folder.buckets))).first()
-            present = set(filesystem.child_names(self.spark, folder.path))
-            names = sorted(present.intersection(f"_bucket={number}" for number in touched))
-            parts = self._scan([folder._replace(path=f"{folder.path}/{name}") for name in names])
-            stored = stored.unionByName(parts.withColumn("_version", F.lit(folder.version)))
+            part = self._scan_by_version([folder]).where(F.col("_bucket").isin(touched))
+            stored = stored.unionByName(part)
         on = [name for name in self.key or [self.bucket_by] if name in wanted.columns]
         rows = lookup(stored, wanted, on, "semi")
         if self.key and len(folders) > 1:
@@ -136,11 +134,14 @@ class VersionedTable:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        schema = f"{self.schema}, _cleared boolean"
+        schema = f"{self.schema}, _cleared boolean, _bucket long"
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", bool(self.bucket_by))
-        return reader.parquet(*(folder.path for folder in folders))
+        # Spark finds the partitions of only one root folder at a time.
+        roots = [[folder.path] for folder in folders if folder.buckets]
+        roots.append([folder.path for folder in folders if not folder.buckets])
+        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in roots if paths]
+        return reduce(DataFrame.unionByName, scans)
 
     def _scan_by_version(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:

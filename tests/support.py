@@ -119,3 +119,15 @@ def assert_matches_sql(result, statement, site):
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null())
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-15)
+
+
+def scanned_files(rows) -> set[str]:
+    """The files that Spark's tasks would open, after it has pruned partitions."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return {
+        file.filePath().toString()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec"
+        for task in leaf.inputRDD().partitions()
+        for file in task.files()
+    }

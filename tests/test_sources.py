@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom import read_adjacency, read_titles, write_base_set, write_root_set, write_scores
 from linkloom.sources import dumps
 from linkloom.sources.versioned import VersionedTable
-from tests.support import file_states, frame, lines_in, rows_of, settings
+from tests.support import file_states, frame, lines_in, rows_of, scanned_files, settings
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -158,6 +158,16 @@ class TestVersionedTable:
         wanted = frame(spark, [(1,), (2,), (3,)], "key long")
         assert rows_of(table.read_matching(1, wanted)) == [(1, "x"), (3, "d")]
 
+    def test_spark_prunes_the_buckets_of_a_snapshot(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, bucket_by="key")
+        table.replace(0, frame(spark, [(key, "a") for key in range(40)], self.SCHEMA))
+        found = table.read_matching(0, frame(spark, [(3,)], "key long"))
+        assert len(scanned_files(found)) == 1 < len(found.inputFiles())
+        table.merge(1, frame(spark, [(3, "b")], self.SCHEMA))
+        assert rows_of(table.read_matching(1, found.select("key"))) == [(3, "a"), (3, "b")]
+        assert table.read_matching(1, frame(spark, [], "key long")).isEmpty()
+        assert table.read().count() == 41
+
     def test_a_version_is_written_once(self, spark, table, tmp_path):
         before = file_states(tmp_path)
         table.merge(0, frame(spark, [(1, "again")], self.SCHEMA))

@@ -13,7 +13,7 @@ from linkloom.streaming import fetches, searches
 from linkloom.streaming.intake import take_in_link_files
 from linkloom.streaming.sources import stream_feed, stream_text_files
 from tests import odd_site as odd
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, scanned_files
 
 FETCHES, REQUESTS = "page_fetches", "search_requests"
 PAGES, EDGES, TERMS = "page_titles", "page_links", "search_terms"
@@ -97,7 +97,7 @@ def test_a_batch_of_one_page_reads_only_its_buckets(spark, odd_site, tmp_path, m
 
     def watched(table, *arguments):
         rows = read(table, *arguments)
-        folders.append({file.rpartition("/")[0] for file in rows.inputFiles()})
+        folders.append({file.rpartition("/")[0] for file in scanned_files(rows)})
         return rows
 
     monkeypatch.setattr(VersionedTable, "read_matching", watched)
