@@ -76,8 +76,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three different SentencePiece encodings of every document, each checked by decoding it."""
-    samples = sample_segmentations(read_documents(spark, folder), tokenizer_file(PIECE_TOKENIZER))
-    return samples.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return sample_segmentations(read_documents(spark, folder), tokenizer_file(PIECE_TOKENIZER))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,9 +96,10 @@ def test_the_librarys_own_ids_decode(spark, path):
     assert rows_of(decode_pieces(rows, path).select("text")) == [(None,), (" Hi \U00013000",)]
 
 
-def test_the_sample_corpus_gets_three_different_encodings_each(spark, small_site):
-    checksums = defaultdict(set)
+def test_the_sample_corpus_gets_three_different_encodings_each(spark, small_site, path):
+    encodings, texts = defaultdict(set), dict(sample_rows(small_site))
+    library = SentencePieceProcessor(model_file=path)
     for row in queries.sampled_segmentations(spark, small_site).collect():
-        assert row.round_trip
-        checksums[row.doc_id].add(row.ids_crc32)
-    assert all(len(checksums[key]) == 3 for key, text in sample_rows(small_site) if len(text) > 9)
+        assert row.round_trip and library.decode(ids_in(row.ids)) == texts[row.doc_id]
+        encodings[row.doc_id].add(bytes(row.ids))
+    assert all(len(encodings[key]) == 3 for key, text in texts.items() if len(text) > 9)
