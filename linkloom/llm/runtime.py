@@ -2,64 +2,23 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.llm.arrays import as_list
 from linkloom.plans.lineage import work_folder
-from linkloom.sources.filesystem import write_bytes
+from linkloom.plans.settings import planned_here
+from linkloom.plans.tasks import Batches, Columns, map_batches
 
 BATCH_BYTES = 2 << 20
 
-Batches = Iterator[pa.RecordBatch]
-Columns = dict[str, object]
-
-_equipped: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors, through an archive in the shared folder."""
-    if spark.sparkContext in _equipped:
-        return
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{work_folder(spark, package.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _equipped.add(spark.sparkContext)
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields columns by name, as arrays or lists."""
-    ship_package(rows.sparkSession)
-    struct = StructType.fromDDL(schema)
-    arrow = to_arrow_schema(struct)
-
-    def run(batches: Batches) -> Batches:
-        _reuse_freed_memory()
-        for columns in function(batches):
-            yield pa.record_batch([columns[name] for name in arrow.names], schema=arrow)
-
-    return rows.mapInArrow(run, struct)
-
 
 def map_texts(
     rows: DataFrame,
@@ -123,13 +82,5 @@ def staged(rows: DataFrame, label: str, **options: str) -> DataFrame:
     Unlike a checkpoint, the table is stored by column, so later steps read only what they need.
     """
     path = work_folder(rows.sparkSession, label)
-    rows.write.options(**options).parquet(path, compression="zstd")
+    planned_here(rows).write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _reuse_freed_memory() -> None:
-    """Let one batch take over the memory of the one before, instead of faulting in new pages.
-
-    glibc hands freed arrays back to the system unless it has seen a larger one, of up to 32 MB.
-    """
-    np.empty(31 << 20, np.uint8)

@@ -19,6 +19,8 @@ from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, as_list, scramble, split_w
 from linkloom.llm.runtime import Columns
 
 CODE_TYPE = np.dtype("<u2")
+# Work on codes takes arrays many times their size, which should fit the processor's cache.
+CODE_BYTES_AT_ONCE = 128 << 10
 
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 _SPARE_WORDS = 20
@@ -86,10 +88,10 @@ def all_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     windows = np.searchsorted(in_charge, places, "right") - first
     return {
         "seed": kmers[places].view(np.int64),
-        **{name: batch[name].take(owners[places]) for name in ("doc_id", "digest")},
-        "place": places - codes.offsets[owners[places]],
-        "lead": np.where(windows > 0, places - starts[first], 0),
-        "windows": windows,
+        **{name: np.asarray(batch[name])[owners[places]] for name in ("doc_id", "digest")},
+        "place": (places - codes.offsets[owners[places]]).astype(np.int32),
+        "lead": np.where(windows > 0, places - starts[first], 0).astype(np.int32),
+        "windows": windows.astype(np.int32),
     }
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import ID_TYPE, Ragged, as_list
 from linkloom.llm.lattice import Lattice, load_piece_model
-from linkloom.llm.runtime import Columns, map_texts, ship_package, texts_of
+from linkloom.llm.runtime import Columns, map_texts, texts_of
+from linkloom.plans.tasks import ship_package
 
 SAMPLE_SCHEMA = (
     "doc_id long, rank int, n_tokens long, ids binary, log_prob double, perturbed_score double,"

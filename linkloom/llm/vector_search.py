@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.runtime import ship_package
 from linkloom.plans.lineage import materialize, row_count
 from linkloom.plans.ordering import top_per_group
+from linkloom.plans.tasks import ship_package
 
 BLOCK_DIMENSIONS = 16
 

@@ -23,6 +23,7 @@ from tests.llm.corpus import (
     sample_rows,
     words_of,
 )
+from tests.support import shuffled_bytes, task_metrics
 
 
 def numbered(prefix, count):
@@ -198,3 +199,11 @@ def test_passages_of_the_sample_corpus(spark, small_site):
     for row in found:
         assert len(words_of(row.text)) + row.n_removed_words == len(words_of(texts[row.doc_id]))
         assert row.passages or row.text == texts[row.doc_id]
+
+
+def test_a_seed_takes_few_bytes_in_the_shuffles(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(key, " ".join(f"w{rng.randrange(999)}" for _ in range(2000))) for key in range(100)]
+    with task_metrics(spark, tmp_path) as tasks:
+        cut_repeated_passages(documents_of(spark, rows))
+    assert 0 < shuffled_bytes(tasks) < 18 * 100 * 2000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from contextlib import contextmanager
 from pathlib import Path
@@ -88,6 +89,32 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that, after a ``with`` block, holds what Spark's event log says of its tasks."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def shuffled_bytes(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def database(site):
     """An in-process DuckDB with a site's tables as views."""
     connection = duckdb.connect()
