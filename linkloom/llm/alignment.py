@@ -7,7 +7,7 @@ greedy alignment of Z. Zhang et al., "A Greedy Algorithm for Aligning DNA Sequen
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -15,6 +15,8 @@ from typing import NamedTuple
 PAYING_RUN = 4
 _MAX_SCORE_DROP = 12
 _NO_EXTENSION = (0, 0, 0)
+# Most extensions end within this many words.
+_GLANCE = 10
 
 Anchor = tuple[int, int]
 Words = Sequence[int]
@@ -115,9 +117,12 @@ def align_chain(
         needed = edit_distance(*gap, too_many)
         edits.append(edits[-1] + (too_many if needed is None else needed))
 
-    @cache
+    extended = {}
+
     def ahead(run: Alignment) -> tuple[int, int, int]:
-        return _extension(words[run.end :], source[run.source_end :], more_after)
+        if run not in extended:
+            extended[run] = _extension(words[run.end :], source[run.source_end :], more_after)
+        return extended[run]
 
     def stretches(first: int, done: int) -> Iterator[Alignment]:
         head, behind = runs[first], _NO_EXTENSION
@@ -145,6 +150,16 @@ def align_chain(
                 break
 
 
+def least_shared_pairs(min_words: int, min_similarity: float, flank: int) -> float:
+    """How many adjacent word pairs of a text its source must hold for an alignment to matter.
+
+    An edit spoils two. With fewer, there is no passage, and no extension gets ``flank`` words far.
+    """
+    in_passage = (2 * min_similarity - 1) * min_words
+    on_the_way = flank - 2 * (flank + _MAX_SCORE_DROP + PAYING_RUN) / PAYING_RUN
+    return min(in_passage, on_the_way) - 2
+
+
 def edit_distance(first: Words, second: Words, limit: int) -> int | None:
     """The fewest insertions, deletions and substitutions, or None if that is over ``limit``.
 
@@ -171,11 +186,17 @@ def _exact_runs(words: Words, source: Words, chain: list[Anchor]) -> list[Alignm
     runs, done, source_done = [], 0, 0
     for place, source_place in chain:
         shift = source_place - place
+        if place < done and shift == source_done - done:
+            continue
         least, most = max(done, source_done - shift), min(len(words), len(source) - shift)
         start = end = max(place, least)
+        while end + _GLANCE <= most and _agree(words, source, end, shift):
+            end += _GLANCE
         while end < most and words[end] == source[end + shift]:
             end += 1
         if end > start:
+            while start - _GLANCE >= least and _agree(words, source, start - _GLANCE, shift):
+                start -= _GLANCE
             while start > least and words[start - 1] == source[start - 1 + shift]:
                 start -= 1
             runs.append(Alignment(start, end, start + shift, end + shift, 0))
@@ -183,7 +204,29 @@ def _exact_runs(words: Words, source: Words, chain: list[Anchor]) -> list[Alignm
     return runs
 
 
+def _agree(words: Words, source: Words, place: int, shift: int) -> bool:
+    return words[place : place + _GLANCE] == source[place + shift : place + shift + _GLANCE]
+
+
 def _extension(first: Words, second: Words, more: More) -> tuple[int, int, int]:
+    """:func:`_best_prefixes`, remembered by the first words where those decide it.
+
+    A text that repeats itself gives many runs that all end before the same words.
+    """
+    beyond = more[0] or len(first) > _GLANCE, more[1] or len(second) > _GLANCE
+    known = _short_extension(tuple(first[:_GLANCE]), tuple(second[:_GLANCE]), beyond)
+    return known or _best_prefixes(first, second, more)
+
+
+@lru_cache(maxsize=4096)
+def _short_extension(first: Words, second: Words, more: More) -> tuple[int, int, int] | None:
+    try:
+        return _best_prefixes(first, second, more)
+    except OutOfWords:
+        return None
+
+
+def _best_prefixes(first: Words, second: Words, more: More) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and their edits.
 
     ``front`` says how far into ``first`` each diagonal gets, until its score has dropped. On

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkloom.llm.arrays import scramble
+from linkloom.llm.alignment import collinear_chains
+from linkloom.llm.arrays import offsets_of, scramble
 from linkloom.llm.runtime import balanced_by_bytes
 from linkloom.llm.seeding import CODE_BYTES_AT_ONCE, PassageRules, all_seeds
 from linkloom.plans.packed import (
@@ -37,6 +38,7 @@ ANCHOR_SCHEMA = (
 )
 RECORDS_AT_ONCE = 1 << 19
 
+_ROUNDING = 1e-6
 _OCCURRENCE = [*DOCUMENT, "place"]
 _SOURCE = ["source_id", "source_digest", "source_place"]
 _OPEN_SCHEMA = (
@@ -55,6 +57,33 @@ def seed_anchors(codes: DataFrame, rules: PassageRules, buckets: int) -> DataFra
     return map_buckets(anchors, buckets, partial(_lists_by, PAIR), ANCHOR_SCHEMA)
 
 
+def chained(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
+    """Split the anchors of each pair of documents into chains, one row for each.
+
+    Anchors that ascend in both texts and can pay for every gap are one chain, without a search.
+    """
+    for batch in batches:
+        anchors, sizes = unfolded(batch, [], ANCHOR), batch["place"].value_lengths().to_numpy()
+        offsets, pairs = offsets_of(sizes), np.repeat(np.arange(len(batch)), sizes)
+        places, sources = anchors["place"].astype(np.int64), anchors["source_place"]
+        order, opens, firsts = np.arange(len(pairs)), opens_run(pairs), offsets[pairs]
+        tolls = rules.gap_cost * (places + sources - places[firsts] - sources[firsts])
+        follows = (np.diff(sources, prepend=0) > 0) & (tolls + _ROUNDING < order - firsts)
+        for pair in np.unique(pairs[~follows & ~opens]).tolist():
+            first, end = offsets[pair : pair + 2].tolist()
+            given = zip(places[first:end].tolist(), sources[first:end].tolist())
+            rows = dict(zip(given, range(first, end)))
+            chains = collinear_chains(list(rows), rules.gap_cost)
+            order[first:end] = [rows[anchor] for chain in chains for anchor in chain]
+            opens[first + offsets_of(list(map(len, chains)))[:-1]] = True
+        starts = np.flatnonzero(opens)
+        limits = np.append(starts, len(pairs))
+        yield {
+            **{name: batch[name].take(pairs[starts]) for name in PAIR},
+            **{name: pa.ListArray.from_arrays(limits, anchors[name][order]) for name in ANCHOR},
+        }
+
+
 def open_seeds(anchors: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
     """Per document, its occurrences of the seeds that have an open one anywhere.
 

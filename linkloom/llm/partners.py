@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,16 @@ from linkloom.llm.alignment import PAYING_RUN, Alignment, align_chain, collinear
 from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, scramble
 from linkloom.llm.runtime import Batches, Columns, runs_of
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
+from linkloom.plans.packed import grouping_order, opens_run, ranges
 
 CONTEXT_SCHEMA = "seed long, doc_id long, digest long, place int, is_open boolean, words binary"
 PARTNER_SCHEMA = (
     "doc_id long, digest long, place int, source_id long, source_digest long, source_place int"
 )
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 512
+_CANDIDATES_AT_ONCE = 1 << 18
+_SIEVE_BITS = 11
 _ROUNDING = 1e-3
 
 
@@ -118,14 +122,19 @@ def _whole_seeds(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of ``keys``, each one's rank in it, and how many equal ones come before each."""
-    numbers = np.arange(len(keys))
-    labels = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
-    order, ranks = np.sort(labels << 32 | numbers) & 0xFFFFFFFF, np.empty_like(numbers)
-    ranks[order] = numbers
-    sizes = np.bincount(labels)
-    return order, ranks, ranks - (np.cumsum(sizes) - sizes)[labels]
+def _equal_before(ordered: np.ndarray) -> np.ndarray:
+    """How many equal values come before each of a sorted array."""
+    numbers = np.arange(len(ordered), dtype=np.int32)
+    return numbers - np.maximum.accumulate(numbers * opens_run(ordered))
+
+
+def _passing(test: Callable, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows for which ``test`` holds, tested a few at a time."""
+    passes = np.zeros(len(rows), bool)
+    for first in range(0, len(rows), _PAIRS_AT_ONCE):
+        some = slice(first, first + _PAIRS_AT_ONCE)
+        passes[some] = test(rows[some], others[some])
+    return rows[passes], others[passes]
 
 
 class _Occurrences:
@@ -135,67 +144,105 @@ class _Occurrences:
         self.rules, self.words = rules, Ragged.of_bytes(batch["words"], CODE_TYPE)
         seeds, ids, digests, places, self.is_open = map(np.asarray, batch.columns[:5])
         self.places = np.minimum(places, rules.flank)
-        is_new = np.append(True, (np.diff(seeds) | np.diff(ids) | np.diff(digests)) != 0)
+        is_new = opens_run(seeds, ids, digests)
         self.document_starts = np.flatnonzero(is_new)[np.cumsum(is_new) - 1]
 
         # Places beyond a document hold values that equal no other.
-        columns = np.arange(-1, 2 * rules.flank) - (rules.flank - self.places)[:, None]
-        cells = ~np.arange(columns.size, dtype=np.uint64).reshape(columns.shape)
-        cells[(columns >= 0) & (columns < self.words.lengths[:, None])] = self.words.values
-        self.cells = cells
-        self.width = cells.shape[1] - PAYING_RUN
-        runs = scramble(seeds.astype(np.uint64))[:, None]
+        columns, skipped = np.arange(-1, 2 * rules.flank), (rules.flank - self.places)[:, None]
+        inside = (columns >= skipped) & (columns < skipped + self.words.lengths[:, None])
+        self.cells = ~np.arange(inside.size, dtype=np.uint32).reshape(inside.shape)
+        self.cells[inside] = self.words.values
+        self.marks = (self._word_pairs(slice(None)) >> np.uint64(64 - _SIEVE_BITS)).astype(np.int16)
+        self.sieves = np.zeros((len(seeds), 1 << _SIEVE_BITS), bool)
+        np.put_along_axis(self.sieves, self.marks, True, axis=1)
+        self._index_runs(seeds)
+
+    def _index_runs(self, seeds: np.ndarray) -> None:
+        """List the runs that occur twice around a seed, and those at which a row could match."""
+        width = self.cells.shape[1] - PAYING_RUN
+        runs = np.repeat(scramble(seeds.astype(np.uint64))[:, None], width, axis=1)
         for skip in range(1, PAYING_RUN + 1):
-            runs = (runs + cells[:, skip : skip + self.width]) * GOLDEN_RATIO
-        self.before = cells[:, : self.width].ravel()
-        self.order, self.ranks, self.earlier = _index(runs.ravel())
+            runs += self.cells[:, skip : skip + width]
+            runs *= GOLDEN_RATIO
+        order = grouping_order(runs.ravel())
+        runs = runs.ravel()[order]
+        opens = opens_run(runs)
+        repeated = ~(opens & np.append(opens[1:], True))
+        order, runs = order[repeated], runs[repeated]
+        self.rows, self.earlier = order // width, _equal_before(runs)
+        self.before = self.cells.ravel()[order + PAYING_RUN * self.rows]
+
         # A shared run begins where the same words follow different ones.
-        continued = _index(runs.ravel() + self.before)[2]
-        self.beginnings = (self.earlier - continued).reshape(runs.shape)
+        longer = (runs + self.before) * GOLDEN_RATIO
+        by_longer, beginnings = grouping_order(longer), self.earlier.copy()
+        beginnings[by_longer] -= _equal_before(longer[by_longer])
+        asks = self.is_open & (self.words.lengths >= self.rules.min_words)
+        probes = np.flatnonzero((beginnings > 0) & asks[self.rows])
+        probes = probes[np.lexsort([order[probes], -beginnings[probes], self.rows[probes]])]
+        # Whatever shares two runs with a row shares one besides the row's most common.
+        self.probes = probes[~opens_run(self.rows[probes])]
 
     def pairs(self) -> Iterator[tuple[int, int]]:
         """The open rows, each with the rows that it should be aligned with."""
-        hopeful = self.is_open & (np.count_nonzero(self.beginnings, axis=1) > 1)
-        for row in np.flatnonzero(hopeful & (self.words.lengths >= self.rules.min_words)).tolist():
-            for other in self._alike(row, self._candidates(row)):
-                yield row, other
-                if self._is_certain(row, other):
-                    break
-
-    def _candidates(self, row: int) -> np.ndarray:
-        """Whatever shares two runs with a row shares one besides the row's most common."""
-        columns = np.flatnonzero(self.beginnings[row])
-        cells = row * self.width + columns[columns != self.beginnings[row].argmax()]
-        counts = self.earlier[cells]
-        ends = np.cumsum(counts)
-        equal = self.order[np.repeat(self.ranks[cells] - ends, counts) + np.arange(ends[-1])]
-        others = equal[self.before[equal] != np.repeat(self.before[cells], counts)] // self.width
-        return np.unique(others[others < self.document_starts[row]])
-
-    def _alike(self, row: int, others: np.ndarray) -> Iterator[int]:
-        """Those that hold enough word pairs of one stretch of the row; an edit spoils two."""
+        counts = self.earlier[self.probes].astype(np.int64)
+        ahead = (np.cumsum(counts) - counts) * opens_run(self.rows[self.probes])
+        for first, end in runs_of(np.maximum.accumulate(ahead) // _CANDIDATES_AT_ONCE):
+            yield from self._first_alike(*self._candidates(self.probes[first:end]))
+
+    def _candidates(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted pairs of a probe's row and an earlier one in which the same run begins."""
+        counts = self.earlier[probes]
+        own, equal = np.repeat(probes, counts), ranges(probes - counts, counts)
+        rows, others = self.rows[own], self.rows[equal]
+        wanted = (self.before[own] != self.before[equal]) & (others < self.document_starts[rows])
+        pairs = np.sort(rows[wanted] << 32 | others[wanted])
+        return np.divmod(pairs[opens_run(pairs)], 1 << 32)
+
+    def _first_alike(self, rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each row's candidates that could align, up to the first that is certain to."""
+        served, width = np.zeros(len(self.places), bool), _PAIRS_AT_ONCE // 16
+        while len(rows):
+            due = _equal_before(rows) < width
+            pairs = rows[due], others[due]
+            for test in (self._pass_sieves, self._are_alike, self._could_align):
+                pairs = _passing(test, *pairs)
+            for row, other in zip(*(side.tolist() for side in pairs)):
+                if not served[row]:
+                    yield row, other
+                    served[row] = self._is_certain(row, other)
+            waiting = ~due & ~served[rows]
+            rows, others, width = rows[waiting], others[waiting], 8 * width
+
+    def _word_pairs(self, rows: np.ndarray | slice) -> np.ndarray:
+        return (self.cells[rows, :-1] * GOLDEN_RATIO + self.cells[rows, 1:]) * GOLDEN_RATIO
+
+    def _pass_sieves(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """A cheap form of :meth:`_are_alike` that is true for a few more pairs."""
+        holes = self.marks[rows] + (others << _SIEVE_BITS)[:, None]
+        return self._hold_enough(self.sieves.take(holes))
+
+    def _are_alike(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether the other holds enough word pairs of one stretch of the row."""
+        own, theirs = self._word_pairs(rows), self._word_pairs(others)
+        return self._hold_enough((own[:, :, None] == theirs[:, None, :]).any(axis=2))
+
+    def _hold_enough(self, held: np.ndarray) -> np.ndarray:
+        """An edit spoils two word pairs."""
         size = self.rules.min_words - 1
         least = size - 2 * round((1 - self.rules.min_similarity) * self.rules.min_words)
-        own = self.cells[row, :-1] * GOLDEN_RATIO + self.cells[row, 1:]
-        known = np.sort(own)
-        for first in range(0, len(others), _ROWS_AT_ONCE):
-            rows = others[first : first + _ROWS_AT_ONCE]
-            theirs = self.cells[rows, :-1] * GOLDEN_RATIO + self.cells[rows, 1:]
-            found = known[:-1].searchsorted(theirs)
-            hits = known[found] == theirs
-            held = np.zeros(theirs.shape, bool)
-            held[hits.nonzero()[0], found[hits]] = True
-            held = held[:, known.searchsorted(own)]
-            totals = np.pad(held.cumsum(axis=1), ((0, 0), (1, 0)))
-            rows = rows[(totals[:, size:] - totals[:, :-size]).max(axis=1) >= least]
-            if len(rows):
-                yield from rows[self._could_align(row, rows)].tolist()
-
-    def _could_align(self, row: int, others: np.ndarray) -> np.ndarray:
+        enough = held.sum(axis=1, dtype=np.int32) >= least
+        totals = np.zeros((enough.sum(), held.shape[1] + 1), np.int32)
+        held[enough].cumsum(axis=1, dtype=np.int32, out=totals[:, 1:])
+        enough[enough.copy()] = (totals[:, size:] - totals[:, :-size]).max(axis=1) >= least
+        return enough
+
+    def _could_align(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether some alignment through the seed is long enough and has edits to spare."""
         rules, flank, rate = self.rules, self.rules.flank, 1 - self.rules.min_similarity
-        cells = self.cells[np.append(row, others)].T
-        outward = np.stack([cells[flank:0:-1], cells[flank + 1 :]], axis=1)
+        own, theirs = (
+            np.stack([cells[flank:0:-1], cells[flank + 1 :]], axis=1).copy()
+            for cells in (self.cells[rows].T, self.cells[others].T)
+        )
         steps = np.arange(flank + 1, dtype=np.int16)[:, None, None]
         # The edits between prefixes of both sides, less the length of the other's prefix.
         table = np.zeros((flank + 1, 2, len(others)), np.int16)
@@ -203,7 +250,7 @@ class _Occurrences:
         # Every passage holds one of under twice the least length, whose rest may be out of sight.
         unseen = np.float32(rate * max(2 * rules.min_words - flank, 0))
         for length in range(1, flank + 1):
-            equal = outward[:, :, 1:] == outward[length - 1, :, :1]
+            equal = theirs == own[length - 1]
             table[1:] = np.minimum(table[:-1] - equal, table[1:] + 1)
             table[0] = length
             for power in range(flank.bit_length()):

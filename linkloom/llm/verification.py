@@ -12,12 +12,18 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from linkloom.llm.alignment import PAYING_RUN, Alignment, OutOfWords, align_chain
+from linkloom.llm.alignment import (
+    PAYING_RUN,
+    Alignment,
+    OutOfWords,
+    align_chain,
+    least_shared_pairs,
+)
 from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, offsets_of, scramble
 from linkloom.llm.runtime import Columns
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
 
-_SIEVE_BITS = 20
+_SIEVE_BITS = 21
 
 
 class _Side:
@@ -47,11 +53,11 @@ class _Side:
             return windows[at + width], self.words.offsets[self.chains + 1] - at
         return windows[at][:, ::-1], at - self.words.offsets[self.chains]
 
-    def paying_runs(self, chains: np.ndarray) -> Ragged:
-        """A hash of every run of words in these chains that could make up for an edit."""
+    def runs(self, chains: np.ndarray, length: int) -> Ragged:
+        """A hash of every run of ``length`` words in these chains."""
         words = self.words.take(chains)
         hashes = np.repeat(scramble(chains.astype(np.uint64)), words.lengths)
-        for skip in range(min(PAYING_RUN, len(hashes))):
+        for skip in range(min(length, len(hashes))):
             hashes[: len(hashes) - skip] += words.values[skip:]
             hashes *= GOLDEN_RATIO
         return Ragged(hashes, words.offsets)
@@ -79,8 +85,13 @@ def verify_chains(rules: PassageRules, flank: int, batch: pa.RecordBatch) -> Col
     at, chains = own.anchors.values, own.chains
     behind, ahead = (_equal_words(own, source, size, forward) for forward in (False, True))
 
-    promising = is_other & _could_hold_a_passage(own, source, behind, ahead, size)
-    aligned, finished = _aligned(rules, own, source, np.flatnonzero(promising))
+    promising = np.flatnonzero(is_other)
+    # A chain that was fetched again with more words has passed these tests already.
+    if flank <= rules.flank:
+        could = is_other & _could_hold_a_passage(own, source, behind, ahead, size)
+        least = least_shared_pairs(size, rules.min_similarity, flank)
+        promising = _sharing_pairs(own, source, np.flatnonzero(could), least)
+    aligned, finished = _aligned(rules, own, source, promising)
     is_open = np.ones(len(own.words.values), bool)
     for _, start, end, *_ in aligned:
         is_open[start : end - size + 1] = False
@@ -130,7 +141,7 @@ def _could_hold_a_passage(
     runs = (behind + ahead)[first]
     could = (span != source_span) | (span >= ahead[first]) | (runs >= size)
     doubtful = np.flatnonzero(~could)
-    offered, sought = own.paying_runs(doubtful).values, source.paying_runs(doubtful)
+    offered, sought = own.runs(doubtful, PAYING_RUN).values, source.runs(doubtful, PAYING_RUN)
     candidates = np.flatnonzero(_sieve(sought.values, offered))
     hashes = sought.values[candidates]
     shared = candidates[np.isin(hashes, offered[_sieve(offered, hashes)])]
@@ -138,6 +149,12 @@ def _could_hold_a_passage(
     return could
 
 
+def _sharing_pairs(own: _Side, source: _Side, chains: np.ndarray, least: float) -> np.ndarray:
+    """The chains whose source holds ``least`` of their adjacent word pairs, and a few others."""
+    pairs = own.runs(chains, 2)
+    return chains[pairs.sums(_sieve(pairs.values, source.runs(chains, 2).values)) >= least]
+
+
 def _sieve(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
     """True for all ``hashes`` that are among the ``members``, and for a few others."""
     marked = np.zeros(1 << _SIEVE_BITS, bool)
@@ -169,7 +186,7 @@ def _aligned(
 def _passages(
     rules: PassageRules, codes: bytes, others: bytes, places: tuple, other_places: tuple, *more
 ) -> list[Alignment]:
-    words, source = (np.frombuffer(side, CODE_TYPE).tolist() for side in (codes, others))
+    words, source = (np.frombuffer(side, CODE_TYPE).data for side in (codes, others))
     chain = list(zip(places, other_places))
     return list(align_chain(words, source, chain, rules.min_words, rules.min_similarity, *more))
 

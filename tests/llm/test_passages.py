@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from linkloom.llm import anchors as anchoring
 from linkloom.llm import queries
 from linkloom.llm.alignment import collinear_chains, edit_distance
 from linkloom.llm.partners import contexts, find_partners
@@ -207,3 +208,25 @@ def test_a_seed_takes_few_bytes_in_the_shuffles(spark, tmp_path):
     with task_metrics(spark, tmp_path) as tasks:
         cut_repeated_passages(documents_of(spark, rows))
     assert 0 < shuffled_bytes(tasks) < 18 * 100 * 2000
+
+
+def test_only_anchors_out_of_line_are_searched_for_chains(monkeypatch):
+    rules, searched = PassageRules(), []
+    pairs = [[(n, n + 7) for n in range(300)], [(0, 9), (1, 3), (2, 4)], [(0, 0), (900, 900)]]
+    batch = pa.record_batch(
+        {
+            **dict.fromkeys(anchoring.PAIR, range(3)),
+            **dict.fromkeys(anchoring.ANCHOR, [[place for place, _ in pair] for pair in pairs]),
+            "source_place": [[place for _, place in pair] for pair in pairs],
+        }
+    )
+
+    def search(anchors, gap_cost):
+        searched.append(anchors)
+        return collinear_chains(anchors, gap_cost)
+
+    monkeypatch.setattr(anchoring, "collinear_chains", search)
+    (found,) = anchoring.chained(rules, [batch])
+    chains = map(zip, found["place"].to_pylist(), found["source_place"].to_pylist())
+    expected = [chain for pair in pairs for chain in collinear_chains(pair, rules.gap_cost)]
+    assert list(map(list, chains)) == expected and searched == pairs[1:]
