@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkloom.llm.alignment import collinear_chains
-from linkloom.llm.arrays import offsets_of, scramble
+from linkloom.llm.arrays import offsets_of
 from linkloom.llm.runtime import balanced_by_bytes
 from linkloom.llm.seeding import CODE_BYTES_AT_ONCE, PassageRules, all_seeds
 from linkloom.plans.packed import (
@@ -25,6 +25,7 @@ from linkloom.plans.packed import (
     map_buckets,
     opens_run,
     parcels,
+    scramble,
     take,
 )
 from linkloom.plans.tasks import Batches, Columns, map_batches

@@ -133,13 +133,3 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
 def number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Number the different pairs of two arrays of 32-bit integers from 0."""
     return pc.dictionary_encode(pa.array(first.astype(np.int64) << 32 | second)).indices.to_numpy()
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of unsigned 64-bit integers in place. The constants are those of SplitMix64."""
-    values ^= values >> np.uint64(30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values

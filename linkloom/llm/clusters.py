@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import scramble
 from linkloom.llm.runtime import Batches, Columns, map_batches
 from linkloom.plans.limits import group_rows
 from linkloom.plans.lineage import compacted, row_count
+from linkloom.plans.packed import scramble
 from linkloom.plans.skew import lookup
 
 

@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from linkloom.llm.arrays import ID_TYPE, Ragged, offsets_of, scramble, with_prefix
+from linkloom.llm.arrays import ID_TYPE, Ragged, offsets_of, with_prefix
 from linkloom.llm.runtime import runs_of
+from linkloom.plans.packed import scramble
 
 _SPACE_SYMBOL = "▁"
 # Where there is a choice, no piece is certain, however the arithmetic rounds.

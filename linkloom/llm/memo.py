@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, scramble
+from linkloom.llm.arrays import GOLDEN_RATIO, Ragged
+from linkloom.plans.packed import scramble
 
 _KEY_WORDS = 3
 _PROBES = 4

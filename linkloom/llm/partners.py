@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 
 from linkloom.llm.alignment import PAYING_RUN, Alignment, align_chain, collinear_chains
-from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, scramble
+from linkloom.llm.arrays import GOLDEN_RATIO, Ragged
 from linkloom.llm.runtime import Batches, Columns, runs_of
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
-from linkloom.plans.packed import grouping_order, opens_run, ranges
+from linkloom.plans.packed import grouping_order, opens_run, ranges, scramble
 
 CONTEXT_SCHEMA = "seed long, doc_id long, digest long, place int, is_open boolean, words binary"
 PARTNER_SCHEMA = (

@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, as_list, scramble, split_words
+from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, as_list, split_words
 from linkloom.llm.runtime import Columns
+from linkloom.plans.packed import scramble
 
 CODE_TYPE = np.dtype("<u2")
 # Work on codes takes arrays many times their size, which should fit the processor's cache.

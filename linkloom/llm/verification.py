@@ -19,9 +19,10 @@ from linkloom.llm.alignment import (
     align_chain,
     least_shared_pairs,
 )
-from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, offsets_of, scramble
+from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, offsets_of
 from linkloom.llm.runtime import Columns
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
+from linkloom.plans.packed import scramble
 
 _SIEVE_BITS = 21
 
