@@ -42,3 +42,7 @@ def test_a_step_between_blocks_takes_one_shuffle_and_keeps_unlinked_pages(spark,
 
 def test_harmonic_centrality(edges, bytes_per_link):
     assert bytes_per_link(sketches.estimate_harmonic_centrality, edges) < 150
+
+
+def test_reach_by_hops(edges, bytes_per_link):
+    assert bytes_per_link(sketches.estimate_reach, edges) < 150
