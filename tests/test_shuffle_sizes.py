@@ -2,11 +2,13 @@
 
 import pytest
 
+from linkloom.learning.embeddings import embed_pages
 from linkloom.operators import sketches
+from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
 from linkloom.plans.settings import planned_here
-from tests.support import edges_of, frame, rows_of, shuffled_bytes, task_metrics
+from tests.support import edges_of, frame, rows_of, settings, shuffled_bytes, task_metrics
 
 PAGES, LINKS = 2000, 40_000
 
@@ -46,3 +48,20 @@ def test_harmonic_centrality(edges, bytes_per_link):
 
 def test_reach_by_hops(edges, bytes_per_link):
     assert bytes_per_link(sketches.estimate_reach, edges) < 150
+
+
+def shuffled_rows(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def test_embeddings_shuffle_no_row_per_vector_and_round(spark, edges, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        embed_pages(edges)
+    assert shuffled_rows(tasks) < 2 * LINKS + 2 * PAGES
+
+
+def test_embeddings_are_the_same_when_dimensions_take_turns(spark, edges):
+    whole = rows_of(embed_pages(edges, 6, 2))
+    with settings(spark, {GROUP_ROWS: "2000"}):
+        in_turns = rows_of(embed_pages(edges, 6, 2))
+    assert in_turns == [(page, pytest.approx(vector, abs=1e-6)) for page, vector in whole]
