@@ -5,19 +5,23 @@ I. Leung et al., "Towards Real-Time Community Detection in Large Networks", 2009
 
 from __future__ import annotations
 
-from functools import partial
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.models import agreed_labels
-from linkloom.operators.graph import all_page_ids, both_directions, simple_links
-from linkloom.plans.iteration import until_settled
+from linkloom.operators.graph import all_page_ids, simple_links
+from linkloom.plans.combiners import Tallies
+from linkloom.plans.iteration import STEPS_PER_CHECKPOINT
 from linkloom.plans.lineage import materialize
-from linkloom.plans.link_index import LinkIndex, index_links
+from linkloom.plans.link_blocks import BOTH_WAYS, Step, link_blocks
+from linkloom.plans.ordering import number_rows
+from linkloom.plans.packed import Arrays
+from linkloom.plans.skew import lookup
 
 # A page takes up a topic only for this much more support than it had, so nothing swings for ever.
 _LEAST_GAIN = 1.05
+_VOTE_BULK = 4
 
 
 def infer_topics(pages: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -35,40 +39,52 @@ def infer_topics(pages: DataFrame, edges: DataFrame, labels: DataFrame) -> DataF
     if most_frequent is None:
         return labelled.withColumn("confidence", F.lit(None).cast("double"))
 
-    with index_links(both_directions(materialize(simple_links(edges)))) as index:
-        voices = index.sums(labelled.select("page_id"), {"voices": "1 / sqrt(fan_out)"})
-        start = labelled.join(voices, "page_id", "left").selectExpr(
-            "*", "double(topic IS NOT NULL) AS confidence"
-        )
-        settled = until_settled(start, partial(_vote, index))
-    topic = F.coalesce("topic", F.lit(most_frequent.topic)).alias("topic")
-    return settled.select("page_id", topic, "confidence")
+    names = number_rows(materialize(sizes.select("topic")), ["topic"], "number")
+    start = lookup(labelled.where("topic IS NOT NULL"), names, "topic").selectExpr(
+        "page_id", "number", "1D AS confidence"
+    )
+    listen = Step(lambda pages: {"voices": 1 / _spread(pages)}, _note_voices, BOTH_WAYS)
+    votes = [Step(_offer, _adopt, BOTH_WAYS, Tallies())] * STEPS_PER_CHECKPOINT
+    with link_blocks(materialize(simple_links(edges)), _VOTE_BULK) as graph:
+        state, active = graph.advance(start, [listen, *votes])
+        while active:
+            state, active = graph.advance(state, votes)
+        settled = materialize(graph.run(state, [], "page_id long, number long, confidence double"))
+    named = lookup(settled.where("number > 0"), names, "number")
+    return (
+        labelled.select("page_id")
+        .join(named, "page_id", "left")
+        .fillna({"topic": most_frequent.topic, "confidence": 0.0})
+        .select("page_id", "topic", "confidence")
+    )
+
+
+def _spread(pages: Arrays) -> np.ndarray:
+    """By how much a page's voice is weakened for its number of links."""
+    return np.sqrt(np.maximum(pages["out_links"] + pages["in_links"], 1))
+
 
+def _note_voices(pages: Arrays, received: Arrays) -> Arrays:
+    return {"number": pages["number"], "confidence": pages["confidence"], **received}
 
-def _vote(index: LinkIndex, state: DataFrame) -> DataFrame:
+
+def _offer(pages: Arrays) -> Arrays:
+    weights = pages["confidence"] / _spread(pages)
+    return {"senders": pages["number"] > 0, "keys": pages["number"], "weights": weights}
+
+
+def _adopt(pages: Arrays, offers: Arrays) -> Arrays:
     """One round. Support is rounded so that the order of a sum cannot decide a tie."""
-    per_topic = (
-        index.send_and_keep(state, "topic IS NOT NULL")
-        .groupBy("page_id", "topic")
-        .agg(
-            F.expr("float(sum(if(is_own, 0, confidence / sqrt(fan_out)))) AS support"),
-            F.expr("max(if(is_own, confidence, NULL)) AS confidence"),
-            F.expr("max(if(is_own, voices, NULL)) AS voices"),
-        )
-    )
-    offered = index.combine(
-        per_topic,
-        "max(if(topic IS NULL, NULL, struct(support, topic))) AS best",
-        "max(if(confidence IS NULL, NULL, topic)) AS topic",
-        "max(confidence) AS confidence",
-        "max(voices) AS voices",
-    )
-    is_stronger = f"best.support / voices > {_LEAST_GAIN}D * confidence"
-    adopts = f"(best IS NOT NULL AND (topic IS NULL OR {is_stronger}))"
-    return offered.selectExpr(
-        "page_id",
-        f"if({adopts}, best.topic, topic) AS topic",
-        "voices",
-        f"if({adopts}, least(best.support / voices, 1), confidence) AS confidence",
-        f"{adopts} AND NOT best.topic <=> topic AS active",
-    )
+    number, confidence, voices = pages["number"], pages["confidence"], pages["voices"]
+    support = offers["weights"].astype(np.float32)
+    most, best = np.zeros(len(number), np.float32), np.zeros_like(number)
+    np.maximum.at(most, offers["pages"], support)
+    np.maximum.at(best, offers["pages"], offers["keys"] * (support == most[offers["pages"]]))
+    share = most / np.where(best > 0, voices, 1)
+    adopts = (best > 0) & ((number == 0) | (share > _LEAST_GAIN * confidence))
+    return {
+        "number": np.where(adopts, best, number),
+        "confidence": np.where(adopts, np.minimum(share, 1), confidence),
+        "voices": voices,
+        "active": adopts & (best != number),
+    }

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 
-from linkloom.plans.packed import Arrays, opens_run
+from linkloom.plans.packed import Arrays, concat, grouping_order, opens_run, ranges, take
 
 Arrivals = Iterable[tuple[Arrays, Arrays]]
 
@@ -89,5 +90,49 @@ class Rows:
         return owners[opens], rows[opens]
 
 
+class Tallies:
+    """Total the ``weights`` that the pages marked as ``senders`` give to their ``keys``.
+
+    Other arrays must follow from the key, and travel with it. If all have a second axis, a page
+    sends several entries. The result has an entry for each key that one of the ``pages`` received.
+    """
+
+    def collect(self, members: Arrays, sent: Arrays) -> Arrays:
+        chosen = np.flatnonzero(sent["senders"].take(members["pages"]))
+        if not len(chosen):
+            return {}
+        pages = members["pages"][chosen]
+        entries = {name: each[pages].ravel() for name, each in sent.items() if name != "senders"}
+        chosen = np.repeat(chosen, len(entries["keys"]) // len(chosen))
+        if "weights" in members:
+            entries["weights"] *= members["weights"][chosen]
+        return tallied({"stars": members["stars"][chosen], **entries}, "stars")
+
+    def deliver(self, arrivals: Arrivals, kinds: Arrays, pages: int) -> Arrays:
+        nothing = {name: each.ravel() for name, each in kinds.items() if name != "senders"}
+        parts = [{**nothing, "pages": np.zeros(0, np.int32)}]
+        for members, carried in arrivals:
+            firsts = members["stars"].searchsorted(carried["stars"])
+            sizes = members["stars"].searchsorted(carried.pop("stars"), "right") - firsts
+            entries = {name: np.repeat(values, sizes) for name, values in carried.items()}
+            chosen = ranges(firsts, sizes)
+            if "weights" in members:
+                entries["weights"] *= members["weights"][chosen]
+            parts.append({**entries, "pages": members["pages"][chosen]})
+        return tallied(concat(parts), "pages")
+
+
+def tallied(entries: Arrays, owner: str) -> Arrays:
+    """Merge the entries with equal ``owner`` and ``keys``. The result is sorted by owner."""
+    numbers = pa.array(entries["keys"]).dictionary_encode().indices.to_numpy().astype(np.uint64)
+    owner_bits = int(entries[owner].max(initial=1)).bit_length()
+    key_bits = int(numbers.max(initial=1)).bit_length()
+    both = entries[owner].astype(np.uint64) << key_bits | numbers
+    order = grouping_order(both << (64 - owner_bits - key_bits))
+    starts = np.flatnonzero(opens_run(both[order]))
+    totals = np.add.reduceat(entries["weights"][order], starts, dtype=entries["weights"].dtype)
+    return {**take(entries, order[starts]), "weights": totals}
+
+
 def _zeros(kinds: Arrays, size: int) -> Arrays:
     return {name: np.zeros((size, *each.shape[1:]), each.dtype) for name, each in kinds.items()}

@@ -3,12 +3,13 @@
 import pytest
 
 from linkloom.learning.embeddings import embed_pages
+from linkloom.learning.topics import infer_topics
 from linkloom.operators import sketches
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
 from linkloom.plans.settings import planned_here
-from tests.support import edges_of, frame, rows_of, settings, shuffled_bytes, task_metrics
+from tests.support import edges_of, frame, pages_of, rows_of, settings, shuffled_bytes, task_metrics
 
 PAGES, LINKS = 2000, 40_000
 
@@ -65,3 +66,8 @@ def test_embeddings_are_the_same_when_dimensions_take_turns(spark, edges):
     with settings(spark, {GROUP_ROWS: "2000"}):
         in_turns = rows_of(embed_pages(edges, 6, 2))
     assert in_turns == [(page, pytest.approx(vector, abs=1e-6)) for page, vector in whole]
+
+
+def test_topics(spark, edges, bytes_per_link):
+    labels = frame(spark, [(n, f"topic {n % 3}") for n in range(0, PAGES, 2)], "page_labels")
+    assert bytes_per_link(infer_topics, pages_of(spark, []), edges, labels) < 100
