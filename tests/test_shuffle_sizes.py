@@ -4,7 +4,7 @@ import pytest
 
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.topics import infer_topics
-from linkloom.operators import sketches
+from linkloom.operators import saved_searches, sketches
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
@@ -20,6 +20,11 @@ def edges(spark):
     return materialize(spark.range(LINKS).selectExpr(*ends))
 
 
+@pytest.fixture(scope="module")
+def pages(spark):
+    return pages_of(spark, [(page, f"Page {page}") for page in range(PAGES)])
+
+
 @pytest.fixture
 def bytes_per_link(spark, tmp_path):
     def measure(operator, *arguments):
@@ -71,3 +76,15 @@ def test_embeddings_are_the_same_when_dimensions_take_turns(spark, edges):
 def test_topics(spark, edges, bytes_per_link):
     labels = frame(spark, [(n, f"topic {n % 3}") for n in range(0, PAGES, 2)], "page_labels")
     assert bytes_per_link(infer_topics, pages_of(spark, []), edges, labels) < 100
+
+
+def test_scores_of_saved_searches(spark, pages, edges, bytes_per_link):
+    terms = frame(spark, [(1, "Page"), (2, "199"), (3, "77")], "search_terms")
+    assert bytes_per_link(saved_searches.search_hits_scores, pages, edges, terms, 10) < 100
+
+
+def test_searches_in_different_words_do_not_meet(spark, pages, edges):
+    terms = frame(spark, [(n, f"Page {100 + n}") for n in range(34)], "search_terms")
+    together = saved_searches.search_hits_scores(pages, edges, terms, 2).where("term_id % 32 = 1")
+    apart = saved_searches.search_hits_scores(pages, edges, terms.where("term_id % 32 = 1"), 2)
+    assert rows_of(together) == [pytest.approx(row, rel=1e-10) for row in rows_of(apart)]
