@@ -4,7 +4,7 @@ import pytest
 
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.topics import infer_topics
-from linkloom.operators import saved_searches, sketches
+from linkloom.operators import communities, saved_searches, sketches
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
@@ -88,3 +88,7 @@ def test_searches_in_different_words_do_not_meet(spark, pages, edges):
     together = saved_searches.search_hits_scores(pages, edges, terms, 2).where("term_id % 32 = 1")
     apart = saved_searches.search_hits_scores(pages, edges, terms.where("term_id % 32 = 1"), 2)
     assert rows_of(together) == [pytest.approx(row, rel=1e-10) for row in rows_of(apart)]
+
+
+def test_communities(edges, bytes_per_link):
+    assert bytes_per_link(communities.link_communities, edges) < 200
