@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from itertools import count
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import at_both_ends, both_directions, neighbor_pairs
 from linkloom.operators.traversal import hops_from
-from linkloom.plans.lineage import materialize, materialize_with
-from linkloom.plans.link_index import LinkIndex, index_links
-
-_MAX_CORRECTIONS = 7
-_TALLIES_BEFORE_CHAINS = 10
+from linkloom.plans.combiners import Tallies, tallied
+from linkloom.plans.iteration import blocks
+from linkloom.plans.lineage import materialize, row_count
+from linkloom.plans.link_blocks import BOTH_WAYS, Step, link_blocks
+from linkloom.plans.packed import Arrays, concat, opens_run, take
 
-# The largest k such that k neighbours have a level of at least k. A tally is sorted by descending
-# level; within a level, corrections come first, so the running count never overshoots.
-_H_INDEX = """aggregate(
-    sort_array({tally}),
-    named_struct('seen', 0L, 'best', 0L),
-    (so_far, entry) -> named_struct(
-        'seen', so_far.seen + entry.pages,
-        'best', greatest(so_far.best, least(-entry.minus_level, so_far.seen + entry.pages))),
-    so_far -> so_far.best)"""
+_CORRECTIONS_PER_CHECKPOINT = 8
+_CORRECTIONS_BEFORE_CHAINS = 64
+# Following chains costs passes over all links, so a large graph waits longer before it does.
+_PAIRS_PER_CORRECTION = 100_000
+_TALLY_BULK = 4
+_TALLY = ("pages", "keys", "weights")
+_LEVELS = "page_id long, out_links long, in_links long, level long, lowered long, support long"
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -60,68 +57,88 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     nothing moves (A. Montresor et al., "Distributed k-Core Decomposition", 2013). Neighbours are
     tallied per level, so even a portal's state is small.
 
-    After the first passes few levels still fall, though for a long time. A tally of all links is
-    therefore followed by ever more steps that only send corrections from the pages that fell. What
-    outlasts those is usually a long chain crumbling from its ends, and is brought down at once.
+    After the first passes few levels still fall, though for a long time. All links are therefore
+    tallied once, and further steps only send corrections from the pages that fell. What outlasts
+    many of those is usually a long chain crumbling from its ends, and is brought down at once.
     """
-    neighbors = both_directions(materialize(neighbor_pairs(edges)))
-    with index_links(neighbors) as index:
-        degrees = materialize(index.senders())
-        levels = degrees.withColumnRenamed("fan_out", "level")
-        for tally_number in count():
-            tallies, counts = materialize_with(
-                _tally(index.send(levels).selectExpr("page_id", "level", "1L AS pages"), "tally")
-                .join(levels.hint("merge"), "page_id")
-                .selectExpr("*", f"{_H_INDEX.format(tally='tally')} AS lowered"),
-                fallen=F.expr("count_if(lowered < level)"),
-            )
-            if not counts["fallen"]:
-                break
-            if tally_number >= _TALLIES_BEFORE_CHAINS and tally_number % 2 == 0:
-                levels = materialize(_topple_chains(neighbors, tallies))
-            else:
-                steps = min(2 * max(tally_number - 1, 0), _MAX_CORRECTIONS)
-                levels = materialize(_follow_falls(index, tallies, steps))
-    cores = degrees.join(levels, "page_id")
-    return cores.selectExpr("page_id", "fan_out AS neighbours", "int(level) AS core_number")
-
-
-def _follow_falls(index: LinkIndex, tallies: DataFrame, steps: int) -> DataFrame:
-    """The levels after ``steps`` in which only the pages that fell since the tally speak up."""
-    current = tallies = tallies.hint("merge")
-    corrected = f"if(moves IS NULL, lowered, {_H_INDEX.format(tally='concat(tally, moves)')})"
-    for _ in range(steps):
-        moves = index.send(current.where("lowered < level")).selectExpr(
-            "page_id", "stack(2, level, -1L, lowered, 1L) AS (level, pages)"
-        )
-        # As a generator, the new level is not computed a second time for the next step's filter.
-        current = tallies.join(_tally(moves, "moves"), "page_id", "left").selectExpr(
-            "page_id", "level", f"explode(array({corrected})) AS lowered"
-        )
-    return current.selectExpr("page_id", "lowered AS level")
+    pairs = materialize(neighbor_pairs(edges))
+    tally = Step(_all_levels, _first_tally, BOTH_WAYS, Tallies())
+    correct = Step(_fallen_levels, _corrected, BOTH_WAYS, Tallies())
+    patience = _CORRECTIONS_BEFORE_CHAINS
+    patience += min(row_count(pairs) // _PAIRS_PER_CORRECTION, 3 * patience)
+    with link_blocks(pairs, _TALLY_BULK) as graph:
+        state = graph.run(graph.blank(), [Step(lambda pages: {}, _degrees, ways=())], None)
+        while True:
+            for block in blocks(patience, size=_CORRECTIONS_PER_CHECKPOINT):
+                steps = [tally if number == 1 else correct for number in block]
+                state, falling = graph.advance(state, steps)
+                if not falling:
+                    return materialize(graph.run(state, [], _LEVELS)).selectExpr(
+                        "page_id", "out_links + in_links AS neighbours", "int(level) AS core_number"
+                    )
+            levels = materialize(graph.run(state, [], _LEVELS))
+            state = materialize(_topple_chains(pairs, levels))
+
+
+def _degrees(pages: Arrays, _: Arrays) -> Arrays:
+    return {"level": pages["out_links"] + pages["in_links"]}
+
+
+def _all_levels(pages: Arrays) -> Arrays:
+    ones = np.ones_like(pages["level"])
+    return {"senders": ones > 0, "keys": pages["level"], "weights": ones}
 
 
-def _topple_chains(neighbors: DataFrame, tallies: DataFrame) -> DataFrame:
+def _fallen_levels(pages: Arrays) -> Arrays:
+    """A page that fell withdraws its former level and announces the new one."""
+    keys = np.column_stack([pages["level"], pages["lowered"]])
+    weights = np.broadcast_to(np.array([-1, 1]), keys.shape)
+    return {"senders": pages["active"], "keys": keys, "weights": weights}
+
+
+def _first_tally(pages: Arrays, levels: Arrays) -> Arrays:
+    start = {"lowered": pages["level"], "support": np.zeros_like(pages["level"])}
+    return _corrected({**start, **take(levels, slice(0))}, levels)
+
+
+def _corrected(pages: Arrays, moves: Arrays) -> Arrays:
+    """Apply ``moves`` to the tallies that they concern, and find those pages' new h-index.
+
+    A tally counts neighbours at or above the page's own level, its ``support``, as one entry.
+    """
+    level, tallies = pages["lowered"], {name: pages[name] for name in _TALLY}
+    is_moved = np.zeros(len(level), bool)
+    is_moved[moves["pages"]] = True
+    affected = is_moved[tallies["pages"]]
+    merged = concat([take(tallies, affected), moves])
+    merged["keys"] = np.minimum(merged["keys"], level[merged["pages"]])
+    merged = tallied(merged, "pages")
+    merged = take(merged, merged["weights"] > 0)
+    merged = take(merged, np.lexsort([-merged["keys"], merged["pages"]]))
+
+    owners, levels, counts = (merged[name] for name in _TALLY)
+    totals = np.cumsum(counts)
+    at_least = totals - np.maximum.accumulate((totals - counts) * opens_run(owners))
+    lowered, support = level * ~is_moved, pages["support"] * ~is_moved
+    np.maximum.at(lowered, owners, np.minimum(levels, at_least))
+    np.add.at(support, owners, counts * (levels == level[owners]))
+    state = {"level": level, "lowered": lowered, "support": support, "active": lowered < level}
+    return {**state, **concat([take(tallies, ~affected), merged])}
+
+
+def _topple_chains(pairs: DataFrame, levels: DataFrame) -> DataFrame:
     """The levels after every fall has spread through the pages without a neighbour to spare.
 
     Such a page falls as soon as any neighbour of its own level does, which is plain reachability.
     """
-    support = "aggregate(tally, 0L, (n, at) -> n + if(-at.minus_level < level, 0, at.pages))"
-    fragile = tallies.where(f"{support} <= level")
-    leaning = at_both_ends(neighbors, fragile.select("page_id", "level"))
-    toppled = hops_from(leaning.where("src_level = dst_level"), tallies.where("lowered < level"))
-    return tallies.join(toppled, "page_id", "left").selectExpr(
+    fragile = levels.where("support <= level").select("page_id", "level")
+    leaning = at_both_ends(pairs, fragile).where("src_level = dst_level").select("src", "dst")
+    toppled = hops_from(both_directions(materialize(leaning)), levels.where("lowered < level"))
+    return levels.join(toppled, "page_id", "left").selectExpr(
         "page_id", "if(hops IS NULL, level, least(lowered, level - 1)) AS level"
     )
 
 
-def _tally(levels: DataFrame, name: str) -> DataFrame:
-    """Per page, the list of its neighbours' levels with the number of ``pages`` at each."""
-    counts = levels.groupBy("page_id", "level").agg(F.sum("pages").alias("pages"))
-    entry = F.expr("named_struct('minus_level', -level, 'pages', pages)")
-    return counts.groupBy("page_id").agg(F.collect_list(entry).alias(name))
-
-
 def _neighbor_counts(pairs: DataFrame) -> DataFrame:
     ends = pairs.selectExpr("explode(array(src, dst)) AS page_id")
     return ends.groupBy("page_id").agg(F.count("*").alias("neighbours"))

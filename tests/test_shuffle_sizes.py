@@ -4,7 +4,7 @@ import pytest
 
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.topics import infer_topics
-from linkloom.operators import communities, saved_searches, sketches
+from linkloom.operators import cohesion, communities, saved_searches, sketches
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
@@ -92,3 +92,7 @@ def test_searches_in_different_words_do_not_meet(spark, pages, edges):
 
 def test_communities(edges, bytes_per_link):
     assert bytes_per_link(communities.link_communities, edges) < 200
+
+
+def test_core_numbers(edges, bytes_per_link):
+    assert bytes_per_link(cohesion.core_numbers, edges) < 60
