@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import fetches as feed
 from linkloom.operators.graph import endpoints, links_of
-from linkloom.operators.hits import ITERATIONS, reinforcement, uniform_hubs, with_zeros
+from linkloom.operators.hits import ITERATIONS, scoring_graph, uniform_hubs, with_zeros
 from linkloom.plans.iteration import STEPS_PER_CHECKPOINT, blocks
 from linkloom.plans.lineage import materialize
 from linkloom.sources.tables import save_table
@@ -38,7 +38,7 @@ def score_whole_graph(
         raise ValueError(f"{out_path} holds {done} iterations already, more than {iterations}.")
     if not final.has(iterations):
         scores = newest.read() if done else uniform_hubs(ids)
-        with reinforcement(links_of(edges)) as graph:
+        with scoring_graph(links_of(edges)) as graph:
             for block in blocks(iterations, done, save_every):
                 scores = graph.iterate(scores, len(block))
                 if block[-1] < iterations:
@@ -56,7 +56,7 @@ def refresh_scores(
     """
     changed = feed.replace_links(edges, feed.latest(feed.link_readings(fetches)))
     links = materialize(links_of(changed))
-    with reinforcement(links) as graph:
+    with scoring_graph(links) as graph:
         fresh = graph.iterate(saved, iterations)
     old = saved.selectExpr("page_id", "authority AS old_authority", "hub AS old_hub")
     return save_table(with_zeros(old.join(fresh, "page_id", "full"), endpoints(links)), out_path)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from linkloom.jobs import whole_graph
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.topics import infer_topics
 from linkloom.operators import cohesion, communities, saved_searches, sketches
@@ -96,3 +97,13 @@ def test_communities(edges, bytes_per_link):
 
 def test_core_numbers(edges, bytes_per_link):
     assert bytes_per_link(cohesion.core_numbers, edges) < 60
+
+
+def test_refreshed_scores_of_a_large_graph(spark, pages, edges, bytes_per_link, tmp_path):
+    saved = pages.selectExpr("page_id", "1D AS authority", "1D AS hub")
+    given = saved, edges, frame(spark, [], "page_fetches")
+    expected = rows_of(whole_graph.refresh_scores(*given, f"{tmp_path}/rows"))
+    with settings(spark, {GROUP_ROWS: "10000"}):
+        assert bytes_per_link(whole_graph.refresh_scores, *given, f"{tmp_path}/blocks") < 50
+    found = rows_of(spark.read.parquet(f"{tmp_path}/blocks"))
+    assert found == [pytest.approx(row, rel=1e-10) for row in expected]
