@@ -107,3 +107,9 @@ def test_refreshed_scores_of_a_large_graph(spark, pages, edges, bytes_per_link,
         assert bytes_per_link(whole_graph.refresh_scores, *given, f"{tmp_path}/blocks") < 50
     found = rows_of(spark.read.parquet(f"{tmp_path}/blocks"))
     assert found == [pytest.approx(row, rel=1e-10) for row in expected]
+
+
+def test_scores_of_a_large_graph(spark, pages, edges, bytes_per_link, tmp_path):
+    given = edges, pages.select("page_id"), f"{tmp_path}/out", 10
+    with settings(spark, {GROUP_ROWS: "10000"}):
+        assert bytes_per_link(whole_graph.score_whole_graph, *given) < 60
