@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ from linkloom.operators.graph import all_page_ids, links_of
 from linkloom.operators.votes import sum_votes
 from linkloom.plans.iteration import blocks
 from linkloom.plans.lineage import materialize, materialize_with, row_count
+from linkloom.plans.link_blocks import Step, link_blocks
 from linkloom.plans.link_index import index_links
+from linkloom.plans.packed import Arrays
 from linkloom.plans.skew import flag_matches
 
 DAMPING = 0.85
@@ -92,17 +95,32 @@ def propagate_trust(
     state = seeded.selectExpr(
         "page_id", "double(trusted) AS seed", "1D AS weight", "double(trusted) AS trust"
     )
-    damped = {
-        "weight": (1 - damping) + damping * F.col("weight"),
-        "trust": (1 - damping) * F.col("seed") + damping * F.col("trust"),
-    }
-    shares = {name: f"{name} / fan_out" for name in damped}
-    with index_links(links_of(edges)) as index:
-        for block in blocks(iterations):
-            for _ in block:
-                state = index.with_sums(state, shares).withColumns(damped)
-            state = materialize(state)
-    return state.drop("seed").withColumn("trust_share", F.col("trust") / F.col("weight"))
+
+    def send(pages: Arrays) -> Arrays:
+        return {name: _per_link(pages, name) for name in ("weight", "trust")}
+
+    def update(pages: Arrays, received: Arrays) -> Arrays:
+        return {
+            "seed": pages["seed"],
+            "weight": (1 - damping) + damping * received["weight"],
+            "trust": (1 - damping) * pages["seed"] + damping * received["trust"],
+        }
+
+    step = Step(send, update, spent=["weight", "trust"])
+    state = _walk(edges, state, step, iterations, "page_id long, weight double, trust double")
+    return state.withColumn("trust_share", F.col("trust") / F.col("weight"))
+
+
+def _per_link(pages: Arrays, name: str) -> np.ndarray:
+    return pages[name] / np.maximum(pages["out_links"], 1)
+
+
+def _walk(edges: DataFrame, state: DataFrame, step: Step, steps: int, schema: str) -> DataFrame:
+    *earlier, last = blocks(steps)
+    with link_blocks(links_of(edges).select("src", "dst")) as graph:
+        for block in earlier:
+            state, _ = graph.advance(state, [step] * len(block))
+        return materialize(graph.run(state, [step] * len(last), schema))
 
 
 def _blend_weights(surviving: Sequence[float], damping: float) -> list[float]:

@@ -5,7 +5,7 @@ import pytest
 from linkloom.jobs import whole_graph
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.topics import infer_topics
-from linkloom.operators import cohesion, communities, saved_searches, sketches
+from linkloom.operators import cohesion, communities, saved_searches, sketches, walks
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
@@ -113,3 +113,8 @@ def test_scores_of_a_large_graph(spark, pages, edges, bytes_per_link, tmp_path):
     given = edges, pages.select("page_id"), f"{tmp_path}/out", 10
     with settings(spark, {GROUP_ROWS: "10000"}):
         assert bytes_per_link(whole_graph.score_whole_graph, *given) < 60
+
+
+def test_trust(pages, edges, bytes_per_link):
+    trusted = pages.select("page_id").where("page_id % 9 = 0")
+    assert bytes_per_link(walks.propagate_trust, pages, edges, trusted) < 90
