@@ -6,19 +6,14 @@ Trust: Z. Gyongyi, H. Garcia-Molina and J. Pedersen, "Combating Web Spam with Tr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import all_page_ids, links_of
-from linkloom.operators.votes import sum_votes
 from linkloom.plans.iteration import blocks
-from linkloom.plans.lineage import materialize, materialize_with, row_count
+from linkloom.plans.lineage import materialize, row_count
 from linkloom.plans.link_blocks import Step, link_blocks
-from linkloom.plans.link_index import index_links
 from linkloom.plans.packed import Arrays
 from linkloom.plans.skew import flag_matches
 
@@ -48,30 +43,23 @@ def walk_with_restarts(
 ) -> DataFrame:
     """Where a walker is who starts on ``starts``, and starts over when bored or at a dead end.
 
-    The plain iteration needs a global total, the weight on dead ends, before every step. But its
-    result is just a blend of the vectors "k links away from a start". Those need no totals, so
-    they are computed in chained blocks, and the blend is worked out afterwards from their sums.
+    The weight that starts over is a total of all blocks, which travels along with their scores.
+    Pages that no walk gets to have no row.
     """
     starts = materialize(starts)
-    state = starts.select("page_id", F.lit(1 / max(row_count(starts), 1)).alias("after_0"))
-    stored = [(range(1), state)]
-    surviving: list[float] = []
-    with index_links(links_of(edges)) as index:
-        for block in blocks(iterations):
-            for k in block:
-                state = index.with_sums(state, {f"after_{k}": f"after_{k - 1} / fan_out"})
-            names = [f"after_{k}" for k in block]
-            state, totals = materialize_with(state, **{name: F.sum(name) for name in names})
-            surviving += [totals[name] or 0.0 for name in names]
-            stored.append((block, state))
-            state = state.select("page_id", names[-1])
-
-    weights = _blend_weights(surviving, damping)
-    parts = (
-        part.select("page_id", sum(F.col(f"after_{k}") * weights[k] for k in block).alias("score"))
-        for block, part in stored
-    )
-    return sum_votes(reduce(DataFrame.unionByName, parts))
+    share = F.lit(1 / max(row_count(starts), 1))
+    state = starts.select("page_id", share.alias("score"), share.alias("start"))
+
+    def send(pages: Arrays) -> Arrays:
+        moving = pages["score"][pages["out_links"] > 0].sum()
+        return {"score": _per_link(pages, "score"), "moving": moving}
+
+    def update(pages: Arrays, received: Arrays) -> Arrays:
+        restarted = (1 - damping * received["moving"]) * pages["start"]
+        return {"start": pages["start"], "score": damping * received["score"] + restarted}
+
+    step = Step(send, update, spent=["score"])
+    return _walk(edges, state, step, iterations, "page_id long, score double").where("score > 0")
 
 
 def trusted_pages(labels: DataFrame) -> DataFrame:
@@ -121,16 +109,3 @@ def _walk(edges: DataFrame, state: DataFrame, step: Step, steps: int, schema: st
         for block in earlier:
             state, _ = graph.advance(state, [step] * len(block))
         return materialize(graph.run(state, [step] * len(last), schema))
-
-
-def _blend_weights(surviving: Sequence[float], damping: float) -> list[float]:
-    """The weight of each walk length in the final scores.
-
-    ``surviving[k]`` is the share of walkers who can follow ``k + 1`` links from a start. In every
-    iteration all walks grow by one link, and whatever weight is lost begins a new walk.
-    """
-    weights = [1.0]
-    for _ in surviving:
-        longer = [damping * weight for weight in weights]
-        weights = [1 - sum(weight * share for weight, share in zip(longer, surviving)), *longer]
-    return weights

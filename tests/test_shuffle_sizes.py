@@ -118,3 +118,7 @@ def test_scores_of_a_large_graph(spark, pages, edges, bytes_per_link, tmp_path):
 def test_trust(pages, edges, bytes_per_link):
     trusted = pages.select("page_id").where("page_id % 9 = 0")
     assert bytes_per_link(walks.propagate_trust, pages, edges, trusted) < 90
+
+
+def test_pagerank(pages, edges, bytes_per_link):
+    assert bytes_per_link(walks.pagerank, pages, edges) < 70
