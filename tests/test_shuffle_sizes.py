@@ -122,3 +122,7 @@ def test_trust(pages, edges, bytes_per_link):
 
 def test_pagerank(pages, edges, bytes_per_link):
     assert bytes_per_link(walks.pagerank, pages, edges) < 70
+
+
+def test_topic_pagerank(pages, edges, bytes_per_link):
+    assert bytes_per_link(walks.topic_pagerank, edges, pages.where("page_id < 5")) < 70
