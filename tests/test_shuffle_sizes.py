@@ -1,11 +1,14 @@
 """What the iterative operators shuffle for each link of a graph that is made up for the tests."""
 
+from contextlib import suppress
+from pathlib import Path
+
 import pytest
 
 from linkloom.jobs import whole_graph
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.topics import infer_topics
-from linkloom.operators import cohesion, communities, saved_searches, sketches, walks
+from linkloom.operators import bicliques, cohesion, communities, saved_searches, sketches, walks
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
@@ -126,3 +129,19 @@ def test_pagerank(pages, edges, bytes_per_link):
 
 def test_topic_pagerank(pages, edges, bytes_per_link):
     assert bytes_per_link(walks.topic_pagerank, edges, pages.where("page_id < 5")) < 70
+
+
+def shuffle_files(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {file for top in manager.localDirsString() for file in Path(top).glob("*/shuffle*.data")}
+
+
+def test_hub_authority_cores_leave_few_shuffle_files(spark, edges, tmp_path):
+    before = shuffle_files(spark)
+    with task_metrics(spark, tmp_path) as tasks:
+        bicliques.hub_authority_cores(edges.where("src < 700"), 2, 2)
+    left = 0
+    for file in shuffle_files(spark) - before:
+        with suppress(FileNotFoundError):
+            left += file.stat().st_size
+    assert left < shuffled_bytes(tasks) / 10
