@@ -7,9 +7,10 @@ import pytest
 
 from linkloom.jobs import whole_graph
 from linkloom.learning.embeddings import embed_pages
+from linkloom.learning.link_prediction import candidate_links
 from linkloom.learning.topics import infer_topics
 from linkloom.operators import bicliques, cohesion, communities, saved_searches, sketches, walks
-from linkloom.plans.limits import GROUP_ROWS
+from linkloom.plans.limits import BROADCAST_BYTES, GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
 from linkloom.plans.settings import planned_here
@@ -145,3 +146,11 @@ def test_hub_authority_cores_leave_few_shuffle_files(spark, edges, tmp_path):
         with suppress(FileNotFoundError):
             left += file.stat().st_size
     assert left < shuffled_bytes(tasks) / 10
+
+
+def test_short_lists_are_not_asked_for_every_place(spark, tmp_path):
+    ring = spark.range(PAGES).selectExpr("id AS src", f"(id + 1) % {PAGES} AS dst")
+    by_shuffle = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, by_shuffle), task_metrics(spark, tmp_path) as tasks:
+        candidate_links(ring, ring.selectExpr("src AS page_id"), 10)
+    assert shuffled_rows(tasks) < 100 * PAGES
