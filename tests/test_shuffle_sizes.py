@@ -9,7 +9,15 @@ from linkloom.jobs import whole_graph
 from linkloom.learning.embeddings import embed_pages
 from linkloom.learning.link_prediction import candidate_links
 from linkloom.learning.topics import infer_topics
-from linkloom.operators import bicliques, cohesion, communities, saved_searches, sketches, walks
+from linkloom.operators import (
+    bicliques,
+    cohesion,
+    communities,
+    components,
+    saved_searches,
+    sketches,
+    walks,
+)
 from linkloom.plans.limits import BROADCAST_BYTES, GROUP_ROWS
 from linkloom.plans.lineage import materialize
 from linkloom.plans.link_blocks import AGAINST, Step, link_blocks
@@ -154,3 +162,8 @@ def test_short_lists_are_not_asked_for_every_place(spark, tmp_path):
     with settings(spark, by_shuffle), task_metrics(spark, tmp_path) as tasks:
         candidate_links(ring, ring.selectExpr("src AS page_id"), 10)
     assert shuffled_rows(tasks) < 100 * PAGES
+
+
+def test_regions_of_a_large_graph(spark, pages, edges, bytes_per_link):
+    with settings(spark, {GROUP_ROWS: "10000"}):
+        assert bytes_per_link(components.bow_tie_regions, pages, edges) < 40
