@@ -167,3 +167,10 @@ def test_short_lists_are_not_asked_for_every_place(spark, tmp_path):
 def test_regions_of_a_large_graph(spark, pages, edges, bytes_per_link):
     with settings(spark, {GROUP_ROWS: "10000"}):
         assert bytes_per_link(components.bow_tie_regions, pages, edges) < 40
+
+
+def test_weak_components_of_a_large_graph(spark, pages, edges, tmp_path):
+    with settings(spark, {GROUP_ROWS: "10000"}), task_metrics(spark, tmp_path) as tasks:
+        found = rows_of(components.weak_components(pages, edges))
+    assert found == [(page, 0, PAGES) for page in range(PAGES)]
+    assert shuffled_rows(tasks) < 2 * LINKS
