@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from linkloom.operators import fetches
+from linkloom.operators.search_sets import search_sets
 from linkloom.plans.limits import GROUP_ROWS
-from tests.support import edges_of, frame, ids_of, settings
+from tests.support import edges_of, frame, ids_of, pages_of, rows_of, settings
 
 
 @pytest.fixture
@@ -24,3 +25,11 @@ def most_partitions(result):
 def test_weekly_link_shares(spark, edges):
     given = edges, frame(spark, [], "page_fetches"), ids_of(spark, [3]), [date(2024, 1, 1)]
     assert fetches.weekly_link_shares(*given).rdd.getNumPartitions() == 20
+
+
+def test_a_tally_of_saved_searches(spark, edges):
+    pages = pages_of(spark, [(page, "Page") for page in range(200)])
+    sets = search_sets(pages, edges, frame(spark, [(1, "")], "search_terms"))
+    tally = sets.tally(edges)
+    assert most_partitions(tally) == 32
+    assert rows_of(sets.votes(tally)) == [(1, page, 5) for page in range(200)]
