@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import fetches as feed
 from linkloom.operators.graph import weighted_links
-from linkloom.plans.lineage import materialize, project
+from linkloom.plans.lineage import materialize, project, row_count
+from linkloom.plans.skew import spread
 from linkloom.sources.versioned import VersionedTable
 
 
@@ -18,7 +19,7 @@ def link_log(edges: DataFrame, path: str, end: str) -> VersionedTable:
     """
     schema = "src long, dst long, links long"
     log = VersionedTable(edges.sparkSession, path, schema, bucket_by=end, compact_after=None)
-    log.replace(0, weighted_links(edges))
+    log.replace(0, weighted_links(spread(edges, ["src", "dst"], row_count(edges))))
     return log
 
 

@@ -8,7 +8,8 @@ import pytest
 from linkloom.operators import fetches
 from linkloom.operators.search_sets import search_sets
 from linkloom.plans.limits import GROUP_ROWS
-from tests.support import edges_of, frame, ids_of, pages_of, rows_of, settings
+from linkloom.streaming.graph import link_log
+from tests.support import edges_of, frame, ids_of, pages_of, rows_of, settings, task_metrics
 
 
 @pytest.fixture
@@ -33,3 +34,10 @@ def test_a_tally_of_saved_searches(spark, edges):
     tally = sets.tally(edges)
     assert most_partitions(tally) == 32
     assert rows_of(sets.votes(tally)) == [(1, page, 5) for page in range(200)]
+
+
+def test_the_first_version_of_a_link_log(spark, edges, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        log = link_log(edges, f"{tmp_path}/log", "src")
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] > 0 for task in tasks) >= 20
+    assert log.read().count() == 1000
