@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from linkloom.operators import fetches
+from linkloom.operators import fetches, saved_searches
 from linkloom.operators.search_sets import search_sets
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.streaming.graph import link_log
@@ -41,3 +41,11 @@ def test_the_first_version_of_a_link_log(spark, edges, tmp_path):
         log = link_log(edges, f"{tmp_path}/log", "src")
     assert sum(task["Shuffle Read Metrics"]["Total Records Read"] > 0 for task in tasks) >= 20
     assert log.read().count() == 1000
+
+
+def test_overlaps_unpack_combinations_of_searches_and_not_pages(spark):
+    pages = pages_of(spark, [(page, "Page") for page in range(50)])
+    terms = frame(spark, [(number, "") for number in range(40)], "search_terms")
+    result = saved_searches.search_overlaps(pages, edges_of(spark, []), terms)
+    assert [row[2:] for row in result.collect()] == [(50, 50, 1.0)] * 780
+    assert "page_id" not in result._jdf.queryExecution().optimizedPlan().toString()
