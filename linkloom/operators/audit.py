@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import both_directions, in_link_counts, links_of, weighted_links
-from linkloom.plans.lineage import materialize, materialize_with
+from linkloom.plans.lineage import materialize, materialize_with, row_count
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, spread
 
 
 def page_degrees(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """Every page's numbers of links and of distinct pages, out and in, and of self-links."""
-    pairs = edges.groupBy("src", "dst").agg(F.count("dst").alias("links"))
+    dealt = spread(edges, ["src", "dst"], row_count(edges))
+    pairs = dealt.groupBy("src", "dst").agg(F.count("dst").alias("links"))
     counts = (
         _seen_from_each_end(pairs)
         .groupBy("page_id")

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from linkloom.operators import fetches, saved_searches
+from linkloom.operators import audit, fetches, saved_searches
 from linkloom.operators.search_sets import search_sets
 from linkloom.plans.limits import GROUP_ROWS
 from linkloom.streaming.graph import link_log
@@ -49,3 +49,7 @@ def test_overlaps_unpack_combinations_of_searches_and_not_pages(spark):
     result = saved_searches.search_overlaps(pages, edges_of(spark, []), terms)
     assert [row[2:] for row in result.collect()] == [(50, 50, 1.0)] * 780
     assert "page_id" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_page_degrees(spark, edges):
+    assert most_partitions(audit.page_degrees(pages_of(spark, []), edges)) == 20
