@@ -53,3 +53,9 @@ def test_overlaps_unpack_combinations_of_searches_and_not_pages(spark):
 
 def test_page_degrees(spark, edges):
     assert most_partitions(audit.page_degrees(pages_of(spark, []), edges)) == 20
+
+
+def test_top_pages_of_fewer_searches_than_a_word_holds(spark, edges):
+    pages = pages_of(spark, [(page, "Page") for page in range(200)])
+    best = saved_searches.top_pages(pages, edges, frame(spark, [(1, "")], "search_terms"), top=2)
+    assert rows_of(best) == [(1, 1, 0, "Page", 5, 0.005), (1, 2, 1, "Page", 5, 0.005)]
