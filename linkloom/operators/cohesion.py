@@ -104,7 +104,8 @@ def _first_tally(pages: Arrays, levels: Arrays) -> Arrays:
 def _corrected(pages: Arrays, moves: Arrays) -> Arrays:
     """Apply ``moves`` to the tallies that they concern, and find those pages' new h-index.
 
-    A tally counts neighbours at or above the page's own level, its ``support``, as one entry.
+    A tally counts neighbours at or above the page's own level as one entry. Its ``support`` is the
+    number of those at or above the ``lowered`` level, and so still holds once it has fallen.
     """
     level, tallies = pages["lowered"], {name: pages[name] for name in _TALLY}
     is_moved = np.zeros(len(level), bool)
@@ -121,7 +122,7 @@ def _corrected(pages: Arrays, moves: Arrays) -> Arrays:
     at_least = totals - np.maximum.accumulate((totals - counts) * opens_run(owners))
     lowered, support = level * ~is_moved, pages["support"] * ~is_moved
     np.maximum.at(lowered, owners, np.minimum(levels, at_least))
-    np.add.at(support, owners, counts * (levels == level[owners]))
+    np.add.at(support, owners, counts * (levels >= lowered[owners]))
     state = {"level": level, "lowered": lowered, "support": support, "active": lowered < level}
     return {**state, **concat([take(tallies, ~affected), merged])}
 
@@ -131,7 +132,7 @@ def _topple_chains(pairs: DataFrame, levels: DataFrame) -> DataFrame:
 
     Such a page falls as soon as any neighbour of its own level does, which is plain reachability.
     """
-    fragile = levels.where("support <= level").select("page_id", "level")
+    fragile = levels.where("support <= level OR lowered < level").select("page_id", "level")
     leaning = at_both_ends(pairs, fragile).where("src_level = dst_level").select("src", "dst")
     toppled = hops_from(both_directions(materialize(leaning)), levels.where("lowered < level"))
     return levels.join(toppled, "page_id", "left").selectExpr(
