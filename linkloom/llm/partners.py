@@ -128,6 +128,12 @@ def _equal_before(ordered: np.ndarray) -> np.ndarray:
     return numbers - np.maximum.accumulate(numbers * opens_run(ordered))
 
 
+def _run_sizes(ordered: np.ndarray) -> np.ndarray:
+    """How many values of a sorted array equal each."""
+    sizes = np.diff(np.flatnonzero(opens_run(ordered)), append=len(ordered))
+    return np.repeat(sizes, sizes)
+
+
 def _passing(test: Callable, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows for which ``test`` holds, tested a few at a time."""
     passes = np.zeros(len(rows), bool)
@@ -169,30 +175,46 @@ class _Occurrences:
         opens = opens_run(runs)
         repeated = ~(opens & np.append(opens[1:], True))
         order, runs = order[repeated], runs[repeated]
-        self.rows, self.earlier = order // width, _equal_before(runs)
+        self.rows, earlier = order // width, _equal_before(runs)
         self.before = self.cells.ravel()[order + PAYING_RUN * self.rows]
 
         # A shared run begins where the same words follow different ones.
         longer = (runs + self.before) * GOLDEN_RATIO
-        by_longer, beginnings = grouping_order(longer), self.earlier.copy()
+        by_longer, beginnings = grouping_order(longer), earlier.copy()
         beginnings[by_longer] -= _equal_before(longer[by_longer])
+        is_usual = np.empty(len(runs), bool)
+        is_usual[by_longer] = 2 * _run_sizes(longer[by_longer]) > _run_sizes(runs)[by_longer]
+        self._list_earlier(earlier, is_usual)
         asks = self.is_open & (self.words.lengths >= self.rules.min_words)
         probes = np.flatnonzero((beginnings > 0) & asks[self.rows])
         probes = probes[np.lexsort([order[probes], -beginnings[probes], self.rows[probes]])]
         # Whatever shares two runs with a row shares one besides the row's most common.
         self.probes = probes[~opens_run(self.rows[probes])]
 
+    def _list_earlier(self, earlier: np.ndarray, is_usual: np.ndarray) -> None:
+        """Give each run ``counts`` earlier equal ones to meet, in ``listed`` from ``firsts`` on.
+
+        Within a common line, nearly all equal runs follow the same word. No shared run begins
+        between two of those usual ones, so they are given only the others.
+        """
+        runs, unusual = np.arange(len(earlier)), np.cumsum(~is_usual)
+        starts = runs - earlier
+        skipped = unusual[starts] - ~is_usual[starts]
+        self.listed = np.concatenate([runs, runs[~is_usual]])
+        self.firsts = np.where(is_usual, len(runs) + skipped, starts)
+        self.counts = np.where(is_usual, unusual - skipped, earlier)
+
     def pairs(self) -> Iterator[tuple[int, int]]:
         """The open rows, each with the rows that it should be aligned with."""
-        counts = self.earlier[self.probes].astype(np.int64)
+        counts = self.counts[self.probes]
         ahead = (np.cumsum(counts) - counts) * opens_run(self.rows[self.probes])
         for first, end in runs_of(np.maximum.accumulate(ahead) // _CANDIDATES_AT_ONCE):
             yield from self._first_alike(*self._candidates(self.probes[first:end]))
 
     def _candidates(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted pairs of a probe's row and an earlier one in which the same run begins."""
-        counts = self.earlier[probes]
-        own, equal = np.repeat(probes, counts), ranges(probes - counts, counts)
+        counts = self.counts[probes]
+        own, equal = np.repeat(probes, counts), self.listed[ranges(self.firsts[probes], counts)]
         rows, others = self.rows[own], self.rows[equal]
         wanted = (self.before[own] != self.before[equal]) & (others < self.document_starts[rows])
         pairs = np.sort(rows[wanted] << 32 | others[wanted])
@@ -223,8 +245,17 @@ class _Occurrences:
 
     def _are_alike(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether the other holds enough word pairs of one stretch of the row."""
-        own, theirs = self._word_pairs(rows), self._word_pairs(others)
-        return self._hold_enough((own[:, :, None] == theirs[:, None, :]).any(axis=2))
+        both = np.hstack([self._word_pairs(others), self._word_pairs(rows)])
+        width = both.shape[1]
+        # The low bits are lent to the columns, so that of equal pairs the other's come first.
+        low = np.uint64((1 << width.bit_length()) - 1)
+        keys = np.sort(both & ~low | np.arange(width, dtype=np.uint64), axis=1)
+        columns, opens = (keys & low).view(np.int64), opens_run((keys & ~low).ravel())
+        opens[::width] = True
+        is_held = (columns.ravel()[opens] < width // 2)[np.cumsum(opens) - 1]
+        held = np.empty(both.shape, bool)
+        np.put_along_axis(held, columns, is_held.reshape(both.shape), axis=1)
+        return self._hold_enough(held[:, width // 2 :])
 
     def _hold_enough(self, held: np.ndarray) -> np.ndarray:
         """An edit spoils two word pairs."""

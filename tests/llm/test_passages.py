@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from linkloom.llm import anchors as anchoring
-from linkloom.llm import queries
+from linkloom.llm import partners, queries
 from linkloom.llm.alignment import collinear_chains, edit_distance
 from linkloom.llm.partners import contexts, find_partners
 from linkloom.llm.passages import cut_repeated_passages, drop_repeated_passages
@@ -182,6 +182,31 @@ def test_stuttering_texts_meet_only_those_they_resemble():
     assert set(zip(found["doc_id"].to_pylist(), found["source_id"].to_pylist())) == {(40, 20)}
 
 
+def test_texts_that_share_only_a_common_line_are_not_listed_in_pairs(monkeypatch):
+    rules, line = PassageRules(), numbered("line", 30)
+    lines = [edited(line, [place]) for place in (10, 15, 20)] + [line] * 400
+    texts = [[*numbered(f"a{n}w", 20), *lines[n], *numbered(f"b{n}w", 20)] for n in range(403)]
+    texts.append(edited(texts[200], [6, 13, 19, 50, 57, 63]))
+    keys = range(len(texts))
+    batch = pa.record_batch({"doc_id": keys, "digest": keys, "text": list(map(" ".join, texts))})
+    rows = [
+        row
+        for key, codes in enumerate(word_codes(batch)["codes"].to_pylist())
+        for row in contexts(rules, key, 0, [7], [20], [True], codes)
+    ]
+    listed, ranges = [], partners.ranges
+
+    def counted(starts, lengths):
+        listed.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(partners, "ranges", counted)
+    names = ["seed", "doc_id", "digest", "place", "is_open", "words"]
+    (found,) = find_partners(rules, [pa.record_batch(list(zip(*rows)), names=names)])
+    assert set(zip(found["doc_id"].to_pylist(), found["source_id"].to_pylist())) == {(403, 200)}
+    assert sum(listed) < 10 * len(texts)
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark, no_documents):
     copy = (20, f"Own words.\n{prose(3, 90)}\n")
     unnamed = (None, prose(3, 90))
