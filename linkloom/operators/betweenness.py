@@ -6,18 +6,20 @@ M. Riondato and E. Kornaropoulos, "Fast Approximation of Betweenness Centrality
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import component_labels
-from linkloom.operators.graph import both_directions, simple_links, through_routes
-from linkloom.plans.limits import broadcast_bytes, shuffle_partitions
+from linkloom.operators.graph import both_directions, simple_links
+from linkloom.operators.path_search import meeting_routes
+from linkloom.plans.combiners import MAXIMA
 from linkloom.plans.lineage import materialize, materialize_with, row_count
-from linkloom.plans.link_index import LinkIndex, index_links
+from linkloom.plans.link_blocks import AGAINST, ALONG, LinkBlocks, Step, link_blocks
+from linkloom.plans.link_shelves import LinkShelves, shelve_links
 from linkloom.plans.ordering import number_rows
+from linkloom.plans.packed import Arrays
 from linkloom.plans.skew import lookup
 
 # This many paths through the best pages give their total a standard error of 5%.
@@ -28,8 +30,6 @@ _ENOUGH_AGREEMENT = 0.9
 _DRAWS_PER_PAIR = 64
 # Many searches may stand on one page, so its list is sliced long before it alone fills a task.
 _SLICE_ROWS = 1000
-_FRONTIERS_PER_RUN = 8
-_TURN_BYTES = 32
 
 
 class _Ends(NamedTuple):
@@ -51,25 +51,26 @@ def bridge_pages(edges: DataFrame, top: int = 100, first_sample: int = 10_000) -
     holds up on a half that had no say in it. Ties go to the pages with more routes through them.
     """
     links = materialize(simple_links(edges))
-    inner, labels = materialize(through_routes(links)), materialize(component_labels(links))
-    ends = _possible_ends(links, inner, labels)
-    pages = labels.join(inner, "page_id", "left").select("page_id", "routes")
+    with link_blocks(links) as graph:
+        labelled = materialize(_page_roles(graph)).join(component_labels(links, graph), "page_id")
+    pages, counts = materialize_with(labelled, inner=F.expr("count_if(routes > 0)"))
+    ends = _possible_ends(pages)
     crossings = pages.selectExpr("0L AS pair", "0L AS weight", "page_id").limit(0)
     drawn = 0
-    with index_links(both_directions(links), ["forward"], slice_rows=_SLICE_ROWS) as index:
-        degrees = materialize(index.senders())
+    with shelve_links(both_directions(links), ["forward"], _SLICE_ROWS) as index:
         while drawn < _DRAWS_PER_PAIR * ends.pairs:
             numbers = range(drawn, max(first_sample, 4 * drawn))
-            paths = _sample_paths(index, degrees, _draw_pairs(ends, numbers))
+            paths = _sample_paths(index, _draw_pairs(ends, numbers))
             crossings, drawn = materialize(crossings.unionByName(paths)), numbers.stop
-            if row_count(inner) <= top or _is_conclusive(crossings, top):
+            if (counts["inner"] or 0) <= top or _is_conclusive(crossings, top):
                 break
 
-    all_pairs = row_count(labels) * (row_count(labels) - 1)
+    all_pairs = row_count(pages) * (row_count(pages) - 1)
     share = F.sum("weight") * (row_count(ends.starts) / max(drawn * all_pairs, 1))
     estimates = crossings.groupBy("page_id").agg(share.alias("betweenness"))
     best = (
-        pages.join(estimates, "page_id", "left")
+        pages.select("page_id", "routes")
+        .join(estimates, "page_id", "left")
         .fillna(0.0)
         .orderBy(F.desc("betweenness"), F.desc("routes"), "page_id")
         .limit(top)
@@ -78,16 +79,33 @@ def bridge_pages(edges: DataFrame, top: int = 100, first_sample: int = 10_000) -
     return ranked.select("page_id", F.col("rank").cast("int"), "betweenness")
 
 
-def _possible_ends(links: DataFrame, inner: DataFrame, labels: DataFrame) -> _Ends:
-    beside = lookup(both_directions(links), inner, {"dst": "page_id"}, "semi")
-    ends = beside.selectExpr("src AS page_id", "forward").distinct()
-    ends = materialize(lookup(ends, labels, "page_id"))
-    goals = number_rows(ends.where("NOT forward"), ["label", "page_id"], "place")
+def _page_roles(graph: LinkBlocks) -> DataFrame:
+    """The ``routes`` through each page, and whether it has a link to, or from, a page with some."""
+
+    def send(pages: Arrays) -> Arrays:
+        return {"inner": ((pages["in_links"] > 0) & (pages["out_links"] > 0)).view("i1")}
+
+    def mark_starts(_: Arrays, received: Arrays) -> Arrays:
+        return {"is_start": received["inner"] > 0}
+
+    def mark_goals(pages: Arrays, received: Arrays) -> Arrays:
+        return {"is_start": pages["is_start"], "is_goal": received["inner"] > 0}
+
+    steps = [Step(send, mark_starts, AGAINST, MAXIMA), Step(send, mark_goals, ALONG, MAXIMA)]
+    schema = "page_id long, in_links long, out_links long, is_start boolean, is_goal boolean"
+    return graph.run(graph.blank(), steps, schema).selectExpr(
+        "page_id", "double(in_links) * out_links AS routes", "is_start", "is_goal"
+    )
+
+
+def _possible_ends(pages: DataFrame) -> _Ends:
+    starts, goals = (pages.where(end).select("page_id", "label") for end in ("is_start", "is_goal"))
+    goals = number_rows(goals, ["label", "page_id"], "place")
     ranges = goals.groupBy("label").agg(
         F.min("place").alias("first_goal"), F.count("*").alias("goals")
     )
     starts, totals = materialize_with(
-        lookup(ends.where("forward"), ranges, "label"), pairs=F.expr("sum(double(goals))")
+        lookup(starts, ranges, "label"), pairs=F.expr("sum(double(goals))")
     )
     return _Ends(number_rows(starts, ["page_id"], "place"), goals, totals["pairs"] or 0)
 
@@ -119,85 +137,16 @@ def _is_conclusive(crossings: DataFrame, top: int) -> bool:
     return witnesses >= _ENOUGH_CROSSINGS and reached["total"] >= _ENOUGH_AGREEMENT * best
 
 
-def _sample_paths(index: LinkIndex, degrees: DataFrame, ends: DataFrame) -> DataFrame:
-    """``(pair, weight, page_id)`` for the inner pages of one shortest path of each connected pair.
-
-    Both ends are searched from, and each hop advances the side with fewer links to follow, so a
-    portal's in-links are almost never listed. A frontier row holds the number of shortest ``paths``
-    to its page and one of them as its ``route``, which spares a pass back through the search. A
-    hop stores only the frontier; the earlier frontiers are the set of visited pages.
-    """
-    start = ends.selectExpr(
-        "*", "1D AS paths", "cast(array() AS array<long>) AS route", "false AS met"
-    )
-    frontiers = [materialize(lookup(start, degrees, ["forward", "page_id"], "left"))]
-    visited = frontiers.copy()
-    while row_count(frontier := frontiers[-1]):
-        turns = _cheaper_sides(frontier)
-        if len(frontiers) % _FRONTIERS_PER_RUN == 0:
-            # Packed once, without the finished pairs, so that later hops read far less.
-            run = _visits(visited[-_FRONTIERS_PER_RUN:]).join(turns, "pair", "semi").distinct()
-            visited[-_FRONTIERS_PER_RUN:] = [materialize(run)]
-        behind = _visits(visited).join(turns, "pair").where("forward = turn")
-        advanced = _advance(index, frontier.join(turns, "pair"), behind)
-        frontiers.append(materialize(lookup(advanced, degrees, ["forward", "page_id"], "left")))
-        visited.append(frontiers[-1])
-
-    meetings = reduce(DataFrame.unionByName, frontiers).where("met")
-    drawn = meetings.groupBy("pair", "weight").agg(_draw("route", F.col("paths")).alias("route"))
-    return drawn.selectExpr(
+def _sample_paths(index: LinkShelves, ends: DataFrame) -> DataFrame:
+    """``(pair, weight, page_id)`` for the inner pages of a shortest path of each connected pair."""
+    ends = materialize(ends)
+    meetings = meeting_routes(index, ends.drop("weight"))
+    drawn = meetings.groupBy("pair").agg(_draw("route", F.col("paths")).alias("route"))
+    return drawn.join(ends.where("forward").select("pair", "weight"), "pair").selectExpr(
         "pair", "weight", "explode(slice(route, 2, size(route) - 2)) AS page_id"
     )
 
 
-def _visits(frontiers: list[DataFrame]) -> DataFrame:
-    visits = reduce(
-        DataFrame.union, (rows.select("pair", "forward", "page_id") for rows in frontiers)
-    )
-    return visits.coalesce(shuffle_partitions(visits.sparkSession))
-
-
-def _cheaper_sides(frontier: DataFrame) -> DataFrame:
-    """Whose ``turn`` it is in each pair, unless its sides have met or one of them is exhausted."""
-    turn = F.expr("sum(if(forward, fan_out, NULL)) <= sum(if(forward, NULL, fan_out)) AS turn")
-    sides = frontier.groupBy("pair").agg(turn, F.bool_or("met").alias("met"))
-    turns = sides.where("turn IS NOT NULL AND NOT met").drop("met")
-    is_small = _TURN_BYTES * row_count(frontier) <= broadcast_bytes(frontier.sparkSession)
-    return F.broadcast(turns) if is_small else turns
-
-
-def _advance(index: LinkIndex, frontier: DataFrame, behind: DataFrame) -> DataFrame:
-    """Move one side of each pair. Where it reaches the other, they have ``met`` in a route."""
-    moving = frontier.where("forward = turn").drop("fan_out", "met")
-    moving = moving.withColumn("route", F.expr("array_append(route, page_id)"))
-    waiting = frontier.where("forward <> turn AND fan_out IS NOT NULL").selectExpr(
-        "pair", "weight", "turn", "page_id", "paths AS other_paths", "route AS other_route"
-    )
-    visits = behind.selectExpr("pair", "turn", "page_id", "true AS is_behind")
-    carried = ("weight", "other_paths", "other_route", "is_behind")
-    whole_route = "concat(route, array(page_id), reverse(other_route))"
-    gathered = (
-        index.send(moving)
-        .unionByName(waiting, allowMissingColumns=True)
-        .unionByName(visits, allowMissingColumns=True)
-        .groupBy("pair", "turn", "page_id")
-        .agg(
-            F.sum("paths").alias("paths"),
-            _draw("route", F.col("paths")).alias("route"),
-            *(F.max(name).alias(name) for name in carried),
-        )
-    )
-    return gathered.where("is_behind IS NULL").selectExpr(
-        "pair",
-        "weight",
-        "turn = (paths IS NOT NULL) AS forward",
-        "page_id",
-        "coalesce(paths * other_paths, paths, other_paths) AS paths",
-        f"coalesce({whole_route}, route, other_route) AS route",
-        "paths * other_paths IS NOT NULL AS met",
-    )
-
-
 def _draw(route: str, weight: Column) -> Column:
     """Aggregate to one route, with odds by ``weight``: the first of exponential clocks to ring."""
     uniform = (F.pmod(F.xxhash64("pair", route), F.lit(2**52)) + 0.5) / 2**52

@@ -115,6 +115,17 @@ def shuffled_bytes(tasks):
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
+def shuffled_records(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def even_graph(spark, pages, links):
+    """Titled pages and evenly spread links, made up for the tests."""
+    ends = (f"pmod(xxhash64(id, '{end}'), {pages}) AS {end}" for end in ("src", "dst"))
+    titles = spark.range(pages).selectExpr("id AS page_id", "concat('Page ', id) AS title")
+    return titles, spark.range(links).selectExpr(*ends)
+
+
 def database(site):
     """An in-process DuckDB with a site's tables as views."""
     connection = duckdb.connect()
