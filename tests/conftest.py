@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkloom.plans.limits import BROADCAST_BYTES
 from linkloom.session import start_session
 from tests import odd_site as odd
 from tests.support import TIGHT_LIMITS, settings
@@ -56,3 +57,9 @@ def odd_site(tmp_path_factory):
 def tight_limits(spark):
     with settings(spark, TIGHT_LIMITS):
         yield
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    with settings(spark, {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
