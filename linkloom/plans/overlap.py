@@ -7,6 +7,8 @@ n pages have stands for n squared pairs, so wide ones are handled without listin
   wide features go, and ties go to smaller ids, so only a signature's first few pages can be the
   best partner of a page with which they share nothing else.
 * Every other partner shares a narrow feature with the page and is found through that.
+* Most such pairs share nothing more. A 64-bit *sketch* of each signature rules them out before
+  the signatures themselves are fetched.
 * The partners found so far set a bar. A signature is probed from its rarest feature on, and only
   as long as the features that remain could still reach that bar.
 * The few pages with too many wide features for a signature, such as a portal, are paired directly.
@@ -19,13 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import materialize, project
+from linkloom.plans.lineage import materialize, project, row_count
 from linkloom.plans.ordering import number_rows, top_per_group
-from linkloom.plans.skew import flag_matches, join_groups, lookup
+from linkloom.plans.skew import flag_matches, join_groups, lookup, sized_tasks
 
 # Signatures that share m features share one that is not among the m - 1 widest of either.
 _RAREST_FEATURE = "slice(signature, -1, 1)"
 _FURTHER_FEATURES = "slice(signature, bar, size(signature) - bar)"
+# Tasks are sized for this many listed pairs per page and feature.
+_PAIRS_PER_ROW = 4
 
 
 def top_overlaps(
@@ -50,21 +54,39 @@ def top_overlaps(
         subjects = materialize(subjects.select("page_id"))
         in_use = lookup(features, subjects, "page_id", "semi").select("feature").distinct()
         features = materialize(lookup(features, in_use, "feature", "semi"))
+    with sized_tasks(features.sparkSession, _PAIRS_PER_ROW * row_count(features)):
+        return materialize(_ranked(features, top, min_shared, subjects, max_narrow, max_signature))
 
+
+def _ranked(
+    features: DataFrame,
+    top: int,
+    min_shared: int,
+    subjects: DataFrame | None,
+    max_narrow: int,
+    max_signature: int,
+) -> DataFrame:
     def of_subjects(rows: DataFrame) -> DataFrame:
         return rows if subjects is None else lookup(rows, subjects, "page_id", "semi")
 
     wide = _wide_features(features, max_narrow)
     wide_rows = materialize(lookup(features, wide, "feature"))
     few_enough = wide_rows.groupBy("page_id").count().where(F.col("count") <= max_signature)
-    wide_rows = flag_matches(wide_rows, few_enough, "page_id", "is_signed")
-    signed = wide_rows.where("is_signed")
-    unsigned = wide_rows.where("NOT is_signed").select(*features.columns)
     signatures = materialize(
-        signed.groupBy("page_id").agg(F.sort_array(F.collect_list("number")).alias("signature"))
+        lookup(wide_rows, few_enough, "page_id", "semi")
+        .groupBy("page_id")
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("signature"),
+            F.expr("bit_or(shiftleft(1L, int(number % 64))) AS sketch"),
+        )
     )
+    sketched = lookup(features, signatures.select("page_id", "sketch"), "page_id", "left")
+    features = materialize(flag_matches(sketched, wide, "feature", "is_wide"))
+    signatures = project(signatures, "page_id", "signature")
 
-    plain = lookup(features, wide, "feature", "anti").unionByName(unsigned)
+    signed = features.where("is_wide AND sketch IS NOT NULL")
+    unsigned = features.where("is_wide AND sketch IS NULL")
+    plain = features.where("NOT is_wide OR sketch IS NULL")
     listed = _pairs(of_subjects(plain), features).union(_pairs(of_subjects(signed), unsigned))
     if subjects is None:
         # Every pair is wanted from both sides, so it is counted one way and mirrored.
@@ -88,14 +110,22 @@ def top_overlaps(
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``(page_id, other_id)`` once for each feature that a left and a right page share."""
-    others = project(right, F.col("page_id").alias("other_id"), "feature")
-    return join_groups(left, others, "feature").select("page_id", "other_id")
+    """``(page_id, other_id)`` once for each feature that a left and a right page share.
+
+    Their signatures have nothing in common unless the pair ``may_overlap``.
+    """
+    others = project(
+        right, F.col("page_id").alias("other_id"), F.col("sketch").alias("other"), "feature"
+    )
+    return join_groups(left, others, "feature").selectExpr(
+        "page_id", "other_id", "coalesce(sketch & other, 0) <> 0 AS may_overlap"
+    )
 
 
 def _count_shared(listed: DataFrame, signatures: DataFrame, min_shared: int) -> DataFrame:
     """Add the overlap of their signatures to the number of ``listed`` rows of each pair."""
-    pairs = listed.groupBy("page_id", "other_id").agg(F.count("*").alias("listed"))
+    pairs = listed.groupBy("page_id", "other_id", "may_overlap").agg(F.count("*").alias("listed"))
+    pairs = pairs.where(f"may_overlap OR listed >= {min_shared}").drop("may_overlap")
     pairs = lookup(pairs, signatures, "page_id", "left", own="signature")
     pairs = lookup(pairs, signatures, {"other_id": "page_id"}, "left", other="signature")
     shared = "listed + coalesce(array_size(array_intersect(own, other)), 0) AS shared"
