@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.models import apply_model, feature_columns, train_regressor
-from linkloom.operators.evaluation import links_at
 from linkloom.operators.search_sets import search_sets
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import number_within
@@ -55,16 +54,6 @@ def evidence(pages: DataFrame, edges: DataFrame, terms: DataFrame, pairs: DataFr
     key = ["term_id", "page_id"]
     in_use = terms.join(pairs.select("term_id").distinct(), "term_id", "semi")
     sets = search_sets(pages, edges, in_use)
-    links = links_at(edges, pairs)
-    degrees = links.groupBy(F.col("src").alias("page_id")).agg(
-        F.expr("count_if(forward) AS out_links"), F.expr("count_if(NOT forward) AS in_links")
-    )
-    counts = pairs.join(degrees, "page_id", "left").join(sets.members(), key, "left")
-    for name in ("roots", "base"):
-        votes = lookup(sets.votes(sets.tally(links, name, ["forward"])), pairs, key, "semi")
-        each_way = votes.groupBy(*key).agg(
-            F.expr(f"sum(if(forward, votes, 0)) AS to_{name}"),
-            F.expr(f"sum(if(forward, 0, votes)) AS from_{name}"),
-        )
-        counts = counts.join(each_way, key, "left")
-    return counts.fillna(0).fillna(False).select(*key, *feature_columns(FEATURES))
+    counts = lookup(sets.tally_pairs(edges, pairs), sets.masks, ["word", "page_id"], "left")
+    is_root = F.expr("coalesce(bit_get(roots, bit) = 1, false)")
+    return counts.withColumn("is_root", is_root).select(*key, *feature_columns(FEATURES))
