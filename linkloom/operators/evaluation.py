@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import both_directions, links_of
+from linkloom.operators.graph import links_of
 from linkloom.operators.hits import SCORES, hits_scores
 from linkloom.operators.neighborhood import base_set_of_term
 from linkloom.operators.search_sets import search_sets
@@ -83,12 +83,6 @@ def mean_gains(grades: DataFrame, terms: DataFrame) -> DataFrame:
     return known.groupBy("term_id", "page_id").agg(F.avg("grade").alias("gain"))
 
 
-def links_at(edges: DataFrame, judged: DataFrame) -> DataFrame:
-    """The links from (``forward``) and to the pages in ``judged``, with that page as ``src``."""
-    ids = judged.select("page_id").distinct()
-    return lookup(both_directions(links_of(edges)), ids, {"src": "page_id"}, "semi")
-
-
 def ranking_quality(
     pages: DataFrame, edges: DataFrame, terms: DataFrame, grades: DataFrame, depth: int = 10
 ) -> DataFrame:
@@ -96,22 +90,11 @@ def ranking_quality(
     gains = materialize(mean_gains(grades, terms))
     graded_terms = terms.join(gains.select("term_id").distinct(), "term_id", "semi")
     sets = search_sets(pages, edges, graded_terms)
-    all_votes = sets.votes(sets.tally(links_at(edges, gains), by=["forward"]))
-    votes = (
-        lookup(all_votes, gains, ["term_id", "page_id"], "semi")
-        .groupBy("term_id", "page_id")
-        .agg(
-            F.expr("sum(if(forward, votes, 0D)) AS hub_votes"),
-            F.expr("sum(if(forward, 0D, votes)) AS authority_votes"),
-        )
+    votes = sets.tally_pairs(edges, gains).selectExpr(
+        "*", "double(to_base) AS hub_votes", "double(from_base) AS authority_votes", "gain AS ideal"
     )
     methods = ["hub_votes", "authority_votes"]
-    orders = (
-        gains.join(votes, ["term_id", "page_id"], "left")
-        .fillna(0.0)
-        .withColumn("ideal", F.col("gain"))
-        .unpivot(["term_id", "page_id", "gain"], [*methods, "ideal"], "method", "evidence")
-    )
+    orders = votes.unpivot(gains.columns, [*methods, "ideal"], "method", "evidence")
     discounted = (
         top_per_group(orders, ["term_id", "method"], [F.desc("evidence"), "page_id"], depth)
         .groupBy("term_id")
