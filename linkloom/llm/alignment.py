@@ -6,17 +6,22 @@ greedy alignment of Z. Zhang et al., "A Greedy Algorithm for Aligning DNA Sequen
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise, product
 from typing import NamedTuple
 
+import numpy as np
+
 # Beyond the outermost anchors, an edit must be paid for by this many matching words.
 PAYING_RUN = 4
 _MAX_SCORE_DROP = 12
 _NO_EXTENSION = (0, 0, 0)
-# Most extensions end within this many words.
-_GLANCE = 10
+# An extension ends within this many words unless it matches ``PAYING_RUN`` of them.
+GLANCE = 10
+_REMEMBERED_WORDS = (GLANCE, 100, 400)
+_ROUNDING = 1e-6
 
 Anchor = tuple[int, int]
 Words = Sequence[int]
@@ -97,8 +102,8 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[An
 
 
 def align_chain(
-    words: Words,
-    source: Words,
+    words: memoryview,
+    source: memoryview,
     chain: list[Anchor],
     min_words: int,
     min_similarity: float,
@@ -117,22 +122,37 @@ def align_chain(
         needed = edit_distance(*gap, too_many)
         edits.append(edits[-1] + (too_many if needed is None else needed))
 
-    extended = {}
-
-    def ahead(run: Alignment) -> tuple[int, int, int]:
-        if run not in extended:
-            extended[run] = _extension(words[run.end :], source[run.source_end :], more_after)
-        return extended[run]
+    # From the last run backwards: its extension, and the most edits that a stretch from the start
+    # of either text could spare if it ended there or later.
+    extended, spare, source_spare, rate = [], [], [], 1 - min_similarity
+
+    def ahead(last: int) -> tuple[int, int, int]:
+        if len(runs) - last > len(extended):
+            run = runs[last]
+            right = _extension(words[run.end :], source[run.source_end :], more_after)
+            extended.append(right)
+            for most, end, gain in zip((spare, source_spare), (run.end, run.source_end), right):
+                left = rate * end - edits[last] + max(rate * gain - right[2], 0)
+                most.append(max([left, *most[-1:]]))
+        return extended[len(runs) - 1 - last]
+
+    def out_of_reach(first: int, left: tuple[int, int, int]) -> int:
+        """How many of the last runs are known to take too many edits from this one on."""
+        starts, spent = (runs[first].start, runs[first].source_start), edits[first] + _ROUNDING
+        return min(
+            bisect_left(most, rate * start - spent - max(rate * gain - left[2], 0))
+            for most, start, gain in zip((spare, source_spare), starts, left)
+        )
 
     def stretches(first: int, done: int) -> Iterator[Alignment]:
         head, behind = runs[first], _NO_EXTENSION
         if head.end > done:
             backwards = words[: head.start][::-1], source[: head.source_start][::-1]
             behind = _extension(*backwards, more_before)
-        for last in reversed(range(first, len(runs))):
+        for last in reversed(range(first, len(runs) - out_of_reach(first, behind))):
             if (tail := runs[last]).end <= done:
                 return
-            for left, right in product((behind, _NO_EXTENSION), (ahead(tail), _NO_EXTENSION)):
+            for left, right in product((behind, _NO_EXTENSION), (ahead(last), _NO_EXTENSION)):
                 yield Alignment(
                     head.start - left[0],
                     tail.end + right[0],
@@ -143,6 +163,8 @@ def align_chain(
 
     done = 0
     for first in range(len(runs)):
+        if done >= runs[-1].end:
+            return
         for found in stretches(first, done):
             if found.end - found.start >= min_words and found.similarity >= min_similarity:
                 yield found
@@ -160,6 +182,20 @@ def least_shared_pairs(min_words: int, min_similarity: float, flank: int) -> flo
     return min(in_passage, on_the_way) - 2
 
 
+def could_extend(words: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Whether the ``GLANCE`` words beyond each run have ``PAYING_RUN`` in common, in order.
+
+    With fewer, the score of an extension never rises, and has dropped before it sees any others.
+    """
+    words, source = words.T.copy(), source.T.copy()
+    common = np.zeros((GLANCE + 1, words.shape[1]), np.uint8)
+    for word in words:
+        np.maximum(common[1:], common[:-1] + (source == word), out=common[1:])
+        for place in range(1, GLANCE):
+            np.maximum(common[place], common[place + 1], out=common[place + 1])
+    return common[-1] >= PAYING_RUN
+
+
 def edit_distance(first: Words, second: Words, limit: int) -> int | None:
     """The fewest insertions, deletions and substitutions, or None if that is over ``limit``.
 
@@ -190,13 +226,13 @@ def _exact_runs(words: Words, source: Words, chain: list[Anchor]) -> list[Alignm
             continue
         least, most = max(done, source_done - shift), min(len(words), len(source) - shift)
         start = end = max(place, least)
-        while end + _GLANCE <= most and _agree(words, source, end, shift):
-            end += _GLANCE
+        while end + GLANCE <= most and _agree(words, source, end, shift):
+            end += GLANCE
         while end < most and words[end] == source[end + shift]:
             end += 1
         if end > start:
-            while start - _GLANCE >= least and _agree(words, source, start - _GLANCE, shift):
-                start -= _GLANCE
+            while start - GLANCE >= least and _agree(words, source, start - GLANCE, shift):
+                start -= GLANCE
             while start > least and words[start - 1] == source[start - 1 + shift]:
                 start -= 1
             runs.append(Alignment(start, end, start + shift, end + shift, 0))
@@ -205,23 +241,30 @@ def _exact_runs(words: Words, source: Words, chain: list[Anchor]) -> list[Alignm
 
 
 def _agree(words: Words, source: Words, place: int, shift: int) -> bool:
-    return words[place : place + _GLANCE] == source[place + shift : place + shift + _GLANCE]
+    return words[place : place + GLANCE] == source[place + shift : place + shift + GLANCE]
 
 
-def _extension(first: Words, second: Words, more: More) -> tuple[int, int, int]:
+def _extension(first: memoryview, second: memoryview, more: More) -> tuple[int, int, int]:
     """:func:`_best_prefixes`, remembered by the first words where those decide it.
 
     A text that repeats itself gives many runs that all end before the same words.
     """
-    beyond = more[0] or len(first) > _GLANCE, more[1] or len(second) > _GLANCE
-    known = _short_extension(tuple(first[:_GLANCE]), tuple(second[:_GLANCE]), beyond)
-    return known or _best_prefixes(first, second, more)
+    for size in _REMEMBERED_WORDS:
+        beyond = more[0] or len(first) > size, more[1] or len(second) > size
+        starts = first[:size].tobytes(), second[:size].tobytes()
+        if known := _short_extension(*starts, first.format, beyond):
+            return known
+        if size >= max(len(first), len(second)):
+            raise OutOfWords
+    return _best_prefixes(first, second, more)
 
 
 @lru_cache(maxsize=4096)
-def _short_extension(first: Words, second: Words, more: More) -> tuple[int, int, int] | None:
+def _short_extension(
+    first: bytes, second: bytes, kind: str, more: More
+) -> tuple[int, int, int] | None:
     try:
-        return _best_prefixes(first, second, more)
+        return _best_prefixes(*(list(memoryview(s).cast(kind)) for s in (first, second)), more)
     except OutOfWords:
         return None
 
@@ -233,22 +276,30 @@ def _best_prefixes(first: Words, second: Words, more: More) -> tuple[int, int, i
     diagonal ``d``, place ``p`` of ``first`` faces place ``p + d`` of ``second``.
     """
     best_score, best, edits, front = 0, _NO_EXTENSION, 0, {0: 0}
+    length, other_length = len(first), len(second)
     while front:
-        following = {}
-        for shift, place in sorted(front.items(), reverse=True):
-            last = min(len(first), len(second) - shift)
-            if place > last:
-                continue
+        # Diagonals come in descending order, so only those at hand can have an offer already.
+        following, lowest = {}, other_length + 2
+        for shift, place in front.items():
+            last = other_length - shift
+            if last > length:
+                last = length
             while place < last and first[place] == second[place + shift]:
                 place += 1
-            if (more[0] and place == len(first)) or (more[1] and place + shift == len(second)):
-                raise OutOfWords
-            score = min(place, place + shift) - PAYING_RUN * edits
+            if place >= last:
+                if place > last:
+                    continue
+                if (more[0] and place == length) or (more[1] and place + shift == other_length):
+                    raise OutOfWords
+            score = (place if shift > 0 else place + shift) - PAYING_RUN * edits
             if score > best_score:
                 best_score, best = score, (place, place + shift, edits)
             if score >= best_score - _MAX_SCORE_DROP:
-                for diagonal, at in (shift - 1, place + 1), (shift, place + 1), (shift + 1, place):
-                    if at > following.get(diagonal, -1):
-                        following[diagonal] = at
+                if lowest > shift + 1 or place > following[shift + 1]:
+                    following[shift + 1] = place
+                if lowest > shift or place >= following[shift]:
+                    following[shift] = place + 1
+                lowest = shift - 1
+                following[lowest] = place + 1
         front, edits = following, edits + 1
     return best

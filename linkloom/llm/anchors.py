@@ -2,11 +2,12 @@
 
 There is a seed for every word, and a row for each would take several times the room of the texts.
 Seeds and anchors are therefore shuffled in packed parcels, one per bucket of their key.
+Their lists are binary values to Spark, which would copy an array entry by entry at every step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkloom.llm.alignment import collinear_chains
-from linkloom.llm.arrays import offsets_of
+from linkloom.llm.arrays import Ragged, offsets_of
 from linkloom.llm.runtime import balanced_by_bytes
 from linkloom.llm.seeding import CODE_BYTES_AT_ONCE, PassageRules, all_seeds
 from linkloom.plans.packed import (
@@ -33,24 +34,26 @@ from linkloom.plans.tasks import Batches, Columns, map_batches
 DOCUMENT = ["doc_id", "digest"]
 PAIR = [*DOCUMENT, "source_id", "source_digest"]
 ANCHOR = ["place", "source_place", "lead", "windows", "crowded"]
-ANCHOR_SCHEMA = (
-    "doc_id long, digest long, source_id long, source_digest long, place array<int>,"
-    " source_place array<int>, lead array<int>, windows array<int>, crowded array<boolean>"
-)
+EXTENT = ["first_place", "last_place", "first_source_place", "last_source_place"]
+ANCHOR_SCHEMA = ", ".join([*(f"{name} long" for name in PAIR), *(f"{n} binary" for n in ANCHOR)])
+BUNDLE_SCHEMA = ", ".join([ANCHOR_SCHEMA, "sizes binary", *(f"{name} int" for name in EXTENT)])
 RECORDS_AT_ONCE = 1 << 19
 
 _ROUNDING = 1e-6
 _OCCURRENCE = [*DOCUMENT, "place"]
 _SOURCE = ["source_id", "source_digest", "source_place"]
-_OPEN_SCHEMA = (
-    "doc_id long, digest long, seed array<long>, place array<int>, is_open array<boolean>"
-)
+_OPEN_SCHEMA = "doc_id long, digest long, seed binary, place binary, is_open binary"
+_ENTRY_TYPES = {
+    **dict.fromkeys(["place", "source_place", "lead", "windows", "sizes"], np.dtype("<i4")),
+    **dict.fromkeys(["crowded", "is_open"], np.dtype(bool)),
+    "seed": np.dtype("<i8"),
+}
 
 
 def seed_anchors(codes: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
     """Anchor the occurrences of every seed that two documents share to its first one.
 
-    There is one row per pair of documents, with arrays in the order of ``place``. A seed is
+    There is one row per pair of documents, with lists in the order of ``place``. A seed is
     ``crowded`` if it occurs more than twice.
     """
     seeds = map_batches(codes, partial(_seed_parcels, rules, buckets), PARCEL_SCHEMA)
@@ -62,6 +65,7 @@ def chained(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
     """Split the anchors of each pair of documents into chains, one row for each.
 
     Anchors that ascend in both texts and can pay for every gap are one chain, without a search.
+    Those that never ascend in the source are a chain each.
     """
     for batch in batches:
         anchors, sizes = unfolded(batch, [], ANCHOR), batch["place"].value_lengths().to_numpy()
@@ -69,13 +73,15 @@ def chained(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
         places, sources = anchors["place"].astype(np.int64), anchors["source_place"]
         order, opens, firsts = np.arange(len(pairs)), opens_run(pairs), offsets[pairs]
         tolls = rules.gap_cost * (places + sources - places[firsts] - sources[firsts])
-        follows = (np.diff(sources, prepend=0) > 0) & (tolls + _ROUNDING < order - firsts)
+        ascends = (np.diff(sources, prepend=0) > 0) & ~opens
+        follows = ascends & (tolls + _ROUNDING < order - firsts)
+        opens |= ~np.logical_or.reduceat(ascends, offsets[:-1])[pairs]
         for pair in np.unique(pairs[~follows & ~opens]).tolist():
             first, end = offsets[pair : pair + 2].tolist()
             given = zip(places[first:end].tolist(), sources[first:end].tolist())
-            rows = dict(zip(given, range(first, end)))
-            chains = collinear_chains(list(rows), rules.gap_cost)
-            order[first:end] = [rows[anchor] for chain in chains for anchor in chain]
+            chains = collinear_chains(list(given), rules.gap_cost)
+            in_chains = [place for chain in chains for place, _ in chain]
+            order[first:end] = first + places[first:end].searchsorted(in_chains)
             opens[first + offsets_of(list(map(len, chains)))[:-1]] = True
         starts = np.flatnonzero(opens)
         limits = np.append(starts, len(pairs))
@@ -85,6 +91,36 @@ def chained(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
         }
 
 
+def bundled(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
+    """:func:`chained`, with all chains of a pair in one row where that takes fewer words to fetch.
+
+    A text that repeats itself has a chain for every repeat, all among the same words. A row holds
+    its chains end to end, and ``sizes`` says how many anchors each has.
+    """
+    for chains in chained(rules, map(with_lists, batches)):
+        limits = chains["place"].offsets.to_numpy()
+        opens = opens_run(*(np.asarray(chains[name]) for name in PAIR))
+        anchors = {name: np.asarray(chains[name].values) for name in ANCHOR}
+        pairs, saved = np.flatnonzero(opens), 0
+        for places in (anchors["place"], anchors["source_place"]):
+            starts = places[limits[:-1]].astype(np.int64) - rules.flank
+            ends = places[limits[1:] - 1].astype(np.int64) + rules.flank
+            together = np.maximum.reduceat(ends, pairs) - np.minimum.reduceat(starts, pairs)
+            saved += np.add.reduceat(ends - starts, pairs) - together
+        firsts = np.flatnonzero(opens | (saved < 0)[np.cumsum(opens) - 1])
+        rows = np.append(firsts, len(opens))
+        yield {
+            **{name: chains[name].take(firsts) for name in PAIR},
+            **{name: as_binary(name, anchors[name], limits[rows]) for name in ANCHOR},
+            "sizes": as_binary("sizes", np.diff(limits), rows),
+            **{
+                f"{end}_{name}": outermost.reduceat(anchors[name], limits[firsts])
+                for end, outermost in (("first", np.minimum), ("last", np.maximum))
+                for name in ("place", "source_place")
+            },
+        }
+
+
 def open_seeds(anchors: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
     """Per document, its occurrences of the seeds that have an open one anywhere.
 
@@ -96,6 +132,15 @@ def open_seeds(anchors: DataFrame, rules: PassageRules, buckets: int) -> DataFra
     return map_buckets(wanted, buckets, partial(_lists_by, DOCUMENT), _OPEN_SCHEMA)
 
 
+def with_lists(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Turn the binary values that stand for lists into those lists."""
+    columns = dict(zip(batch.schema.names, batch.columns))
+    for name in columns.keys() & _ENTRY_TYPES.keys():
+        lists = Ragged.of_bytes(columns[name], _ENTRY_TYPES[name])
+        columns[name] = pa.ListArray.from_arrays(lists.offsets, lists.values)
+    return pa.record_batch(columns)
+
+
 def unfolded(batch: pa.RecordBatch, keys: list[str], lists: list[str]) -> Arrays:
     """One record per entry of a row's equally long ``lists``, with the row's ``keys``."""
     lengths = batch[lists[0]].value_lengths().to_numpy()
@@ -105,6 +150,11 @@ def unfolded(batch: pa.RecordBatch, keys: list[str], lists: list[str]) -> Arrays
     }
 
 
+def as_binary(name: str, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The lists of one column, in the form that :func:`with_lists` reads."""
+    return Ragged(values.astype(_ENTRY_TYPES[name]), offsets.astype(np.int64)).to_binary()
+
+
 def _seed_parcels(rules: PassageRules, buckets: int, batches: Batches) -> Iterator[Columns]:
     slices = balanced_by_bytes(batches, CODE_BYTES_AT_ONCE, "codes")
     for seeds in _gathered(all_seeds(rules, batch) for batch in slices):
@@ -112,7 +162,7 @@ def _seed_parcels(rules: PassageRules, buckets: int, batches: Batches) -> Iterat
 
 
 def _anchor_parcels(buckets: int, seeds: Arrays) -> Iterator[Columns]:
-    order = grouping_order(seeds["seed"].view(np.uint64))
+    order = grouping_order(seeds["seed"].astype(np.uint64))
     opens = opens_run(seeds.pop("seed")[order])
     repeated = ~(opens & np.append(opens[1:], True))
     seeds, opens = take(seeds, order[repeated]), opens[repeated]
@@ -132,7 +182,7 @@ def _anchor_parcels(buckets: int, seeds: Arrays) -> Iterator[Columns]:
 
 
 def _marked_parcels(rules: PassageRules, buckets: int, batches: Batches) -> Iterator[Columns]:
-    for marked in _gathered(_marked(rules, batch) for batch in batches):
+    for marked in _gathered(_marked(rules, with_lists(batch)) for batch in batches):
         yield _dealt(marked, _SOURCE, buckets)
 
 
@@ -166,7 +216,7 @@ def _lists_by(keys: list[str], records: Arrays) -> Iterator[Columns]:
     starts = np.flatnonzero(opens_run(*(records[key] for key in keys)))
     offsets = np.append(starts, len(records["place"]))
     yield {
-        name: values[starts] if name in keys else pa.ListArray.from_arrays(offsets, values)
+        name: values[starts] if name in keys else as_binary(name, values, offsets)
         for name, values in records.items()
     }
 
@@ -185,7 +235,16 @@ def _gathered(parts: Iterable[Arrays]) -> Iterator[Arrays]:
 
 
 def _dealt(records: Arrays, keys: list[str], buckets: int) -> Columns:
-    return parcels(records, _hashes(records, keys) % np.uint64(buckets))
+    narrow = {name: _narrowed(values) for name, values in records.items()}
+    return parcels(narrow, _hashes(records, keys) % np.uint64(buckets))
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Signed integers in the smallest type that holds them, which leaves fewer bytes to pack."""
+    if values.dtype.kind != "i":
+        return values
+    lowest = min(int(values.min(initial=0)), ~int(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(lowest), copy=False)
 
 
 def _hashes(records: Arrays, keys: list[str]) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 A fuzzy passage has at least two exact runs of ``PAYING_RUN`` words. The occurrences of a seed are
 therefore indexed by the runs around them, and those that share just one common line never meet.
+Where those runs are common too, an occurrence is looked up by its rarest word pairs or words.
 """
 
 from __future__ import annotations
@@ -9,44 +10,75 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from linkloom.llm.alignment import PAYING_RUN, Alignment, align_chain, collinear_chains
-from linkloom.llm.arrays import GOLDEN_RATIO, Ragged
-from linkloom.llm.runtime import Batches, Columns, runs_of
+from linkloom.llm.anchors import DOCUMENT, unfolded
+from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, number_pairs
+from linkloom.llm.runtime import Batches, Columns, balanced_by_bytes, runs_of
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
-from linkloom.plans.packed import grouping_order, opens_run, ranges, scramble
+from linkloom.plans.packed import grouping_order, opens_run, ranges, scramble, take
 
+OCCURRENCES = ["seed", "place", "is_open"]
+CONTEXT_INPUT = [*DOCUMENT, *OCCURRENCES, "codes"]
 CONTEXT_SCHEMA = "seed long, doc_id long, digest long, place int, is_open boolean, words binary"
 PARTNER_SCHEMA = (
     "doc_id long, digest long, place int, source_id long, source_digest long, source_place int"
 )
+_CONTEXTS_AT_ONCE = 8192
 _ROWS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 1 << 18
 _SIEVE_BITS = 11
+_SLOT_BITS = 10
+# Indexing the words of a row takes about as long as testing this many candidates.
+_INDEX_COST = 12
+_MIXER = np.uint32(0x9E3779B1)
 _ROUNDING = 1e-3
 
 
 def contexts(rules: PassageRules, doc_id, digest, seeds, places, is_open, codes) -> Iterator[tuple]:
-    """Each occurrence of a seed in one document, with the words around it.
+    """The rows of :func:`all_contexts` for one document."""
+    document = doc_id, digest, list(seeds), list(places), list(is_open), codes
+    batch = pa.record_batch([[value] for value in document], names=CONTEXT_INPUT)
+    for columns in all_contexts(rules, [batch]):
+        yield from zip(*(values.tolist() for values in columns.values()))
+
+
+def all_contexts(
+    rules: PassageRules, batches: Batches, number: int = 0, passes: int = 1
+) -> Iterator[Columns]:
+    """Each occurrence of the seeds of one pass, with the words around it.
 
     Where a text stutters, a seed overlaps itself. Two such stretches can always be lined up at
     their starts or their ends, so these occurrences stand for those between them.
     """
-    flank, width, stretches = rules.flank, CODE_TYPE.itemsize, []
-    for seed, place, uncovered in sorted(zip(seeds, places, is_open)):
-        first = place
-        if stretches and stretches[-1][0] == seed and place - stretches[-1][2] < rules.seed_words:
-            _, first, _, was_uncovered = stretches.pop()
-            uncovered |= was_uncovered
-        stretches.append((seed, first, place, uncovered))
-    for seed, first, last, uncovered in stretches:
-        for place in {first, last}:
-            words = codes[width * max(place - flank, 0) : width * (place + flank)]
-            yield seed, doc_id, digest, place, uncovered, words
+    for batch in balanced_by_bytes(batches, column="codes"):
+        codes, found = Ragged.of_bytes(batch["codes"], CODE_TYPE), unfolded(batch, [], OCCURRENCES)
+        rows = np.repeat(np.arange(len(batch)), batch["place"].value_lengths())
+        found = take({**found, "row": rows}, found["seed"] % passes == number)
+        order = np.lexsort([found[name] for name in ("place", "seed", "row")])
+        seeds, places, is_open, rows = take(found, order).values()
+        opens = opens_run(rows, seeds) | (np.diff(places, prepend=0) >= rules.seed_words)
+        is_open = np.logical_or.reduceat(is_open, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        outermost = np.flatnonzero(opens | np.roll(opens, -1))
+        windows = sliding_window_view(np.pad(codes.values, (0, 2 * rules.flank)), 2 * rules.flank)
+        for first in range(0, len(outermost), _CONTEXTS_AT_ONCE):
+            some = outermost[first : first + _CONTEXTS_AT_ONCE]
+            owners, skipped = rows[some], np.maximum(places[some] - rules.flank, 0)
+            lengths = np.minimum(places[some] + rules.flank, codes.lengths[owners]) - skipped
+            words = windows[codes.offsets[owners] + skipped][_leading(lengths, 2 * rules.flank)]
+            yield {
+                "seed": seeds[some],
+                **{name: batch[name].take(owners) for name in DOCUMENT},
+                "place": places[some],
+                "is_open": is_open[some],
+                "words": Ragged.of_lengths(words, lengths).to_binary(),
+            }
 
 
 def find_partners(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
@@ -55,7 +87,7 @@ def find_partners(rules: PassageRules, batches: Batches) -> Iterator[Columns]:
     ``batches`` hold contexts, sorted by seed, document and place. Earlier occurrences are taken in
     order, up to the first that is certain to give a passage.
     """
-    for batch in _whole_seeds(batches):
+    for batch in _joined(_with_prospects(rules, batch) for batch in _whole_seeds(batches)):
         if pairs := list(_Occurrences(rules, batch).pairs()):
             own, source = (batch.take(list(rows)) for rows in zip(*pairs))
             yield {
@@ -101,6 +133,7 @@ def _passages_over(
             at = bisect_left(options, place + shift)
             nearest = options[max(at - 1, 0) : at + 1]
             anchors.append((place, min(nearest, key=lambda other: abs(other - place - shift))))
+    words, source = codes.data, source_codes.data
     for chain in collinear_chains(anchors, rules.gap_cost):
         if sought := [place for place, _ in chain if place in given]:
             for found in align_chain(words, source, chain, rules.min_words, rules.min_similarity):
@@ -122,12 +155,59 @@ def _whole_seeds(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
+def _joined(batches: Batches) -> Batches:
+    """Join small batches, so that each is worth a search."""
+    held, rows = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        rows += len(batch)
+        if rows >= _ROWS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _leading(counts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` for each count, with that many true at its start."""
+    return np.tri(width + 1, width, -1, bool)[counts]
+
+
 def _equal_before(ordered: np.ndarray) -> np.ndarray:
     """How many equal values come before each of a sorted array."""
     numbers = np.arange(len(ordered), dtype=np.int32)
     return numbers - np.maximum.accumulate(numbers * opens_run(ordered))
 
 
+def _holders(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """List the rows that hold each recurring 32-bit mark.
+
+    Each cell gets the number of earlier rows with its mark and, unless its own row has had that
+    mark before, its rank in the list.
+    """
+    entries = np.column_stack([np.arange(marks.size, dtype="<u4"), marks.ravel()])
+    entries.view("<u8").sort(axis=0)
+    opens = opens_run(entries[:, 1])
+    recurs = ~(opens & np.append(opens[1:], True))
+    cells, ordered = entries[:, 0][recurs], entries[:, 1][recurs]
+    is_new = opens_run(ordered, cells // marks.shape[1])
+    earlier, ranks = np.zeros((2, *marks.shape), np.int32)
+    earlier.ravel()[cells] = _equal_before(ordered[is_new])[is_new.cumsum(dtype=np.int32) - 1]
+    ranks.ravel()[cells[is_new]] = np.arange(is_new.sum(), dtype=np.int32)
+    return cells[is_new] // marks.shape[1], earlier, ranks
+
+
+def _rare_lookups(marks: np.ndarray, rows: np.ndarray, suffice: Callable) -> tuple[np.ndarray, ...]:
+    """Look ``rows`` up by so many of their rarest marks that the others do not ``suffice``."""
+    listed, earlier, ranks = _holders(marks)
+    earlier, ranks = earlier[rows], ranks[rows]
+    limits, going = np.zeros((len(rows), 1), np.int32), np.arange(len(rows))
+    while len(going := going[suffice(earlier[going] > limits[going])]):
+        limits[going] = 2 * limits[going] + 1
+    is_rare = (ranks > 0) & (earlier > 0) & (earlier <= limits)
+    return listed, rows[is_rare.nonzero()[0]], (ranks - earlier)[is_rare], earlier[is_rare]
+
+
 def _run_sizes(ordered: np.ndarray) -> np.ndarray:
     """How many values of a sorted array equal each."""
     sizes = np.diff(np.flatnonzero(opens_run(ordered)), append=len(ordered))
@@ -143,40 +223,178 @@ def _passing(test: Callable, rows: np.ndarray, others: np.ndarray) -> tuple[np.n
     return rows[passes], others[passes]
 
 
+def _distinct(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of rows, sorted."""
+    pairs = np.sort(rows << 32 | others)
+    return np.divmod(pairs[opens_run(pairs)], 1 << 32)
+
+
+def _cells(rules: PassageRules, batch: pa.RecordBatch) -> np.ndarray:
+    """One row of words per context, seed under seed. Places beyond a document equal no other."""
+    words, width = Ragged.of_bytes(batch["words"], CODE_TYPE), 2 * rules.flank + 1
+    skipped = 1 + np.maximum(rules.flank - np.asarray(batch["place"]), 0)
+    cells = ~np.arange(len(batch) * width, dtype=np.uint32).reshape(-1, width)
+    cells[_leading(skipped + words.lengths, width) ^ _leading(skipped, width)] = words.values
+    return cells
+
+
+def _short_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """32-bit hashes of pairs, for tests that may let a few unequal ones pass."""
+    hashes = first * _MIXER
+    hashes ^= second
+    hashes *= _MIXER
+    return hashes
+
+
+def _hold_enough(rules: PassageRules, held: np.ndarray) -> np.ndarray:
+    """Whether enough word pairs of one stretch of each row are ``held``."""
+    size = rules.min_words - 1
+    least = size - 2 * round((1 - rules.min_similarity) * rules.min_words)
+    enough = np.bitwise_count(np.packbits(held, axis=1)).sum(axis=1, dtype=np.int32) >= least
+    totals = np.zeros((enough.sum(), held.shape[1] + 1), np.int32)
+    held[enough].cumsum(axis=1, dtype=np.int32, out=totals[:, 1:])
+    enough[enough.copy()] = (totals[:, size:] - totals[:, :-size]).max(axis=1) >= least
+    return enough
+
+
+def _sides(cells: np.ndarray) -> np.ndarray:
+    """A column for the cells before the seed of each row, backwards, then one for the others."""
+    flank = cells.shape[1] // 2
+    return np.hstack([cells.T[flank:0:-1], cells.T[flank + 1 :]]).copy()
+
+
+def _spare_edits(rules: PassageRules, at_match: np.ndarray, at_edge: np.ndarray) -> np.ndarray:
+    """Whether the two sides of a row reach the least length with edits to spare."""
+    flank, rate = rules.flank, 1 - rules.min_similarity
+    # Every passage holds one of under twice the least length, whose rest may be out of sight.
+    unseen = np.float32(rate * max(2 * rules.min_words - flank, 0))
+    spare = np.zeros((flank + 1, 2, at_match.shape[1] // 2), np.float32)
+    spare[1:] = np.maximum(at_match, at_edge + unseen).reshape(flank, 2, -1)
+    at_least = np.maximum.accumulate(spare[::-1, 1])[::-1]
+    lacking = np.maximum(rules.min_words - np.arange(flank + 1), 0)
+    return (spare[:, 0] + at_least[lacking]).max(axis=0) > -_ROUNDING
+
+
+def _match_enough(rules: PassageRules, held: np.ndarray) -> np.ndarray:
+    """Whether a row would have edits to spare if all its ``held`` words matched."""
+    held, share = _sides(held), np.float32(rules.min_similarity)
+    matches = held.cumsum(axis=0, dtype=np.float32)
+    needed = share * np.arange(1, rules.flank + 1, dtype=np.float32)[:, None]
+    return _spare_edits(rules, np.where(held, matches - needed, -np.inf), matches - needed[-1])
+
+
+def _with_prospects(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The contexts of the seeds that are worth a search, and whether each ``asks`` for a partner.
+
+    An open one does so only if all earlier documents together hold enough of its word pairs.
+    """
+    seeds, ids, digests, _, is_open = map(np.asarray, batch.columns[:5])
+    numbers = np.arange(len(batch), dtype=np.min_scalar_type(len(batch)))
+    document_starts = np.maximum.accumulate(numbers * opens_run(seeds, ids, digests))
+    asks = is_open & (Ragged.of_bytes(batch["words"], CODE_TYPE).lengths >= rules.min_words)
+
+    # Each seed has its own stretch of slots, which name the first row with a word pair.
+    firsts = np.full(len(batch) << _SLOT_BITS, len(batch), numbers.dtype)
+    origins = seeds.searchsorted(seeds)[:, None] << _SLOT_BITS
+    bits = np.minimum(np.log2(_run_sizes(seeds)).astype(np.uint32) + _SLOT_BITS, 32)[:, None]
+    for first in range(0, len(batch), _PAIRS_AT_ONCE):
+        some = slice(first, first + _PAIRS_AT_ONCE)
+        cells = _cells(rules, batch[some])
+        slots = origins[some] + (_short_hashes(cells[:, :-1], cells[:, 1:]) >> 32 - bits[some])
+        np.minimum.at(firsts, slots.ravel(), np.repeat(numbers[some], slots.shape[1]))
+        rows = np.flatnonzero(asks[some])
+        held = firsts.take(slots[rows]) < document_starts[first + rows, None]
+        held &= cells[rows, 1:] <= np.iinfo(CODE_TYPE).max
+        asks[first + rows] = _hold_enough(rules, held)
+    return batch.append_column("asks", pa.array(asks)).filter(np.isin(seeds, seeds[asks]))
+
+
+@lru_cache(maxsize=4096)
+def _holds_a_passage(
+    rules: PassageRules, codes: bytes, place: int, source_codes: bytes, source_place: int
+) -> bool:
+    """Whether two contexts share a passage over their seeds. Repetitive texts ask this often."""
+    words, source = (np.frombuffer(side, CODE_TYPE) for side in (codes, source_codes))
+    return any(_passages_over(rules, words, source, {place: source_place}))
+
+
+def _edits_left(
+    own: np.ndarray, theirs: np.ndarray, rate: float, roughly: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The most edits that each prefix of a column can spare, ending at a match and at an edge.
+
+    The cells of an antidiagonal of the edit table do not depend on each other, so they are filled
+    at once. ``roughly`` gives upper bounds in small integers, which are several times faster.
+    """
+    size, steps = len(own), np.arange(len(own) + 1)
+    older, old, new = np.zeros((3, size + 1, own.shape[1]), np.min_scalar_type(-size - 2))
+    allowed, theirs, old[:2] = rate * np.maximum.outer(steps, steps), theirs[::-1].copy(), 1
+    allowed = np.ceil(allowed).astype(new.dtype) if roughly else allowed.astype(np.float32)
+    at_match, at_edge = np.full((2, *own.shape), -size, allowed.dtype)
+    for total in range(2, 2 * size + 1):
+        first, end = max(total - size, 1), min(total, size + 1)
+        here, above = slice(first, end), slice(first - 1, end - 1)
+        differs = own[above] != theirs[size - total + first : size - total + end]
+        skipping = np.minimum(old[above], old[here]) + 1
+        np.minimum(skipping, older[above] + differs.view(np.int8), out=new[here])
+        left = allowed.ravel()[total + size * first :: size][: end - first, None] - new[here]
+        if total <= size:
+            new[0] = new[total] = total
+        else:
+            at_edge[-1] = np.maximum(at_edge[-1], left[-1])
+            at_edge[first - 1] = np.maximum(at_edge[first - 1], left[0])
+        left = left if roughly else np.where(differs, -np.inf, left)
+        np.maximum(at_match[above], left, out=at_match[above])
+        older, old, new = old, new, older
+    return at_match, at_edge
+
+
 class _Occurrences:
     """The words around all occurrences of some seeds, one row each with the seed in its middle."""
 
     def __init__(self, rules: PassageRules, batch: pa.RecordBatch) -> None:
         self.rules, self.words = rules, Ragged.of_bytes(batch["words"], CODE_TYPE)
-        seeds, ids, digests, places, self.is_open = map(np.asarray, batch.columns[:5])
+        seeds, ids, digests, places = map(np.asarray, batch.columns[:4])
         self.places = np.minimum(places, rules.flank)
         is_new = opens_run(seeds, ids, digests)
         self.document_starts = np.flatnonzero(is_new)[np.cumsum(is_new) - 1]
-
-        # Places beyond a document hold values that equal no other.
-        columns, skipped = np.arange(-1, 2 * rules.flank), (rules.flank - self.places)[:, None]
-        inside = (columns >= skipped) & (columns < skipped + self.words.lengths[:, None])
-        self.cells = ~np.arange(inside.size, dtype=np.uint32).reshape(inside.shape)
-        self.cells[inside] = self.words.values
-        self.marks = (self._word_pairs(slice(None)) >> np.uint64(64 - _SIEVE_BITS)).astype(np.int16)
+        kinds = number_pairs(self.words.distinct()[1], self.places)
+        self.first_equal = np.unique(kinds, return_index=True)[1][kinds]
+
+        self.cells, salts = _cells(rules, batch), scramble(seeds.astype(np.uint64))
+        self.marks = _short_hashes(self.cells[:, :-1], self.cells[:, 1:])
+        self.marks += salts.astype(np.uint32)[:, None]
+        self._index_runs(salts, np.asarray(batch["asks"]))
+        self._choose_lookups(salts.astype(np.uint32))
         self.sieves = np.zeros((len(seeds), 1 << _SIEVE_BITS), bool)
+        self.marks = (self.marks >> 32 - _SIEVE_BITS).astype(np.int16)
         np.put_along_axis(self.sieves, self.marks, True, axis=1)
-        self._index_runs(seeds)
 
-    def _index_runs(self, seeds: np.ndarray) -> None:
-        """List the runs that occur twice around a seed, and those at which a row could match."""
+    def _sought_runs(self, asks: np.ndarray) -> np.ndarray:
+        """The cells before the runs that an asking row holds too, and before a few others."""
         width = self.cells.shape[1] - PAYING_RUN
-        runs = np.repeat(scramble(seeds.astype(np.uint64))[:, None], width, axis=1)
+        bits = min(int(16 * width * asks.sum()).bit_length(), 24)
+        hashes = _short_hashes(self.marks[:, 1 : width + 1], self.marks[:, -width:])
+        hashes >>= 32 - bits
+        is_asked, is_sought = np.zeros(1 << bits, bool), np.zeros(self.cells.shape, bool)
+        is_asked[hashes[asks]] = True
+        is_word = self.cells <= np.iinfo(CODE_TYPE).max
+        is_sought[:, :width] = is_asked[hashes] & is_word[:, 1 : width + 1] & is_word[:, -width:]
+        return np.flatnonzero(is_sought)
+
+    def _index_runs(self, salts: np.ndarray, asks: np.ndarray) -> None:
+        """List the runs that occur twice around a seed, and those at which a row could match."""
+        order, width = self._sought_runs(asks), self.cells.shape[1]
+        runs = salts[order // width]
         for skip in range(1, PAYING_RUN + 1):
-            runs += self.cells[:, skip : skip + width]
+            runs += self.cells.ravel()[skip:].take(order)
             runs *= GOLDEN_RATIO
-        order = grouping_order(runs.ravel())
-        runs = runs.ravel()[order]
-        opens = opens_run(runs)
-        repeated = ~(opens & np.append(opens[1:], True))
-        order, runs = order[repeated], runs[repeated]
+        by_run = grouping_order(runs)
+        opens = opens_run(runs[by_run])
+        by_run = by_run[~(opens & np.append(opens[1:], True))]
+        order, runs = order[by_run], runs[by_run]
         self.rows, earlier = order // width, _equal_before(runs)
-        self.before = self.cells.ravel()[order + PAYING_RUN * self.rows]
+        self.before = self.cells.take(order)
 
         # A shared run begins where the same words follow different ones.
         longer = (runs + self.before) * GOLDEN_RATIO
@@ -185,7 +403,6 @@ class _Occurrences:
         is_usual = np.empty(len(runs), bool)
         is_usual[by_longer] = 2 * _run_sizes(longer[by_longer]) > _run_sizes(runs)[by_longer]
         self._list_earlier(earlier, is_usual)
-        asks = self.is_open & (self.words.lengths >= self.rules.min_words)
         probes = np.flatnonzero((beginnings > 0) & asks[self.rows])
         probes = probes[np.lexsort([order[probes], -beginnings[probes], self.rows[probes]])]
         # Whatever shares two runs with a row shares one besides the row's most common.
@@ -198,50 +415,101 @@ class _Occurrences:
         between two of those usual ones, so they are given only the others.
         """
         runs, unusual = np.arange(len(earlier)), np.cumsum(~is_usual)
-        starts = runs - earlier
+        self.run_starts = starts = runs - earlier
         skipped = unusual[starts] - ~is_usual[starts]
         self.listed = np.concatenate([runs, runs[~is_usual]])
         self.firsts = np.where(is_usual, len(runs) + skipped, starts)
         self.counts = np.where(is_usual, unusual - skipped, earlier)
 
+    def _choose_lookups(self, salts: np.ndarray) -> None:
+        """Give each of ``askers`` ``counts`` rows to meet, in ``listed`` from ``firsts`` on.
+
+        A partner holds one of a row's probes, one of its rare word pairs, and one of its rare words
+        on the same side of the seed. The row is looked up in the way that meets the fewest others.
+        """
+        self.listed, self.askers = self.rows[self.listed], self.rows[self.probes]
+        self.firsts, self.counts = self.firsts[self.probes], self.counts[self.probes]
+        if self.counts.sum() > _INDEX_COST * len(salts):
+            self._prefer_rare(self.marks, _hold_enough)
+        if self.counts.sum() > _INDEX_COST * len(salts):
+            is_ahead = np.arange(self.cells.shape[1]) > self.rules.flank
+            self._prefer_rare(_short_hashes(salts[:, None] + is_ahead, self.cells), _match_enough)
+
+    def _prefer_rare(self, marks: np.ndarray, suffice: Callable) -> None:
+        """Replace the lookups of the rows that meet fewer others through their rarest ``marks``."""
+        costs = np.bincount(self.askers, self.counts, len(marks))
+        rows, suffice = np.flatnonzero(costs), partial(suffice, self.rules)
+        # Under very loose rules, a partner need not share any mark.
+        if suffice(np.zeros(marks[:1].shape, bool))[0]:
+            return
+        listed, askers, firsts, counts = _rare_lookups(marks, rows, suffice)
+        is_cheaper = np.bincount(askers, counts, len(costs)) < costs
+        kept, added = ~is_cheaper[self.askers], is_cheaper[askers]
+        askers = np.append(self.askers[kept], askers[added])
+        order = askers.argsort()
+        self.firsts = np.append(self.firsts[kept], len(self.listed) + firsts[added])[order]
+        self.counts = np.append(self.counts[kept], counts[added])[order]
+        self.listed, self.askers = np.append(self.listed, listed), askers[order]
+
     def pairs(self) -> Iterator[tuple[int, int]]:
         """The open rows, each with the rows that it should be aligned with."""
-        counts = self.counts[self.probes]
-        ahead = (np.cumsum(counts) - counts) * opens_run(self.rows[self.probes])
+        ahead = (np.cumsum(self.counts) - self.counts) * opens_run(self.askers)
         for first, end in runs_of(np.maximum.accumulate(ahead) // _CANDIDATES_AT_ONCE):
-            yield from self._first_alike(*self._candidates(self.probes[first:end]))
+            yield from self._first_alike(*self._candidates(slice(first, end)))
 
-    def _candidates(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted pairs of a probe's row and an earlier one in which the same run begins."""
-        counts = self.counts[probes]
-        own, equal = np.repeat(probes, counts), self.listed[ranges(self.firsts[probes], counts)]
-        rows, others = self.rows[own], self.rows[equal]
-        wanted = (self.before[own] != self.before[equal]) & (others < self.document_starts[rows])
-        pairs = np.sort(rows[wanted] << 32 | others[wanted])
-        return np.divmod(pairs[opens_run(pairs)], 1 << 32)
+    def _candidates(self, lookups: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted pairs of an asking row and one of an earlier document that it meets."""
+        rows = np.repeat(self.askers[lookups], self.counts[lookups])
+        others = self.listed[ranges(self.firsts[lookups], self.counts[lookups])]
+        wanted = others < self.document_starts[rows]
+        return _distinct(rows[wanted], others[wanted])
 
     def _first_alike(self, rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each row's candidates that could align, up to the first that is certain to."""
         served, width = np.zeros(len(self.places), bool), _PAIRS_AT_ONCE // 16
         while len(rows):
             due = _equal_before(rows) < width
-            pairs = rows[due], others[due]
-            for test in (self._pass_sieves, self._are_alike, self._could_align):
-                pairs = _passing(test, *pairs)
-            for row, other in zip(*(side.tolist() for side in pairs)):
+            pairs = self._aligning(*_passing(self._pass_sieves, rows[due], others[due]))
+            for row, other in zip(*(side.tolist() for side in _passing(self._share_probe, *pairs))):
                 if not served[row]:
                     yield row, other
                     served[row] = self._is_certain(row, other)
             waiting = ~due & ~served[rows]
             rows, others, width = rows[waiting], others[waiting], 8 * width
 
+    def _aligning(self, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that could align. Those with the very same words are tested once."""
+        equal = self.first_equal[rows], self.first_equal[others]
+        own, theirs = _distinct(*equal)
+        for test in (partial(self._could_align, roughly=True), self._are_alike, self._could_align):
+            own, theirs = _passing(test, own, theirs)
+        passes = np.isin(equal[0] << 32 | equal[1], own << 32 | theirs)
+        return rows[passes], others[passes]
+
+    @cached_property
+    def _run_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of the probes, each run with its row, and how often ``before`` has changed."""
+        keys = self.run_starts << 32 | self.rows
+        return self.rows[self.probes], keys, np.cumsum(opens_run(self.before))
+
+    def _share_probe(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether a shared run begins at one of the row's probes."""
+        askers, keys, changes = self._run_keys
+        starts, ends = (askers.searchsorted(rows, side) for side in ("left", "right"))
+        probes = Ragged.of_lengths(self.probes[ranges(starts, ends - starts)], ends - starts)
+        sought = self.run_starts[probes.values] << 32 | others[probes.owners()]
+        first, last = keys.searchsorted(sought), keys.searchsorted(sought, "right") - 1
+        differs = self.before[last] != self.before[probes.values]
+        differs |= changes[last] > changes[np.minimum(first, last)]
+        return probes.sums((first <= last) & differs) > 0
+
     def _word_pairs(self, rows: np.ndarray | slice) -> np.ndarray:
         return (self.cells[rows, :-1] * GOLDEN_RATIO + self.cells[rows, 1:]) * GOLDEN_RATIO
 
     def _pass_sieves(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """A cheap form of :meth:`_are_alike` that is true for a few more pairs."""
         holes = self.marks[rows] + (others << _SIEVE_BITS)[:, None]
-        return self._hold_enough(self.sieves.take(holes))
+        return _hold_enough(self.rules, self.sieves.take(holes))
 
     def _are_alike(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether the other holds enough word pairs of one stretch of the row."""
@@ -255,45 +523,16 @@ class _Occurrences:
         is_held = (columns.ravel()[opens] < width // 2)[np.cumsum(opens) - 1]
         held = np.empty(both.shape, bool)
         np.put_along_axis(held, columns, is_held.reshape(both.shape), axis=1)
-        return self._hold_enough(held[:, width // 2 :])
-
-    def _hold_enough(self, held: np.ndarray) -> np.ndarray:
-        """An edit spoils two word pairs."""
-        size = self.rules.min_words - 1
-        least = size - 2 * round((1 - self.rules.min_similarity) * self.rules.min_words)
-        enough = held.sum(axis=1, dtype=np.int32) >= least
-        totals = np.zeros((enough.sum(), held.shape[1] + 1), np.int32)
-        held[enough].cumsum(axis=1, dtype=np.int32, out=totals[:, 1:])
-        enough[enough.copy()] = (totals[:, size:] - totals[:, :-size]).max(axis=1) >= least
-        return enough
-
-    def _could_align(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return _hold_enough(self.rules, held[:, width // 2 :])
+
+    def _could_align(self, rows: np.ndarray, others: np.ndarray, roughly=False) -> np.ndarray:
         """Whether some alignment through the seed is long enough and has edits to spare."""
-        rules, flank, rate = self.rules, self.rules.flank, 1 - self.rules.min_similarity
-        own, theirs = (
-            np.stack([cells[flank:0:-1], cells[flank + 1 :]], axis=1).copy()
-            for cells in (self.cells[rows].T, self.cells[others].T)
-        )
-        steps = np.arange(flank + 1, dtype=np.int16)[:, None, None]
-        # The edits between prefixes of both sides, less the length of the other's prefix.
-        table = np.zeros((flank + 1, 2, len(others)), np.int16)
-        spare = np.zeros(table.shape, np.float32)
-        # Every passage holds one of under twice the least length, whose rest may be out of sight.
-        unseen = np.float32(rate * max(2 * rules.min_words - flank, 0))
-        for length in range(1, flank + 1):
-            equal = theirs == own[length - 1]
-            table[1:] = np.minimum(table[:-1] - equal, table[1:] + 1)
-            table[0] = length
-            for power in range(flank.bit_length()):
-                table[1 << power :] = np.minimum(table[1 << power :], table[: -(1 << power)])
-            left = (rate * np.maximum(steps, length) - steps).astype(np.float32)[1:] - table[1:]
-            at_edge = left.max(axis=0) if length == flank else left[-1]
-            spare[length] = np.maximum(np.where(equal, left, -np.inf).max(axis=0), at_edge + unseen)
-        at_least = np.maximum.accumulate(spare[::-1, 1])[::-1]
-        lacking = np.maximum(rules.min_words - steps.ravel(), 0)
-        return (spare[:, 0] + at_least[lacking]).max(axis=0) > -_ROUNDING
+        kind = CODE_TYPE if roughly else self.cells.dtype
+        own, theirs = (_sides(self.cells[side].astype(kind)) for side in (rows, others))
+        left = _edits_left(own, theirs, 1 - self.rules.min_similarity, roughly)
+        return _spare_edits(self.rules, *left)
 
     def _is_certain(self, row: int, other: int) -> bool:
         """Whether the words at hand already hold a passage that covers the seed."""
-        anchors = {int(self.places[row]): int(self.places[other])}
-        return any(_passages_over(self.rules, self.words[row], self.words[other], anchors))
+        own, theirs = ((self.words[n].tobytes(), int(self.places[n])) for n in (row, other))
+        return _holds_a_passage(self.rules, *own, *theirs)

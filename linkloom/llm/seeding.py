@@ -85,12 +85,12 @@ def all_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     _slide_minimum(keys, 1, full_width)
     starts = np.flatnonzero(room >= full_width)
     in_charge, starts = (keys[starts] & _PLACE_BITS).view(np.int64), np.append(starts, 0)
-    first = np.searchsorted(in_charge, places)
-    windows = np.searchsorted(in_charge, places, "right") - first
+    windows = np.bincount(in_charge, minlength=len(kmers))[places]
+    first, owners = np.cumsum(windows) - windows, owners[places]
     return {
         "seed": kmers[places].view(np.int64),
-        **{name: np.asarray(batch[name])[owners[places]] for name in ("doc_id", "digest")},
-        "place": (places - codes.offsets[owners[places]]).astype(np.int32),
+        **{name: np.asarray(batch[name])[owners] for name in ("doc_id", "digest")},
+        "place": (places - codes.offsets[owners]).astype(np.int32),
         "lead": np.where(windows > 0, places - starts[first], 0).astype(np.int32),
         "windows": windows.astype(np.int32),
     }

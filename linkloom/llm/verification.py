@@ -1,159 +1,229 @@
 """Comparing the words around a batch of chains with those of their sources.
 
-Most chains are one short run in a common line. All anchors are therefore first extended exactly, as
-arrays, and only the chains that could still hold a passage are aligned one by one.
+Most chains are one exact run, in a common line or in a text that repeats itself. Those are settled
+as arrays, and only the chains that could hold a passage with edits are aligned one by one.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from linkloom.llm.alignment import (
+    GLANCE,
     PAYING_RUN,
-    Alignment,
     OutOfWords,
     align_chain,
+    could_extend,
     least_shared_pairs,
 )
+from linkloom.llm.anchors import ANCHOR, EXTENT, PAIR, as_binary, unfolded, with_lists
 from linkloom.llm.arrays import GOLDEN_RATIO, Ragged, offsets_of
-from linkloom.llm.runtime import Columns
+from linkloom.llm.runtime import Columns, runs_of
 from linkloom.llm.seeding import CODE_TYPE, PassageRules
-from linkloom.plans.packed import scramble
+from linkloom.plans.packed import ranges, scramble, take
 
 _SIEVE_BITS = 21
+_SIEVED_AT_ONCE = 1 << 16
+_COMPARED_AT_ONCE = 1 << 20
+_LEAST_STRIDE, _MOST_STRIDE = 8, 512
 
 
 class _Side:
-    """The fetched words of one side of all chains, end to end.
+    """The fetched ``words`` of one side of all bundles, end to end.
 
     Attributes:
+        rows: The bundle of each chain.
         origins: Where in ``words`` each chain's document would begin.
+        starts, ends: Where in ``words`` each chain's bundle lies.
         anchors: Where in ``words`` each chain's anchors are.
         more: Whether each chain's document may go on before, and after, its fetched words.
     """
 
-    def __init__(self, codes: pa.Array, places: pa.Array, flank: int) -> None:
-        self.words = Ragged.of_bytes(codes, CODE_TYPE)
+    def __init__(self, batch: pa.RecordBatch, words: str, place: str, flank: int) -> None:
+        fetched = Ragged.of_bytes(batch[words], CODE_TYPE)
+        places, sizes = batch[place], batch["sizes"]
         given = Ragged.of_lengths(places.flatten().to_numpy(), places.value_lengths().to_numpy())
-        self.chains = given.owners()
-        skipped = np.maximum(given.values[given.offsets[:-1]] - flank, 0)
-        self.origins = self.words.offsets[:-1] - skipped
-        self.anchors = Ragged(self.origins[self.chains] + given.values, given.offsets)
-        after = self.words.offsets[1:] - self.anchors.values[given.offsets[1:] - 1]
-        self.more = np.column_stack([skipped > 0, after >= flank])
-
-    def beside(self, width: int, forward: bool) -> tuple[np.ndarray, np.ndarray]:
-        """``width`` words from each anchor on or back, and how many belong to its chain."""
-        at = self.anchors.values
-        windows = sliding_window_view(np.pad(self.words.values, width), width)
-        if forward:
-            return windows[at + width], self.words.offsets[self.chains + 1] - at
-        return windows[at][:, ::-1], at - self.words.offsets[self.chains]
-
-    def runs(self, chains: np.ndarray, length: int) -> Ragged:
-        """A hash of every run of ``length`` words in these chains."""
-        words = self.words.take(chains)
-        hashes = np.repeat(scramble(chains.astype(np.uint64)), words.lengths)
+        skipped = np.maximum(batch[f"first_{place}"].to_numpy() - flank, 0)
+        origins = fetched.offsets[:-1] - skipped
+        lasts = origins + batch[f"last_{place}"].to_numpy()
+        self.words, self.rows = fetched.values, np.repeat(range(len(sizes)), sizes.value_lengths())
+        self.origins = origins[self.rows]
+        self.starts, self.ends = fetched.offsets[self.rows], fetched.offsets[self.rows + 1]
+        self.anchors = Ragged.of_lengths(
+            np.repeat(origins, given.lengths) + given.values, sizes.flatten().to_numpy()
+        )
+        self.more = np.column_stack([skipped > 0, fetched.offsets[1:] - lasts >= flank])[self.rows]
+        self._behind, self._ahead = (
+            sliding_window_view(np.pad(words, (0, _MOST_STRIDE)), _MOST_STRIDE)
+            for words in (self.words[::-1], self.words)
+        )
+
+    def beside(self, at: np.ndarray, width: int, forward: bool) -> np.ndarray:
+        """``width`` words from each place on or back, whichever bundle they belong to."""
+        return self._ahead[at, :width] if forward else self._behind[len(self.words) - at, :width]
+
+    def room(self, chains: np.ndarray, at: np.ndarray, forward: bool) -> np.ndarray:
+        """How many words were fetched from a place of each chain on or before it."""
+        return self.ends[chains] - at if forward else at - self.starts[chains]
+
+    def around(self, chains: np.ndarray, flank: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where these chains start with their flanks, and how many words they then have."""
+        at, offsets = self.anchors.values, self.anchors.offsets
+        starts = np.maximum(at[offsets[chains]] - flank, self.starts[chains])
+        return starts, np.minimum(at[offsets[chains + 1] - 1] + flank, self.ends[chains]) - starts
+
+    def runs(self, chains: np.ndarray, flank: int, length: int) -> Ragged:
+        """A hash of every run of ``length`` words around these chains."""
+        starts, lengths = self.around(chains, flank)
+        words = self.words[ranges(starts, lengths)]
+        hashes = np.repeat(scramble(chains.astype(np.uint64)), lengths)
         for skip in range(min(length, len(hashes))):
-            hashes[: len(hashes) - skip] += words.values[skip:]
+            hashes[: len(hashes) - skip] += words[skip:]
             hashes *= GOLDEN_RATIO
-        return Ragged(hashes, words.offsets)
+        return Ragged.of_lengths(hashes, lengths)
 
-    def of_chain(self, chain: int) -> tuple[bytes, tuple[int, ...]]:
-        """One chain's own words, and its anchors among them."""
-        places = self.anchors[chain] - self.words.offsets[chain]
-        return self.words[chain].tobytes(), tuple(places.tolist())
+    def of_chain(self, chain: int) -> tuple[memoryview, list[int]]:
+        """The words of one chain's bundle, and the chain's anchors among them."""
+        start = self.starts[chain]
+        return self.words[start : self.ends[chain]].data, (self.anchors[chain] - start).tolist()
 
 
 def verify_chains(rules: PassageRules, flank: int, batch: pa.RecordBatch) -> Columns:
-    """Each chain's ``passages``, and the full-length windows that its source does not account for.
+    """Each bundle's ``passages``, and the full-length windows that its source does not account for.
 
-    Those are given by their hash as ``seed``, their ``place``, and ``is_open`` unless a passage
-    covers them. A chain within one document yields no passages, only windows. One whose alignment
-    runs past the ``flank`` yields neither, and is handed back as ``unfinished``.
+    Those are given by their hash as ``seed``, their ``place``, and ``is_open`` unless a passage of
+    their chain covers them. A chain within one document yields no passages, only windows. One whose
+    alignment runs past the fetched words yields neither, and is handed back as ``unfinished``.
     """
-    size = rules.min_words
-    own = _Side(batch["words"], batch["place"], flank)
-    source = _Side(batch["source"], batch["source_place"], flank)
+    size, batch = rules.min_words, with_lists(batch)
+    own = _Side(batch, "words", "place", flank)
+    source = _Side(batch, "source", "source_place", flank)
+    is_other = np.asarray(batch["is_other"])[own.rows]
+    aligned, finished = _passages(rules, own, source, np.flatnonzero(is_other), flank)
+
+    in_charge = np.flatnonzero(batch["windows"].flatten())
     lead, windows, crowded = (
-        np.asarray(batch[n].flatten()) for n in ("lead", "windows", "crowded")
+        np.asarray(batch[n].flatten())[in_charge] for n in ("lead", "windows", "crowded")
     )
-    is_other = np.asarray(batch["is_other"])
-    at, chains = own.anchors.values, own.chains
-    behind, ahead = (_equal_words(own, source, size, forward) for forward in (False, True))
+    at, other = own.anchors.values[in_charge], source.anchors.values[in_charge]
+    chains = own.anchors.offsets.searchsorted(in_charge, "right") - 1
+    behind, ahead = (_equal_words(own, source, chains, at, other, size, on) for on in (False, True))
+    cover_firsts = np.sort((aligned[:, 0] << 32) + aligned[:, 1])
+    cover_lasts = np.sort((aligned[:, 0] << 32) + aligned[:, 2] - size)
 
-    promising = np.flatnonzero(is_other)
-    # A chain that was fetched again with more words has passed these tests already.
-    if flank <= rules.flank:
-        could = is_other & _could_hold_a_passage(own, source, behind, ahead, size)
-        least = least_shared_pairs(size, rules.min_similarity, flank)
-        promising = _sharing_pairs(own, source, np.flatnonzero(could), least)
-    aligned, finished = _aligned(rules, own, source, promising)
-    is_open = np.ones(len(own.words.values), bool)
-    for _, start, end, *_ in aligned:
-        is_open[start : end - size + 1] = False
+    def is_open(owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        keys = (owners << 32) + starts
+        return cover_firsts.searchsorted(keys, "right") == cover_lasts.searchsorted(keys)
 
     # An alignment may fail as a whole although a window in it is exact.
     first = at - np.minimum(lead, behind)
     last = at + np.minimum(windows - 1 - lead, ahead - size)
     exact = np.flatnonzero((first <= last) & (is_other & finished)[chains])
-    exact = exact[is_open[first[exact]] | is_open[last[exact]]]
-    spans = np.stack([first[exact], last[exact] + size], axis=1)
-    shifts = (source.anchors.values - at)[exact, None]
-    rest = np.column_stack([chains[exact], spans, spans + shifts, np.zeros_like(exact)])
-    found = np.concatenate([np.array(aligned, np.int64).reshape(-1, rest.shape[1]), rest])
+    exact = exact[is_open(chains[exact], first[exact]) | is_open(chains[exact], last[exact])]
+    rest = _exact(chains[exact], first[exact], last[exact] + size, (other - at)[exact])
+    found = np.concatenate([aligned, rest])
 
     counts = np.where(crowded & finished[chains] & (last - first + 1 < windows), windows, 0)
     anchor = np.repeat(np.arange(len(at)), counts)
     starts = (at - lead - offsets_of(counts)[:-1])[anchor] + np.arange(len(anchor))
     differs = (starts < first[anchor]) | (starts > last[anchor])
     starts, owners = starts[differs], chains[anchor[differs]]
-    given = batch.drop_columns(["words", "source", "is_other"]).to_struct_array()
+    rows = own.rows[owners]
     return {
         "doc_id": batch["doc_id"],
         "digest": batch["digest"],
         "passages": _passage_lists(found, own, source, batch["source_id"]),
-        "seed": _lists(_window_hashes(own.words.values, starts, size), owners, len(batch)),
-        "place": _lists(starts - own.origins[owners], owners, len(batch)),
-        "is_open": _lists(is_open[starts], owners, len(batch)),
-        "unfinished": _lists(given.filter(~finished), np.flatnonzero(~finished), len(batch)),
+        "seed": _lists(_window_hashes(own.words, starts, size), rows, len(batch)),
+        "place": _lists(starts - own.origins[owners], rows, len(batch)),
+        "is_open": _lists(is_open(owners, starts), rows, len(batch)),
+        "unfinished": _bundles_of(batch, own, np.flatnonzero(~finished)),
     }
 
 
-def _equal_words(own: _Side, source: _Side, limit: int, forward: bool) -> np.ndarray:
-    """How many words in a row, up to ``limit``, agree from each anchor on or before it."""
-    (words, room), (others, other_room) = own.beside(limit, forward), source.beside(limit, forward)
-    differs = words != others
-    equal = np.where(differs.any(axis=1), differs.argmax(axis=1), limit)
-    return np.minimum(equal, np.minimum(room, other_room))
+def _passages(
+    rules: PassageRules, own: _Side, source: _Side, chains: np.ndarray, flank: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each passage's chain and alignment among all fetched words, and which chains had enough."""
+    offsets, shifts = own.anchors.offsets, source.anchors.values - own.anchors.values
+    at, shift = own.anchors.values[offsets[chains]], shifts[offsets[chains]]
+    start = at - _equal_words(own, source, chains, at, at + shift, len(own.words), False)
+    end = at + _equal_words(own, source, chains, at, at + shift, len(own.words), True)
+    in_line = np.minimum.reduceat(shifts, offsets[:-1]) == np.maximum.reduceat(shifts, offsets[:-1])
+    is_run = in_line[chains] & (own.anchors.values[offsets[chains + 1] - 1] < end)
+    is_short = end - start < rules.min_words
+
+    may_go_on, is_cut = ~is_run, np.zeros(len(chains), bool)
+    for forward, edge in enumerate((start, end)):
+        sides = (own, edge), (source, edge + shift)
+        room, source_room = (side.room(chains, place, forward) for side, place in sides)
+        beyond = (side.beside(place, GLANCE, forward) for side, place in sides)
+        may_go_on |= could_extend(*beyond) & (np.minimum(room, source_room) >= PAYING_RUN)
+        is_cut |= is_run & own.more[chains, forward] & (room < GLANCE)
+        is_cut |= is_run & source.more[chains, forward] & (source_room < GLANCE)
+    settled, doubtful = ~(may_go_on | is_cut | is_short), may_go_on & ~is_cut
+
+    promising = chains[doubtful]
+    # A chain that was fetched again with more words has passed these tests already.
+    if flank <= rules.flank:
+        short_runs = np.where(is_run & is_short, end - start, 0)[doubtful]
+        promising = promising[_could_hold_a_passage(rules, own, source, promising, short_runs)]
+    aligned, finished = _aligned(rules, own, source, promising)
+    finished[chains[is_cut]] = False
+    runs = _exact(chains[settled], start[settled], end[settled], shift[settled])
+    return np.concatenate([np.array(aligned, np.int64).reshape(-1, runs.shape[1]), runs]), finished
+
 
+def _exact(chains: np.ndarray, start: np.ndarray, end: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """Rows of a chain and an alignment without edits."""
+    return np.column_stack([chains, start, end, start + shift, end + shift, np.zeros_like(chains)])
 
-def _could_hold_a_passage(
-    own: _Side, source: _Side, behind: np.ndarray, ahead: np.ndarray, size: int
+
+def _equal_words(
+    own: _Side,
+    source: _Side,
+    chains: np.ndarray,
+    at: np.ndarray,
+    other: np.ndarray,
+    limit: int,
+    forward: bool,
 ) -> np.ndarray:
-    """False for a chain within one short exact run, if no other run could pay for going on."""
-    sides = own, source
-    first, last = own.anchors.offsets[:-1], own.anchors.offsets[1:] - 1
-    span, source_span = (side.anchors.values[last] - side.anchors.values[first] for side in sides)
-    runs = (behind + ahead)[first]
-    could = (span != source_span) | (span >= ahead[first]) | (runs >= size)
-    doubtful = np.flatnonzero(~could)
-    offered, sought = own.runs(doubtful, PAYING_RUN).values, source.runs(doubtful, PAYING_RUN)
-    candidates = np.flatnonzero(_sieve(sought.values, offered))
-    hashes = sought.values[candidates]
-    shared = candidates[np.isin(hashes, offered[_sieve(offered, hashes)])]
-    could[doubtful] = np.diff(shared.searchsorted(sought.offsets)) > runs[doubtful] - PAYING_RUN + 1
-    return could
+    """How many words in a row, up to ``limit``, agree from two places on or before them."""
+    room = np.minimum(own.room(chains, at, forward), source.room(chains, other, forward))
+    room, equal = np.minimum(room, limit), np.zeros(len(at), np.int64)
+    going, width = np.flatnonzero(room), _LEAST_STRIDE
+    while len(going):
+        done = equal[going] if forward else -equal[going]
+        words = own.beside(at[going] + done, width, forward)
+        differs = words != source.beside(other[going] + done, width, forward)
+        first = differs.argmax(axis=1)
+        has_ended = (first > 0) | differs[:, 0]
+        equal[going] += np.where(has_ended, first, width)
+        going = going[~has_ended & (equal[going] < room[going])]
+        affordable = max(_COMPARED_AT_ONCE // max(len(going), 1), _LEAST_STRIDE)
+        width = min(4 * width, affordable, _MOST_STRIDE)
+    return np.minimum(equal, room)
 
 
-def _sharing_pairs(own: _Side, source: _Side, chains: np.ndarray, least: float) -> np.ndarray:
-    """The chains whose source holds ``least`` of their adjacent word pairs, and a few others."""
-    pairs = own.runs(chains, 2)
-    return chains[pairs.sums(_sieve(pairs.values, source.runs(chains, 2).values)) >= least]
+def _could_hold_a_passage(
+    rules: PassageRules, own: _Side, source: _Side, chains: np.ndarray, short_runs: np.ndarray
+) -> np.ndarray:
+    """False for chains that share too little. Those within one short exact run give its length."""
+    flank, could = rules.flank, np.ones(len(chains), bool)
+    least = least_shared_pairs(rules.min_words, rules.min_similarity, flank)
+    for first, end in runs_of(np.cumsum(own.around(chains, flank)[1]) // _SIEVED_AT_ONCE):
+        pairs, held = (side.runs(chains[first:end], flank, 2) for side in (own, source))
+        could[first:end] = pairs.sums(_sieve(pairs.values, held.values)) >= least
+
+        # A short run needs another one that pays for going on.
+        lone = first + np.flatnonzero(could[first:end] & (short_runs[first:end] > 0))
+        offered, sought = (side.runs(chains[lone], flank, PAYING_RUN) for side in (own, source))
+        shared = _sieve(sought.values, offered.values)
+        hashes = sought.values[shared]
+        shared[shared.copy()] = np.isin(hashes, offered.values[_sieve(offered.values, hashes)])
+        could[lone] = sought.sums(shared) > short_runs[lone] - PAYING_RUN + 1
+    return could
 
 
 def _sieve(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -166,16 +236,15 @@ def _sieve(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
 def _aligned(
     rules: PassageRules, own: _Side, source: _Side, chains: np.ndarray
 ) -> tuple[list[tuple], np.ndarray]:
-    """Each passage's chain and alignment among all fetched words, and which chains had enough."""
-    found, finished = [], np.ones(len(own.words), bool)
-    shifts = own.words.offsets[chains].tolist(), source.words.offsets[chains].tolist()
+    """:func:`_passages` for the chains that have to be aligned one by one."""
+    found, finished = [], np.ones(len(own.anchors), bool)
+    shifts = own.starts[chains].tolist(), source.starts[chains].tolist()
+    least = rules.min_words, rules.min_similarity
     for chain, shift, offset in zip(chains.tolist(), *shifts):
         (codes, places), (others, other_places) = own.of_chain(chain), source.of_chain(chain)
         more = zip(own.more[chain].tolist(), source.more[chain].tolist())
-        # A text that repeats itself gives a lone anchor, with the same words around it, every time.
-        align = _remembered_passages if len(places) == 1 else _passages
         try:
-            passages = align(rules, codes, others, places, other_places, *more)
+            passages = list(align_chain(codes, others, [*zip(places, other_places)], *least, *more))
         except OutOfWords:
             finished[chain] = False
             continue
@@ -184,15 +253,18 @@ def _aligned(
     return found, finished
 
 
-def _passages(
-    rules: PassageRules, codes: bytes, others: bytes, places: tuple, other_places: tuple, *more
-) -> list[Alignment]:
-    words, source = (np.frombuffer(side, CODE_TYPE).data for side in (codes, others))
-    chain = list(zip(places, other_places))
-    return list(align_chain(words, source, chain, rules.min_words, rules.min_similarity, *more))
-
-
-_remembered_passages = lru_cache(maxsize=4096)(_passages)
+def _bundles_of(batch: pa.RecordBatch, own: _Side, chains: np.ndarray) -> pa.Array:
+    """For each row, a list of its bundle with only these chains, or an empty one."""
+    rows, firsts = np.unique(own.rows[chains], return_index=True)
+    sizes, limits = own.anchors.lengths[chains], np.append(firsts, len(chains))
+    anchors = take(unfolded(batch, [], ANCHOR), ranges(own.anchors.offsets[chains], sizes))
+    fields = {
+        **{name: batch[name].take(rows) for name in PAIR},
+        **{name: as_binary(name, anchors[name], offsets_of(sizes)[limits]) for name in ANCHOR},
+        "sizes": as_binary("sizes", sizes, limits),
+        **{name: batch[name].take(rows) for name in EXTENT},
+    }
+    return _lists(pa.record_batch(fields).to_struct_array(), rows, len(batch))
 
 
 def _window_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -206,12 +278,12 @@ def _passage_lists(found: np.ndarray, own: _Side, source: _Side, source_ids: pa.
     fields = {
         "start": start - own.origins[chains],
         "end": end - own.origins[chains],
-        "source_id": source_ids.take(chains),
+        "source_id": source_ids.take(own.rows[chains]),
         "source_start": source_start - source.origins[chains],
         "source_end": source_end - source.origins[chains],
         "edits": edits,
     }
-    return _lists(pa.record_batch(fields).to_struct_array(), chains, len(source_ids))
+    return _lists(pa.record_batch(fields).to_struct_array(), own.rows[chains], len(source_ids))
 
 
 def _lists(values: np.ndarray | pa.Array, owners: np.ndarray, rows: int) -> pa.Array:
